@@ -15,3 +15,13 @@ AS_OF = date(2025, 12, 31)
 RUN_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)
 FEED_SOURCE = "market_feed"
 HISTORY_START = date(2015, 1, 1)
+
+# The days around the year end that a range reload replaces; the end is exclusive.
+RELOAD_START = date(2025, 12, 29)
+RELOAD_END = date(2026, 1, 10)
+
+# Shared return dates below which a correlation is too noisy to act on.
+MIN_COMMON_DAYS = 60
+
+# Where the first, full build of an incrementally kept table stops.
+INITIAL_BUILD_UNTIL = datetime(2025, 10, 1, tzinfo=timezone.utc)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +11,11 @@ from marketlake.functions.numbers import as_column, ratio, round_half_away
 # Returns are stored with six decimals, so a whole number of millionths holds one exactly.
 MILLIONTHS = 10**RETURN_DECIMALS
 
+# A spread below this share of the sum of squares is floating point noise: the series is flat.
+FLAT_SHARE = 1e-15
+
+RISK_COLUMNS = ("annualised_return", "annualised_volatility", "sharpe_ratio")
+
 
 def simple_return(close: Column | str, previous: Column | str) -> Column:
     """The change of the close as a fraction of the previous one; null if that is missing or 0."""
@@ -26,8 +29,8 @@ def log_return(close: Column | str, previous: Column | str) -> Column:
 
 
 def millionths(stored_return: Column | str) -> Column:
-    """A stored return as an integer, whose sums are exact and independent of row order."""
-    return F.rint(as_column(stored_return) * MILLIONTHS).try_cast("long")
+    """A stored return as a whole number, whose sums are exact and independent of row order."""
+    return F.rint(as_column(stored_return) * MILLIONTHS)
 
 
 def drawdown(close: Column | str, peak: Column | str) -> Column:
@@ -35,14 +38,27 @@ def drawdown(close: Column | str, peak: Column | str) -> Column:
     return ratio(as_column(close) - as_column(peak), peak)
 
 
-def annualised_return(daily_mean: Column) -> Column:
-    return daily_mean * TRADING_DAYS_PER_YEAR
-
-
-def annualised_volatility(daily_deviation: Column) -> Column:
-    return daily_deviation * math.sqrt(TRADING_DAYS_PER_YEAR)
-
-
-def sharpe_ratio(yearly_return: Column | str, volatility: Column | str) -> Column:
-    """Return per unit of volatility, without a risk-free rate; null for a flat series."""
-    return F.try_divide(yearly_return, volatility)
+def return_sums(stored_return: Column | str = "log_return") -> list[Column]:
+    """The aggregates behind ``risk_figures``. Those of adjacent periods simply add up."""
+    value = millionths(stored_return)
+    return [
+        F.count(stored_return).alias("trading_days"),
+        F.sum(value).alias("return_sum"),
+        F.sum(value * value).alias("square_sum"),
+    ]
+
+
+def risk_figures() -> dict[str, Column]:
+    """Annualised return, volatility and Sharpe ratio from the columns of ``return_sums``.
+
+    Volatility is the sample standard deviation: null for one return, exactly 0 for equal ones.
+    The Sharpe ratio takes no risk-free rate.
+    """
+    days, total, squares = F.col("trading_days"), F.col("return_sum"), F.col("square_sum")
+    spread = days * squares - total * total
+    spread = F.when(spread > days * squares * FLAT_SHARE, spread).otherwise(0.0)
+    variance = F.try_divide(spread, days * (days - 1))
+    yearly_return = F.try_divide(total * TRADING_DAYS_PER_YEAR, days * MILLIONTHS)
+    volatility = F.sqrt(variance * TRADING_DAYS_PER_YEAR) / MILLIONTHS
+    figures = yearly_return, volatility, F.try_divide(yearly_return, volatility)
+    return dict(zip(RISK_COLUMNS, figures))

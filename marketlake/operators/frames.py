@@ -7,23 +7,34 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda top, bottom: top.unionByName(bottom), frames)
 
 
-def first_rows(
-    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str]
+def top_rows(
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order_by: Sequence[Column | str],
+    count: int,
+    place: str,
 ) -> DataFrame:
-    """The first row of each key.
+    """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
 
     Spark plans this as a group limit on both sides of the shuffle, so each input task sends at
-    most one row per key, however many rows that key has.
+    most ``count`` rows per key, however many rows that key has.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each key."""
+    return top_rows(rows, keys, order_by, 1, "_place").drop("_place")
 
 
 def latest_rows(
@@ -33,6 +44,16 @@ def latest_rows(
     return first_rows(rows, keys, [F.desc(column) for column in order_by])
 
 
+def latest_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key with the latest ``ingested_at``. Rows that tie must be copies.
+
+    Every column is an aggregate of its own, so unused columns are pruned from the scan, and the
+    deliveries of a much polled key collapse before the shuffle.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*[F.max_by(name, "ingested_at").alias(name) for name in others])
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -45,8 +66,8 @@ def join_null_safe(
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Project to the declared columns and types; a null in a required column fails the job."""
 
-    def declared(field) -> Column:
-        value = F.col(field.name).cast(field.dataType)
+    def declared(field: StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType.simpleString())
         if not field.nullable:
             value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
         return value.alias(field.name)

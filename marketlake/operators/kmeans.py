@@ -1,0 +1,99 @@
+"""K-means for points in a unit cube of few dimensions.
+
+Spark first counts the points on a fixed grid. Clustering the grid's cells gives nearly final
+centres, so only a pass or two over the points follow, and the result does not depend on how they
+are partitioned.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_GRID_STEPS = 10
+_RESTARTS = 4
+_MAX_PASSES = 100
+_SETTLED_SHARE = 0.01
+
+
+def with_clusters(points: DataFrame, dimensions: int, count: int) -> DataFrame:
+    """Add ``cluster``, ``cluster_size`` and the ``distance`` of ``point`` to its cluster's mean.
+
+    All ``count`` clusters are used if there are that many distinct points. Reads ``points``
+    several times.
+    """
+    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(dimensions)]).alias("mean")
+    centres = _grid_centres(points, mean, count) or [[0.0] * dimensions]
+    for _ in range(_MAX_PASSES):
+        assigned = points.withColumn("cluster", _nearest(centres))
+        farthest = F.max(F.struct(F.array_min(_distances(centres)).alias("gap"), "point"))
+        summary = assigned.groupBy("cluster").agg(mean, F.count("*"), farthest).collect()
+        means, sizes = list(centres), [0] * len(centres)
+        for cluster, centre, size, _ in summary:
+            means[cluster], sizes[cluster] = centre, size
+        gap, outlier = max((row[-1] for row in summary), default=(0, None))
+
+        if len(summary) < count and gap > 1e-20:
+            centres = [centre for centre, size in zip(means, sizes) if size] + [outlier]
+        elif np.allclose(means, centres, rtol=0, atol=1e-12):
+            break
+        elif assigned.where(F.col("cluster") != _nearest(means)).count() <= _SETTLED_SHARE * sum(sizes):
+            break
+        else:
+            centres = means
+    cluster = F.col("cluster")
+    return assigned.withColumns(
+        {
+            "cluster_size": F.lit(sizes)[cluster].cast("long"),
+            "distance": F.sqrt(_distances(means)[cluster]),
+        }
+    )
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    """The squared distance from ``point`` to each centre."""
+
+    def to_centre(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda x, y: (x - y) * (x - y))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(F.lit(centres), to_centre)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    numbered = F.transform(_distances(centres), lambda gap, n: F.struct(gap, n.alias("number")))
+    return F.array_min(numbered)["number"]
+
+
+def _grid_centres(points: DataFrame, mean: Column, count: int) -> list[list[float]]:
+    cell = F.transform("point", lambda value: F.floor(value * _GRID_STEPS))
+    cells = sorted(points.groupBy(cell).agg(mean, F.count("*")).collect())
+    if not cells:
+        return []
+    places, weights = (np.array([row[column] for row in cells], float) for column in (1, 2))
+    attempts = [_cluster_cells(places.round(9), weights, count, seed) for seed in range(_RESTARTS)]
+    return min(attempts)[1]
+
+
+def _cluster_cells(
+    places: np.ndarray, weights: np.ndarray, count: int, seed: int
+) -> tuple[float, list[list[float]]]:
+    """Weighted k-means++ and Lloyd's algorithm; returns the squared error and the centres."""
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return ((places[:, None] - centres) ** 2).sum(axis=2)
+
+    random = np.random.default_rng(seed)
+    centres, chances = places[:0], weights
+    while len(centres) < count and chances.any():
+        centres = np.vstack([centres, random.choice(places, p=chances / chances.sum())])
+        chances = weights * gaps(centres).min(axis=1)
+    labels = None
+    for _ in range(_MAX_PASSES):
+        before, labels = labels, gaps(centres).argmin(axis=1)
+        if np.array_equal(before, labels):
+            break
+        for label in np.unique(labels):
+            centres[label] = np.average(places, axis=0, weights=weights * (labels == label))
+    return float(weights @ gaps(centres).min(axis=1)), centres.tolist()

@@ -1,8 +1,8 @@
-"""Positions, ranks and exact medians within groups of any size.
+"""Positions, neighbours, ranks and exact medians within groups of any size.
 
 A window or ``F.median`` moves each group into one task. That is fine for the bars of one ticker,
-which the calendar bounds, but not for a sector or a month, which grow with the market. These
-operators spread every group over range partitions and combine only the partitions' row counts.
+which the calendar bounds, but not for a sector, a month or the polls of a busy ticker, which grow
+with the data. These operators spread every group over many tasks.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from marketlake.operators.frames import join_null_safe
 from marketlake.session import checkpoint
 
+_SPAN_SECONDS = 600
+_SKETCH_ACCURACY = 10_000
+
 
 def with_position(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0 in ascending order within the group, and ``group_size``.
 
+    Groups are spread over range partitions, of which only the row counts are combined.
     ``order_by`` must be unique within a group: that makes positions repeatable, and lets the
-    range partitioning split a run of equal values.
+    partitioning split a run of equal values.
     """
     keys = [*groups, *order_by]
     # Range boundaries are sampled, so the layout is saved before it is both counted and read.
@@ -45,23 +49,6 @@ def with_position(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str
     )
 
 
-def with_lower_count(
-    rows: DataFrame, groups: Sequence[str], value: str, row_key: str
-) -> DataFrame:
-    """Add ``lower_count``, the group's rows with a strictly lower value, and ``group_size``."""
-    placed = with_position(rows, groups, [value, row_key])
-    firsts = placed.groupBy(*groups, value).agg(F.min("position").alias("lower_count"))
-    return join_null_safe(placed.drop("position"), firsts, [*groups, value])
-
-
-def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, row_key: str) -> DataFrame:
-    """The ``median`` of each group's non-null values, averaging the middle two of an even count."""
-    values = rows.select(*groups, value, row_key).where(F.col(value).isNotNull())
-    placed = with_position(values, groups, [value, row_key])
-    middle = placed.where(F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1)
-    return middle.groupBy(*groups).agg(F.avg(value).alias("median"))
-
-
 def with_neighbour(
     placed: DataFrame, groups: Sequence[str], step: int, value: str, name: str
 ) -> DataFrame:
@@ -73,3 +60,64 @@ def with_neighbour(
         *groups, (F.col("position") - step).alias("position"), F.col(value).alias(name)
     )
     return join_null_safe(placed, neighbours, [*groups, "position"], "left")
+
+
+def with_lower_counts(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], row_key: str
+) -> DataFrame:
+    """Add ``<column>_lower``, the group's rows with a strictly lower value, and ``group_size``.
+
+    The columns must share one type and hold no nulls; all are ranked in one pass.
+    """
+    values = rows.select("*", F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    placed = with_position(values, [*groups, "_column"], ["_value", row_key])
+    tie = [*groups, "_column", "_value"]
+    firsts = placed.groupBy(*tie).agg(F.min("position").alias("_lower"))
+    lower_counts = [
+        F.max(F.when(F.col("_column") == index, F.col("_lower"))).alias(f"{name}_lower")
+        for index, name in enumerate(columns)
+    ]
+    ranked = join_null_safe(placed, firsts, tie)
+    return ranked.groupBy(*rows.columns, "group_size").agg(*lower_counts)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], instant: str, value: str, name: str
+) -> DataFrame:
+    """Add, as ``name``, the key's preceding ``value`` in time; the values must not be null.
+
+    Rows first look back within their own ten minutes. Only the first and last row of each such
+    span then meet the rest of their key.
+    """
+    span = F.floor(F.unix_seconds(instant) / _SPAN_SECONDS)
+    in_span = Window.partitionBy(*keys, "_span").orderBy(instant)
+    near = rows.withColumn("_span", span).withColumns(
+        {name: F.lag(value).over(in_span), "_next": F.lead(instant).over(in_span)}
+    )
+    is_inside = F.col(name).isNotNull() & F.col("_next").isNotNull()
+    ends_together = near.withColumn("_span", F.when(is_inside, F.col("_span")))
+    previous = F.coalesce(name, F.lag(value).over(in_span))
+    return ends_together.withColumn(name, previous).drop("_span", "_next")
+
+
+def clip_around_medians(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], accuracy: int = _SKETCH_ACCURACY
+) -> DataFrame:
+    """Clip the columns to a narrow band around each group's median, which leaves it unchanged.
+
+    ``F.median`` keeps a count per distinct value. A quantile sketch finds a band that certainly
+    holds the middle, so after clipping it is exact while it keeps about ``10 / accuracy`` of the
+    values. Reads ``rows`` twice.
+    """
+    band = [0.5 - 4 / accuracy, 0.5 + 4 / accuracy]
+    bands = {name: f"_band_{name}" for name in columns}
+    limits = rows.groupBy(*groups).agg(
+        *[F.percentile_approx(name, band, accuracy).alias(bands[name]) for name in columns]
+    )
+    clipped = {
+        name: F.when(
+            F.col(name).isNotNull(), F.least(F.greatest(name, F.col(limit)[0]), F.col(limit)[1])
+        )
+        for name, limit in bands.items()
+    }
+    return join_null_safe(rows, limits, groups, "left").withColumns(clipped).drop(*bands.values())

@@ -40,6 +40,10 @@ class Folders:
             for match in self._matches(pattern)
         ]
 
+    def size(self, pattern: str) -> int:
+        """The bytes in all files in and below the matches."""
+        return sum(size for _, _, size in self.signature(pattern))
+
     def create_folder(self, path: str) -> None:
         self._store.mkdirs(self._path(path))
 

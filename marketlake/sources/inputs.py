@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,39 +13,87 @@ from marketlake.sources.folders import Folders
 from marketlake.sources.schemas import INDEX_LABELS, INPUT_SCHEMAS
 from marketlake.sources.table import Table
 
+# One folder, or several that are searched in order.
+DataPath = str | Sequence[str]
+
+# The formats that an input may have, with their reader options.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
+
+
+class Location(NamedTuple):
+    path: str
+    file_format: str = "parquet"
+
 
 class Inputs:
     """Finds responses, index lists and landed tables in the first folder that has them.
 
-    A folder may be a lakehouse that the loads have written to, or hold one Parquet file or
-    directory ``<name>.parquet`` per input.
+    A folder may be a lakehouse that the loads have written to, or hold one file or directory
+    ``<name>.<format>`` per input, such as ``sp100_tickers.csv`` or ``price_payloads.parquet``.
     """
 
-    def __init__(self, spark: SparkSession, *folders: str):
+    def __init__(self, spark: SparkSession, *paths: DataPath):
         self.spark = spark
-        self.folders = folders
+        self.folders = [
+            folder for path in paths for folder in ([path] if isinstance(path, str) else path)
+        ]
 
-    def location(self, name: str) -> str:
+    def locate(self, name: str, landed: bool = True) -> Location:
+        """Where an input is. With ``landed`` off, tables written by the loads are passed over."""
         for folder in self.folders:
             files = Folders(self.spark, folder)
-            if files.exists(f"{folder}/raw/{name}"):
+            if landed and files.exists(f"{folder}/raw/{name}"):
                 table = Table(self.spark, f"{folder}/raw/{name}")
                 if table.exists:
-                    return table.location
-            if files.exists(f"{folder}/{name}.parquet"):
-                return files.qualified(f"{folder}/{name}.parquet")
+                    return Location(table.location)
+            for file_format in FORMAT_OPTIONS:
+                if files.exists(path := f"{folder}/{name}.{file_format}"):
+                    return Location(files.qualified(path), file_format)
         raise FileNotFoundError(f"no input {name} in {', '.join(self.folders)}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.location(name))
+        """The declared columns of an input, in their declared order."""
+        path, file_format = self.locate(name)
+        options = FORMAT_OPTIONS[file_format]
+        return self.spark.read.load(path, file_format, INPUT_SCHEMAS[name], **options)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that are in it now or arrive later."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        path, file_format = self.locate(name, landed=False)
+        options = dict(FORMAT_OPTIONS[file_format])
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            options["maxFilesPerTrigger"] = str(files_per_batch)
         # As a glob pattern the path may be a single file, which a file stream otherwise refuses.
-        return reader.parquet(f"{self.folders[0]}/{{{name}.parquet}}")
+        folder, _, file_name = path.rpartition("/")
+        pattern = f"{folder}/{{{file_name}}}"
+        return self.spark.readStream.load(pattern, file_format, INPUT_SCHEMAS[name], **options)
+
+    def check_layout(self, name: str) -> None:
+        """Fail unless the stored data has every declared column with its declared type.
+
+        Text formats carry no types; they fail when a value is read that does not fit.
+        """
+        path, file_format = self.locate(name)
+        if FORMAT_OPTIONS[file_format] or not Folders(self.spark, path).size(path):
+            return
+        found = dict(self.spark.read.load(path, file_format).dtypes)
+        problems = [
+            f"{column.name} is {found.get(column.name, 'missing')}, not {declared}"
+            for column in INPUT_SCHEMAS[name]
+            if found.get(column.name) != (declared := column.dataType.simpleString())
+        ]
+        if problems:
+            raise TypeError(f"{name} differs from its declaration: {'; '.join(problems)}")
+
+    def signature(self, name: str) -> list[tuple[str, int, int]]:
+        """A value that changes whenever the input is rewritten or added to."""
+        path = self.locate(name).path
+        return Folders(self.spark, path).signature(path)
 
     def index_entries(self) -> DataFrame:
         """Every row of every index list, tagged with ``list_name`` and ``market_index``."""

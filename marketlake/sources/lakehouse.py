@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.session import new_run_folder
 from marketlake.sources.folders import Folders
+from marketlake.sources.inputs import FORMAT_OPTIONS, Location
 from marketlake.sources.table import Table
 
 
@@ -33,23 +34,32 @@ class Lakehouse:
         rows: DataFrame,
         date_column: str | None = None,
         notes: Mapping | None = None,
-    ) -> Table:
-        """Replace a table, and switch the catalog to it once it is completely written."""
-        table = self.table(layer, name).overwrite(rows, date_column, notes)
-        self.register(layer, name, table.schema, table.location)
-        return table
+    ) -> DataFrame:
+        """Replace a table, switch the catalog to it once it is written, and return its rows."""
+        self.table(layer, name).overwrite(rows, date_column, notes)
+        return self.serve(layer, name)
 
-    def register(self, layer: str, name: str, schema: StructType, location: str) -> None:
+    def serve(self, layer: str, name: str) -> DataFrame:
+        """Switch the catalog to the latest version of a table, and return its rows."""
+        table = self.table(layer, name)
+        self.register(layer, name, table.schema, Location(table.location))
+        return table.read()
+
+    def register(self, layer: str, name: str, schema: StructType, location: Location) -> None:
         """Point the external table ``layer.name`` at files, which the catalog never owns."""
         catalog, full_name = self.spark.catalog, self._in_schema(layer, name)
+        path, file_format = location
+        layout = f"marketlake {file_format} {schema.simpleString()}"
         if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                raise ValueError(f"{full_name} exists and is not an external table")
-            if self.spark.table(full_name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION :path", {"path": location})
+            entry = catalog.getTable(full_name)
+            if entry.description == layout:
+                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION :path", {"path": path})
                 return
+            if entry.tableType != "EXTERNAL" or "marketlake" not in (entry.description or ""):
+                raise ValueError(f"{full_name} exists and was not registered by marketlake")
             self.spark.sql(f"DROP TABLE {full_name}")
-        catalog.createTable(full_name, location, "parquet", schema.toNullable())
+        options = FORMAT_OPTIONS[file_format]
+        catalog.createTable(full_name, path, file_format, schema.toNullable(), layout, **options)
 
     def create_view(self, layer: str, name: str, source: str, columns: Sequence[str]) -> DataFrame:
         """Expose some columns of the catalog table ``source`` without copying any data."""
@@ -59,7 +69,7 @@ class Lakehouse:
         return self.spark.table(full_name)
 
     def _in_schema(self, layer: str, name: str) -> str:
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION :path", {"path": f"{self.root}/{layer}"}
-        )
+        if not self.spark.catalog.databaseExists(layer):
+            statement = f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION :path"
+            self.spark.sql(statement, {"path": f"{self.root}/{layer}"})
         return f"`{layer}`.`{name}`"

@@ -1,30 +1,34 @@
 """Row-level changes to stored tables. Each is one atomic write of only the periods it touches.
 
-The functions read their input more than once, so pass rows that are stored or checkpointed.
+For a partitioned table, the keys must determine the period. The functions read their input more
+than once, so pass rows that are stored or checkpointed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.operators.frames import join_null_safe
-from marketlake.session import checkpoint
 from marketlake.sources.table import Table
 
 
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their key with one of ``rows``."""
-    return table.read(table.periods_of(rows)).join(rows.select(*keys), list(keys), "left_semi")
+    wanted = rows.select(*keys).distinct()
+    return table.read(table.periods_of(rows)).join(wanted, list(keys), "left_semi")
+
+
+def not_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key the table does not hold."""
+    present = table.read(table.periods_of(rows)).select(*keys).distinct()
+    return rows.join(present, list(keys), "left_anti").select(*rows.columns)
 
 
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key is not stored yet, and return them. A repeat appends nothing."""
-    present = stored_matches(table, rows, keys).select(*keys).distinct()
-    missing = checkpoint(rows.join(present, list(keys), "left_anti").select(*rows.columns))
-    table.append(missing)
-    return missing
+    return table.append(not_stored(table, rows, keys))
 
 
 def replace_keys(
@@ -34,13 +38,10 @@ def replace_keys(
     rows: DataFrame,
     notes: Mapping | None = None,
 ) -> None:
-    """Remove the stored rows whose key is in ``scope`` and put ``rows`` in their place.
-
-    For a partitioned table, the keys must determine the period.
-    """
+    """Remove the stored rows whose key is in ``scope`` and put ``rows`` in their place."""
     periods = table.periods_of(scope)
-    kept = join_null_safe(table.read(periods), scope.select(*keys), keys, "left_anti")
-    table.overwrite_periods(kept.unionByName(rows.select(*kept.columns)), periods, notes)
+    kept = table.read(periods).join(scope.select(*keys), list(keys), "left_anti")
+    table.overwrite_periods(rows.select(*kept.columns).unionByName(kept), periods, notes)
 
 
 def upsert(
@@ -48,3 +49,35 @@ def upsert(
 ) -> None:
     """Insert ``rows``, replacing the stored rows with the same key."""
     replace_keys(table, rows, keys, rows, notes)
+
+
+def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert by a rule: ``combine`` gets the stored and the new rows and returns one per key."""
+    periods = table.periods_of(rows)
+    stored = table.read(periods).select(*rows.columns)
+    table.overwrite_periods(combine(rows.unionByName(stored)), periods)
+
+
+def merge(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    supersedes: Callable[[Column, Column], Column],
+) -> None:
+    """Insert the batch's new keys, and update stored ones where ``supersedes(new, old)`` holds.
+
+    Both sides must have one row per key. The table's ``last_change`` column records whether a
+    merge last ``inserted`` or ``updated`` the row.
+    """
+    values = [name for name in batch.columns if name not in keys]
+    periods = table.periods_of(batch)
+    stored = table.read(periods).select(*keys, F.struct(*values).alias("old"), "last_change")
+    both = stored.join(batch.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
+    new, old = F.col("new"), F.col("old")
+    change = F.when(old.isNull(), "inserted").when(new.isNotNull() & supersedes(new, old), "updated")
+    merged = both.select(
+        *keys,
+        F.when(change.isNull(), old).otherwise(new).alias("winner"),
+        F.coalesce(change, "last_change").alias("last_change"),
+    )
+    table.overwrite_periods(merged.select(*keys, "winner.*", "last_change"), periods)

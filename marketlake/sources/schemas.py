@@ -49,6 +49,11 @@ RATIO_COLUMNS = tuple(PROFILE_RATIO_KEYS.values())
 
 PRICE_COLUMNS = ("open_", "high_", "low_", "close_")
 
+# What identifies a bar and a statement figure, and what orders the fetches of a ticker.
+BAR_KEY = ("ticker", "date_")
+FIGURE_KEY = ("ticker", "period_end", "statement_type", "metric_name")
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
 _TICKER = StructField("ticker", StringType(), nullable=False)
 _AUDIT = [
     StructField("ingested_at", TimestampType(), nullable=False),

@@ -1,14 +1,15 @@
 """Parquet tables whose writes take effect completely or not at all.
 
 Spark's own overwrite deletes a table before it writes the new rows, so a failed job leaves
-nothing to read. Here every write goes to a new folder, and a small JSON file then names the
-folders that make up the table. Until that file exists, readers see the previous rows.
+nothing to read. Here Spark writes to a new folder every time, and a small JSON file then names
+the folders that make up the table. Until that file exists, readers see the previous rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -21,9 +22,14 @@ from marketlake.functions.dates import utc_date
 from marketlake.sources.folders import Folders
 
 PERIOD_SETTING = "spark.marketlake.partitionPeriod"
+FOLDERS_PER_PERIOD = 32
+
 _PARTITION = "period"
 _NO_ROWS = "empty"
 
+# The first days of some periods of a table. None stands for all of them.
+Periods = Collection[date | None] | None
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -75,22 +81,22 @@ class Table:
             return f"{self.path}/{{{','.join(folders)}}}"
         return f"{self.path}/{folders[0] if folders else _NO_ROWS}"
 
-    def read(self, periods: Collection[date] | None = None) -> DataFrame:
+    def read(self, periods: Periods = None) -> DataFrame:
         """All rows, or only those of the given periods."""
         return self._scan(self._folders_of(periods))
 
     def read_since(self, day: date) -> DataFrame:
         """The rows dated ``day`` or later, without opening the files of earlier periods."""
-        stored = sorted(filter(None, map(_period_of, self._version.folders)))
+        stored = set(filter(None, map(_period_of, self._version.folders)))
         first = max((period for period in stored if period <= day), default=day)
-        rows = self.read([period for period in stored if period >= first])
+        rows = self.read({period for period in stored if period >= first})
         return rows.where(self._day(self._version) >= day)
 
-    def periods_of(self, rows: DataFrame) -> list[date] | None:
-        """The periods that ``rows`` fall into, or None if the table is not partitioned."""
-        if self._version.date_column is None:
+    def periods_of(self, rows: DataFrame) -> Periods:
+        """The periods in which stored rows could share a date with ``rows``."""
+        if self._version.date_column is None or not self._version.folders:
             return None
-        return [row[0] for row in rows.select(self._period(self._version)).distinct().collect()]
+        return {row[0] for row in rows.select(self._period(self._version)).distinct().collect()}
 
     def create(self, schema: StructType, date_column: str | None = None) -> Table:
         """Start an empty table, unless it exists already."""
@@ -106,27 +112,40 @@ class Table:
         self._commit(replace(version, folders=self._write(rows, version), notes=dict(notes or {})))
         return self
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> Table:
-        """Add rows. New columns widen the schema and read as null on older rows."""
-        return self.overwrite_periods(rows, (), notes)
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+        """Add rows and return them as stored. New columns read as null on older rows."""
+        added = self.overwrite_periods(rows, (), notes)
+        counts = Counter(map(_period_of, self._version.folders))
+        if fragmented := {period for period, count in counts.items() if count > FOLDERS_PER_PERIOD}:
+            self.overwrite_periods(self.read(fragmented), fragmented)
+        return added
 
     def overwrite_periods(
-        self, rows: DataFrame, periods: Collection[date] | None, notes: Mapping | None = None
-    ) -> Table:
-        """Put ``rows`` in place of the given periods (None for all); other files stay untouched."""
+        self, rows: DataFrame, periods: Periods, notes: Mapping | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of the given periods and return them as stored."""
         current = self._version
         schema = _widened(self.schema, rows.schema)
         retired = set(self._folders_of(periods))
         kept = [folder for folder in current.folders if folder not in retired]
+        written = self._write(rows, current)
         self._commit(
             replace(
                 current,
                 schema=schema.jsonValue(),
-                folders=kept + self._write(rows, current),
+                folders=kept + written,
                 notes={**current.notes, **(notes or {})},
             )
         )
-        return self
+        return self._scan(written)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and failed writes, to delete once no job is running."""
+        used = {folder.partition("/")[0] for folder in self._version.folders}
+        names = set(self._folders.names(f"{self.path}/*")) - used - {"_versions", _NO_ROWS}
+        for name in used:
+            names.update(set(self._partitions(name)) - set(self._version.folders))
+        return [f"{self.path}/{name}" for name in sorted(names)]
 
     def _layout(self, schema: StructType, date_column: str | None) -> _Version:
         unit = self.spark.conf.get(PERIOD_SETTING, "year")
@@ -142,24 +161,31 @@ class Table:
     def _period(self, version: _Version) -> Column:
         return F.trunc(self._day(version), version.unit)
 
-    def _folders_of(self, periods: Collection[date] | None) -> list[str]:
+    def _folders_of(self, periods: Periods) -> list[str]:
         folders = self._version.folders
         if periods is None:
             return folders
         return [folder for folder in folders if _period_of(folder) in periods]
 
+    def _partitions(self, name: str) -> list[str]:
+        parts = self._folders.names(f"{self.path}/{name}/{_PARTITION}=*")
+        return [f"{name}/{part}" for part in parts]
+
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            # The limit tells the optimiser that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: _Version) -> list[str]:
         name = uuid.uuid4().hex[:16]
-        target = f"{self.path}/{name}"
         if version.date_column is None:
-            rows.write.parquet(target)
+            rows.write.parquet(f"{self.path}/{name}")
             return [name]
-        rows.withColumn(_PARTITION, self._period(version)).write.partitionBy(_PARTITION).parquet(target)
-        return [f"{name}/{part}" for part in self._folders.names(f"{target}/{_PARTITION}=*")]
+        dated = rows.withColumn(_PARTITION, self._period(version))
+        dated.write.partitionBy(_PARTITION).parquet(f"{self.path}/{name}")
+        return self._partitions(name)
 
     def _commit(self, version: _Version) -> None:
         version = replace(version, number=self._version.number + 1)
