@@ -53,12 +53,12 @@ MODELS = {
         ("silver_company_info", *INDEX_LABELS),
         lambda models: gold.security_dimension(models.companies(), models.inputs.index_entries()),
     ),
-    "fact_security_snapshot": _model(
+    "fact_security_snapshot": Model(
         "gold",
-        gold.security_snapshot,
-        "silver_daily_prices",
-        "silver_company_info",
-        "silver_financials",
+        ("silver_daily_prices", "silver_company_info", "silver_financials"),
+        lambda models: gold.security_snapshot(
+            models.prices(), models.companies(), models.read("silver_financials")
+        ),
     ),
     "fact_annual_financials": _model("gold", gold.annual_financials, "silver_financials"),
     "fact_return_covariance": Model(
@@ -100,7 +100,10 @@ class Models:
         return self.read("silver_company_info")
 
     def prices(self) -> DataFrame:
-        return self.read("silver_daily_prices")
+        """The silver prices without the feed label, which are cheaper to compute."""
+        if table := self._stored("silver_daily_prices"):
+            return table.read().drop("source")
+        return silver.daily_prices(self.read("bronze_daily_prices").drop("source"))
 
     def snapshot(self) -> DataFrame:
         return self.read("fact_security_snapshot")

@@ -53,14 +53,11 @@ def history_so_far() -> WindowSpec:
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each bar under plain column names; non-finite prices are null."""
-    return latest_deliveries(deliveries, BAR_KEY).select(
-        "ticker",
-        F.col("date_").alias("date"),
-        *[finite(name).alias(name.rstrip("_")) for name in PRICE_COLUMNS],
-        F.col("volume_").alias("volume"),
-        "ingested_at",
-        "source",
-    )
+    columns = [
+        (finite(name) if name in PRICE_COLUMNS else F.col(name)).alias(name.rstrip("_"))
+        for name in deliveries.columns
+    ]
+    return latest_deliveries(deliveries, BAR_KEY).select(*columns)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
@@ -75,7 +72,8 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 def daily_prices(deliveries: DataFrame) -> DataFrame:
     """The current bars with their returns."""
-    return _audit_columns_last(with_returns(current_bars(deliveries)))
+    prices, audit = with_returns(current_bars(deliveries)), ("ingested_at", "source")
+    return prices.select(*sorted(prices.columns, key=lambda name: name in audit))
 
 
 def returns_since(deliveries: DataFrame, start: date) -> DataFrame:
@@ -134,8 +132,3 @@ def combine_periods(wide: DataFrame) -> DataFrame:
 def latest_period(statements: DataFrame) -> DataFrame:
     """Each ticker's most recent wide statement, however empty it is."""
     return latest_rows(statements, ["ticker"], ["period_end"])
-
-
-def _audit_columns_last(rows: DataFrame) -> DataFrame:
-    audit = ["ingested_at", "source"]
-    return rows.select(*[name for name in rows.columns if name not in audit], *audit)

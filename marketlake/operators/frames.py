@@ -47,10 +47,12 @@ def latest_rows(
 def latest_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of each key with the latest ``ingested_at``. Rows that tie must be copies.
 
-    Every column is an aggregate of its own, so unused columns are pruned from the scan, and the
-    deliveries of a much polled key collapse before the shuffle.
+    The deliveries of a much polled key collapse before the shuffle. Numbers and dates do so in a
+    hash aggregation; text would turn that into a slower one than the sort of ``latest_rows``.
     """
-    others = [name for name in rows.columns if name not in keys]
+    others = {name: kind for name, kind in rows.dtypes if name not in keys}
+    if "string" in others.values():
+        return latest_rows(rows, keys, ["ingested_at"])
     return rows.groupBy(*keys).agg(*[F.max_by(name, "ingested_at").alias(name) for name in others])
 
 

@@ -39,7 +39,7 @@ def log_and_reopen(
 
 def update_weekly_bars(lake: Lakehouse, deliveries: DataFrame) -> None:
     """Recompute the weeks that the deliveries fall into. A week left without closes is removed."""
-    bars = current_bars(deliveries).drop("source").withColumn("week_start", week_start("date"))
+    bars = current_bars(deliveries.drop("source")).withColumn("week_start", week_start("date"))
     touched, reopened = log_and_reopen(lake, "weekly_bar_inputs", bars, "week_start")
     weeks = roll_up(reopened, "week_start")
     table = lake.table("live", "weekly_bars").create(weeks.schema, "week_start")

@@ -22,9 +22,8 @@ _YEAR = ["ticker", "year_start"]
 
 def update_risk(lake: Lakehouse, deliveries: DataFrame) -> None:
     """Refresh the figures of the delivered tickers. One left without a return is removed."""
-    closes = current_bars(deliveries).select(
-        "ticker", "date", "close", "ingested_at", F.trunc("date", "year").alias("year_start")
-    )
+    closes = current_bars(deliveries.select("ticker", "date_", "close_", "ingested_at"))
+    closes = closes.withColumn("year_start", F.trunc("date", "year"))
     _, current = log_and_reopen(lake, "risk_inputs", closes, "year_start")
     reopened = checkpoint(summarise_years(current))
     years = lake.table("state", "risk_years").create(reopened.schema)
