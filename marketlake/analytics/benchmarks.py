@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.defaults import MIN_COMMON_DAYS, TRADING_DAYS_PER_YEAR
 from marketlake.functions.returns import MILLIONTHS, millionths
+from marketlake.session import checkpoint
 
 
 def sector_indexes(returns: DataFrame, companies: DataFrame) -> DataFrame:
@@ -49,6 +50,30 @@ def market_betas(
     return fits.join(reported, "ticker", "left").select(*fits.columns, "provider_beta")
 
 
+def lagged_correlations(returns: DataFrame, members: DataFrame, max_days: int = 3) -> DataFrame:
+    """The correlation of each index's return with every other's up to ``max_days`` days apart.
+
+    The covariance matrix pairs returns of the same UTC date, which in markets far apart belong to
+    different sessions. A peak away from 0 days shows how much co-movement it misses.
+    """
+    member_returns = returns.join(members, "ticker")
+    days = checkpoint(member_returns.groupBy("market_index", "date").agg(_mean_return()))
+    shifted = (
+        days.toDF("index_a", "date", "a")
+        .withColumn("days_later", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
+        .withColumn("date", F.date_add("date", "days_later"))
+    )
+    a, b = F.col("a"), F.col("b")
+    correlation = F.try_divide(F.covar_pop(a, b), F.sqrt(_variance(a) * _variance(b)))
+    # Each side has one row per declared index and calendar day.
+    return (
+        shifted.join(days.toDF("index_b", "date", "b"), "date")
+        .where("index_a < index_b")
+        .groupBy("index_a", "index_b", "days_later")
+        .agg(F.count("*").alias("common_days"), correlation.alias("correlation"))
+    )
+
+
 def _mean_return() -> Column:
     return F.avg(millionths("log_return")) / MILLIONTHS
 

@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.analytics import bars, benchmarks, drawdowns, fundamentals, momentum, risk
+from marketlake.analytics import (
+    bars,
+    benchmarks,
+    drawdowns,
+    fundamentals,
+    momentum,
+    performance,
+    risk,
+)
+from marketlake.defaults import AS_OF, LOOKBACK_DAYS
 from marketlake.models.registry import Models
 from marketlake.sources.inputs import DataPath
 
 
 def monthly_bars(spark: SparkSession, data: DataPath) -> DataFrame:
     """Roll the daily bars up to monthly bars with month-on-month returns."""
-    return bars.months_with_returns(Models(spark, data).prices())
+    return bars.months_with_returns(Models(spark, data).bars())
+
+
+def trailing_returns(spark: SparkSession, data: DataPath, as_of: date = AS_OF) -> DataFrame:
+    """Give each security's return over the last month to five years, and in the year to date."""
+    return performance.horizon_returns(Models(spark, data).bars(), as_of)
+
+
+def liquidity_profile(
+    spark: SparkSession, data: DataPath, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Measure how easily each security has lately traded, from its volumes, highs and lows."""
+    models = Models(spark, data, as_of=as_of, lookback_days=lookback_days)
+    return performance.trading_activity(models.bars(), models.lookback_start, as_of)
 
 
 def rolling_risk(spark: SparkSession, data: DataPath, length: int = 63) -> DataFrame:
@@ -34,14 +58,21 @@ def historical_value_at_risk(spark: SparkSession, data: DataPath) -> DataFrame:
     return risk.tail_risk(Models(spark, data).returns())
 
 
+def value_at_risk_backtest(
+    spark: SparkSession, data: DataPath, confidence: float = 0.99, decay: float = 0.94
+) -> DataFrame:
+    """Test for each security whether a loss limit from its fading volatility held as promised."""
+    return risk.limit_breaches(Models(spark, data).returns(), confidence, decay)
+
+
 def drawdown_series(spark: SparkSession, data: DataPath) -> DataFrame:
     """Give each daily close its running peak and its fall from that peak."""
-    return drawdowns.daily_drawdowns(Models(spark, data).prices())
+    return drawdowns.daily_drawdowns(Models(spark, data).bars())
 
 
 def drawdown_episodes(spark: SparkSession, data: DataPath, min_fall: float = 0.1) -> DataFrame:
     """List each large fall from a peak, with its trough and its recovery."""
-    return drawdowns.episodes(Models(spark, data).prices(), min_fall)
+    return drawdowns.episodes(Models(spark, data).bars(), min_fall)
 
 
 def beta_to_index(spark: SparkSession, data: DataPath) -> DataFrame:
@@ -51,6 +82,12 @@ def beta_to_index(spark: SparkSession, data: DataPath) -> DataFrame:
     return benchmarks.market_betas(models.returns(), members, models.companies())
 
 
+def index_lead_lag(spark: SparkSession, data: DataPath, max_days: int = 3) -> DataFrame:
+    """Correlate the indexes some days apart, to see which market follows the other."""
+    models = Models(spark, data)
+    return benchmarks.lagged_correlations(models.returns(), models.inputs.index_members(), max_days)
+
+
 def sector_index_levels(spark: SparkSession, data: DataPath) -> DataFrame:
     """Build an equally weighted daily performance index for each sector in each currency."""
     models = Models(spark, data)
@@ -65,9 +102,9 @@ def fundamental_ratios(spark: SparkSession, data: DataPath) -> DataFrame:
 def point_in_time_valuation(spark: SparkSession, data: DataPath) -> DataFrame:
     """Price every close against the earnings known on that day, without looking ahead."""
     models = Models(spark, data)
-    return fundamentals.known_earnings_multiples(models.prices(), models.read("bronze_financials"))
+    return fundamentals.known_earnings_multiples(models.bars(), models.read("bronze_financials"))
 
 
 def momentum_backtest(spark: SparkSession, data: DataPath) -> DataFrame:
     """Sort securities monthly by their past year's return and report what each fifth earned."""
-    return momentum.quintile_returns(Models(spark, data).prices())
+    return momentum.quintile_returns(Models(spark, data).bars())

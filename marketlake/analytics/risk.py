@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from marketlake.models.silver import history_so_far, ticker_history
 # Weights may grow to e**500, which leaves room below the largest double.
 _MAX_LOG_WEIGHT = 500
 
+# The 95th percentile of the chi-squared distribution with one degree of freedom.
+_REJECT_ABOVE = 3.841
+
 
 def trailing_risk(returns: DataFrame, length: int = 63) -> DataFrame:
     """Annualised return, volatility and Sharpe ratio over each run of ``length`` returns.
@@ -123,3 +127,38 @@ def tail_risk(
         (F.min(loss) / MILLIONTHS).alias("value_at_risk"),
         (F.avg(loss) / MILLIONTHS).alias("expected_shortfall"),
     )
+
+
+def limit_breaches(
+    returns: DataFrame,
+    confidence: float = 0.99,
+    decay: float = 0.94,
+    warm_up: int = 30,
+    min_observations: int = 100,
+) -> DataFrame:
+    """How often each ticker lost more than the value at risk that was set for it the day before.
+
+    The limit assumes normal returns with the ``fading_volatility`` so far, once ``warm_up``
+    returns have gone into that. It is ``rejected`` where Kupiec's test (1995) finds too many or
+    too few breaches for the ``confidence``.
+    """
+    scale = NormalDist().inv_cdf(1 - confidence) / math.sqrt(TRADING_DAYS_PER_YEAR)
+    limit = scale * F.lag("ewma_volatility").over(ticker_history())
+    days = fading_volatility(returns, decay).withColumns(
+        {"breached": F.col("log_return") < limit, "place": F.row_number().over(ticker_history())}
+    )
+    tickers = (
+        days.where(F.col("place") > warm_up)
+        .groupBy("ticker")
+        .agg(F.count("*").alias("observations"), F.count_if("breached").alias("breaches"))
+        .where(F.col("observations") >= min_observations)
+    )
+    rate = F.col("breaches") / F.col("observations")
+    divergence = sum(
+        F.coalesce(seen * F.log(seen / expected), F.lit(0.0))
+        for seen, expected in ((rate, 1 - confidence), (1 - rate, confidence))
+    )
+    statistic = 2 * F.col("observations") * divergence
+    return tickers.withColumns(
+        {"breach_rate": rate, "likelihood_ratio": statistic, "rejected": statistic > _REJECT_ABOVE}
+    )

@@ -22,6 +22,3 @@ RELOAD_END = date(2026, 1, 10)
 
 # Shared return dates below which a correlation is too noisy to act on.
 MIN_COMMON_DAYS = 60
-
-# Where the first, full build of an incrementally kept table stops.
-INITIAL_BUILD_UNTIL = datetime(2025, 10, 1, tzinfo=timezone.utc)

@@ -18,13 +18,19 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the input tables for the definition ``name``."""
-    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return complete(_text(name))
 
 
-def _steps(name: str) -> list[str]:
-    used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", _text(name), re.MULTILINE)))
-    return [*(step for other in used for step in _steps(other)), name]
+def complete(query: str) -> str:
+    """``query`` preceded by all the definitions that it uses."""
+    steps = [f"{name} AS (\n{_text(name)})" for name in dict.fromkeys(_used_by(query))]
+    steps.append(f"result AS (\n{query})")
+    return "WITH " + ",\n".join(steps) + "\nSELECT * FROM result"
+
+
+def _used_by(query: str) -> list[str]:
+    used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", query, re.MULTILINE)))
+    return [step for name in used for step in (*_used_by(_text(name)), name)]
 
 
 def _text(name: str) -> str:

@@ -2,24 +2,50 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_finite
-from marketlake.operators.kmeans import with_clusters
 from marketlake.operators.ordering import with_lower_counts
 from marketlake.session import checkpoint
 
 TRAITS = ("annualised_return", "annualised_volatility", "beta", "price_to_book")
 
+_POINTS_PER_TASK = 250_000
+_SEED = 1
+
 
 def cluster_styles(snapshot: DataFrame, count: int = 5) -> DataFrame:
-    """Cluster the securities that have all four traits.
+    """Cluster the securities that have all four traits, with each one's distance to its centre.
 
     Each trait enters as a rank from 0 to 1, so that neither its unit nor its outliers decide.
     """
     complete = snapshot.select("ticker", *TRAITS).dropna().where(F.least(*map(is_finite, TRAITS)))
     others = F.greatest(F.col("group_size") - 1, F.lit(1))
-    point = F.array(*[F.col(f"{name}_lower") / others for name in TRAITS]).alias("point")
-    points = checkpoint(with_lower_counts(complete, [], TRAITS, "ticker").select("ticker", point))
-    return with_clusters(points, len(TRAITS), count).drop("point")
+    ranks = [(F.col(f"{name}_lower") / others).alias(name) for name in TRAITS]
+    points = checkpoint(with_lower_counts(complete, [], TRAITS, "ticker").select("ticker", *ranks))
+
+    labelled = _with_cluster(points, count)
+    centres = labelled.groupBy("cluster").agg(
+        F.count("*").alias("cluster_size"), *[F.avg(name).alias(f"mean_{name}") for name in TRAITS]
+    )
+    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in TRAITS))
+    # The broadcast side has one row per cluster.
+    return labelled.join(F.broadcast(centres), "cluster").select(
+        "ticker", "cluster", "cluster_size", distance.alias("distance")
+    )
+
+
+def _with_cluster(points: DataFrame, count: int) -> DataFrame:
+    tasks = math.ceil(points.count() / _POINTS_PER_TASK)
+    if tasks == 0 or count == 1:
+        return points.withColumn("cluster", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
+    # A seed only repeats the fit on the same layout, so the layout depends on the tickers alone.
+    training = vectors.repartition(tasks, "ticker").sortWithinPartitions("ticker")
+    means = KMeans(k=count, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="cluster")
+    return means.fit(training).transform(vectors).drop("features")

@@ -20,8 +20,11 @@ def register_view(inputs: Inputs, lake: Lakehouse, view: str) -> DataFrame:
     """Check a view's source against its declaration and expose it as ``bronze.<view>``."""
     source = VIEW_SOURCES[view]
     inputs.check_layout(source)
-    lake.register("raw", source, INPUT_SCHEMAS[source], inputs.locate(source))
-    return lake.create_view("bronze", view, f"raw.{source}", INPUT_SCHEMAS[source].names)
+    location, schema = inputs.locate(source), INPUT_SCHEMAS[source]
+    if location.file_format is None:
+        return lake.create_view("bronze", view, location.path, schema.names)
+    lake.register("raw", source, schema, location)
+    return lake.create_view("bronze", view, f"raw.{source}", schema.names)
 
 
 def describe_view(view: str, rows: DataFrame) -> DataFrame:

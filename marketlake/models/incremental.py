@@ -26,13 +26,18 @@ def apply_deliveries(
 
     The last instant applied is looked at again, in case its run was still landing at the time.
     """
-    instant = F.unix_micros("ingested_at")
+    instant, inserted = F.unix_micros("ingested_at"), F.lit("inserted")
+    if not table.exists:
+        progress = {APPLIED_UNTIL: deliveries.agg(F.max(instant)).first()[0]}
+        table.overwrite(silver.daily_prices(deliveries), "date", {**(notes or {}), **progress})
+        return table.read().withColumn("change", inserted)
+
     applied = table.notes.get(APPLIED_UNTIL) or table.read().agg(F.max(instant)).first()[0]
     if applied is not None:
         deliveries = deliveries.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(applied)))
     first_date, newest = deliveries.agg(F.min("date_"), F.max(instant)).first()
     if newest is None:
-        return table.read(periods=()).withColumn("change", F.lit("inserted"))
+        return table.read(periods=()).withColumn("change", inserted)
     changes = checkpoint(changed_rows(table, silver.current_bars(deliveries), first_date))
     upsert(table, changes, _KEY, {**(notes or {}), APPLIED_UNTIL: newest})
     return changes

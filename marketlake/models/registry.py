@@ -105,6 +105,10 @@ class Models:
             return table.read().drop("source")
         return silver.daily_prices(self.read("bronze_daily_prices").drop("source"))
 
+    def bars(self) -> DataFrame:
+        """The current bars alone. Having no returns, they let filters on the date reach the scan."""
+        return self.prices().select("ticker", "date", "open", "high", "low", "close", "volume")
+
     def snapshot(self) -> DataFrame:
         return self.read("fact_security_snapshot")
 

@@ -115,9 +115,13 @@ def spread_figures(figures: DataFrame) -> DataFrame:
 
 
 def combine_periods(wide: DataFrame) -> DataFrame:
-    """Collapse the wide rows of each ticker and period. Repeats and their order change nothing."""
-    greatest = [F.max(name).alias(name) for name in (*METRIC_COLUMNS, "ingested_at", "source")]
-    periods = wide.groupBy("ticker", "period_end").agg(*greatest)
+    """Collapse the wide rows of each ticker and period. Repeats and their order change nothing.
+
+    The maximum of a text column makes Spark sort its input, so the rows first collapse per feed.
+    """
+    greatest = [F.max(name).alias(name) for name in (*METRIC_COLUMNS, "ingested_at")]
+    feeds = wide.groupBy("ticker", "period_end", "source").agg(*greatest).repartition("ticker")
+    periods = feeds.groupBy("ticker", "period_end").agg(*greatest, F.max("source").alias("source"))
     return periods.select(
         "ticker",
         "period_end",

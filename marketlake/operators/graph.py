@@ -1,11 +1,14 @@
 """Connected components and spanning forests of graphs given as DataFrames of edges.
 
-Both contract the graph with joins, which shrinks it geometrically, until the edges that are left
-fit a fixed budget. One task then finishes that remainder, which saves a tail of tiny Spark jobs.
+Both contract the graph with joins, which shrinks it geometrically. Before each contraction, tasks
+thin out their own edges, one bounded chunk at a time, which saves most of the passes (the
+filtering method of Lattanzi et al., 2011).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,46 +18,46 @@ from pyspark.sql import functions as F
 from marketlake.operators.frames import first_rows, union_all
 from marketlake.session import checkpoint
 
-TASK_EDGES = 500_000
+CHUNK_EDGES = 500_000
 
 _EDGE = ["cost", "a", "b"]
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Map each ``node`` of the text edges ``(a, b)`` to the least node of its ``component``.
 
     A node that is itself the least of its component gets no row.
     """
-    links = checkpoint(
-        edges.where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    if links.count() <= task_edges:
-        return links.groupBy().applyInArrow(_finish_components, "node string, component string")
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = _thinned(ordered.where("a != b").distinct(), _as_stars, chunk_edges)
+    if _are_separate_stars(links):
+        return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
     parents = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     roots = _follow_to_roots(parents)
-    rest = checkpoint(connected_components(_relabel(links, roots, "a", "b"), task_edges))
-    return _relabel(roots, rest, "component").unionByName(rest)
+    rest = connected_components(_relabel(links, roots, "a", "b"), chunk_edges)
+    return checkpoint(_relabel(roots, rest, "component").unionByName(rest))
 
 
-def minimum_spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def minimum_spanning_forest(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """The edges ``(a, b, cost)`` whose ends no earlier edge connects, by cost, ``a`` and ``b``.
 
-    Follows Borůvka: the cheapest edge of every component belongs to the forest.
+    Follows Borůvka: the cheapest edge of every component belongs to the forest. It stops once no
+    more edges remain than the forest lacks.
     """
-    remaining = _between_components(edges.withColumns({"left": F.col("a"), "right": F.col("b")}))
+    labelled = edges.withColumns({"left": F.col("a"), "right": F.col("b")})
+    remaining = _between_components(labelled, chunk_edges)
+    lacking = connected_components(remaining, chunk_edges).count()
     forest = []
-    while remaining.count() > task_edges:
+    while remaining.count() > lacking:
         ends = remaining.withColumn("end", F.explode(F.array("left", "right")))
         cheapest = checkpoint(first_rows(ends, ["end"], _EDGE).drop("end").distinct())
-        forest.append(cheapest.select(*_EDGE))
+        forest.append(cheapest)
+        lacking -= cheapest.count()
         joined = cheapest.select(F.col("left").alias("a"), F.col("right").alias("b"))
-        components = checkpoint(connected_components(joined, task_edges))
-        remaining = _between_components(_relabel(remaining, components, "left", "right"))
-    forest.append(remaining.groupBy().applyInArrow(_finish_forest, remaining.select(*_EDGE).schema))
-    return union_all(forest)
+        relabelled = _relabel(remaining, connected_components(joined, chunk_edges), "left", "right")
+        remaining = _between_components(relabelled, chunk_edges)
+    return union_all([*forest, remaining]).select(*_EDGE)
 
 
 def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -102,24 +105,49 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
             return parents
 
 
-def _between_components(edges: DataFrame) -> DataFrame:
+def _are_separate_stars(links: DataFrame) -> bool:
+    """Whether the greater end of each link occurs in no other link."""
+    ends = links.select(F.posexplode(F.array("a", "b")).alias("side", "node"))
+    nodes = ends.groupBy("node").agg(F.max("side").alias("side"), F.count("*").alias("links"))
+    return nodes.where("side = 1 AND links > 1").isEmpty()
+
+
+def _between_components(edges: DataFrame, chunk_edges: int) -> DataFrame:
     pair = [F.least("left", "right"), F.greatest("left", "right")]
-    return checkpoint(first_rows(edges.where(F.col("left") != F.col("right")), pair, _EDGE))
+    cheapest = first_rows(edges.where(F.col("left") != F.col("right")), pair, _EDGE)
+    return _thinned(cheapest, _without_cycles, chunk_edges)
+
+
+def _thinned(edges: DataFrame, thin: Callable[[pa.Table], pa.Table], chunk_edges: int) -> DataFrame:
+    def thin_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            while sum(map(len, waiting)) >= chunk_edges:
+                rows = pa.Table.from_batches(waiting)
+                yield from thin(rows[:chunk_edges]).to_batches()
+                waiting = rows[chunk_edges:].to_batches()
+        if waiting:
+            yield from thin(pa.Table.from_batches(waiting)).to_batches()
+
+    return checkpoint(edges.mapInArrow(thin_chunks, edges.schema.toNullable()))
 
 
-def _numbered(left: pa.ChunkedArray, right: pa.ChunkedArray):
+def _numbered(
+    left: pa.ChunkedArray, right: pa.ChunkedArray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     names = pc.unique(pa.chunked_array([*left.chunks, *right.chunks], left.type)).sort()
     return names, pc.index_in(left, names).to_numpy(), pc.index_in(right, names).to_numpy()
 
 
-def _finish_components(links: pa.Table) -> pa.Table:
+def _as_stars(links: pa.Table) -> pa.Table:
     names, left, right = _numbered(links["a"], links["b"])
     least = least_connected(left, right, len(names))
-    merged = np.flatnonzero(least != np.arange(len(names)))
-    return pa.table({"node": names.take(merged), "component": names.take(least[merged])})
+    others = np.flatnonzero(least != np.arange(len(names)))
+    return pa.table({"a": names.take(least[others]), "b": names.take(others)})
 
 
-def _finish_forest(edges: pa.Table) -> pa.Table:
+def _without_cycles(edges: pa.Table) -> pa.Table:
     edges = edges.sort_by([(column, "ascending") for column in _EDGE])
     names, left, right = _numbered(edges["left"], edges["right"])
-    return edges.select(_EDGE).take(forest_edges(left, right, len(names)))
+    return edges.take(forest_edges(left, right, len(names)))

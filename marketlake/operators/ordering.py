@@ -27,9 +27,11 @@ def with_position(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str
     partitioning split a run of equal values.
     """
     keys = [*groups, *order_by]
-    # Range boundaries are sampled, so the layout is saved before it is both counted and read.
+    # Range boundaries come from a sample. The rows are saved so that it does not compute them a
+    # second time, and the layout so that it is the same when it is counted and when it is read.
     laid_out = checkpoint(
-        rows.repartitionByRange(*keys)
+        checkpoint(rows)
+        .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

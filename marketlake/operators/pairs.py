@@ -104,10 +104,13 @@ def map_tiles(
         .withColumns({"_row": F.least(block, other), "_column": F.greatest(block, other)})
         .drop("_blocks", "_other")
     )
-    tile_key = [*groups, "_row", "_column"]
-    # A fixed partition count: tiles are small in bytes, so adaptive execution would merge them.
-    spread = copies.repartition(shuffle_partitions(series.sparkSession), *tile_key)
-    return spread.groupBy(*tile_key).applyInArrow(reduce_tile, schema)
+    # Tiles are dealt out to the tasks in turn. They are small in bytes but heavy to compute, so
+    # adaptive execution would merge them and hashing would load the tasks unevenly.
+    tasks, column = shuffle_partitions(series.sparkSession), F.col("_column")
+    turn = F.hash(F.lit(0), *groups) + F.shiftright(column * (column + 1), 1) + F.col("_row")
+    dealt = copies.withColumn("_task", F.pmod(turn, tasks).cast("int"))
+    tiles = dealt.repartitionById(tasks, "_task").groupBy("_task", *groups, "_row", "_column")
+    return tiles.applyInArrow(reduce_tile, schema)
 
 
 def _with_block_count(series: DataFrame, groups: Sequence[str], block_size: int) -> DataFrame:
@@ -136,7 +139,8 @@ def _measure(members: pa.Table) -> Tile | None:
     covariance = cross / np.where(days > 1, days * (days - 1) * MILLIONTHS**2, np.nan)
     correlation = _rounded(np.clip(cross / np.sqrt(spreads), -1, 1), 6)
     tickers = members.drop_columns("series").combine_chunks().to_batches()[0]
-    return Tile(tickers[left], tickers[right], on_diagonal, days.astype(int), covariance, correlation)
+    statistics = days.astype(int), covariance, correlation
+    return Tile(tickers[left], tickers[right], on_diagonal, *statistics)
 
 
 def _spread(days: np.ndarray, total: np.ndarray, squares: np.ndarray) -> np.ndarray:

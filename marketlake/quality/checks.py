@@ -26,6 +26,10 @@ class Check:
     values: tuple[str, ...] = ()
 
 
+# The tests of each table, by the table's name.
+Suite = Mapping[str, Sequence[Check]]
+
+
 def not_null(*columns: str, severity: str = "error") -> list[Check]:
     """Each null row is a failure."""
     return [Check("not_null", column, severity) for column in columns]
@@ -41,15 +45,41 @@ def accepted_values(column: str, values: Iterable[str], severity: str = "error")
     return Check("accepted_values", column, severity, tuple(values))
 
 
-def run_checks(
-    suite: Mapping[str, Sequence[Check]], read: Callable[[str], DataFrame]
-) -> DataFrame:
+def run_checks(suite: Suite, read: Callable[[str], DataFrame]) -> DataFrame:
     """One row per test of each table in ``suite``, with its ``failures`` and ``status``."""
     results = union_all(_check_table(name, read(name), checks) for name, checks in suite.items())
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn")
     return results.withColumn("status", status.otherwise("fail"))
 
 
+def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
+    """The rows that make one test fail."""
+    value = F.col(check.column)
+    if check.test == "unique":
+        repeated = rows.groupBy(value).count().where("count > 1")
+        return rows.join(repeated, check.column, "left_semi").select(*rows.columns)
+    return rows.where(value.isNull() if check.test == "not_null" else ~value.isin(*check.values))
+
+
+def failures_by_key(suite: Suite, read: Callable[[str], DataFrame], key: str) -> DataFrame:
+    """The ``failing_rows`` of every test, counted per value of a column that all tables have.
+
+    Each test is its own scan, whose filter skips the row groups that cannot hold a failure.
+    """
+    tables = {name: read(name) for name in suite}
+    failures = union_all(
+        failing_rows(tables[name], check).select(
+            F.lit(name).alias("table_name"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.test).alias("test"),
+            key,
+        )
+        for name, checks in suite.items()
+        for check in checks
+    )
+    return failures.groupBy(*failures.columns).agg(F.count("*").alias("failing_rows"))
+
+
 def verdict(report: DataFrame) -> DataFrame:
     """One row: the tests by outcome, and a ``verdict`` that is ``fail`` if any test failed."""
     passed, warned, failed = (F.count_if(F.col("status") == it) for it in ("pass", "warn", "fail"))

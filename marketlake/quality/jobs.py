@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlake.defaults import AS_OF, LOOKBACK_DAYS
 from marketlake.models.registry import Models
-from marketlake.quality import bars, integrity, profiles, responses, revisions
-from marketlake.quality.checks import run_checks, store_report
-from marketlake.quality.suites import MODEL_CHECKS, SOURCE_CHECKS
+from marketlake.quality import bars, integrity, profiles, responses, revisions, statements
+from marketlake.quality.checks import failures_by_key, run_checks, store_report
+from marketlake.quality.suites import ALL_CHECKS, MODEL_CHECKS, SOURCE_CHECKS
 from marketlake.session import checkpoint, run_together
 from marketlake.sources.inputs import DataPath, Inputs
 from marketlake.sources.lakehouse import Lakehouse
@@ -47,6 +47,29 @@ def model_quality_report(
     return store_report(lake, "models", run_checks(MODEL_CHECKS, models.read), strict)
 
 
+def quality_report(
+    spark: SparkSession,
+    data: DataPath,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+    strict: bool = False,
+) -> DataFrame:
+    """Run all 60 declared tests, on sources and models alike, under a single verdict.
+
+    Report and verdict are stored under ``quality/``. With ``strict``, this is the gate to put
+    between a build and whatever consumes it.
+    """
+    lake = Lakehouse(spark, output)
+    models = Models(spark, lake.root, data, as_of=as_of, lookback_days=lookback_days)
+    return store_report(lake, "all", run_checks(ALL_CHECKS, models.read), strict)
+
+
+def failing_tickers(spark: SparkSession, data: DataPath) -> DataFrame:
+    """Trace the failed tests on the landed tables and index lists to the tickers behind them."""
+    return failures_by_key(SOURCE_CHECKS, Inputs(spark, data).read, "ticker")
+
+
 def quarantine_bad_bars(
     spark: SparkSession, data: DataPath, output: str | None = None
 ) -> DataFrame:
@@ -55,8 +78,7 @@ def quarantine_bad_bars(
     They are stored as ``silver.valid_daily_bars`` and ``quarantine.daily_bars``.
     """
     lake = Lakehouse(spark, output)
-    prices = Models(spark, lake.root, data).prices()
-    current = prices.select("ticker", "date", "open", "high", "low", "close", "volume")
+    current = Models(spark, lake.root, data).bars()
     judged, is_valid = checkpoint(bars.with_broken_rules(current)), F.col("reasons").isNull()
     valid = judged.where(is_valid).drop("reasons")
     _, quarantined = run_together(
@@ -135,6 +157,14 @@ def financial_restatements(spark: SparkSession, data: DataPath) -> DataFrame:
     return revisions.restated_figures(Inputs(spark, data).read("raw_financials"))
 
 
+def statement_inconsistencies(
+    spark: SparkSession, data: DataPath, tolerance: float = 0.01
+) -> DataFrame:
+    """Find the annual statements whose figures contradict each other."""
+    annual = Models(spark, data).read("fact_annual_financials")
+    return statements.broken_relations(annual, tolerance)
+
+
 def price_gaps(spark: SparkSession, data: DataPath) -> DataFrame:
     """Find the runs of trading days that are missing inside each ticker's price history."""
     return bars.calendar_gaps(Inputs(spark, data).read("raw_daily_prices"))
@@ -142,7 +172,7 @@ def price_gaps(spark: SparkSession, data: DataPath) -> DataFrame:
 
 def stale_securities(spark: SparkSession, data: DataPath, as_of: date = AS_OF) -> DataFrame:
     """Flag securities with no close for over a week, or the same one for ten bars."""
-    return bars.stale_tickers(Models(spark, data).prices(), as_of)
+    return bars.stale_tickers(Models(spark, data).bars(), as_of)
 
 
 def return_outliers(spark: SparkSession, data: DataPath) -> DataFrame:

@@ -38,29 +38,29 @@ def has_content(feed: str) -> Column:
     return F.when(F.coalesce(*STATEMENT_TYPES).isNotNull(), filled.eqNullSafe(True))
 
 
-def outcomes_by_ticker(fetches: Mapping[str, DataFrame], universe: DataFrame) -> DataFrame:
-    """Per universe ticker and feed, its fetches that worked, came back empty or failed.
+def fetch_outcome(feed: str, fetches: DataFrame) -> DataFrame:
+    """Each fetch with ``has_content`` as ``ok`` in place of its body, which is never shuffled."""
+    ok = has_content(feed).alias("ok")
+    return fetches.select(F.lit(feed).alias("feed"), "fetch_id", "ticker", "fetched_at", ok)
 
-    Responses are judged where they are read, so their bodies are never shuffled.
-    """
-    outcomes = union_all(
-        rows.select(
-            F.lit(feed).alias("feed"),
-            "fetch_id",
-            "ticker",
-            "fetched_at",
-            has_content(feed).alias("ok"),
-        )
-        for feed, rows in fetches.items()
-    ).distinct()
+
+def outcome_counts() -> dict[str, Column]:
+    """Aggregates over distinct rows of ``fetch_outcome``."""
     ok = F.col("ok")
     kinds = {"ok_fetches": ok, "empty_fetches": ~ok, "failed_fetches": ok.isNull()}
-    counts = outcomes.groupBy("ticker", "feed").agg(
-        *[F.count_if(kind).alias(name) for name, kind in kinds.items()],
-        F.max(F.when(ok, F.col("fetched_at"))).alias("last_ok_at"),
+    return {name: F.count_if(kind) for name, kind in kinds.items()}
+
+
+def outcomes_by_ticker(fetches: Mapping[str, DataFrame], universe: DataFrame) -> DataFrame:
+    """Per universe ticker and feed, its fetches that worked, came back empty or failed."""
+    outcomes = union_all(fetch_outcome(feed, rows) for feed, rows in fetches.items()).distinct()
+    counts = outcome_counts()
+    fetched = outcomes.groupBy("ticker", "feed").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("last_ok_at"),
     )
     expected = universe.withColumn("feed", F.explode(F.lit(list(fetches))))
-    return expected.join(counts, ["ticker", "feed"], "left").fillna(0, list(kinds))
+    return expected.join(fetched, ["ticker", "feed"], "left").fillna(0, list(counts))
 
 
 def key_inventory(fetches: DataFrame) -> DataFrame:

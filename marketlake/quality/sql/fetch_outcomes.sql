@@ -1,21 +1,6 @@
 -- The working, empty and failed fetches per universe ticker and feed.
--- uses: index_members
-WITH fetches (feed, fetch_id, ticker, fetched_at, entries) AS (
-    SELECT 'prices', fetch_id, ticker, fetched_at,
-        if(json_type(TRY_CAST(body AS JSON)) = 'ARRAY', json_array_length(body), NULL)
-    FROM price_payloads
-    UNION
-    SELECT 'info', fetch_id, ticker, fetched_at,
-        if(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', len(json_keys(body)), NULL)
-    FROM info_payloads
-    UNION
-    SELECT 'statements', fetch_id, ticker, fetched_at, list_max([
-        coalesce(len(frame.periods) * len(frame.metric_rows), 0)
-        FOR frame IN [income_statement, balance_sheet, cash_flow] IF frame IS NOT NULL
-    ])
-    FROM statement_payloads
-),
-expected AS (
+-- uses: index_members, judged_fetches
+WITH expected AS (
     SELECT DISTINCT ticker, unnest(['prices', 'info', 'statements']) AS feed FROM index_members
 )
 SELECT
@@ -25,5 +10,5 @@ SELECT
     count(fetch_id) FILTER (entries = 0) AS empty_fetches,
     count(fetch_id) FILTER (entries IS NULL) AS failed_fetches,
     max(fetched_at) FILTER (entries > 0) AS last_ok_at
-FROM expected LEFT JOIN fetches USING (ticker, feed)
+FROM expected LEFT JOIN judged_fetches USING (ticker, feed)
 GROUP BY ALL

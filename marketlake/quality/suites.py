@@ -41,3 +41,5 @@ MODEL_CHECKS = {
         *not_null("correlation", severity="warn"),
     ],
 }
+
+ALL_CHECKS = {**SOURCE_CHECKS, **MODEL_CHECKS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,20 @@ def measures_drilldown(spark: SparkSession, data: DataPath) -> DataFrame:
     return measures.drill_down(models.read("dim_security"), models.snapshot())
 
 
+def measures_crosstab(
+    spark: SparkSession,
+    data: DataPath,
+    by: Sequence[str] = ("sector", "currency"),
+    where: str | None = None,
+) -> DataFrame:
+    """Serve the 15 business measures across any slicers at once, with the totals along each.
+
+    ``where`` is a SQL condition on the security dimension, such as ``exchange = 'ASX'``.
+    """
+    models = Models(spark, data)
+    return measures.crosstab(models.read("dim_security"), models.snapshot(), by, where)
+
+
 def financials_by_sector_year(spark: SparkSession, data: DataPath) -> DataFrame:
     """Total the annual statements per currency, sector and fiscal year, with the net margin."""
     models = Models(spark, data)
@@ -56,6 +71,25 @@ def cross_sector_correlation(
     return matrix.sector_pairs(models.recent_returns(), models.companies())
 
 
+def cross_sector_filter(
+    spark: SparkSession,
+    data: DataPath,
+    between: Sequence[str] = (),
+    as_of: date = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Show the part of the correlation matrix between two sectors, or within a single one.
+
+    By default those are the two sectors with the most companies.
+    """
+    if len(between) > 2:
+        raise ValueError("name one or two sectors")
+    models = Models(spark, data, as_of=as_of, lookback_days=lookback_days)
+    companies = models.companies()
+    between = between or sectors.largest_sectors(companies, 2) or [None]
+    return matrix.between_sectors(models.recent_returns(), companies, between[0], between[-1])
+
+
 def correlation_by_counterparty(
     spark: SparkSession, data: DataPath, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

@@ -29,7 +29,9 @@ class _Slices(NamedTuple):
         return operation.reduceat(cells.take(self.tickers, axis), self.starts, axis)
 
 
-def sector_pairs(returns: DataFrame, companies: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def sector_pairs(
+    returns: DataFrame, companies: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The correlations between different tickers, summarised per ordered pair of sectors."""
 
     def summarise(tile: Tile) -> TileRows:
@@ -111,7 +113,7 @@ def by_counterparty(
 
 
 def between_sectors(
-    returns: DataFrame, companies: DataFrame, sector_a: str, sector_b: str
+    returns: DataFrame, companies: DataFrame, sector_a: str | None, sector_b: str | None
 ) -> DataFrame:
     """The rows of the matrix from one sector to another, computed from their tickers alone."""
     series = sector_series(returns, companies).where(F.col("sector").isin(sector_a, sector_b))

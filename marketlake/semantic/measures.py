@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -106,3 +107,17 @@ def drill_down(
     """The measures at every ``level`` of a hierarchy, from the grand total at level 0 down."""
     levels = [hierarchy[:depth] for depth in range(len(hierarchy) + 1)]
     return evaluate(dimension, snapshot, levels).withColumnRenamed("grouping", "level")
+
+
+def crosstab(
+    dimension: DataFrame, snapshot: DataFrame, by: Sequence[str], where: Column | str | None = None
+) -> DataFrame:
+    """The measures per combination of the attributes ``by``, with the totals along each of them.
+
+    ``sliced_by`` names the attributes that a row is grouped by, which tells a total from the group
+    whose attribute is null.
+    """
+    groupings = [chosen for size in range(len(by) + 1) for chosen in combinations(by, size)]
+    sliced_by = F.lit([",".join(grouping) for grouping in groupings])[F.col("grouping")]
+    results = evaluate(dimension, snapshot, groupings, where=where)
+    return results.select(sliced_by.alias("sliced_by"), *by, *MEASURES)

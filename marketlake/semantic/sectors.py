@@ -14,6 +14,12 @@ from marketlake.operators.ordering import with_lower_counts
 MULTIPLES = ("pe_ratio_ttm", "price_to_book", "ev_ebitda")
 
 
+def largest_sectors(companies: DataFrame, count: int) -> list[str]:
+    """The ``count`` sectors with the most companies, largest first."""
+    sizes = companies.dropna(subset="sector").groupBy("sector").count()
+    return [row["sector"] for row in sizes.orderBy(F.desc("count"), "sector").take(count)]
+
+
 def yearly_totals(statements: DataFrame, companies: DataFrame) -> DataFrame:
     """Statement totals and net margin per currency, sector and fiscal year.
 

@@ -1,4 +1,4 @@
--- Every dimension row under each slicer value and each level of the hierarchy it belongs to.
+-- Every dimension row under each slicer value, hierarchy level and crosstab cell it belongs to.
 -- uses: dim_security
 SELECT ticker, unnest([
     ['all'],
@@ -11,6 +11,10 @@ SELECT ticker, unnest([
     ['hierarchy'],
     ['hierarchy', market_index],
     ['hierarchy', market_index, sector],
-    ['hierarchy', market_index, sector, industry]
+    ['hierarchy', market_index, sector, industry],
+    ['crosstab', '', NULL, NULL],
+    ['crosstab', 'sector', sector, NULL],
+    ['crosstab', 'currency', NULL, currency],
+    ['crosstab', 'sector,currency', sector, currency]
 ]) AS path
 FROM dim_security

@@ -2,4 +2,4 @@
 -- uses: group_measures
 SELECT path[1] AS slicer, path[2] AS slicer_value, * EXCLUDE (path)
 FROM group_measures
-WHERE path[1] <> 'hierarchy'
+WHERE path[1] NOT IN ('hierarchy', 'crosstab')

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,10 +14,12 @@ from marketlake.sources.folders import Folders
 from marketlake.sources.schemas import INDEX_LABELS, INPUT_SCHEMAS
 from marketlake.sources.table import Table
 
-# One folder, or several that are searched in order.
+# One place, or several that are searched in order. A place is a folder or ``catalog:<schema>``.
 DataPath = str | Sequence[str]
 
-# The formats that an input may have, with their reader options.
+CATALOG_PREFIX = "catalog:"
+
+# The formats that an input's files may have, with their reader options.
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -26,52 +29,51 @@ FORMAT_OPTIONS = {
 
 
 class Location(NamedTuple):
+    """Files of some format or, without a format, the name of a catalog table."""
+
     path: str
-    file_format: str = "parquet"
+    file_format: str | None = "parquet"
 
 
 class Inputs:
-    """Finds responses, index lists and landed tables in the first folder that has them.
+    """Finds responses, index lists and landed tables in the first place that has them.
 
     A folder may be a lakehouse that the loads have written to, or hold one file or directory
     ``<name>.<format>`` per input, such as ``sp100_tickers.csv`` or ``price_payloads.parquet``.
+    ``catalog:landing`` stands for the tables ``landing.<name>``, in any format the session reads.
     """
 
     def __init__(self, spark: SparkSession, *paths: DataPath):
         self.spark = spark
-        self.folders = [
-            folder for path in paths for folder in ([path] if isinstance(path, str) else path)
-        ]
+        self.places = [it for path in paths for it in ([path] if isinstance(path, str) else path)]
+        self.folders = [place for place in self.places if not place.startswith(CATALOG_PREFIX)]
 
     def locate(self, name: str, landed: bool = True) -> Location:
         """Where an input is. With ``landed`` off, tables written by the loads are passed over."""
-        for folder in self.folders:
-            files = Folders(self.spark, folder)
-            if landed and files.exists(f"{folder}/raw/{name}"):
-                table = Table(self.spark, f"{folder}/raw/{name}")
-                if table.exists:
-                    return Location(table.location)
-            for file_format in FORMAT_OPTIONS:
-                if files.exists(path := f"{folder}/{name}.{file_format}"):
-                    return Location(files.qualified(path), file_format)
-        raise FileNotFoundError(f"no input {name} in {', '.join(self.folders)}")
+        for place in self.places:
+            if location := self._look_in(place, name, landed):
+                return location
+        raise FileNotFoundError(f"no input {name} in {', '.join(self.places)}")
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of an input, in their declared order."""
-        path, file_format = self.locate(name)
-        options = FORMAT_OPTIONS[file_format]
-        return self.spark.read.load(path, file_format, INPUT_SCHEMAS[name], **options)
+        (path, file_format), schema = self.locate(name), INPUT_SCHEMAS[name]
+        if file_format is None:
+            return self.spark.table(path).select(*schema.names)
+        return self.spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that are in it now or arrive later."""
-        path, file_format = self.locate(name, landed=False)
-        options = dict(FORMAT_OPTIONS[file_format])
+        (path, file_format), schema = self.locate(name, landed=False), INPUT_SCHEMAS[name]
+        reader = self.spark.readStream
         if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if file_format is None:
+            return reader.table(path).select(*schema.names)
         # As a glob pattern the path may be a single file, which a file stream otherwise refuses.
         folder, _, file_name = path.rpartition("/")
         pattern = f"{folder}/{{{file_name}}}"
-        return self.spark.readStream.load(pattern, file_format, INPUT_SCHEMAS[name], **options)
+        return reader.load(pattern, file_format, schema, **FORMAT_OPTIONS[file_format])
 
     def check_layout(self, name: str) -> None:
         """Fail unless the stored data has every declared column with its declared type.
@@ -79,9 +81,12 @@ class Inputs:
         Text formats carry no types; they fail when a value is read that does not fit.
         """
         path, file_format = self.locate(name)
-        if FORMAT_OPTIONS[file_format] or not Folders(self.spark, path).size(path):
+        if file_format is None:
+            found = dict(self.spark.table(path).dtypes)
+        elif file_format in ("parquet", "orc") and Folders(self.spark, path).size(path):
+            found = dict(self.spark.read.load(path, file_format).dtypes)
+        else:
             return
-        found = dict(self.spark.read.load(path, file_format).dtypes)
         problems = [
             f"{column.name} is {found.get(column.name, 'missing')}, not {declared}"
             for column in INPUT_SCHEMAS[name]
@@ -90,9 +95,12 @@ class Inputs:
         if problems:
             raise TypeError(f"{name} differs from its declaration: {'; '.join(problems)}")
 
-    def signature(self, name: str) -> list[tuple[str, int, int]]:
+    def signature(self, name: str) -> list:
         """A value that changes whenever the input is rewritten or added to."""
-        path = self.locate(name).path
+        path, file_format = self.locate(name)
+        if file_format is None:
+            # A table that is not made of files may have changed at any time.
+            return sorted(self.spark.table(path).inputFiles()) or [uuid.uuid4().hex]
         return Folders(self.spark, path).signature(path)
 
     def index_entries(self) -> DataFrame:
@@ -109,3 +117,17 @@ class Inputs:
     def universe(self) -> DataFrame:
         """The tickers that the loads fetch, each once."""
         return self.index_entries().select("ticker").dropna().distinct()
+
+    def _look_in(self, place: str, name: str, landed: bool) -> Location | None:
+        if place.startswith(CATALOG_PREFIX):
+            full_name = f"{place.removeprefix(CATALOG_PREFIX)}.{name}"
+            return Location(full_name, None) if self.spark.catalog.tableExists(full_name) else None
+        files = Folders(self.spark, place)
+        if landed and files.exists(f"{place}/raw/{name}"):
+            table = Table(self.spark, f"{place}/raw/{name}")
+            if table.exists:
+                return Location(table.location)
+        for file_format in FORMAT_OPTIONS:
+            if files.exists(path := f"{place}/{name}.{file_format}"):
+                return Location(files.qualified(path), file_format)
+        return None

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.quality.responses import FEED_INPUTS
 from marketlake.sources.inputs import DataPath, Inputs
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.streaming import landing, prices, risk
+from marketlake.streaming import landing, monitors, prices, risk
 from marketlake.streaming.runner import maintain
 
-# The monitor's state is a row per day and feed, aggregated before the shuffle.
+# The load monitor's state is a row per day and feed, aggregated before the shuffle.
 _MONITOR_PARTITIONS = 2
 
 
@@ -105,18 +106,27 @@ def stream_load_monitor(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Monitor price loads as they arrive: daily volume, missing closes and late bars per feed.
-
-    Counts are not idempotent, so they live in Spark's state store, which replays exactly once.
-    """
+    """Monitor price loads as they arrive: daily volume, missing closes and late bars per feed."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", _MONITOR_PARTITIONS)
     deliveries = Inputs(session, data).stream("raw_daily_prices", files_per_batch)
-    return maintain(
-        Lakehouse(spark, output),
-        "load_monitor",
-        prices.load_statistics(deliveries),
-        lambda lake, days: lake.table("live", "load_monitor").overwrite(days),
-        interval,
-        output_mode="complete",
-    )
+    days, update = monitors.load_statistics(deliveries), monitors.update_load_statistics
+    return maintain(Lakehouse(spark, output), "load_monitor", days, update, interval, "complete")
+
+
+def stream_fetch_health(
+    spark: SparkSession,
+    data: DataPath,
+    output: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    max_delay: str = "45 days",
+) -> DataFrame:
+    """Count each day's working, empty and failed fetches per feed, to notice provider outages.
+
+    A day is closed once every feed is ``max_delay`` past it; later arrivals no longer count.
+    """
+    inputs = Inputs(spark, data)
+    fetches = {feed: inputs.stream(name, files_per_batch) for feed, name in FEED_INPUTS.items()}
+    days, update = monitors.daily_outcomes(fetches, max_delay), monitors.update_daily_outcomes
+    return maintain(Lakehouse(spark, output), "fetch_health", days, update, interval, "update")

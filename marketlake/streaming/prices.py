@@ -1,4 +1,4 @@
-"""Micro-batches of price deliveries: latest closes, weekly bars and load statistics."""
+"""Micro-batches of price deliveries: latest closes and weekly bars."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.analytics.bars import roll_up
-from marketlake.functions.dates import utc_date, week_start
+from marketlake.functions.dates import week_start
 from marketlake.functions.numbers import finite
 from marketlake.functions.returns import simple_return
 from marketlake.models.silver import current_bars
@@ -14,8 +14,6 @@ from marketlake.operators.frames import latest_deliveries, top_rows
 from marketlake.sources.lakehouse import Lakehouse
 from marketlake.sources.merge import replace_keys, stored_matches
 
-LATE_AFTER_DAYS = 3
-
 _BAR = ["ticker", "date"]
 
 
@@ -71,20 +69,3 @@ def update_latest_closes(lake: Lakehouse, deliveries: DataFrame) -> None:
             "last_bars",
         )
     )
-
-
-def load_statistics(deliveries: DataFrame) -> DataFrame:
-    """Per day of loading and feed: how much arrived, without a close or late, and for when."""
-    delay = F.datediff("load_date", "date_")
-    return (
-        deliveries.withColumn("load_date", utc_date("ingested_at"))
-        .groupBy("load_date", "source")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(F.col("close_").isNull()).alias("null_closes"),
-            F.count_if(delay > LATE_AFTER_DAYS).alias("late_deliveries"),
-            F.max(delay).alias("max_delay_days"),
-            F.min("date_").alias("first_date"),
-            F.max("date_").alias("last_date"),
-        )
-    )
