@@ -30,7 +30,8 @@ def market_betas(
 ) -> DataFrame:
     """Each member's returns regressed on its index's, beside the beta that the provider reports."""
     member_returns = returns.where(F.col("date").isNotNull()).join(members, "ticker")
-    index_returns = member_returns.groupBy("market_index", "date").agg(_mean_return().alias("index"))
+    index_days = member_returns.groupBy("market_index", "date")
+    index_returns = index_days.agg(_mean_return().alias("index"))
     own, index = F.col("log_return"), F.col("index")
     index_variance, covariance = _variance(index), F.covar_pop(own, index)
     beta = F.try_divide(covariance, index_variance)

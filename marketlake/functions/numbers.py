@@ -50,13 +50,14 @@ def relative_change(old: Column | str, new: Column | str) -> Column:
 
 
 def round_half_away(value: Column, decimals: int) -> Column:
-    """Round half away from zero in plain floating point.
+    """Round half away from zero, in plain floating point where that has digits to spare.
 
     ``F.round`` builds a decimal for every value, which costs a fifth of the time of a pass over
     the price history. Adding zero turns a negative zero into zero.
     """
     scale = 10.0**decimals
-    return F.rint(value * (scale * TIE_NUDGE)) / scale + 0.0
+    rounded = F.rint(value * (scale * TIE_NUDGE)) / scale + 0.0
+    return F.when(F.abs(value) < 2**40 / scale, rounded).otherwise(F.round(value, decimals))
 
 
 def parse_number(text: Column) -> Column:

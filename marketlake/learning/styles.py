@@ -47,5 +47,6 @@ def _with_cluster(points: DataFrame, count: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
     # A seed only repeats the fit on the same layout, so the layout depends on the tickers alone.
     training = vectors.repartition(tasks, "ticker").sortWithinPartitions("ticker")
-    means = KMeans(k=count, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="cluster")
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    means = KMeans(k=count, seed=_SEED, solver="row", maxIter=99, tol=1e-3, predictionCol="cluster")
     return means.fit(training).transform(vectors).drop("features")

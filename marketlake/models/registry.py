@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -17,6 +18,8 @@ from marketlake.sources.lakehouse import Lakehouse
 from marketlake.sources.schemas import INDEX_LABELS
 from marketlake.sources.table import Table
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -106,7 +109,7 @@ class Models:
         return silver.daily_prices(self.read("bronze_daily_prices").drop("source"))
 
     def bars(self) -> DataFrame:
-        """The current bars alone. Having no returns, they let filters on the date reach the scan."""
+        """The current bars alone. Without returns, a filter on the date reaches the scan."""
         return self.prices().select("ticker", "date", "open", "high", "low", "close", "volume")
 
     def snapshot(self) -> DataFrame:
@@ -129,6 +132,7 @@ class Models:
         if model.materialised_as == "view":
             return bronze.register_view(self.inputs, lake, name)
         if not rebuild and self._is_current(lake.table(model.layer, name), name):
+            _LOG.info("%s is up to date", name)
             return lake.serve(model.layer, name)
         notes = {"built_from": self.fingerprint(name)}
         return lake.publish(model.layer, name, model.compute(self), model.date_column, notes)

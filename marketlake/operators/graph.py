@@ -1,7 +1,7 @@
 """Connected components and spanning forests of graphs given as DataFrames of edges.
 
-Both contract the graph with joins, which shrinks it geometrically. Before each contraction, tasks
-thin out their own edges, one bounded chunk at a time, which saves most of the passes (the
+Both merge neighbouring nodes with joins, which shrinks the graph geometrically. Before each pass,
+tasks thin out their own edges, one bounded chunk at a time, which saves most of the passes (the
 filtering method of Lattanzi et al., 2011).
 """
 
@@ -89,8 +89,8 @@ def forest_edges(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
 def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         lookup = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-        rows = rows.join(lookup, column, "left")
-        rows = rows.withColumn(column, F.coalesce("_label", column)).drop("_label")
+        labelled = rows.join(lookup, column, "left")
+        rows = labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
     return rows
 
 

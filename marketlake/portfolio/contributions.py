@@ -12,6 +12,9 @@ from marketlake.operators.series import return_series
 from marketlake.session import checkpoint
 
 _PORTFOLIO = ["currency", "sector"]
+_PART_SCHEMA = (
+    "ticker string, currency string, sector string, cap double, caps double, exposure double"
+)
 
 
 def variance_contributions(
@@ -37,9 +40,9 @@ def variance_contributions(
     capitalised = companies.where("market_cap > 0").select(
         "ticker", *_PORTFOLIO, F.col("market_cap").cast("double").alias("cap")
     )
-    series = return_series(returns).where(F.col("observations") >= min_days)
-    schema = "ticker string, currency string, sector string, cap double, caps double, exposure double"
-    parts = map_tiles(series.join(capitalised.dropna(), "ticker"), weigh, schema, _PORTFOLIO, block_size)
+    series = return_series(returns).join(capitalised.dropna(), "ticker")
+    held = series.where(F.col("observations") >= min_days)
+    parts = map_tiles(held, weigh, _PART_SCHEMA, _PORTFOLIO, block_size)
     weight = F.max("cap") / F.sum("caps")
     holdings = checkpoint(
         parts.groupBy("ticker", *_PORTFOLIO).agg(

@@ -50,5 +50,5 @@ def unmatched_tickers(
     )
     flags = [F.bool_or(F.col("table") == number).alias(flag) for number, flag in enumerate(tables)]
     tickers = sightings.dropna().groupBy("ticker").agg(*flags)
-    has_facts = F.col("has_prices") | F.col("has_financials")
-    return tickers.where(~F.least(*tables)).withColumn("orphan_fact", has_facts & ~F.col("has_info"))
+    is_orphan = (F.col("has_prices") | F.col("has_financials")) & ~F.col("has_info")
+    return tickers.where(~F.least(*tables)).withColumn("orphan_fact", is_orphan)

@@ -11,6 +11,7 @@ from marketlake.functions.json import is_empty_object, parse_document
 from marketlake.ingest.profiles import parse_ratio
 from marketlake.operators.frames import union_all
 from marketlake.sources.schemas import (
+    FETCH_ORDER,
     PROFILE_RATIO_KEYS,
     PROFILE_TEXT_KEYS,
     PROFILE_WHOLE_KEYS,
@@ -71,10 +72,10 @@ def key_inventory(fetches: DataFrame) -> DataFrame:
     numeric_keys = [*PROFILE_WHOLE_KEYS, *PROFILE_RATIO_KEYS]
     key, value = F.col("payload_key"), F.col("value")
     fields = F.posexplode(parse_document("body", "map<string, string>"))
-    entries = fetches.select("fetch_id", "fetched_at", fields.alias("place", "payload_key", "value"))
+    entries = fetches.select(*FETCH_ORDER, fields.alias("place", "payload_key", "value"))
     unreadable = key.isin(numeric_keys) & value.isNotNull() & parse_ratio(value).isNull()
     # One aggregation both drops copies of a fetch and lets the last of a repeated key count.
-    last_values = entries.groupBy("fetch_id", "fetched_at", key).agg(
+    last_values = entries.groupBy(*FETCH_ORDER, key).agg(
         F.max_by(value.isNull(), "place").alias("is_null"),
         F.max_by(unreadable, "place").alias("unreadable"),
     )

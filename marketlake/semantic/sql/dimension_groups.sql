@@ -18,3 +18,6 @@ SELECT ticker, unnest([
     ['crosstab', 'sector,currency', sector, currency]
 ]) AS path
 FROM dim_security
+UNION ALL
+-- The grand totals exist even without any security.
+SELECT NULL, unnest([['all'], ['hierarchy'], ['crosstab', '', NULL, NULL]])

@@ -1,7 +1,7 @@
 -- The business measures of each group of dimension rows.
 -- uses: dimension_groups, fact_security_snapshot
 WITH members AS (
-    SELECT path, ticker, count(*) AS dimension_rows FROM dimension_groups GROUP BY ALL
+    SELECT path, ticker, count(ticker) AS dimension_rows FROM dimension_groups GROUP BY ALL
 ),
 facts AS (
     SELECT

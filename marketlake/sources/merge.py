@@ -74,7 +74,8 @@ def merge(
     stored = table.read(periods).select(*keys, F.struct(*values).alias("old"), "last_change")
     both = stored.join(batch.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
     new, old = F.col("new"), F.col("old")
-    change = F.when(old.isNull(), "inserted").when(new.isNotNull() & supersedes(new, old), "updated")
+    is_update = new.isNotNull() & supersedes(new, old)
+    change = F.when(old.isNull(), "inserted").when(is_update, "updated")
     merged = both.select(
         *keys,
         F.when(change.isNull(), old).otherwise(new).alias("winner"),

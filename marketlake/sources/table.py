@@ -8,6 +8,7 @@ the folders that make up the table. Until that file exists, readers see the prev
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -24,6 +25,7 @@ from marketlake.sources.folders import Folders
 PERIOD_SETTING = "spark.marketlake.partitionPeriod"
 FOLDERS_PER_PERIOD = 32
 
+_LOG = logging.getLogger(__name__)
 _PARTITION = "period"
 _NO_ROWS = "empty"
 
@@ -194,6 +196,7 @@ class Table:
         path = f"{self.path}/_versions/{version.number:012d}.json"
         self._folders.create_text(path, json.dumps(asdict(version)))
         self._version = version
+        _LOG.info("wrote version %d of %s", version.number, self.path)
 
 
 def _period_of(folder: str) -> date | None:

@@ -24,8 +24,9 @@ def land_price_responses(lake: Lakehouse, fetches: DataFrame) -> None:
     fetches = fetches.withColumn("ingested_at", F.col("fetched_at"))
 
     def land() -> None:
-        table = lake.table("live", "fetched_bars")
-        new = not_stored(table, _once_each(fetches), ["fetch_id"]) if table.exists else _once_each(fetches)
+        table, new = lake.table("live", "fetched_bars"), _once_each(fetches)
+        if table.exists:
+            new = not_stored(table, new, ["fetch_id"])
         bars = fetched_bars(new).withColumnRenamed("fetched_at", "ingested_at")
         columns = "fetch_id", "bar_no", "ticker", "date_", *PRICE_COLUMNS, "volume_", "ingested_at"
         bars = bars.select(*columns)

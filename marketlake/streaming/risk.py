@@ -74,10 +74,11 @@ def chain_years(years: DataFrame) -> DataFrame:
     )
     worst = F.least("worst_fall", drawdown("lowest_positive", "old_peak"), F.array_min(collapses))
     added = {"return_sum": opening, "square_sum": opening * opening}
+    sums = [F.sum(F.nvl(it, zero) + F.nvl(term, zero)).alias(it) for it, term in added.items()]
     return risk_summary(
         linked.groupBy("ticker").agg(
             (F.sum("trading_days") + F.count(opening)).alias("trading_days"),
-            *[F.sum(F.nvl(name, zero) + F.nvl(term, zero)).alias(name) for name, term in added.items()],
+            *sums,
             F.min(F.least("date_from", opening_date)).alias("date_from"),
             F.max(F.greatest("date_to", opening_date)).alias("date_to"),
             F.min(worst).alias("max_drawdown"),
