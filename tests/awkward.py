@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from random import Random
 
@@ -59,39 +59,42 @@ def _mostly(random: Random, value: object, others: list, odd_share: float) -> ob
 def _prices(random: Random) -> list[dict]:
     days = [date(2024, 9, 2) + timedelta(days=number) for number in range(490)]
     market = [random.gauss(0, 0.02) for _ in days]
-    rows = [bar("ONE", days[300], 5.0), bar("NEGATIVE", days[0], -2.0), bar("NEGATIVE", days[400], 3.0)]
+    rows = [bar("ONE", days[300], 5), bar("NEGATIVE", days[0], -2), bar("NEGATIVE", days[400], 3)]
     for ticker in TICKERS[:-1]:
         level, noise = random.uniform(1, 90), random.choice([0.004, 0.012, 0.05])
         last = random.choice([len(days), len(days), 486, 470])
+        weekend = (4, 5) if ticker.endswith(".AX") else (5, 6)
         for on, move in list(zip(days, market))[random.randrange(20) : last]:
             level *= 1 if ticker == "FLAT" else math.exp(move + random.gauss(0, noise))
-            if on.weekday() in ((4, 5) if ticker.endswith(".AX") else (5, 6)) or random.random() < 0.02:
+            if on.weekday() in weekend or random.random() < 0.02:
                 continue
             minutes = [1380, *(random.sample(range(1320, 1380), 8) if ticker == "BUSY" else [])]
             if random.random() < 0.05:
                 minutes.append(random.randrange(1500, 200_000))
             for minute in minutes:
-                close = level if minute == 1380 or ticker == "FLAT" else level * random.uniform(0.99, 1.01)
-                at = f"{on + timedelta(days=minute // 1440)}T{minute % 1440 // 60:02}:{minute % 60:02}"
-                rows.append(
-                    bar(
-                        ticker,
-                        on,
-                        _mostly(random, close, _ODD_NUMBERS, 0.02),
-                        at,
-                        open_=_mostly(random, close * random.uniform(0.98, 1.02), _ODD_NUMBERS, 0.1),
-                        high_=_mostly(random, close * 1.019, _ODD_NUMBERS, 0.1),
-                        low_=_mostly(random, close * 0.981, _ODD_NUMBERS, 0.1),
-                        volume_=_mostly(random, random.randrange(10**6), [None, -5, 0], 0.2),
-                        source=random.choice(["feed", "Feed", "backup"]),
-                    )
-                )
+                drift = 1 if minute == 1380 or ticker == "FLAT" else random.uniform(0.99, 1.01)
+                rows.append(_delivery(random, ticker, on, level * drift, minute))
             if ticker == "A" and on < date(2024, 11, 1):
                 rows.append(bar(ticker, on, level / 2, "2025-11-03T05:00"))
     return rows
 
 
+def _delivery(random: Random, ticker: str, on: date, close: float, minute: int) -> dict:
+    return bar(
+        ticker,
+        on,
+        _mostly(random, close, _ODD_NUMBERS, 0.02),
+        (datetime.combine(on, time()) + timedelta(minutes=minute)).isoformat(),
+        open_=_mostly(random, close * random.uniform(0.98, 1.02), _ODD_NUMBERS, 0.1),
+        high_=_mostly(random, close * 1.019, _ODD_NUMBERS, 0.1),
+        low_=_mostly(random, close * 0.981, _ODD_NUMBERS, 0.1),
+        volume_=_mostly(random, random.randrange(10**6), [None, -5, 0], 0.2),
+        source=random.choice(["feed", "Feed", "backup"]),
+    )
+
+
 def _companies(random: Random) -> list[dict]:
+    odd = [None, math.nan, math.inf, -2.0, 2.0]
     return [
         company(
             ticker,
@@ -101,10 +104,7 @@ def _companies(random: Random) -> list[dict]:
             country=random.choice(["Here", "There", None]),
             currency=random.choice(["USD", "USD", "USD", "AUD", "AUD", "usd", None]),
             market_cap=_mostly(random, random.randrange(10**6, 10**11), [None, 0, -7], 0.15),
-            **{
-                name: _mostly(random, random.uniform(0.1, 30), [None, math.nan, math.inf, -2.0, 2.0], 0.25)
-                for name in RATIO_COLUMNS
-            },
+            **{name: _mostly(random, random.uniform(0.1, 30), odd, 0.25) for name in RATIO_COLUMNS},
         )
         for ticker in [*TICKERS[:2], *TICKERS[3:], "PROFILE ONLY"]
     ]
@@ -129,7 +129,7 @@ def _figures(random: Random) -> list[dict]:
 
 
 def _lines(random: Random) -> list[dict]:
-    fields = ["Works", "Works", "", '""', '"a, b"', '"say ""hi"""', '5" disc', " pad ", "É", '"open']
+    fields = ["Works", "Works", "", '""', '"a, b"', '"say ""hi"""', '5" disc', " pad ", "É", '"op']
     lines = [None, "", "\r", "ticker,company_name,sector,exchange\r", ",no,ticker,NYSE"]
     for ticker in TICKERS * 4:
         others = random.choices(fields, k=random.choice([2, 3, 3, 3, 3, 4]))
@@ -162,18 +162,20 @@ def _price_fetches(random: Random) -> list[dict]:
             for key in random.sample(["Open", "High", "Low", "Close", "Volume", "Extra"], 5)
         }
         sent = quote(random.choice(dates), None, random.choice(["-05:00", "+11:00", "+05:30", "Z"]))
-        sent = {"Date": _mostly(random, sent["Date"], [None, "NaT", "2026-01-05", 5], 0.1), **numbers}
+        stamp = _mostly(random, sent["Date"], [None, "NaT", "2026-01-05", 5], 0.1)
         spell = random.choice([str, str, str.lower, str.upper, str.swapcase])
-        return _mostly(random, {spell(key): value for key, value in sent.items()}, [None, 3, {}], 0.05)
+        spelt = {spell(key): value for key, value in {"Date": stamp, **numbers}.items()}
+        return _mostly(random, spelt, [None, 3, {}], 0.05)
 
     return _fetches(random, [[sent_bar() for _ in range(random.randint(1, 9))] for _ in range(120)])
 
 
 def _profile_fetches(random: Random) -> list[dict]:
     def profile() -> dict:
-        texts = {key: _mostly(random, "Same", ["", "É", None, 5, {"a": 1}], 0.08) for key in PROFILE_TEXT_KEYS}
+        odd_texts, odd_numbers = ["", "É", None, 5, {"a": 1}], [*_ODD_JSON, 1e30, "2e3"]
+        texts = {key: _mostly(random, "Same", odd_texts, 0.08) for key in PROFILE_TEXT_KEYS}
         numbers = {
-            key: _mostly(random, round(random.uniform(-9e6, 9e9), 2), [*_ODD_JSON, 1e30, "2e3"], 0.3)
+            key: _mostly(random, round(random.uniform(-9e6, 9e9), 2), odd_numbers, 0.3)
             for key in random.sample([*PROFILE_RATIO_KEYS, "marketCap", "pegRatio", "Beta"], 15)
         }
         return _mostly(random, {**texts, **numbers}, [{"unmapped": 1}], 0.05)
@@ -184,9 +186,10 @@ def _profile_fetches(random: Random) -> list[dict]:
 def _statement_fetches(random: Random) -> list[dict]:
     periods = ["2025-12-31", "2025-06-30", "2024-12-31", "2024-12-31", "TTM", "2024-13-01", None]
     cells = ["1200", "-3.5", "4.2e9", "1200", "NaN", "N/A", "--", "", "1,200", "3.1M", None]
+    metric_names = ["EBITDA", "Net Income", "Total Debt", "Cash And Cash Equivalents"]
 
     def sent_frame() -> dict | None:
-        names = random.sample(["EBITDA", "Net Income", "Total Debt", "Cash And Cash Equivalents"], 3)
+        names = random.sample(metric_names, 3)
         metrics = {name: random.choices(cells, k=random.randint(2, 5)) for name in names}
         sent = statement(random.sample(periods, 4), **metrics, Unfilled=None)
         sent["metric_rows"] += [{"metric": None, "cells": ["1"]}, None, sent["metric_rows"][0]]

@@ -9,10 +9,12 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketlake.sources.schemas import INPUT_SCHEMAS
 from tests.support import utc
@@ -50,10 +52,10 @@ def figure(
     return {**key, "statement_type": statement, "value": value, **_audit(at)}
 
 
-def fetch(fetch_id: int, ticker: str, body: object = None, at: str = "2026-01-10", **frames) -> dict:
+def fetch(number: int, ticker: str, body: object = None, at: str = "2026-01-10", **frames) -> dict:
     """One response. A body that is not text is sent as JSON."""
     body = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"fetch_id": fetch_id, "ticker": ticker, "fetched_at": utc(at), "body": body, **frames}
+    return {"fetch_id": number, "ticker": ticker, "fetched_at": utc(at), "body": body, **frames}
 
 
 def quote(on: str, close: object, offset: str = "-05:00", **others) -> dict:
@@ -95,6 +97,17 @@ def write_inputs(folder: Path, **inputs: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def grouped_returns(
+    tickers: int, days: int, groups: int, noise: float = 0.01, seed: int = 1
+) -> pd.DataFrame:
+    """Log returns by day and ticker, in groups that move together; NaN is a day without one."""
+    random = np.random.default_rng(seed)
+    shared = random.normal(0.001, 0.02, (days, groups))[:, np.arange(tickers) % groups]
+    values = shared + random.normal(0, noise, shared.shape) * random.uniform(0.5, 1.5, tickers)
+    values[random.random(values.shape) < 0.05] = np.nan
+    return pd.DataFrame(values.round(6), columns=[f"T{number}" for number in range(tickers)])
+
+
 def returns_frame(spark: SparkSession, series: Mapping[str, Sequence[float]]) -> DataFrame:
     """Daily log returns per ticker, with six decimals; NaN is a day without one."""
     rows = [
@@ -106,5 +119,12 @@ def returns_frame(spark: SparkSession, series: Mapping[str, Sequence[float]]) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def small_frame(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """Rows given as tuples, under a schema given as DDL."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, layout))
+
+
 def _audit(at: str) -> dict:
     return {"ingested_at": utc(at), "source": "feed"}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from marketlake.session import get_session
+from marketlake.sources.folders import Folders
 from marketlake.sources.lakehouse import Lakehouse
 from tests.awkward import write_awkward_market
 
@@ -77,3 +79,23 @@ def many_partitions(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Inside ``with stopped_at(name)``, a job dies between writing that table and publishing it."""
+    create_text = Folders.create_text
+
+    @contextmanager
+    def stop(name: str):
+        def create_or_die(folders: Folders, path: str, text: str) -> None:
+            if f"/{name}/" in path:
+                raise OSError("stopped by the test")
+            create_text(folders, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception) as caught:
+            patch.setattr(Folders, "create_text", create_or_die)
+            yield caught
+        assert "stopped by the test" in f"{caught.value} {caught.value.__cause__}"
+
+    return stop

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,10 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def local(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input in ``folder``."""
     connection = duckdb.connect()
@@ -32,7 +37,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     for name in INPUT_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -41,9 +47,21 @@ def defined(name: str, folder: str) -> pa.Table:
     return database(folder).sql(definitions.statement(name)).to_arrow_table()
 
 
+def recent_returns(folder: str) -> pd.DataFrame:
+    """The log returns of the default lookback, with a row per date and a column per ticker."""
+    returns = defined("log_returns", folder).to_pandas()
+    recent = returns[returns["date"] >= date(2025, 4, 23)]
+    return recent.pivot(index="date", columns="ticker", values="log_return")
+
+
+def long_and_varying(returns: pd.DataFrame) -> pd.DataFrame:
+    """The columns with at least 120 returns that are not all equal."""
+    return returns.loc[:, (returns.count() >= 120) & (returns.nunique() > 1)]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
-    actual, expected = (it if isinstance(it, pa.Table) else it.toArrow() for it in (actual, expected))
+    actual, expected = _collected(actual), _collected(expected)
     assert actual.column_names == expected.column_names
     assert [_kind(it) for it in actual.schema.types] == [_kind(it) for it in expected.schema.types]
     assert len(actual) == len(expected)
@@ -58,6 +76,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             assert not differences[:5], f"{len(differences)} values differ in {name}"
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _kind(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
 

@@ -1,0 +1,24 @@
+"""Before anything has been landed, every job still runs and reports nothing or zeros."""
+
+import pytest
+
+from marketlake import definitions
+from marketlake.jobs import JOBS
+from tests.builders import write_inputs
+from tests.support import assert_same, defined, rows
+
+TOTALS = {"approx_distinct_profile": [(None, 0, 0, 0)]}
+
+
+@pytest.fixture(scope="module")
+def empty_market(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_inputs(spark, empty_market, name):
+    result = JOBS[name](spark, empty_market)
+    if name in definitions.names():
+        assert_same(result, defined(name, empty_market))
+    else:
+        assert rows(result) == TOTALS.get(name, [])
