@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from marketlake.models import silver
 from marketlake.session import checkpoint
 from marketlake.sources.merge import upsert
-from marketlake.sources.table import Table
+from marketlake.sources.table import Periods, Table
 
-# The table note with the latest ``ingested_at`` applied, in microseconds since 1970.
+# The table's notes: the latest ``ingested_at`` applied, in microseconds since 1970, and the number
+# of deliveries up to it.
 APPLIED_UNTIL = "applied_until"
+APPLIED_ROWS = "applied_rows"
 
 _KEY = ["ticker", "date"]
 
@@ -24,22 +26,23 @@ def apply_deliveries(
 ) -> DataFrame:
     """Merge the deliveries ingested since the table's last update, and return the changed rows.
 
-    The last instant applied is looked at again, in case its run was still landing at the time.
+    That is only right while the earlier deliveries stay as they were. If their number has changed,
+    as after a reload or a back-dated run, the table is built anew.
     """
-    instant, inserted = F.unix_micros("ingested_at"), F.lit("inserted")
-    if not table.exists:
-        progress = {APPLIED_UNTIL: deliveries.agg(F.max(instant)).first()[0]}
-        table.overwrite(silver.daily_prices(deliveries), "date", {**(notes or {}), **progress})
-        return table.read().withColumn("change", inserted)
-
-    applied = table.notes.get(APPLIED_UNTIL) or table.read().agg(F.max(instant)).first()[0]
+    instant, applied = F.unix_micros("ingested_at"), table.notes.get(APPLIED_UNTIL)
+    is_new = F.lit(True)
     if applied is not None:
-        deliveries = deliveries.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(applied)))
-    first_date, newest = deliveries.agg(F.min("date_"), F.max(instant)).first()
-    if newest is None:
-        return table.read(periods=()).withColumn("change", inserted)
-    changes = checkpoint(changed_rows(table, silver.current_bars(deliveries), first_date))
-    upsert(table, changes, _KEY, {**(notes or {}), APPLIED_UNTIL: newest})
+        is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(applied))
+    total, new, newest, first_date = deliveries.agg(
+        F.count("*"), F.count_if(is_new), F.max(instant), F.min(F.when(is_new, F.col("date_")))
+    ).first()
+    notes = {**(notes or {}), APPLIED_UNTIL: newest, APPLIED_ROWS: total}
+
+    if total - new != table.notes.get(APPLIED_ROWS):
+        return _rebuild(table, deliveries, notes)
+    bars = silver.current_bars(deliveries.where(is_new))
+    changes = checkpoint(changed_rows(table, bars, first_date)) if new else _inserted(table, ())
+    upsert(table, changes, _KEY, notes)
     return changes
 
 
@@ -49,24 +52,39 @@ def changed_rows(table: Table, bars: DataFrame, first_date: date) -> DataFrame:
     Stored rows before ``first_date``, the earliest of the bars, are never shuffled: they only
     contribute each ticker's last close.
     """
-    columns = table.schema.names
-    bar_values = [name for name in bars.columns if name not in _KEY]
-    row_values = [name for name in columns if name not in _KEY]
-    stored = table.read_since(first_date).select(*_KEY, F.struct(*row_values).alias("old"))
-    delivered = bars.select(*_KEY, F.struct(*bar_values).alias("new"))
+    values = [name for name in bars.columns if name not in _KEY]
+    delivered = bars.select(*_KEY, F.struct(*values).alias("new"))
     old, new = F.col("old"), F.col("new")
-    tail = stored.join(delivered, _KEY, "full").select(
-        *_KEY,
-        "old",
-        *[F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in bar_values],
-    )
+    current = [F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in values]
+    both = _as_old(table.read_since(first_date)).join(delivered, _KEY, "full")
     last_closes = (
         table.read()
         .where(F.col("date") < first_date)
         .groupBy("ticker")
         .agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
     )
-    rebuilt = silver.with_returns(tail.unionByName(last_closes, allowMissingColumns=True))
-    change = F.when(old.isNull(), "inserted").when(old != F.struct(*row_values), "updated")
-    changes = rebuilt.where(F.col("date") >= first_date).select(*columns, change.alias("change"))
-    return changes.dropna(subset="change")
+    tail = both.select(*_KEY, old, *current).unionByName(last_closes, allowMissingColumns=True)
+    return _differing(silver.with_returns(tail).where(F.col("date") >= first_date), table)
+
+
+def _rebuild(table: Table, deliveries: DataFrame, notes: Mapping) -> DataFrame:
+    before = _as_old(table.read()) if table.exists else None
+    table.overwrite(silver.daily_prices(deliveries), "date", notes)
+    if before is None:
+        return _inserted(table)
+    return _differing(table.read().join(before, _KEY, "left"), table)
+
+
+def _inserted(table: Table, periods: Periods = None) -> DataFrame:
+    return table.read(periods).withColumn("change", F.lit("inserted"))
+
+
+def _as_old(stored: DataFrame) -> DataFrame:
+    return stored.select(*_KEY, F.struct(*stored.drop(*_KEY).columns).alias("old"))
+
+
+def _differing(rows: DataFrame, table: Table) -> DataFrame:
+    old, columns = F.col("old"), table.schema.names
+    now = F.struct(*[name for name in columns if name not in _KEY])
+    change = F.when(old.isNull(), "inserted").when(old != now, "updated")
+    return rows.select(*columns, change.alias("change")).dropna(subset="change")

@@ -107,13 +107,13 @@ def orphan_tickers(spark: SparkSession, data: DataPath) -> DataFrame:
 def fetch_outcomes(spark: SparkSession, data: DataPath) -> DataFrame:
     """Count each universe ticker's working, empty and failed fetches in every feed."""
     inputs = Inputs(spark, data)
-    fetches = {feed: inputs.read(name) for feed, name in responses.FEED_INPUTS.items()}
+    fetches = {feed: inputs.responses(name) for feed, name in responses.FEED_INPUTS.items()}
     return responses.outcomes_by_ticker(fetches, inputs.universe())
 
 
 def payload_key_drift(spark: SparkSession, data: DataPath) -> DataFrame:
     """Inventory the keys of the profile responses, to spot new fields and unreadable values."""
-    return responses.key_inventory(Inputs(spark, data).read("info_payloads"))
+    return responses.key_inventory(Inputs(spark, data).responses("info_payloads"))
 
 
 def price_ingest_profile(spark: SparkSession, data: DataPath) -> DataFrame:

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed bars is already a second of window functions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Writes a decade of yearly partitions without sorting by them first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The jobs share most of their plans, and with these also the code generated for them.

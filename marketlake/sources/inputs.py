@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import union_all
+from marketlake.operators.frames import no_rows, union_all
 from marketlake.sources.folders import Folders
 from marketlake.sources.schemas import INDEX_LABELS, INPUT_SCHEMAS
 from marketlake.sources.table import Table
@@ -27,6 +27,8 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 class Location(NamedTuple):
     """Files of some format or, without a format, the name of a catalog table."""
@@ -62,6 +64,24 @@ class Inputs:
             return self.spark.table(path).select(*schema.names)
         return self.spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
 
+    def read_if_any(self, name: str) -> DataFrame:
+        """Like ``read``, but without rows if no place has the input."""
+        try:
+            return self.read(name)
+        except FileNotFoundError:
+            return no_rows(self.spark, INPUT_SCHEMAS[name])
+
+    def responses(self, name: str) -> DataFrame:
+        """Like ``read``, for an input of which every body is going to be parsed.
+
+        Responses compress so well that a feed too small to split can still be minutes of parsing.
+        Such a feed is spread over all cores; a large one is parsed where it is read.
+        """
+        (path, file_format), cores = self.locate(name), self.spark.sparkContext.defaultParallelism
+        if file_format and Folders(self.spark, path).size(path) < cores * _SPLIT_BYTES:
+            return self.read(name).repartition(cores)
+        return self.read(name)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that are in it now or arrive later."""
         (path, file_format), schema = self.locate(name, landed=False), INPUT_SCHEMAS[name]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from marketlake.functions.dates import utc_date
+from marketlake.operators.frames import no_rows
 from marketlake.sources.folders import Folders
 
 PERIOD_SETTING = "spark.marketlake.partitionPeriod"
@@ -175,8 +176,7 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            # The limit tells the optimiser that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 

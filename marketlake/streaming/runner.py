@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from marketlake.operators.frames import no_rows
 from marketlake.sources.lakehouse import Lakehouse
 
 
@@ -39,5 +40,5 @@ def maintain(
     finally:
         query.stop()
     if not lake.table("live", name).exists:
-        on_batch(lake.spark.createDataFrame([], stream.schema), 0)
+        on_batch(no_rows(lake.spark, stream.schema), 0)
     return lake.table("live", name).read()

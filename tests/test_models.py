@@ -131,6 +131,14 @@ def test_a_late_bar_repairs_the_return_that_follows_it(spark, tmp_path, lake, st
     assert rows(jobs.incremental_silver_prices(spark, data, lake.root)) == []
 
 
+def test_a_back_dated_delivery_is_not_missed(spark, tmp_path, lake):
+    data = write_inputs(tmp_path, raw_daily_prices=[bar("A", it, 2.0) for it in (0, 2, 3)])
+    jobs.incremental_silver_prices(spark, data, lake.root)
+    deliver(data, "raw_daily_prices", [bar("A", 1, 1.0, at="2025-07-01")])
+    changes = jobs.incremental_silver_prices(spark, data, lake.root)
+    assert rows(changes, "date", "change") == [(day(1), "inserted"), (day(2), "updated")]
+
+
 def test_increments_add_up_to_a_full_build(spark, awkward_market, lake):
     for until in (utc("2020-01-01"), utc("2025-01-15"), utc("2025-11-01"), None):
         jobs.incremental_silver_prices(spark, awkward_market, lake.root, until)
