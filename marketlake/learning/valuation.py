@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_finite, is_positive
+from marketlake.operators.frames import with_group_totals
 from marketlake.operators.regression import least_squares, weighted_sum
 
 EXPLANATORY = ("return_on_equity", "revenue_growth_yoy")
@@ -28,7 +29,7 @@ def fair_values(companies: DataFrame) -> DataFrame:
         F.greatest(F.least(F.avg(name), F.max(name)), F.min(name)).alias(f"mean_{name}")
         for name in variables
     ]
-    centred = rows.join(rows.groupBy("sector").agg(*means), "sector")
+    centred = with_group_totals(rows, ["sector"], *means)
     *features, target = (F.col(name) - F.col(f"mean_{name}") for name in variables)
     premium = F.exp(target - weighted_sum(features, least_squares(centred, features, target)))
     return centred.select(

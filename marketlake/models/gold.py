@@ -40,9 +40,14 @@ _COVARIANCE_SCHEMA = (
 
 
 def security_dimension(companies: DataFrame, index_entries: DataFrame) -> DataFrame:
-    """Each company's attributes once per index entry that lists it, or once if none does."""
-    listings = index_entries.select("ticker", "exchange", "market_index")
-    return companies.select("ticker", *COMPANY_ATTRIBUTES).join(listings, "ticker", "left")
+    """Each company's attributes once per index entry that lists it, or once if none does.
+
+    Not a left join, in which Spark could not split the entries of a much repeated ticker.
+    """
+    attributes = companies.select("ticker", *COMPANY_ATTRIBUTES)
+    listed = attributes.join(index_entries.select("ticker", "exchange", "market_index"), "ticker")
+    unlisted = attributes.join(index_entries.select("ticker").distinct(), "ticker", "left_anti")
+    return listed.unionByName(unlisted, allowMissingColumns=True)
 
 
 def history_sums() -> list[Column]:

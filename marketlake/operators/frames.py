@@ -64,12 +64,24 @@ def latest_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which a null key matches a null key. Keeps the left side's key columns."""
+    """An equi-join in which a null key matches a null key. Keeps the left side's key columns.
+
+    Spark shuffles both sides afresh for it, even one that was just grouped by ``keys``. That lets
+    adaptive execution split a hot key, which it cannot do in a plain join with such a side.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without gathering the group.
+
+    Reads ``rows`` twice.
+    """
+    return join_null_safe(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Project to the declared columns and types; a null in a required column fails the job."""
 

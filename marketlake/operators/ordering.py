@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import join_null_safe
+from marketlake.operators.frames import join_null_safe, with_group_totals
 from marketlake.session import checkpoint
 
 _SPAN_SECONDS = 600
@@ -113,13 +113,11 @@ def clip_around_medians(
     """
     band = [0.5 - 4 / accuracy, 0.5 + 4 / accuracy]
     bands = {name: f"_band_{name}" for name in columns}
-    limits = rows.groupBy(*groups).agg(
-        *[F.percentile_approx(name, band, accuracy).alias(bands[name]) for name in columns]
-    )
+    limits = [F.percentile_approx(name, band, accuracy).alias(bands[name]) for name in columns]
     clipped = {
         name: F.when(
             F.col(name).isNotNull(), F.least(F.greatest(name, F.col(limit)[0]), F.col(limit)[1])
         )
         for name, limit in bands.items()
     }
-    return join_null_safe(rows, limits, groups, "left").withColumns(clipped).drop(*bands.values())
+    return with_group_totals(rows, groups, *limits).withColumns(clipped).drop(*bands.values())

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from marketlake.defaults import TRADING_DAYS_PER_YEAR
 from marketlake.functions.numbers import TIE_NUDGE
 from marketlake.functions.returns import FLAT_SHARE, MILLIONTHS
+from marketlake.operators.frames import with_group_totals
 from marketlake.operators.series import to_panel
 from marketlake.session import checkpoint, shuffle_partitions
 
@@ -117,8 +118,7 @@ def _with_block_count(series: DataFrame, groups: Sequence[str], block_size: int)
     if not groups:
         # At least three blocks, so that even a small universe keeps several tasks busy.
         return series.withColumn("_blocks", F.lit(max(3, math.ceil(series.count() / block_size))))
-    sizes = series.groupBy(*groups).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-    return series.join(sizes.where("_blocks > 1"), list(groups), "left").fillna({"_blocks": 1})
+    return with_group_totals(series, groups, F.ceil(F.count("*") / block_size).alias("_blocks"))
 
 
 def _measure(members: pa.Table) -> Tile | None:

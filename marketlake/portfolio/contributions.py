@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.defaults import MIN_COMMON_DAYS
+from marketlake.operators.frames import with_group_totals
 from marketlake.operators.pairs import BLOCK_SIZE, Tile, TileRows, map_tiles
 from marketlake.operators.series import return_series
 from marketlake.session import checkpoint
@@ -50,7 +51,5 @@ def variance_contributions(
             (weight * F.sum("exposure") / F.sum("caps")).alias("variance_contribution"),
         )
     )
-    totals = holdings.groupBy(*_PORTFOLIO).agg(
-        F.sum("variance_contribution").alias("portfolio_variance")
-    )
-    return holdings.join(totals, _PORTFOLIO).select(*holdings.columns, "portfolio_variance")
+    total = F.sum("variance_contribution").alias("portfolio_variance")
+    return with_group_totals(holdings, _PORTFOLIO, total)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.defaults import MIN_COMMON_DAYS
 from marketlake.models.gold import sector_series
 from marketlake.operators import graph
-from marketlake.operators.frames import top_rows
-from marketlake.operators.graph import forest_edges, least_connected
+from marketlake.operators.frames import top_rows, with_group_totals
 from marketlake.operators.pairs import BLOCK_SIZE, Tile, TileRows, map_tiles
 from marketlake.operators.series import return_series, varying_series
 from marketlake.session import checkpoint
@@ -75,7 +74,7 @@ def linked_clusters(
         links = np.bincount(np.concatenate([a, b]), minlength=len(tickers))
         # Tickers without links are reported once, by the tile on the diagonal.
         shown = np.flatnonzero((links > 0) | tile.on_diagonal)
-        anchors = least_connected(a, b, len(tickers))[shown]
+        anchors = graph.least_connected(a, b, len(tickers))[shown]
         yield {"a": tickers.take(shown), "b": tickers.take(anchors), "links": links[shown]}
 
     schema = "a string, b string, links long"
@@ -87,8 +86,8 @@ def linked_clusters(
             "ticker", F.coalesce("component", "ticker").alias("cluster_id"), "links"
         )
     )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_id").select("ticker", "cluster_id", "cluster_size", "links")
+    sized = with_group_totals(members, ["cluster_id"], F.count("*").alias("cluster_size"))
+    return sized.select("ticker", "cluster_id", "cluster_size", "links")
 
 
 def backbone(
@@ -106,7 +105,7 @@ def backbone(
         cost = -tile.correlation[rows, columns]
         size = len(tickers)
         order = np.argsort((np.rint(cost * 1e6).astype(np.int64) * size + a) * size + b)
-        kept = order[forest_edges(a[order], b[order], size)]
+        kept = order[graph.forest_edges(a[order], b[order], size)]
         yield {"a": tickers.take(a[kept]), "b": tickers.take(b[kept]), "cost": cost[kept]}
 
     series = varying_series(returns, min_days)

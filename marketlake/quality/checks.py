@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import union_all
+from marketlake.operators.frames import union_all, with_group_totals
 from marketlake.sources.lakehouse import Lakehouse
 
 
@@ -56,8 +56,8 @@ def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
     """The rows that make one test fail."""
     value = F.col(check.column)
     if check.test == "unique":
-        repeated = rows.groupBy(value).count().where("count > 1")
-        return rows.join(repeated, check.column, "left_semi").select(*rows.columns)
+        counted = with_group_totals(rows, [check.column], F.count(value).alias("_rows"))
+        return counted.where("_rows > 1").drop("_rows")
     return rows.where(value.isNull() if check.test == "not_null" else ~value.isin(*check.values))
 
 

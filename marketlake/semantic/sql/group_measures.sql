@@ -7,7 +7,9 @@ facts AS (
     SELECT
         ticker,
         market_cap,
-        nullif(COLUMNS(* EXCLUDE (ticker, market_cap, date_from, date_to)), 'NaN'::DOUBLE)
+        CASE WHEN NOT isnan(COLUMNS(* EXCLUDE (ticker, market_cap, date_from, date_to)))
+            THEN COLUMNS(* EXCLUDE (ticker, market_cap, date_from, date_to))
+        END
     FROM fact_security_snapshot
 )
 SELECT

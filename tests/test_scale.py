@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.analytics.jobs import liquidity_profile, rolling_risk
-from marketlake.models import silver
+from marketlake.models import gold, silver
 from marketlake.models.registry import Models
+from marketlake.operators.frames import with_group_totals
+from marketlake.operators.ordering import with_position
 from marketlake.operators.pairs import map_tiles
 from marketlake.operators.series import return_series
 from tests.builders import grouped_returns, returns_frame
@@ -26,6 +28,26 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def crowded(spark, settings, many_partitions):
+    """Rows of which one ticker holds a third, with Spark's size limits scaled down to match."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    ticker = "CAST(IF(id % 3 = 0, 0, id % 5000) AS STRING) AS ticker"
+    return spark.range(90_000, numPartitions=8).selectExpr("md5(STRING(id)) AS exchange", ticker)
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    tasks = local(rows.withColumn("task", F.spark_partition_id())).task
+    return tasks.value_counts(normalize=True).max()
+
+
 def before_first_shuffle(plan: str) -> str:
     return plan.rpartition("Exchange")[2]
 
@@ -63,13 +85,25 @@ def test_the_snapshot_scans_each_table_once_and_forces_no_broadcast(
     assert not re.search("Broadcast|SinglePartition|Python", plan)
 
 
+def test_totals_and_positions_never_gather_a_hot_group(crowded):
+    assert largest_share(with_group_totals(crowded, ["ticker"], F.count("*"))) < 0.1
+    assert largest_share(with_position(crowded, ["ticker"], ["exchange"])) < 0.2
+
+
+def test_a_much_repeated_index_entry_is_joined_by_several_tasks(spark, crowded):
+    companies = spark.range(5000).selectExpr("STRING(id) AS ticker")
+    companies = companies.withColumns(dict.fromkeys(gold.COMPANY_ATTRIBUTES, F.lit("Any")))
+    entries = crowded.withColumn("market_index", F.lit("One"))
+    assert largest_share(gold.security_dimension(companies, entries)) < 0.1
+
+
 def test_a_large_group_is_split_into_bounded_tiles_and_dealt_out_evenly(spark):
     def describe(tile):
         yield {"largest_side": [max(tile.common_days.shape)]}
 
     series = return_series(returns_frame(spark, grouped_returns(300, 10, groups=1)))
-    crowded = series.withColumn("sector", F.lit("Banks"))
-    tiles = map_tiles(crowded, describe, "largest_side long", ["sector"], block_size=20)
+    banks = series.withColumn("sector", F.lit("Banks"))
+    tiles = map_tiles(banks, describe, "largest_side long", ["sector"], block_size=20)
     found = local(tiles.withColumn("task", F.spark_partition_id()))
     assert found.largest_side.max() <= 40
     assert list(found.task.value_counts()) == [15] * 8
