@@ -13,17 +13,25 @@ from pyspark.sql import functions as F
 
 from marketlake.sources.table import Table
 
+# Up to this measured size a batch's keys are broadcast, so that the stored rows are not shuffled.
+BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 32
+
 
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their key with one of ``rows``."""
     wanted = rows.select(*keys).distinct()
+    if _should_broadcast(wanted, table):
+        wanted = F.broadcast(wanted)
     return table.read(table.periods_of(rows)).join(wanted, list(keys), "left_semi")
 
 
 def not_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key the table does not hold."""
-    present = table.read(table.periods_of(rows)).select(*keys).distinct()
-    return rows.join(present, list(keys), "left_anti").select(*rows.columns)
+    present, wanted = table.read(table.periods_of(rows)).select(*keys), rows.select(*keys)
+    if _should_broadcast(wanted, table):
+        present = present.join(F.broadcast(wanted), list(keys), "left_semi")
+    return rows.join(present.distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,8 +47,10 @@ def replace_keys(
     notes: Mapping | None = None,
 ) -> None:
     """Remove the stored rows whose key is in ``scope`` and put ``rows`` in their place."""
-    periods = table.periods_of(scope)
-    kept = table.read(periods).join(scope.select(*keys), list(keys), "left_anti")
+    periods, replaced = table.periods_of(scope), scope.select(*keys)
+    if _should_broadcast(replaced, table):
+        replaced = F.broadcast(replaced)
+    kept = table.read(periods).join(replaced, list(keys), "left_anti")
     table.overwrite_periods(rows.select(*kept.columns).unionByName(kept), periods, notes)
 
 
@@ -69,10 +79,16 @@ def merge(
     Both sides must have one row per key. The table's ``last_change`` column records whether a
     merge last ``inserted`` or ``updated`` the row.
     """
-    values = [name for name in batch.columns if name not in keys]
-    periods = table.periods_of(batch)
-    stored = table.read(periods).select(*keys, F.struct(*values).alias("old"), "last_change")
-    both = stored.join(batch.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
+    keys, periods = list(keys), table.periods_of(batch)
+    stored, untouched = table.read(periods), table.read(periods=())
+    if _should_broadcast(wanted := batch.select(*keys), table):
+        untouched = stored.join(F.broadcast(wanted), keys, "left_anti")
+        stored = stored.join(F.broadcast(wanted), keys, "left_semi")
+
+    values = F.struct(*[name for name in batch.columns if name not in keys])
+    both = stored.select(*keys, values.alias("old"), "last_change").join(
+        batch.select(*keys, values.alias("new")), keys, "full"
+    )
     new, old = F.col("new"), F.col("old")
     is_update = new.isNotNull() & supersedes(new, old)
     change = F.when(old.isNull(), "inserted").when(is_update, "updated")
@@ -80,5 +96,12 @@ def merge(
         *keys,
         F.when(change.isNull(), old).otherwise(new).alias("winner"),
         F.coalesce(change, "last_change").alias("last_change"),
-    )
-    table.overwrite_periods(merged.select(*keys, "winner.*", "last_change"), periods)
+    ).select(*keys, "winner.*", "last_change")
+    table.overwrite_periods(merged.unionByName(untouched), periods)
+
+
+def _should_broadcast(keys: DataFrame, table: Table) -> bool:
+    if not table.has_files:
+        return False
+    size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
+    return (keys.agg(size).first()[0] or 0) <= BROADCAST_BYTES

@@ -65,6 +65,10 @@ class Table:
     def exists(self) -> bool:
         return self._version.number > 0
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self._version.folders)
+
     @property
     def schema(self) -> StructType:
         if not self.exists:
@@ -97,7 +101,7 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> Periods:
         """The periods in which stored rows could share a date with ``rows``."""
-        if self._version.date_column is None or not self._version.folders:
+        if self._version.date_column is None or not self.has_files:
             return None
         return {row[0] for row in rows.select(self._period(self._version)).distinct().collect()}
 
@@ -186,6 +190,9 @@ class Table:
             rows.write.parquet(f"{self.path}/{name}")
             return [name]
         dated = rows.withColumn(_PARTITION, self._period(version))
+        if version.unit != "year":
+            # Otherwise every task would leave a small file in each of the many periods.
+            dated = dated.hint("rebalance", _PARTITION)
         dated.write.partitionBy(_PARTITION).parquet(f"{self.path}/{name}")
         return self._partitions(name)
 

@@ -10,9 +10,9 @@ from marketlake.ingest.prices import fetched_bars, with_entries
 from marketlake.ingest.profiles import fetched_profiles
 from marketlake.models import silver
 from marketlake.operators.frames import first_rows, latest_rows
-from marketlake.session import run_together
+from marketlake.session import checkpoint, run_together
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.sources.merge import fold, not_stored
+from marketlake.sources.merge import append_missing, fold, not_stored
 from marketlake.sources.schemas import PRICE_COLUMNS, RAW_COMPANY_INFO
 
 
@@ -37,7 +37,7 @@ def land_price_responses(lake: Lakehouse, fetches: DataFrame) -> None:
         failed = with_entries(fetches).where("entries IS NULL")
         failed = failed.select("fetch_id", "ticker", "fetched_at", "body", reason.alias("reason"))
         table = lake.table("quarantine", "price_responses").create(failed.schema)
-        table.append(not_stored(table, _once_each(failed), ["fetch_id"]))
+        append_missing(table, checkpoint(_once_each(failed)), ["fetch_id"])
 
     run_together(lake.spark, land, quarantine)
 

@@ -13,6 +13,21 @@ from marketlake.sources.folders import Folders
 from marketlake.sources.lakehouse import Lakehouse
 from tests.awkward import write_awkward_market
 
+# Lower the fixed cost of a query on one machine. None of these changes a plan or a result.
+MANY_SMALL_QUERIES = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +36,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        **MANY_SMALL_QUERIES,
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

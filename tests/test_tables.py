@@ -56,6 +56,28 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(reopen, prices):
     assert [it.rpartition("/")[2] for it in reopen().unused_folders()] == ["period=2025-01-01"]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, merge.BROADCAST_BYTES])
+def test_small_and_large_batches_change_a_table_alike(
+    lake, prices, monkeypatch, many_partitions, broadcast_bytes
+):
+    monkeypatch.setattr(merge, "BROADCAST_BYTES", broadcast_bytes)
+    stored = prices(*[(ticker, NEW, 5) for ticker in "ABC"]).withColumn("last_change", F.lit("-"))
+    table = lake.table("silver", "prices").overwrite(stored, "day")
+    batch, key = prices(("A", NEW, 9), ("B", NEW, 1), ("D", NEW, 1)), ["ticker", "day"]
+
+    assert rows(merge.stored_matches(table, batch, key), "ticker") == [("A",), ("B",)]
+    assert rows(merge.not_stored(table, batch, key), "ticker") == [("D",)]
+    merge.merge(table, batch, key, lambda new, old: new["close"] > old["close"])
+    assert rows(table.read(), "ticker", "close", "last_change") == [
+        ("A", 9, "updated"),
+        ("B", 5, "-"),
+        ("C", 5, "-"),
+        ("D", 1, "inserted"),
+    ]
+    merge.replace_keys(table, batch, key, stored.limit(0))
+    assert rows(table.read(), "ticker") == [("C",)]
+
+
 def test_reading_since_a_day_opens_no_earlier_period(lake, prices, settings):
     settings({PERIOD_SETTING: "month"})
     days = date(2025, 7, 31), date(2025, 8, 1), date(2025, 8, 20)
