@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketlake.sources.inputs import Inputs
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.sources.schemas import INPUT_SCHEMAS
 
 VIEW_SOURCES = {
     "bronze_daily_prices": "raw_daily_prices",
@@ -20,11 +19,7 @@ def register_view(inputs: Inputs, lake: Lakehouse, view: str) -> DataFrame:
     """Check a view's source against its declaration and expose it as ``bronze.<view>``."""
     source = VIEW_SOURCES[view]
     inputs.check_layout(source)
-    location, schema = inputs.locate(source), INPUT_SCHEMAS[source]
-    if location.file_format is None:
-        return lake.create_view("bronze", view, location.path, schema.names)
-    lake.register("raw", source, schema, location)
-    return lake.create_view("bronze", view, f"raw.{source}", schema.names)
+    return lake.serve_view("bronze", view, source, inputs.locate(source))
 
 
 def describe_view(view: str, rows: DataFrame) -> DataFrame:

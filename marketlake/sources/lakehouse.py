@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,8 +11,12 @@ from pyspark.sql.types import StructType
 from marketlake.session import new_run_folder
 from marketlake.sources.folders import Folders
 from marketlake.sources.inputs import FORMAT_OPTIONS, Location
+from marketlake.sources.schemas import INPUT_SCHEMAS
 from marketlake.sources.table import Table
 
+# Registering takes several statements, which jobs running side by side must not interleave.
+_CATALOG_LOCK = threading.Lock()
+
 
 class Lakehouse:
     """Tables live at ``<root>/<layer>/<name>`` and appear in the catalog as ``<layer>.<name>``.
@@ -42,10 +47,22 @@ class Lakehouse:
     def serve(self, layer: str, name: str) -> DataFrame:
         """Switch the catalog to the latest version of a table, and return its rows."""
         table = self.table(layer, name)
-        self.register(layer, name, table.schema, Location(table.location))
+        with _CATALOG_LOCK:
+            self._register(layer, name, table.schema, Location(table.location))
         return table.read()
 
-    def register(self, layer: str, name: str, schema: StructType, location: Location) -> None:
+    def serve_view(self, layer: str, name: str, source: str, location: Location) -> DataFrame:
+        """Expose the declared columns of the input ``source`` without copying any data."""
+        schema, stored_as = INPUT_SCHEMAS[source], location.path
+        columns = ", ".join(f"`{column}`" for column in schema.names)
+        with _CATALOG_LOCK:
+            if location.file_format:
+                stored_as = self._register("raw", source, schema, location)
+            view = self._in_schema(layer, name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {stored_as}")
+            return self.spark.table(view)
+
+    def _register(self, layer: str, name: str, schema: StructType, location: Location) -> str:
         """Point the external table ``layer.name`` at files, which the catalog never owns."""
         catalog, full_name = self.spark.catalog, self._in_schema(layer, name)
         path, file_format = location
@@ -54,19 +71,13 @@ class Lakehouse:
             entry = catalog.getTable(full_name)
             if entry.description == layout:
                 self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION :path", {"path": path})
-                return
+                return full_name
             if entry.tableType != "EXTERNAL" or "marketlake" not in (entry.description or ""):
                 raise ValueError(f"{full_name} exists and was not registered by marketlake")
             self.spark.sql(f"DROP TABLE {full_name}")
         options = FORMAT_OPTIONS[file_format]
         catalog.createTable(full_name, path, file_format, schema.toNullable(), layout, **options)
-
-    def create_view(self, layer: str, name: str, source: str, columns: Sequence[str]) -> DataFrame:
-        """Expose some columns of the catalog table ``source`` without copying any data."""
-        full_name = self._in_schema(layer, name)
-        selection = ", ".join(f"`{column}`" for column in columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS SELECT {selection} FROM {source}")
-        return self.spark.table(full_name)
+        return full_name
 
     def _in_schema(self, layer: str, name: str) -> str:
         if not self.spark.catalog.databaseExists(layer):

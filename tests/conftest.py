@@ -12,6 +12,7 @@ from marketlake.session import get_session
 from marketlake.sources.folders import Folders
 from marketlake.sources.lakehouse import Lakehouse
 from tests.awkward import write_awkward_market
+from tests.builders import write_inputs
 
 # Lower the fixed cost of a query on one machine. None of these changes a plan or a result.
 MANY_SMALL_QUERIES = {
@@ -58,9 +59,13 @@ def large_market() -> str:
 @pytest.fixture(scope="session")
 def awkward_market(tmp_path_factory) -> str:
     """A few securities with every kind of dirt that the feeds can deliver."""
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_market(folder)
-    return str(folder)
+    return write_awkward_market(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory) -> str:
+    """All inputs before anything has arrived."""
+    return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
