@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.presence import missing_runs
+from marketlake.session import checkpoint
 from marketlake.sources.schemas import BAR_KEY
 
 AUSTRALIAN_SUFFIX = ".AX"
@@ -37,23 +39,17 @@ def calendar_gaps(deliveries: DataFrame) -> DataFrame:
     """
     market = F.col("ticker").endswith(AUSTRALIAN_SUFFIX).alias("market")
     present = deliveries.select(market, *BAR_KEY)
-    by_date = Window.partitionBy("market").orderBy("date_")
-    calendar = present.select("market", "date_").distinct().withColumns(
-        {
-            "session": F.row_number().over(by_date).cast("long"),
-            "day_before": F.lag("date_").over(by_date),
-            "day_after": F.lead("date_").over(by_date),
-        }
-    )
+    session = F.row_number().over(Window.partitionBy("market").orderBy("date_")).cast("long")
+    days = checkpoint(present.select("market", "date_").distinct().withColumn("session", session))
     # The broadcast side has at most two rows per calendar day.
-    sessions = present.distinct().join(F.broadcast(calendar), ["market", "date_"])
-    history = Window.partitionBy("ticker").orderBy("date_")
-    return sessions.select(
-        "ticker",
-        F.lag("day_after").over(history).alias("gap_start"),
-        F.col("day_before").alias("gap_end"),
-        (F.col("session") - F.lag("session").over(history) - 1).alias("missing_days"),
-    ).where("missing_days > 0")
+    calendar = F.broadcast(days)
+    gaps = missing_runs(present.join(calendar, ["market", "date_"]), "ticker", F.col("session"))
+    return (
+        gaps.select("*", market)
+        .join(calendar.toDF("market", "gap_start", "first"), ["market", "first"])
+        .join(calendar.toDF("market", "gap_end", "last"), ["market", "last"])
+        .selectExpr("ticker", "gap_start", "gap_end", "last - first + 1 AS missing_days")
+    )
 
 
 def stale_tickers(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all, with_group_totals
+from marketlake.session import checkpoint, run_together
 from marketlake.sources.lakehouse import Lakehouse
 
 
@@ -45,9 +47,17 @@ def accepted_values(column: str, values: Iterable[str], severity: str = "error")
     return Check("accepted_values", column, severity, tuple(values))
 
 
-def run_checks(suite: Suite, read: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per test of each table in ``suite``, with its ``failures`` and ``status``."""
-    results = union_all(_check_table(name, read(name), checks) for name, checks in suite.items())
+def run_checks(spark: SparkSession, suite: Suite, read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per test of each table in ``suite``, with its ``failures`` and ``status``.
+
+    The tables are tested side by side. As one query, the whole plan would be optimised again after
+    each of its many stages.
+    """
+
+    def test(name: str) -> DataFrame:
+        return checkpoint(_check_table(name, read(name), suite[name]))
+
+    results = union_all(run_together(spark, *[partial(test, name) for name in suite]))
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn")
     return results.withColumn("status", status.otherwise("fail"))
 

@@ -25,7 +25,7 @@ def source_quality_report(
     Report and verdict are stored under ``quality/``. If ``strict``, a failed test raises.
     """
     lake = Lakehouse(spark, output)
-    report = run_checks(SOURCE_CHECKS, Inputs(spark, lake.root, data).read)
+    report = run_checks(spark, SOURCE_CHECKS, Inputs(spark, lake.root, data).read)
     return store_report(lake, "sources", report, strict)
 
 
@@ -44,7 +44,7 @@ def model_quality_report(
     """
     lake = Lakehouse(spark, output)
     models = Models(spark, lake.root, data, as_of=as_of, lookback_days=lookback_days)
-    return store_report(lake, "models", run_checks(MODEL_CHECKS, models.read), strict)
+    return store_report(lake, "models", run_checks(spark, MODEL_CHECKS, models.read), strict)
 
 
 def quality_report(
@@ -62,7 +62,7 @@ def quality_report(
     """
     lake = Lakehouse(spark, output)
     models = Models(spark, lake.root, data, as_of=as_of, lookback_days=lookback_days)
-    return store_report(lake, "all", run_checks(ALL_CHECKS, models.read), strict)
+    return store_report(lake, "all", run_checks(spark, ALL_CHECKS, models.read), strict)
 
 
 def failing_tickers(spark: SparkSession, data: DataPath) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import utc_date
 from marketlake.functions.numbers import without_nan
+from marketlake.operators.presence import presence_masks
 from marketlake.sources.schemas import BAR_KEY
 
 KEY_VALUATION_FIELDS = (
@@ -25,20 +26,22 @@ _SKETCH_BITS = 14
 
 def price_profile(deliveries: DataFrame) -> DataFrame:
     """Deliveries, bars and date range per ticker, and overall under a null ticker."""
-    tickers = deliveries.groupBy("ticker").agg(
+    blocks = presence_masks(
+        deliveries,
+        "ticker",
+        F.unix_date("date_"),
         F.count("*").alias("rows"),
-        F.count_distinct("date_").alias("bars"),
         F.min("date_").alias("first_date"),
         F.max("date_").alias("last_date"),
     )
     totals = [
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.count("*").alias("ticker_count"),
-        F.coalesce(F.sum("bars"), F.lit(0)).alias("bar_count"),
+        F.count_distinct("ticker").alias("ticker_count"),
+        F.coalesce(F.sum(F.bit_count("mask")), F.lit(0)).alias("bar_count"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     ]
-    each, overall = tickers.groupBy("ticker").agg(*totals), tickers.agg(*totals)
+    each, overall = blocks.groupBy("ticker").agg(*totals), blocks.agg(*totals)
     return each.unionByName(overall, allowMissingColumns=True)
 
 

@@ -21,6 +21,9 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._store.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, pattern: str) -> list[str]:
         """The names of everything that matches a glob pattern, in ascending order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

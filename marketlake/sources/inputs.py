@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,12 @@ class Location(NamedTuple):
     """Files of some format or, without a format, the name of a catalog table."""
 
     path: str
-    file_format: str | None = "parquet"
+    file_format: str | None
+    options: Mapping[str, str]
+
+    @classmethod
+    def of_table(cls, table: Table) -> Location:
+        return cls(table.location, "parquet", {"recursiveFileLookup": "true"})
 
 
 class Inputs:
@@ -47,7 +53,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, *paths: DataPath):
         self.spark = spark
-        self.places = [it for path in paths for it in ([path] if isinstance(path, str) else path)]
+        lists = [[path] if isinstance(path, str | os.PathLike) else path for path in paths]
+        self.places = [os.fspath(place) for places in lists for place in places]
         self.folders = [place for place in self.places if not place.startswith(CATALOG_PREFIX)]
 
     def locate(self, name: str, landed: bool = True) -> Location:
@@ -59,10 +66,10 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of an input, in their declared order."""
-        (path, file_format), schema = self.locate(name), INPUT_SCHEMAS[name]
+        (path, file_format, options), schema = self.locate(name), INPUT_SCHEMAS[name]
         if file_format is None:
             return self.spark.table(path).select(*schema.names)
-        return self.spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
+        return self.spark.read.load(path, file_format, schema, **options).select(*schema.names)
 
     def read_if_any(self, name: str) -> DataFrame:
         """Like ``read``, but without rows if no place has the input."""
@@ -77,34 +84,36 @@ class Inputs:
         Responses compress so well that a feed too small to split can still be minutes of parsing.
         Such a feed is spread over all cores; a large one is parsed where it is read.
         """
-        (path, file_format), cores = self.locate(name), self.spark.sparkContext.defaultParallelism
+        path, file_format, _ = self.locate(name)
+        cores = self.spark.sparkContext.defaultParallelism
         if file_format and Folders(self.spark, path).size(path) < cores * _SPLIT_BYTES:
             return self.read(name).repartition(cores)
         return self.read(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of the files that are in it now or arrive later."""
-        (path, file_format), schema = self.locate(name, landed=False), INPUT_SCHEMAS[name]
+        (path, file_format, options), schema = self.locate(name, landed=False), INPUT_SCHEMAS[name]
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if file_format is None:
             return reader.table(path).select(*schema.names)
-        # As a glob pattern the path may be a single file, which a file stream otherwise refuses.
-        folder, _, file_name = path.rpartition("/")
-        pattern = f"{folder}/{{{file_name}}}"
-        return reader.load(pattern, file_format, schema, **FORMAT_OPTIONS[file_format])
+        if not Folders(self.spark, path).is_folder(path):
+            # A file stream takes a single file only in the form of a glob pattern.
+            folder, _, file_name = path.rpartition("/")
+            path = f"{folder}/{{{file_name}}}"
+        return reader.load(path, file_format, schema, **options).select(*schema.names)
 
     def check_layout(self, name: str) -> None:
         """Fail unless the stored data has every declared column with its declared type.
 
         Text formats carry no types; they fail when a value is read that does not fit.
         """
-        path, file_format = self.locate(name)
+        path, file_format, options = self.locate(name)
         if file_format is None:
             found = dict(self.spark.table(path).dtypes)
         elif file_format in ("parquet", "orc") and Folders(self.spark, path).size(path):
-            found = dict(self.spark.read.load(path, file_format).dtypes)
+            found = dict(self.spark.read.load(path, file_format, **options).dtypes)
         else:
             return
         problems = [
@@ -117,7 +126,7 @@ class Inputs:
 
     def signature(self, name: str) -> list:
         """A value that changes whenever the input is rewritten or added to."""
-        path, file_format = self.locate(name)
+        path, file_format, _ = self.locate(name)
         if file_format is None:
             # A table that is not made of files may have changed at any time.
             return sorted(self.spark.table(path).inputFiles()) or [uuid.uuid4().hex]
@@ -141,13 +150,14 @@ class Inputs:
     def _look_in(self, place: str, name: str, landed: bool) -> Location | None:
         if place.startswith(CATALOG_PREFIX):
             full_name = f"{place.removeprefix(CATALOG_PREFIX)}.{name}"
-            return Location(full_name, None) if self.spark.catalog.tableExists(full_name) else None
+            exists = self.spark.catalog.tableExists(full_name)
+            return Location(full_name, None, {}) if exists else None
         files = Folders(self.spark, place)
         if landed and files.exists(f"{place}/raw/{name}"):
             table = Table(self.spark, f"{place}/raw/{name}")
             if table.exists:
-                return Location(table.location)
-        for file_format in FORMAT_OPTIONS:
+                return Location.of_table(table)
+        for file_format, options in FORMAT_OPTIONS.items():
             if files.exists(path := f"{place}/{name}.{file_format}"):
-                return Location(files.qualified(path), file_format)
+                return Location(files.qualified(path), file_format, options)
         return None

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.session import new_run_folder
 from marketlake.sources.folders import Folders
-from marketlake.sources.inputs import FORMAT_OPTIONS, Location
+from marketlake.sources.inputs import Location
 from marketlake.sources.schemas import INPUT_SCHEMAS
 from marketlake.sources.table import Table
 
@@ -26,7 +26,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        root = root or new_run_folder(spark)
+        root = str(root or new_run_folder(spark))
         self.root = Folders(spark, root).qualified(root)
 
     def table(self, layer: str, name: str) -> Table:
@@ -48,7 +48,7 @@ class Lakehouse:
         """Switch the catalog to the latest version of a table, and return its rows."""
         table = self.table(layer, name)
         with _CATALOG_LOCK:
-            self._register(layer, name, table.schema, Location(table.location))
+            self._register(layer, name, table.schema, Location.of_table(table))
         return table.read()
 
     def serve_view(self, layer: str, name: str, source: str, location: Location) -> DataFrame:
@@ -65,8 +65,8 @@ class Lakehouse:
     def _register(self, layer: str, name: str, schema: StructType, location: Location) -> str:
         """Point the external table ``layer.name`` at files, which the catalog never owns."""
         catalog, full_name = self.spark.catalog, self._in_schema(layer, name)
-        path, file_format = location
-        layout = f"marketlake {file_format} {schema.simpleString()}"
+        path, file_format, options = location
+        layout = f"marketlake {file_format} {sorted(options)} {schema.simpleString()}"
         if catalog.tableExists(full_name):
             entry = catalog.getTable(full_name)
             if entry.description == layout:
@@ -75,7 +75,6 @@ class Lakehouse:
             if entry.tableType != "EXTERNAL" or "marketlake" not in (entry.description or ""):
                 raise ValueError(f"{full_name} exists and was not registered by marketlake")
             self.spark.sql(f"DROP TABLE {full_name}")
-        options = FORMAT_OPTIONS[file_format]
         catalog.createTable(full_name, path, file_format, schema.toNullable(), layout, **options)
         return full_name
 

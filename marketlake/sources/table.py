@@ -82,8 +82,11 @@ class Table:
 
     @property
     def location(self) -> str:
-        """One path or glob pattern that covers exactly the current rows."""
-        folders = self._version.folders
+        """One path or glob pattern in and below which lie exactly the current rows."""
+        folders = []
+        for name, retired in self._retired_by_write().items():
+            parts = [it for it in self._version.folders if it.startswith(name)]
+            folders += parts if retired else [name]
         if len(folders) > 1:
             return f"{self.path}/{{{','.join(folders)}}}"
         return f"{self.path}/{folders[0] if folders else _NO_ROWS}"
@@ -148,11 +151,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, to delete once no job is running."""
-        used = {folder.partition("/")[0] for folder in self._version.folders}
-        names = set(self._folders.names(f"{self.path}/*")) - used - {"_versions", _NO_ROWS}
-        for name in used:
-            names.update(set(self._partitions(name)) - set(self._version.folders))
-        return [f"{self.path}/{name}" for name in sorted(names)]
+        retired = self._retired_by_write()
+        names = set(self._folders.names(f"{self.path}/*")) - {*retired, "_versions", _NO_ROWS}
+        return [f"{self.path}/{name}" for name in sorted(names.union(*retired.values()))]
+
+    def _retired_by_write(self) -> dict[str, set[str]]:
+        """For each write that is still in use, its partitions that have been replaced since."""
+        used = self._version.folders
+        writes = dict.fromkeys(folder.partition("/")[0] for folder in used)
+        return {name: set(self._partitions(name)).difference(used) for name in writes}
 
     def _layout(self, schema: StructType, date_column: str | None) -> _Version:
         unit = self.spark.conf.get(PERIOD_SETTING, "year")

@@ -25,6 +25,14 @@ def test_landed_prices_survive_other_formats(spark, tmp_path, file_format):
     assert_same(bronze_daily_prices(spark, str(tmp_path)), bars)
 
 
+def test_landed_prices_may_be_partitioned_by_day(spark, tmp_path):
+    bars = frame(spark, "raw_daily_prices", closes("A", 1.0, 2.0))
+    bars.write.partitionBy("date_").parquet(str(tmp_path / "raw_daily_prices.parquet"))
+    assert_same(Inputs(spark, tmp_path).read("raw_daily_prices"), bars)
+    assert_same(bronze_daily_prices(spark, tmp_path), bars)
+    assert rows(stream_latest_close(spark, tmp_path), "daily_return") == [(1.0,)]
+
+
 def test_the_first_place_with_an_input_serves_it(spark, tmp_path):
     fallback = write_inputs(tmp_path / "old", sp100_tickers=listed("A"), asx200_tickers=listed("B"))
     deliver(tmp_path / "new", "sp100_tickers", listed("C", "C", None))

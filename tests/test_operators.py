@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlake.operators import frames, ordering
+from marketlake.operators import frames, ordering, presence
 from marketlake.sources.schemas import BAR_KEY, RAW_DAILY_PRICES
 from tests.builders import bar, frame, small_frame
 from tests.support import assert_same, rows
@@ -60,6 +60,13 @@ def test_clipping_keeps_the_median_but_few_distinct_values(skewed):
     assert clipped.select("value").distinct().count() < 200
 
 
+def test_missing_runs_within_and_across_blocks(spark):
+    gaps = [(-65, -64), (-1, -1), (1, 1), (3, 62), (64, 64), (127, 319), (383, 383)]
+    kept = [it for it in range(-130, 600) if not any(first <= it <= last for first, last in gaps)]
+    numbers = small_frame(spark, "key string, n int", ("one", 5), *[("a", it) for it in kept * 2])
+    assert rows(presence.missing_runs(numbers, "key", F.col("n"))) == [("a", *it) for it in gaps]
+
+
 def test_top_rows_are_numbered_per_key(spark):
     scores = small_frame(spark, "key string, score int", ("a", 1), ("a", 3), ("a", 2), (None, 9))
     top = frames.top_rows(scores, ["key"], [F.desc("score")], 2, "place")

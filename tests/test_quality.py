@@ -16,7 +16,7 @@ def listings(spark):
     return small_frame(spark, "ticker string, exchange string", *entries)
 
 
-def test_each_kind_of_test_counts_its_own_failures(listings):
+def test_each_kind_of_test_counts_its_own_failures(spark, listings):
     suite = [
         *not_null("ticker"),
         *not_null("exchange", severity="warn"),
@@ -24,7 +24,7 @@ def test_each_kind_of_test_counts_its_own_failures(listings):
         accepted_values("exchange", ["NYSE", "ASX"]),
         accepted_values("ticker", ["A", ""]),
     ]
-    report = checks.run_checks({"listings": suite}, lambda _: listings)
+    report = checks.run_checks(spark, {"listings": suite}, lambda _: listings)
     assert rows(report, "column_name", "test", "failures", "status") == [
         ("exchange", "accepted_values", 2, "fail"),
         ("exchange", "not_null", 1, "warn"),
@@ -38,7 +38,8 @@ def test_each_kind_of_test_counts_its_own_failures(listings):
 def test_a_strict_run_fails_on_errors_only_and_stores_its_report_first(listings, lake):
     def run(severity: str) -> None:
         suite = {"listings": not_null("ticker", severity=severity)}
-        checks.store_report(lake, "run", checks.run_checks(suite, lambda _: listings), strict=True)
+        report = checks.run_checks(lake.spark, suite, lambda _: listings)
+        checks.store_report(lake, "run", report, strict=True)
 
     run("warn")
     assert rows(lake.table("quality", "run_verdict").read()) == [("pass", 0, 1, 0)]

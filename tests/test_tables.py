@@ -105,6 +105,9 @@ def test_many_appends_to_a_period_are_compacted(reopen, prices, monkeypatch):
 def test_the_catalog_follows_each_publication(spark, lake, prices):
     lake.publish("gold", "quotes", prices(("A", OLD, 1), ("A", NEW, 2)), "day")
     assert rows(spark.table("gold.quotes"), "close") == [(1,), (2,)]
+    merge.upsert(lake.table("gold", "quotes"), prices(("A", NEW, 5)), ["ticker", "day"])
+    lake.serve("gold", "quotes")
+    assert rows(spark.table("gold.quotes"), "close") == [(1,), (5,)]
     lake.publish("gold", "quotes", prices(), "day")
     assert rows(spark.table("gold.quotes")) == []
     lake.publish("gold", "quotes", prices(("B", NEW, 3)).drop("day"))
