@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.frames import join_null_safe, with_group_totals
 from marketlake.session import checkpoint
 
-_SPAN_SECONDS = 600
+_SPAN_SECONDS = 10
 _SKETCH_ACCURACY = 10_000
 
 
@@ -86,10 +86,11 @@ def with_lower_counts(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], instant: str, value: str, name: str
 ) -> DataFrame:
-    """Add, as ``name``, the key's preceding ``value`` in time; the values must not be null.
+    """Add, as ``name``, the key's preceding ``value`` in time.
 
-    Rows first look back within their own ten minutes. Only the first and last row of each such
-    span then meet the rest of their key.
+    A key's instants must differ and its values not be null. Rows first look back within their own
+    ten seconds, and only the first and last row of each such span then meet the rest of their key.
+    The clock thus bounds both steps: ten million rows a span, and six million ends a year.
     """
     span = F.floor(F.unix_seconds(instant) / _SPAN_SECONDS)
     in_span = Window.partitionBy(*keys, "_span").orderBy(instant)

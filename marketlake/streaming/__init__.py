@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Corrections can come years late, so no watermark could ever evict state. Long-lived state is
+Corrections can come years late, so no watermark could ever evict a bar or a figure. Those are
 therefore kept in tables partitioned by date, of which a micro-batch reads only the periods it
-touches. Every update is idempotent: a batch that is replayed after a stop changes nothing.
+touches. Every update is idempotent: a batch that is replayed after a stop changes nothing. Only
+the monitors' counts live in Spark's state store.
 """

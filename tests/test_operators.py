@@ -20,7 +20,7 @@ def skewed(spark):
         "id",
         "IF(id % 2 = 0, NULL, id % 7) AS team",
         "IF(id % 3 = 0, 0, sin(id)) AS value",
-        "timestamp_seconds(id * id DIV 40 + id) AS at",
+        "timestamp_millis(id * id DIV 2 + id) AS at",
     )
 
 
