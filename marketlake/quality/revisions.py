@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_finite, is_positive, relative_change
@@ -55,9 +55,13 @@ def rescaled_histories(
     """
     closes = deliveries.where(is_positive("close_")).select(*BAR_KEY, "ingested_at", "close_")
     compared = with_previous(closes.distinct(), BAR_KEY, "ingested_at", "close_", "before")
+    run = ["ticker", "ingested_at"]
+    # Nearly all runs send a single bar again. Counting first spares them a median each.
     runs = (
         compared.dropna(subset="before")
-        .groupBy("ticker", "ingested_at")
+        .withColumn("bars", F.count("*").over(Window.partitionBy(*run)))
+        .where(F.col("bars") >= min_bars)
+        .groupBy(*run)
         .agg(
             F.median(F.col("close_") / F.col("before")).alias("factor"),
             F.count("*").alias("bars"),
@@ -65,8 +69,7 @@ def rescaled_histories(
             F.max("date_").alias("last_date"),
         )
     )
-    rescaled = ~F.col("factor").between(1 - tolerance, 1 + tolerance)
-    return runs.where((F.col("bars") >= min_bars) & rescaled)
+    return runs.where(~F.col("factor").between(1 - tolerance, 1 + tolerance))
 
 
 def _versions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the batches, their order and the stops between them."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
@@ -61,6 +63,33 @@ def test_corrections_can_take_a_row_away_again(spark, tmp_path, lake, job):
     assert rows(job(spark, str(tmp_path), lake.root), "ticker") == [("B",)]
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, lake):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not any(
+            progress.batchId == number and progress.numInputRows
+            for query in spark.streams.active
+            for progress in query.recentProgress
+        ):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    # Moved into place when complete, as a running stream would pick up a half-written file.
+    deliver(tmp_path / "draft", "raw_daily_prices", [bar("A", 1, 2.0)])
+    (later,) = tmp_path.glob("draft/*/*.parquet")
+    deliver(tmp_path, "raw_daily_prices", closes("A", 1.0))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_latest_close, spark, tmp_path, lake.root, "1 second")
+        try:
+            wait_for_batch(0)
+            later.rename(tmp_path / "raw_daily_prices.parquet" / later.name)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result(), "daily_return") == [(1.0,)]
+
+
 def test_a_stream_without_any_file_serves_an_empty_table(spark, tmp_path):
     (tmp_path / "raw_daily_prices.parquet").mkdir()
     assert rows(jobs.stream_latest_close(spark, str(tmp_path)), "ticker", "close") == []
