@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -67,6 +68,10 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/marketlake-{uuid.uuid4().hex}"
 
 
+def is_run_folder(path: str) -> bool:
+    return re.search(r"/marketlake-[0-9a-f]{32}$", path) is not None
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)

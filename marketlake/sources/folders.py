@@ -47,9 +47,6 @@ class Folders:
         """The bytes in all files in and below the matches."""
         return sum(size for _, _, size in self.signature(pattern))
 
-    def create_folder(self, path: str) -> None:
-        self._store.mkdirs(self._path(path))
-
     def read_text(self, path: str) -> str:
         stream = self._store.open(self._path(path))
         try:

@@ -32,15 +32,12 @@ _SPLIT_BYTES = 128 * 2**20
 
 
 class Location(NamedTuple):
-    """Files of some format or, without a format, the name of a catalog table."""
+    """Files of some format, which may be a lakehouse's ``table``, or else a catalog table's name."""
 
     path: str
     file_format: str | None
     options: Mapping[str, str]
-
-    @classmethod
-    def of_table(cls, table: Table) -> Location:
-        return cls(table.location, "parquet", {"recursiveFileLookup": "true"})
+    table: Table | None = None
 
 
 class Inputs:
@@ -66,9 +63,9 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of an input, in their declared order."""
-        (path, file_format, options), schema = self.locate(name), INPUT_SCHEMAS[name]
-        if file_format is None:
-            return self.spark.table(path).select(*schema.names)
+        (path, file_format, options, table), schema = self.locate(name), INPUT_SCHEMAS[name]
+        if table or file_format is None:
+            return (table.read() if table else self.spark.table(path)).select(*schema.names)
         return self.spark.read.load(path, file_format, schema, **options).select(*schema.names)
 
     def read_if_any(self, name: str) -> DataFrame:
@@ -84,21 +81,29 @@ class Inputs:
         Responses compress so well that a feed too small to split can still be minutes of parsing.
         Such a feed is spread over all cores; a large one is parsed where it is read.
         """
-        path, file_format, _ = self.locate(name)
+        path, file_format, *_ = self.locate(name)
         cores = self.spark.sparkContext.defaultParallelism
         if file_format and Folders(self.spark, path).size(path) < cores * _SPLIT_BYTES:
             return self.read(name).repartition(cores)
         return self.read(name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The input as a stream of the files that are in it now or arrive later."""
-        (path, file_format, options), schema = self.locate(name, landed=False), INPUT_SCHEMAS[name]
-        reader = self.spark.readStream
+    def stream(
+        self, name: str, files_per_batch: int | None = None, landed: bool = True
+    ) -> DataFrame:
+        """The input as a stream of the files that are in it now or arrive later.
+
+        Of a lakehouse's own table that is every write, so rows come again when they are rewritten.
+        A consumer that must not see copies turns ``landed`` off.
+        """
+        path, file_format, options, table = self.locate(name, landed)
+        schema, reader = INPUT_SCHEMAS[name], self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if file_format is None:
             return reader.table(path).select(*schema.names)
-        if not Folders(self.spark, path).is_folder(path):
+        if table:
+            path, options = f"{path}/write=*", {"recursiveFileLookup": "true"}
+        elif not Folders(self.spark, path).is_folder(path):
             # A file stream takes a single file only in the form of a glob pattern.
             folder, _, file_name = path.rpartition("/")
             path = f"{folder}/{{{file_name}}}"
@@ -109,9 +114,9 @@ class Inputs:
 
         Text formats carry no types; they fail when a value is read that does not fit.
         """
-        path, file_format, options = self.locate(name)
-        if file_format is None:
-            found = dict(self.spark.table(path).dtypes)
+        path, file_format, options, table = self.locate(name)
+        if table or file_format is None:
+            found = dict((table.read() if table else self.spark.table(path)).dtypes)
         elif file_format in ("parquet", "orc") and Folders(self.spark, path).size(path):
             found = dict(self.spark.read.load(path, file_format, **options).dtypes)
         else:
@@ -126,7 +131,9 @@ class Inputs:
 
     def signature(self, name: str) -> list:
         """A value that changes whenever the input is rewritten or added to."""
-        path, file_format, _ = self.locate(name)
+        path, file_format, _, table = self.locate(name)
+        if table:
+            return [path, *table.folders]
         if file_format is None:
             # A table that is not made of files may have changed at any time.
             return sorted(self.spark.table(path).inputFiles()) or [uuid.uuid4().hex]
@@ -156,7 +163,7 @@ class Inputs:
         if landed and files.exists(f"{place}/raw/{name}"):
             table = Table(self.spark, f"{place}/raw/{name}")
             if table.exists:
-                return Location.of_table(table)
+                return Location(table.path, table.layout.file_format, {}, table)
         for file_format, options in FORMAT_OPTIONS.items():
             if files.exists(path := f"{place}/{name}.{file_format}"):
                 return Location(files.qualified(path), file_format, options)

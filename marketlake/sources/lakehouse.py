@@ -2,84 +2,140 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from marketlake.session import new_run_folder
+from marketlake.session import is_run_folder, new_run_folder
 from marketlake.sources.folders import Folders
-from marketlake.sources.inputs import Location
+from marketlake.sources.inputs import Inputs, Location
 from marketlake.sources.schemas import INPUT_SCHEMAS
-from marketlake.sources.table import Table
+from marketlake.sources.table import Table, partition_in
 
 # Registering takes several statements, which jobs running side by side must not interleave.
 _CATALOG_LOCK = threading.Lock()
 
+# The comments that tell whose a catalog name is.
+_NAMED, _SCRATCH = "marketlake", "marketlake scratch"
+
+_LONGEST_PERIOD_DAYS = 366
+
 
 class Lakehouse:
     """Tables live at ``<root>/<layer>/<name>`` and appear in the catalog as ``<layer>.<name>``.
 
-    Without a root, a new folder under ``spark.checkpoint.dir`` is used.
+    That name is a view of the current partitions of an external table, so one statement switches
+    it, even to other columns. Without a root, a scratch folder under ``spark.checkpoint.dir`` is
+    used, whose tables never take a name over from a real lakehouse.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str | None = None):
+        self.spark, self.file_format = spark, file_format
         root = str(root or new_run_folder(spark))
         self.root = Folders(spark, root).qualified(root)
+        self._owner = _SCRATCH if is_run_folder(self.root) else _NAMED
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}/{name}", self.file_format)
+
+    def adopt(self, name: str, inputs: Inputs, partition_by: str | None = None) -> None:
+        """Start ``raw.<name>`` as a copy of that input, if there is one, unless it exists."""
+        if not (table := self.table("raw", name)).exists:
+            table.overwrite(inputs.read_if_any(name), partition_by)
 
     def publish(
         self,
         layer: str,
         name: str,
         rows: DataFrame,
-        date_column: str | None = None,
+        partition_by: str | None = None,
         notes: Mapping | None = None,
     ) -> DataFrame:
         """Replace a table, switch the catalog to it once it is written, and return its rows."""
-        self.table(layer, name).overwrite(rows, date_column, notes)
+        self.table(layer, name).overwrite(rows, partition_by, notes)
         return self.serve(layer, name)
 
     def serve(self, layer: str, name: str) -> DataFrame:
         """Switch the catalog to the latest version of a table, and return its rows."""
         table = self.table(layer, name)
         with _CATALOG_LOCK:
-            self._register(layer, name, table.schema, Location.of_table(table))
+            self._define(layer, name, self._current_rows(layer, name, table))
         return table.read()
 
     def serve_view(self, layer: str, name: str, source: str, location: Location) -> DataFrame:
         """Expose the declared columns of the input ``source`` without copying any data."""
-        schema, stored_as = INPUT_SCHEMAS[source], location.path
-        columns = ", ".join(f"`{column}`" for column in schema.names)
+        schema, (path, file_format, options, table) = INPUT_SCHEMAS[source], location
         with _CATALOG_LOCK:
-            if location.file_format:
-                stored_as = self._register("raw", source, schema, location)
-            view = self._in_schema(layer, name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {stored_as}")
-            return self.spark.table(view)
-
-    def _register(self, layer: str, name: str, schema: StructType, location: Location) -> str:
-        """Point the external table ``layer.name`` at files, which the catalog never owns."""
-        catalog, full_name = self.spark.catalog, self._in_schema(layer, name)
-        path, file_format, options = location
-        layout = f"marketlake {file_format} {sorted(options)} {schema.simpleString()}"
-        if catalog.tableExists(full_name):
-            entry = catalog.getTable(full_name)
-            if entry.description == layout:
-                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION :path", {"path": path})
-                return full_name
-            if entry.tableType != "EXTERNAL" or "marketlake" not in (entry.description or ""):
-                raise ValueError(f"{full_name} exists and was not registered by marketlake")
-            self.spark.sql(f"DROP TABLE {full_name}")
-        catalog.createTable(full_name, path, file_format, schema.toNullable(), layout, **options)
-        return full_name
+            stored_as = path
+            if table:
+                stored_as = f"({self._current_rows('raw', source, table)})"
+            elif file_format:
+                stored_as, catalog = self._files_name("raw", source, path), self.spark.catalog
+                if not catalog.tableExists(stored_as):
+                    catalog.createTable(stored_as, path, file_format, schema.toNullable(), **options)
+                catalog.refreshTable(stored_as)
+            query = f"SELECT {_quoted(schema.names)} FROM {stored_as}"
+            self._define(layer, name, query)
+            return self.spark.sql(query)
+
+    def _define(self, layer: str, name: str, query: str) -> None:
+        catalog, view = self.spark.catalog, self._in_schema(layer, name)
+        owner = catalog.getTable(view).description if catalog.tableExists(view) else _SCRATCH
+        if owner not in (_NAMED, _SCRATCH):
+            raise ValueError(f"{view} exists and was not registered by marketlake")
+        if self._owner == _NAMED or owner == _SCRATCH:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{self._owner}' AS {query}")
+
+    def _current_rows(self, layer: str, name: str, table: Table) -> str:
+        """Register a table's files, which the catalog never owns, and give SQL for its rows."""
+        layout = table.layout
+        files = self._files_name(layer, name, f"{table.path} {layout}")
+        partition = {"period": ", period date", "bucket": ", bucket int", None: ""}[layout.partition]
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}) USING {layout.file_format} "
+            f"PARTITIONED BY (write string{partition}) LOCATION :path",
+            {"path": table.path},
+        )
+        specs = [[part.split("=") for part in folder.split("/")] for folder in table.folders]
+        if specs:
+            added = (", ".join(f"{key} = '{value}'" for key, value in spec) for spec in specs)
+            partitions = " ".join(f"PARTITION ({it})" for it in added)
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        current = [spec[0][1] + (partition_in(it) or "") for spec, it in zip(specs, table.folders)]
+        folder = f"concat_ws('', write, string({layout.partition or 'NULL'}))"
+        is_current = f"{folder} IN ({', '.join(map(repr, ['', *current]))})"
+        return f"SELECT {_quoted(table.schema.names)} FROM {files} {_calendar(table)} WHERE {is_current}"
+
+    def _files_name(self, layer: str, name: str, identity: str) -> str:
+        digest = hashlib.sha256(identity.encode()).hexdigest()[:12]
+        return self._in_schema(layer, f"{name}_files_{digest}")
 
     def _in_schema(self, layer: str, name: str) -> str:
         if not self.spark.catalog.databaseExists(layer):
             statement = f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION :path"
             self.spark.sql(statement, {"path": f"{self.root}/{layer}"})
         return f"`{layer}`.`{name}`"
+
+
+def _quoted(columns: list[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)
+
+
+def _calendar(table: Table) -> str:
+    """A join with the days of a table's periods, which keeps every row.
+
+    Spark copies any filter on the date to the calendar, and its dynamic partition pruning then
+    skips the periods of which no day is left. So readers need not know about the periods.
+    """
+    layout, periods = table.layout, set(map(partition_in, table.folders))
+    by_date = layout.partition and table.schema[layout.column].dataType.simpleString() == "date"
+    if not by_date or not periods or None in periods:
+        return ""
+    first, last = ((date.fromisoformat(it(periods)) - date(1970, 1, 1)).days for it in (min, max))
+    days = f"range({first}, {last + _LONGEST_PERIOD_DAYS}, 1, 1)"
+    columns = f"date_from_unix_date(int(id)) AS `{layout.column}`, {layout.partition_of()} AS period"
+    calendar = f"SELECT /*+ BROADCAST(days) */ {columns} FROM {days} AS days"
+    return f"JOIN ({calendar}) USING (period, `{layout.column}`)"

@@ -1,42 +1,60 @@
-"""Row-level changes to stored tables. Each is one atomic write of only the periods it touches.
+"""Row-level changes to stored tables. Each is one atomic write of only the partitions it touches.
 
-For a partitioned table, the keys must determine the period. The functions read their input more
-than once, so pass rows that are stored or checkpointed.
+The keys must determine the partition. The functions read their input more than once, so pass rows
+that are stored or checkpointed.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.sources.table import Table
+from marketlake.session import checkpoint
+from marketlake.sources.table import Table, partition_in
 
 # Up to this measured size a batch's keys are broadcast, so that the stored rows are not shuffled.
 BROADCAST_BYTES = 32 * 2**20
+FOLDERS_PER_PARTITION = 32
+
 _ROW_OVERHEAD_BYTES = 32
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark plain columns for broadcast if they measure at most ``BROADCAST_BYTES``."""
+    size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
+    return F.broadcast(keys) if (keys.agg(size).first()[0] or 0) <= BROADCAST_BYTES else keys
+
+
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their key with one of ``rows``."""
-    wanted = rows.select(*keys).distinct()
-    if _should_broadcast(wanted, table):
-        wanted = F.broadcast(wanted)
-    return table.read(table.periods_of(rows)).join(wanted, list(keys), "left_semi")
+    wanted = _keys_to_look_up(table, rows.select(*keys).distinct())
+    return table.read(table.partitions_of(rows)).join(wanted, list(keys), "left_semi")
 
 
 def not_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key the table does not hold."""
-    present, wanted = table.read(table.periods_of(rows)).select(*keys), rows.select(*keys)
-    if _should_broadcast(wanted, table):
-        present = present.join(F.broadcast(wanted), list(keys), "left_semi")
+    present, wanted = table.read(table.partitions_of(rows)).select(*keys), rows.select(*keys)
+    if (few := _keys_to_look_up(table, wanted)) is not wanted:
+        present = present.join(few, list(keys), "left_semi")
     return rows.join(present.distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
+def append_and_tidy(table: Table, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+    """Append rows and return them. Then rewrite any partition that many appends have split up."""
+    added = table.append(rows, notes)
+    counts = Counter(map(partition_in, table.folders))
+    if split_up := {value for value, count in counts.items() if count > FOLDERS_PER_PARTITION}:
+        partitions = split_up if table.layout.partition else None
+        table.replace(partitions, table.read(partitions), notes)
+    return added
+
+
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key is not stored yet, and return them. A repeat appends nothing."""
-    return table.append(not_stored(table, rows, keys))
+    return append_and_tidy(table, not_stored(table, rows, keys))
 
 
 def replace_keys(
@@ -47,11 +65,9 @@ def replace_keys(
     notes: Mapping | None = None,
 ) -> None:
     """Remove the stored rows whose key is in ``scope`` and put ``rows`` in their place."""
-    periods, replaced = table.periods_of(scope), scope.select(*keys)
-    if _should_broadcast(replaced, table):
-        replaced = F.broadcast(replaced)
-    kept = table.read(periods).join(replaced, list(keys), "left_anti")
-    table.overwrite_periods(rows.select(*kept.columns).unionByName(kept), periods, notes)
+    partitions, replaced = table.partitions_of(scope), _keys_to_look_up(table, scope.select(*keys))
+    kept = table.read(partitions).join(replaced, list(keys), "left_anti")
+    table.replace(partitions, rows.select(*kept.columns).unionByName(kept), notes)
 
 
 def upsert(
@@ -61,11 +77,22 @@ def upsert(
     replace_keys(table, rows, keys, rows, notes)
 
 
-def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Upsert by a rule: ``combine`` gets the stored and the new rows and returns one per key."""
-    periods = table.periods_of(rows)
-    stored = table.read(periods).select(*rows.columns)
-    table.overwrite_periods(combine(rows.unionByName(stored)), periods)
+def fold(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    partition_by: str,
+) -> None:
+    """Upsert by a rule: ``combine`` gets ``rows`` and their stored matches and leaves one per key.
+
+    ``rows`` must have one row per key, and need not be stored. They start a table that is missing.
+    """
+    if not table.exists:
+        table.overwrite(rows, partition_by)
+        return
+    rows = checkpoint(rows)
+    replace_keys(table, rows, keys, combine(rows.unionByName(stored_matches(table, rows, keys))))
 
 
 def merge(
@@ -73,17 +100,18 @@ def merge(
     batch: DataFrame,
     keys: Sequence[str],
     supersedes: Callable[[Column, Column], Column],
+    notes: Mapping | None = None,
 ) -> None:
     """Insert the batch's new keys, and update stored ones where ``supersedes(new, old)`` holds.
 
     Both sides must have one row per key. The table's ``last_change`` column records whether a
     merge last ``inserted`` or ``updated`` the row.
     """
-    keys, periods = list(keys), table.periods_of(batch)
-    stored, untouched = table.read(periods), table.read(periods=())
-    if _should_broadcast(wanted := batch.select(*keys), table):
-        untouched = stored.join(F.broadcast(wanted), keys, "left_anti")
-        stored = stored.join(F.broadcast(wanted), keys, "left_semi")
+    keys, partitions, wanted = list(keys), table.partitions_of(batch), batch.select(*keys)
+    stored, untouched = table.read(partitions), table.read(partitions=())
+    if (few := _keys_to_look_up(table, wanted)) is not wanted:
+        untouched = stored.join(few, keys, "left_anti")
+        stored = stored.join(few, keys, "left_semi")
 
     values = F.struct(*[name for name in batch.columns if name not in keys])
     both = stored.select(*keys, values.alias("old"), "last_change").join(
@@ -97,11 +125,9 @@ def merge(
         F.when(change.isNull(), old).otherwise(new).alias("winner"),
         F.coalesce(change, "last_change").alias("last_change"),
     ).select(*keys, "winner.*", "last_change")
-    table.overwrite_periods(merged.unionByName(untouched), periods)
+    table.replace(partitions, merged.unionByName(untouched), notes)
 
 
-def _should_broadcast(keys: DataFrame, table: Table) -> bool:
-    if not table.has_files:
-        return False
-    size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
-    return (keys.agg(size).first()[0] or 0) <= BROADCAST_BYTES
+def _keys_to_look_up(table: Table, keys: DataFrame) -> DataFrame:
+    """The very same frame, unless it is worth broadcasting."""
+    return broadcast_if_few(keys) if table.folders else keys

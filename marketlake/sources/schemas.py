@@ -123,6 +123,24 @@ STATEMENT_PAYLOADS = StructType(
     [*_FETCH, *[StructField(name, _STATEMENT_FRAME) for name in STATEMENT_TYPES]]
 )
 
+FX_RATES = StructType(
+    [
+        StructField("currency", StringType(), nullable=False),
+        StructField("rate_date", DateType(), nullable=False),
+        StructField("usd_per_unit", DoubleType()),
+        StructField("ingested_at", TimestampType(), nullable=False),
+    ]
+)
+
+INDEX_MEMBERSHIP = StructType(
+    [
+        _TICKER,
+        StructField("market_index", StringType(), nullable=False),
+        StructField("joined_on", DateType()),
+        StructField("left_on", DateType()),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "raw_daily_prices": RAW_DAILY_PRICES,
     "raw_company_info": RAW_COMPANY_INFO,
@@ -132,4 +150,6 @@ INPUT_SCHEMAS = {
     "price_payloads": JSON_PAYLOADS,
     "info_payloads": JSON_PAYLOADS,
     "statement_payloads": STATEMENT_PAYLOADS,
+    "fx_rates": FX_RATES,
+    "index_membership": INDEX_MEMBERSHIP,
 }

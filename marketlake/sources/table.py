@@ -1,233 +1,195 @@
-"""Parquet tables whose writes take effect completely or not at all.
+"""An atomic switch for Spark's own file tables.
 
-Spark's own overwrite deletes a table before it writes the new rows, so a failed job leaves
-nothing to read. Here Spark writes to a new folder every time, and a small JSON file then names
-the folders that make up the table. Until that file exists, readers see the previous rows.
+Spark's overwrite deletes a table before it writes the new rows, so a failed job leaves nothing to
+read. Here every write goes to a new partition ``write=<id>`` of an ordinary partitioned table, and
+a small pointer file then names the folders that are current. Until that file exists, readers see
+the previous rows. Formats, partition discovery and pruning are left to Spark.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 import uuid
-from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from marketlake.functions.dates import utc_date
 from marketlake.operators.frames import no_rows
 from marketlake.sources.folders import Folders
 
+FORMAT_SETTING = "spark.marketlake.format"
 PERIOD_SETTING = "spark.marketlake.partitionPeriod"
-FOLDERS_PER_PERIOD = 32
+BUCKET_SETTING = "spark.marketlake.buckets"
 
-_LOG = logging.getLogger(__name__)
-_PARTITION = "period"
-_NO_ROWS = "empty"
+# Some values of a table's partition column, as text. None stands for all of them.
+Partitions = Collection[str | None] | None
 
-# The first days of some periods of a table. None stands for all of them.
-Periods = Collection[date | None] | None
+_UTC_DATE = "date_from_unix_date(int(floor(unix_seconds({}) / 86400)))"
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    date_column: str | None = None
-    unit: str = "year"
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
+class Layout:
+    """How rows are stored. The SQL ``rule`` turns the ``column`` into the ``partition`` column."""
+
+    schema: dict
+    file_format: str
+    column: str | None = None
+    partition: str | None = None
+    rule: str | None = None
+
+    @classmethod
+    def choose(
+        cls, spark: SparkSession, schema: StructType, file_format: str, column: str | None
+    ) -> Layout:
+        """Dates and instants are partitioned by ``period``, anything else by hash ``bucket``."""
+        if file_format in ("csv", "json", "text"):
+            raise ValueError(f"tables need a format that keeps every value, not {file_format}")
+        plain = cls(schema.toNullable().jsonValue(), file_format, column)
+        if column is None:
+            return plain
+        day = {"date": "{}", "timestamp": _UTC_DATE}.get(schema[column].dataType.simpleString())
+        if day is None:
+            buckets = int(spark.conf.get(BUCKET_SETTING, "8"))
+            return replace(plain, partition="bucket", rule=f"pmod(xxhash64({{}}), {buckets})")
+        unit = spark.conf.get(PERIOD_SETTING, "year")
+        if unit not in ("year", "quarter", "month", "week", "day"):
+            raise ValueError(f"{PERIOD_SETTING} must be year, quarter, month, week or day")
+        rule = day if unit == "day" else f"trunc({day}, '{unit}')"
+        return replace(plain, partition="period", rule=rule)
+
+    def partition_of(self, value: str | None = None) -> str:
+        """SQL for the partition of a row, or of the SQL ``value``."""
+        return self.rule.format(value or f"`{self.column}`")
 
 
 class Table:
-    """One stored table, optionally partitioned by the period of a date column.
+    """One stored table. An instance keeps to the ``version`` that it opened or last wrote.
 
-    The period is a year unless ``spark.marketlake.partitionPeriod`` says ``quarter``, ``month``
-    or ``week`` when the table is created or overwritten. An instance keeps to the version that it
-    opened or last wrote, and fails to write if someone else has written since.
+    ``file_format`` applies when the table is created or overwritten. Without it a table keeps its
+    format, and a new one takes that of ``spark.marketlake.format``. ``notes`` are facts that were
+    saved together with the last write, such as how far a load has got.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._folders = Folders(spark, path)
-        self.path = self._folders.qualified(path)
-        self._version = _Version()
-        if latest := self._folders.last_name(f"{self.path}/_versions/*.json"):
-            text = self._folders.read_text(f"{self.path}/_versions/{latest}")
-            self._version = _Version(**json.loads(text))
+    def __init__(self, spark: SparkSession, path: str, file_format: str | None = None):
+        self.spark, self._files = spark, Folders(spark, path)
+        self.path = self._files.qualified(path)
+        self.version, self.layout, self.folders, self.notes = 0, None, [], {}
+        if latest := self._files.last_name(f"{self.path}/_pointers/*.json"):
+            pointer = json.loads(self._files.read_text(f"{self.path}/_pointers/{latest}"))
+            self.version, self.layout = int(latest.partition(".")[0]), Layout(**pointer["layout"])
+            self.folders, self.notes = pointer["folders"], pointer["notes"]
+            file_format = file_format or self.layout.file_format
+        self._new_format = file_format or spark.conf.get(FORMAT_SETTING, "parquet")
 
     @property
     def exists(self) -> bool:
-        return self._version.number > 0
-
-    @property
-    def has_files(self) -> bool:
-        return bool(self._version.folders)
+        return self.version > 0
 
     @property
     def schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        return StructType.fromJson(self._version.schema)
-
-    @property
-    def notes(self) -> dict:
-        """Facts that were saved together with the rows, such as how far a load has got."""
-        return self._version.notes
-
-    @property
-    def location(self) -> str:
-        """One path or glob pattern in and below which lie exactly the current rows."""
-        folders = []
-        for name, retired in self._retired_by_write().items():
-            parts = [it for it in self._version.folders if it.startswith(name)]
-            folders += parts if retired else [name]
-        if len(folders) > 1:
-            return f"{self.path}/{{{','.join(folders)}}}"
-        return f"{self.path}/{folders[0] if folders else _NO_ROWS}"
-
-    def read(self, periods: Periods = None) -> DataFrame:
-        """All rows, or only those of the given periods."""
-        return self._scan(self._folders_of(periods))
+        return StructType.fromJson(self.layout.schema)
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """All rows, or only those of the given partitions."""
+        if partitions is None:
+            return self._scan(self.folders)
+        values = ", ".join("NULL" if it is None else f"'{it}'" for it in partitions)
+        wanted = f"coalesce(string({self.layout.partition}) IN ({values}), false)"
+        if None in partitions:
+            wanted += f" OR {self.layout.partition} IS NULL"
+        return self._scan(self.folders if partitions else [], wanted)
 
     def read_since(self, day: date) -> DataFrame:
         """The rows dated ``day`` or later, without opening the files of earlier periods."""
-        stored = set(filter(None, map(_period_of, self._version.folders)))
-        first = max((period for period in stored if period <= day), default=day)
-        rows = self.read({period for period in stored if period >= first})
-        return rows.where(self._day(self._version) >= day)
-
-    def periods_of(self, rows: DataFrame) -> Periods:
-        """The periods in which stored rows could share a date with ``rows``."""
-        if self._version.date_column is None or not self.has_files:
+        first = self.layout.partition_of(f"DATE '{day}'")
+        return self._scan(self.folders, f"period >= {first}").where(F.col(self.layout.column) >= day)
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that ``rows`` belong in. The calendar or the buckets bound them."""
+        if self.layout.partition is None or not self.folders:
             return None
-        return {row[0] for row in rows.select(self._period(self._version)).distinct().collect()}
+        found = rows.selectExpr(f"string({self.layout.partition_of()})").distinct()
+        return {row[0] for row in found.collect()}
 
-    def create(self, schema: StructType, date_column: str | None = None) -> Table:
+    def create(self, schema: StructType, partition_by: str | None = None) -> Table:
         """Start an empty table, unless it exists already."""
         if not self.exists:
-            self._commit(self._layout(schema, date_column))
+            self._switch(Layout.choose(self.spark, schema, self._new_format, partition_by), [], {})
         return self
 
     def overwrite(
-        self, rows: DataFrame, date_column: str | None = None, notes: Mapping | None = None
+        self, rows: DataFrame, partition_by: str | None = None, notes: Mapping | None = None
     ) -> Table:
-        """Replace all rows, the schema and the notes."""
-        version = self._layout(rows.schema, date_column)
-        self._commit(replace(version, folders=self._write(rows, version), notes=dict(notes or {})))
+        """Replace all rows and the layout."""
+        layout = Layout.choose(self.spark, rows.schema, self._new_format, partition_by)
+        self._switch(layout, self._write(rows, layout), notes)
         return self
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add rows and return them as stored. New columns read as null on older rows."""
-        added = self.overwrite_periods(rows, (), notes)
-        counts = Counter(map(_period_of, self._version.folders))
-        if fragmented := {period for period, count in counts.items() if count > FOLDERS_PER_PERIOD}:
-            self.overwrite_periods(self.read(fragmented), fragmented)
-        return added
-
-    def overwrite_periods(
-        self, rows: DataFrame, periods: Periods, notes: Mapping | None = None
+        return self.replace((), rows, notes)
+
+    def replace(
+        self, partitions: Partitions, rows: DataFrame, notes: Mapping | None = None
     ) -> DataFrame:
-        """Put ``rows`` in place of the given periods and return them as stored."""
-        current = self._version
-        schema = _widened(self.schema, rows.schema)
-        retired = set(self._folders_of(periods))
-        kept = [folder for folder in current.folders if folder not in retired]
-        written = self._write(rows, current)
-        self._commit(
-            replace(
-                current,
-                schema=schema.jsonValue(),
-                folders=kept + written,
-                notes={**current.notes, **(notes or {})},
-            )
-        )
+        """Put ``rows`` in place of the given partitions and return them as stored."""
+        stored = {column.name: column.dataType.simpleString() for column in self.schema}
+        for name, kind in rows.dtypes:
+            if stored.get(name, kind) != kind:
+                raise TypeError(f"{name} is stored as {stored[name]}, not {kind}")
+        added = [column for column in rows.schema.toNullable() if column.name not in stored]
+        layout = replace(self.layout, schema=StructType([*self.schema, *added]).jsonValue())
+        kept = [] if partitions is None else self.folders
+        kept = [folder for folder in kept if partition_in(folder) not in partitions]
+        written = self._write(rows, layout)
+        self._switch(layout, kept + written, notes)
         return self._scan(written)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, to delete once no job is running."""
-        retired = self._retired_by_write()
-        names = set(self._folders.names(f"{self.path}/*")) - {*retired, "_versions", _NO_ROWS}
-        return [f"{self.path}/{name}" for name in sorted(names.union(*retired.values()))]
-
-    def _retired_by_write(self) -> dict[str, set[str]]:
-        """For each write that is still in use, its partitions that have been replaced since."""
-        used = self._version.folders
-        writes = dict.fromkeys(folder.partition("/")[0] for folder in used)
-        return {name: set(self._partitions(name)).difference(used) for name in writes}
-
-    def _layout(self, schema: StructType, date_column: str | None) -> _Version:
-        unit = self.spark.conf.get(PERIOD_SETTING, "year")
-        if unit not in ("year", "quarter", "month", "week"):
-            raise ValueError(f"{PERIOD_SETTING} must be year, quarter, month or week, not {unit}")
-        return _Version(schema=schema.toNullable().jsonValue(), date_column=date_column, unit=unit)
-
-    def _day(self, version: _Version) -> Column:
-        kind = StructType.fromJson(version.schema)[version.date_column].dataType
-        to_day = utc_date if isinstance(kind, TimestampType) else F.col
-        return to_day(version.date_column)
-
-    def _period(self, version: _Version) -> Column:
-        return F.trunc(self._day(version), version.unit)
-
-    def _folders_of(self, periods: Periods) -> list[str]:
-        folders = self._version.folders
-        if periods is None:
-            return folders
-        return [folder for folder in folders if _period_of(folder) in periods]
-
-    def _partitions(self, name: str) -> list[str]:
-        parts = self._folders.names(f"{self.path}/{name}/{_PARTITION}=*")
-        return [f"{name}/{part}" for part in parts]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        current, unused = {folder.partition("/")[0] for folder in self.folders}, []
+        for write in self._files.names(f"{self.path}/write=*"):
+            unused += self._folders_of(write, self.layout) if write in current else [write]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in self.folders]
+
+    def _scan(self, folders: list[str], condition: str = "true") -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, version: _Version) -> list[str]:
-        name = uuid.uuid4().hex[:16]
-        if version.date_column is None:
-            rows.write.parquet(f"{self.path}/{name}")
-            return [name]
-        dated = rows.withColumn(_PARTITION, self._period(version))
-        if version.unit != "year":
+        rows = self.spark.read.load(paths, self.layout.file_format, self.schema, basePath=self.path)
+        return rows.where(condition).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
+        write, partition = f"write=w{uuid.uuid4().hex[:16]}", layout.partition
+        if partition:
+            rows = rows.withColumn(partition, F.expr(layout.partition_of()))
+        if partition == "period" and "year" not in layout.rule:
             # Otherwise every task would leave a small file in each of the many periods.
-            dated = dated.hint("rebalance", _PARTITION)
-        dated.write.partitionBy(_PARTITION).parquet(f"{self.path}/{name}")
-        return self._partitions(name)
-
-    def _commit(self, version: _Version) -> None:
-        version = replace(version, number=self._version.number + 1)
-        if not version.folders:
-            self._folders.create_folder(f"{self.path}/{_NO_ROWS}")
-        path = f"{self.path}/_versions/{version.number:012d}.json"
-        self._folders.create_text(path, json.dumps(asdict(version)))
-        self._version = version
-        _LOG.info("wrote version %d of %s", version.number, self.path)
-
-
-def _period_of(folder: str) -> date | None:
-    value = folder.partition("=")[2]
-    return date.fromisoformat(value) if value[:1].isdigit() else None
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column may never change its type."""
-    types = {column.name: column.dataType for column in stored}
-    added = []
-    for column in incoming.toNullable():
-        if column.name not in types:
-            added.append(column)
-        elif column.dataType != types[column.name]:
-            raise TypeError(
-                f"{column.name} is stored as {types[column.name].simpleString()}, "
-                f"not {column.dataType.simpleString()}"
-            )
-    return StructType([*stored, *added])
+            rows = rows.hint("rebalance", partition)
+        rows.write.save(f"{self.path}/{write}", layout.file_format, partitionBy=partition)
+        return self._folders_of(write, layout)
+
+    def _folders_of(self, write: str, layout: Layout) -> list[str]:
+        if layout.partition is None:
+            return [write]
+        return [f"{write}/{it}" for it in self._files.names(f"{self.path}/{write}/*=*")]
+
+    def _switch(self, layout: Layout, folders: list[str], notes: Mapping | None) -> None:
+        """Few stores can replace a file atomically, so each pointer gets the next free number."""
+        pointer = {"layout": asdict(layout), "folders": folders, "notes": dict(notes or {})}
+        path = f"{self.path}/_pointers/{self.version + 1:012d}.json"
+        self._files.create_text(path, json.dumps(pointer))
+        self.version += 1
+        self.layout, self.folders, self.notes = layout, folders, pointer["notes"]
+
+
+def partition_in(folder: str) -> str | None:
+    """The value of the partition column in the name of one of a table's ``folders``."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return value if value[:1].isdigit() else None

@@ -73,6 +73,14 @@ def listed(*tickers: str | None) -> list[dict]:
     return [{"ticker": ticker} for ticker in tickers]
 
 
+def spell(
+    ticker: str, joined: str | None = None, left: str | None = None, index: str = "S&P 100"
+) -> dict:
+    """One recorded membership of an index."""
+    joined_on, left_on = (it and date.fromisoformat(it) for it in (joined, left))
+    return {"ticker": ticker, "market_index": index, "joined_on": joined_on, "left_on": left_on}
+
+
 def table_of(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name].toNullable()))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -9,9 +10,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import definitions
+from marketlake.jobs import JOBS
 from marketlake.sources.schemas import INPUT_SCHEMAS
 
 
@@ -19,6 +21,33 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+# The dates that the test data and the SQL definitions are made for.
+AS_OF, RUN_AT = date(2025, 12, 31), utc("2026-04-01")
+DATES = {"as_of": AS_OF, "year": AS_OF.year, "run_at": RUN_AT, "cut_off": utc("2025-10-01")}
+RELOADED = {"start": date(2025, 12, 29), "end": date(2026, 1, 10)}
+
+
+def run_job(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    """Run a job with those of the ``DATES`` that it takes."""
+    parameters = inspect.signature(JOBS[name]).parameters
+    dates = {key: value for key, value in DATES.items() if key in parameters}
+    return JOBS[name](spark, folder, **dates, **(RELOADED if name == "reload_price_range" else {}))
+
+
+def plan_metrics(frame: DataFrame, metric: str) -> list[int]:
+    """Run a query, and return that metric of every step of its final plan that has it."""
+
+    def walk(node) -> list[int]:
+        name, metrics, children = node.nodeName(), node.metrics(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return walk(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = [metrics.apply(metric).value()] if metrics.contains(metric) else []
+        return own + [it for at in range(children.size()) for it in walk(children.apply(at))]
+
+    frame.collect()
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with instants in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

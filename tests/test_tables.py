@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlake.sources import merge
+from marketlake.sources.lakehouse import Lakehouse
 from marketlake.sources.table import PERIOD_SETTING
 from tests.builders import small_frame
-from tests.support import rows
+from tests.support import plan_metrics, rows
 
 OLD, NEW = date(2024, 3, 1), date(2025, 8, 1)
 
@@ -49,10 +50,10 @@ def test_of_two_writers_the_second_is_refused(reopen, prices):
 
 
 def test_an_upsert_rewrites_only_the_periods_it_touches(reopen, prices):
-    old_files, new_files = (reopen().read({date(it, 1, 1)}).inputFiles() for it in (2024, 2025))
+    before = set(reopen().read().inputFiles())
     merge.upsert(reopen(), prices(("A", NEW, 5), ("B", NEW, 6)), ["ticker", "day"])
     assert rows(reopen().read()) == [("A", OLD, 1), ("A", NEW, 5), ("B", NEW, 6)]
-    assert set(reopen().read().inputFiles()) & {*old_files, *new_files} == set(old_files)
+    assert before & set(reopen().read().inputFiles()) == {it for it in before if "=2024-" in it}
     assert [it.rpartition("/")[2] for it in reopen().unused_folders()] == ["period=2025-01-01"]
 
 
@@ -84,7 +85,33 @@ def test_reading_since_a_day_opens_no_earlier_period(lake, prices, settings):
     table = lake.table("silver", "prices").overwrite(prices(*[("A", it, 1) for it in days]), "day")
     recent = table.read_since(date(2025, 8, 10))
     assert rows(recent, "day") == [(days[2],)]
-    assert all("period=2025-08-01" in path for path in recent.inputFiles())
+    assert plan_metrics(recent, "numPartitions") == [1]
+
+
+@pytest.mark.parametrize(("file_format", "period"), [("parquet", "year"), ("orc", "day")])
+def test_a_date_filter_in_sql_skips_other_periods(spark, tmp_path, prices, settings, file_format, period):
+    settings({PERIOD_SETTING: period})
+    lake = Lakehouse(spark, str(tmp_path), file_format)
+    stored = lake.publish("silver", "prices", prices(("A", OLD, 1), ("A", NEW, 2)), "day")
+    assert all(path.endswith(file_format) for path in stored.inputFiles())
+    assert rows(spark.table("silver.prices")) == rows(stored)
+    recent = spark.sql("SELECT close FROM silver.prices WHERE day >= '2025-03-01'")
+    assert plan_metrics(recent, "numPartitions") == [1]
+    assert rows(recent) == [(2,)]
+
+
+def test_rows_without_a_date_are_stored_and_served_too(spark, lake, prices):
+    lake.publish("silver", "prices", prices(("A", None, 1), ("A", NEW, 2)), "day")
+    assert rows(spark.table("silver.prices"), "close") == [(1,), (2,)]
+    assert rows(lake.table("silver", "prices").read({None}), "close") == [(1,)]
+
+
+def test_a_scratch_run_takes_no_name_from_a_lakehouse(spark, lake, prices):
+    Lakehouse(spark).publish("gold", "contested", prices(("A", OLD, 1)))
+    assert rows(spark.table("gold.contested"), "close") == [(1,)]
+    lake.publish("gold", "contested", prices(("A", OLD, 2)))
+    assert rows(Lakehouse(spark).publish("gold", "contested", prices(("A", OLD, 3))), "close") == [(3,)]
+    assert rows(spark.table("gold.contested"), "close") == [(2,)]
 
 
 def test_appending_may_add_a_column_but_not_change_a_type(reopen, prices):
@@ -95,9 +122,9 @@ def test_appending_may_add_a_column_but_not_change_a_type(reopen, prices):
 
 
 def test_many_appends_to_a_period_are_compacted(reopen, prices, monkeypatch):
-    monkeypatch.setattr("marketlake.sources.table.FOLDERS_PER_PERIOD", 2)
+    monkeypatch.setattr(merge, "FOLDERS_PER_PARTITION", 2)
     for close in (3, 4):
-        assert rows(reopen().append(prices(("B", NEW, close))), "close") == [(close,)]
+        assert rows(merge.append_and_tidy(reopen(), prices(("B", NEW, close))), "close") == [(close,)]
     assert rows(reopen().read(), "close") == [(1,), (2,), (3,), (4,)]
     assert len({path.rpartition("/")[0] for path in reopen().read().inputFiles()}) == 2
 
