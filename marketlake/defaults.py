@@ -1,4 +1,4 @@
-"""Conventions shared by all jobs, and the reporting dates that apply when a caller gives none."""
+"""Conventions shared by all jobs, and the dates that apply when a caller gives none."""
 
 from datetime import date, datetime, timezone
 
@@ -8,17 +8,19 @@ RETURN_DECIMALS = 6
 # Calendar days of returns behind the covariance matrix and everything derived from it.
 LOOKBACK_DAYS = 252
 
-# Last day of the closed reporting year.
-AS_OF = date(2025, 12, 31)
-
-# Instant and feed label that a load stamps on its rows, and the first price date it keeps.
-RUN_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)
+# The feed label that a load stamps on its rows, and the first price date it keeps.
 FEED_SOURCE = "market_feed"
 HISTORY_START = date(2015, 1, 1)
 
-# The days around the year end that a range reload replaces; the end is exclusive.
-RELOAD_START = date(2025, 12, 29)
-RELOAD_END = date(2026, 1, 10)
-
 # Shared return dates below which a correlation is too noisy to act on.
 MIN_COMMON_DAYS = 60
+
+
+def now() -> datetime:
+    """The instant of a run that was given none."""
+    return datetime.now(timezone.utc)
+
+
+def today(instant: datetime | None = None) -> date:
+    """The date in UTC, now or at ``instant``."""
+    return (instant or now()).astimezone(timezone.utc).date()

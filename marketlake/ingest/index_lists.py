@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.sources.schemas import INDEX_LIST
+from marketlake.sources.schemas import INDEX_LABELS, INDEX_LIST
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -33,6 +36,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).withColumn("reason", reason).drop("record", "fields")
 
 
+def table_name(list_name: str) -> str:
+    """The raw table of a list. A name from the data can neither clash nor lead to another folder."""
+    if list_name in INDEX_LABELS:
+        return list_name
+    plain = re.sub("[^a-z0-9]", "_", list_name.lower())[:40]
+    digest = hashlib.sha256(list_name.encode()).hexdigest()[:12]
+    return f"list_{plain}" if plain == list_name else f"list_{plain}_{digest}"
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("line_id", "list_name", *INDEX_LIST.names)
 

@@ -12,7 +12,7 @@ fields AS (
 SELECT
     *,
     if(type = 'VARCHAR', content, NULL) AS text,
-    CASE WHEN regexp_full_match(content, 'Infinity|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    CASE WHEN regexp_full_match(content, '(?i)[+-]?inf(inity)?|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         THEN TRY_CAST(content AS DOUBLE)
     END AS number
 FROM fields
