@@ -3,68 +3,99 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.models import silver
 from marketlake.session import checkpoint
-from marketlake.sources.merge import upsert
-from marketlake.sources.table import Periods, Table
+from marketlake.sources.merge import broadcast_if_few, upsert
+from marketlake.sources.table import Partitions, Table
 
-# The table's notes: the latest ``ingested_at`` applied, in microseconds since 1970, and the number
-# of deliveries up to it.
+# The table's notes. Instants are microseconds since 1970.
 APPLIED_UNTIL = "applied_until"
-APPLIED_ROWS = "applied_rows"
+LEFT_FROM = "deliveries_left_from"
+FILES_UNTIL = "files_written_until"
+FILES_DIGEST = "files_digest"
 
 _KEY = ["ticker", "date"]
+_WRITTEN_AT = "_metadata.file_modification_time"
 
 
 def apply_deliveries(
-    table: Table, deliveries: DataFrame, notes: Mapping | None = None
+    table: Table, deliveries: DataFrame, until: datetime | None = None, notes: Mapping | None = None
 ) -> DataFrame:
-    """Merge the deliveries ingested since the table's last update, and return the changed rows.
+    """Merge what the table lacks of the deliveries before ``until``; return the changed rows.
 
-    That is only right while the earlier deliveries stay as they were. If their number has changed,
-    as after a reload or a back-dated run, the table is built anew.
+    The table notes when the newest applied file was written, and a digest of all applied files.
+    Only later files are read. If any earlier one has gone, changed or turned up since, as after a
+    reload, or if the deliveries are not in files, the table is built anew.
     """
-    instant, applied = F.unix_micros("ingested_at"), table.notes.get(APPLIED_UNTIL)
-    is_new = F.lit(True)
-    if applied is not None:
-        is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(applied))
-    total, new, newest, first_date = deliveries.agg(
-        F.count("*"), F.count_if(is_new), F.max(instant), F.min(F.when(is_new, F.col("date_")))
-    ).first()
-    notes = {**(notes or {}), APPLIED_UNTIL: newest, APPLIED_ROWS: total}
-
-    if total - new != table.notes.get(APPLIED_ROWS):
-        return _rebuild(table, deliveries, notes)
-    bars = silver.current_bars(deliveries.where(is_new))
-    changes = checkpoint(changed_rows(table, bars, first_date)) if new else _inserted(table, ())
-    upsert(table, changes, _KEY, notes)
+    instant, before = F.col("ingested_at"), table.notes
+    due = deliveries.where(instant < until) if until else deliveries
+    intact, files = _survey_files(deliveries, before)
+    left_from = until and round(until.timestamp() * 10**6)
+    notes = {**(notes or {}), **files, LEFT_FROM: left_from}
+    applied = before.get(APPLIED_UNTIL)
+    if not intact or applied is None or (until and left_from <= applied):
+        newest = due.agg(F.unix_micros(F.max(instant))).first()[0]
+        return _rebuild(table, due, {**notes, APPLIED_UNTIL: newest})
+
+    is_new = F.col(_WRITTEN_AT) > _instant(before[FILES_UNTIL])
+    waiting = due.where(~is_new & (instant >= _instant(before[LEFT_FROM])))
+    bars = checkpoint(silver.current_bars(due.where(is_new).union(waiting)))
+    newest = bars.agg(F.unix_micros(F.max(instant))).first()[0]
+    changes = _inserted(table, ()) if newest is None else checkpoint(changed_rows(table, bars))
+    upsert(table, changes, _KEY, {**notes, APPLIED_UNTIL: max(applied, newest or applied)})
     return changes
 
 
-def changed_rows(table: Table, bars: DataFrame, first_date: date) -> DataFrame:
-    """The silver rows that newer ``bars`` insert or update, including the rows that follow them.
+def changed_rows(table: Table, bars: DataFrame) -> DataFrame:
+    """The silver rows that some stored ``bars`` insert or update, including those that follow them.
 
-    Stored rows before ``first_date``, the earliest of the bars, are never shuffled: they only
-    contribute each ticker's last close.
+    Of each delivered ticker, only the rows from its first delivered date on are shuffled, and one
+    earlier close. Unless a large share of all tickers is delivered, no other ticker's rows are.
     """
-    values = [name for name in bars.columns if name not in _KEY]
-    delivered = bars.select(*_KEY, F.struct(*values).alias("new"))
-    old, new = F.col("old"), F.col("new")
-    current = [F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in values]
-    both = _as_old(table.read_since(first_date)).join(delivered, _KEY, "full")
+    firsts = checkpoint(bars.groupBy("ticker").agg(F.min("date").alias("first_date")))
+    earliest, firsts = firsts.agg(F.min("first_date")).first()[0], broadcast_if_few(firsts)
+    later = table.read_since(earliest).join(firsts, "ticker").where("date >= first_date")
     last_closes = (
         table.read()
-        .where(F.col("date") < first_date)
+        .join(firsts, "ticker")
+        .where("date < first_date")
         .groupBy("ticker")
         .agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
     )
-    tail = both.select(*_KEY, old, *current).unionByName(last_closes, allowMissingColumns=True)
-    return _differing(silver.with_returns(tail).where(F.col("date") >= first_date), table)
+
+    values = [name for name in bars.columns if name not in _KEY]
+    delivered = bars.select(*_KEY, F.struct(*values).alias("new"))
+    old, new = F.col("old"), F.col("new")
+    wins = old.isNull() | (new["ingested_at"] > old["ingested_at"])
+    current = [F.when(wins, new[name]).otherwise(old[name]).alias(name) for name in values]
+    both = _as_old(later.drop("first_date")).join(delivered, _KEY, "full")
+    tail = both.select(*_KEY, old, *current, F.lit(True).alias("in_tail"))
+    linked = silver.with_returns(tail.unionByName(last_closes, allowMissingColumns=True))
+    return _differing(linked.where("in_tail"), table)
+
+
+def _survey_files(deliveries: DataFrame, notes: Mapping) -> tuple[bool, dict]:
+    """Whether the files that ``notes`` describe are as they were, and the notes for all files."""
+    try:
+        files = deliveries.select("_metadata.file_path", "_metadata.file_size", _WRITTEN_AT)
+    except AnalysisException:
+        return False, {}
+    digest, written_at = F.xxhash64(*files.columns), F.col("file_modification_time")
+    known = F.when(written_at <= _instant(notes.get(FILES_UNTIL)), digest)
+    summary = [F.bit_xor(known), F.bit_xor(digest), F.unix_micros(F.max(written_at))]
+    of_known, of_all, newest = files.distinct().agg(*summary).first()
+    intact = of_known is not None and of_known == notes[FILES_DIGEST]
+    return intact, {FILES_UNTIL: newest, FILES_DIGEST: of_all}
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def _rebuild(table: Table, deliveries: DataFrame, notes: Mapping) -> DataFrame:
@@ -75,8 +106,8 @@ def _rebuild(table: Table, deliveries: DataFrame, notes: Mapping) -> DataFrame:
     return _differing(table.read().join(before, _KEY, "left"), table)
 
 
-def _inserted(table: Table, periods: Periods = None) -> DataFrame:
-    return table.read(periods).withColumn("change", F.lit("inserted"))
+def _inserted(table: Table, partitions: Partitions = None) -> DataFrame:
+    return table.read(partitions).withColumn("change", F.lit("inserted"))
 
 
 def _as_old(stored: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.defaults import AS_OF, LOOKBACK_DAYS
+from marketlake.defaults import LOOKBACK_DAYS, today
 from marketlake.models import bronze, gold, silver
+from marketlake.session import checkpoint
 from marketlake.sources.inputs import DataPath, Inputs
 from marketlake.sources.lakehouse import Lakehouse
 from marketlake.sources.schemas import INDEX_LABELS
@@ -78,19 +80,20 @@ class Models:
 
     A model is read from a lakehouse among the folders if it was built there from the same inputs
     and dates. Otherwise it is computed as part of the caller's plan, so that Spark prunes
-    whatever the caller does not use.
+    whatever the caller does not use. ``as_of`` is by default today.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         *paths: DataPath,
-        as_of: date = AS_OF,
+        as_of: date | None = None,
         lookback_days: int = LOOKBACK_DAYS,
     ):
         self.spark = spark
         self.inputs = Inputs(spark, *paths)
-        self.lookback_start = as_of - timedelta(days=lookback_days)
+        self.lookback_start = (as_of or today()) - timedelta(days=lookback_days)
+        self._kept_prices: DataFrame | None = None
 
     def read(self, name: str) -> DataFrame:
         """The rows of a model or an input."""
@@ -104,10 +107,20 @@ class Models:
 
     def prices(self) -> DataFrame:
         """The silver prices without the feed label, which are cheaper to compute."""
+        if self._kept_prices is not None:
+            return self._kept_prices
         if table := self._stored("silver_daily_prices"):
             return table.read().drop("source")
         return silver.daily_prices(self.read("bronze_daily_prices").drop("source"))
 
+    def keep_prices(self, *columns: str) -> None:
+        """Unless the silver prices are stored, compute these columns once for all later reads."""
+        if not self.is_stored("silver_daily_prices"):
+            self._kept_prices = checkpoint(self.prices().select(*columns))
+
+    def is_stored(self, name: str) -> bool:
+        return self._stored(name) is not None
+
     def bars(self) -> DataFrame:
         """The current bars alone. Without returns, a filter on the date reaches the scan."""
         return self.prices().select("ticker", "date", "open", "high", "low", "close", "volume")
@@ -121,6 +134,8 @@ class Models:
 
     def recent_returns(self) -> DataFrame:
         """The returns from the start of the lookback on."""
+        if self._kept_prices is not None:
+            return self.returns().where(F.col("date") >= self.lookback_start)
         if table := self._stored("silver_daily_prices"):
             return _log_returns(table.read_since(self.lookback_start))
         deliveries = self.read("bronze_daily_prices")

@@ -5,7 +5,8 @@ import statistics
 
 import pytest
 
-from marketlake.models import gold, history, jobs, silver
+from marketlake.ingest.jobs import ingest_daily_prices
+from marketlake.models import gold, history, incremental, jobs, silver
 from tests.builders import (
     bar,
     closes,
@@ -16,9 +17,10 @@ from tests.builders import (
     figure,
     frame,
     listed,
+    quote,
     write_inputs,
 )
-from tests.support import assert_same, defined, rows, utc
+from tests.support import assert_same, defined, plan_metrics, rows, utc
 
 
 def test_a_missing_close_voids_its_own_return_and_the_next(spark):
@@ -139,6 +141,36 @@ def test_a_back_dated_delivery_is_not_missed(spark, tmp_path, lake):
     assert rows(changes, "date", "change") == [(day(1), "inserted"), (day(2), "updated")]
 
 
+def test_a_reload_with_as_many_rows_and_the_same_instant_is_noticed(spark, tmp_path, lake):
+    for close in (11, 5):
+        fetches = [fetch(1, "A", [quote("2026-01-05", 10), quote("2026-01-06", close)])]
+        data = write_inputs(tmp_path / str(close), price_payloads=fetches, sp100_tickers=listed("A"))
+        ingest_daily_prices(spark, data, lake.root, utc("2026-04-01"))
+        changes = jobs.incremental_silver_prices(spark, data, lake.root)
+    assert rows(changes, "close", "change") == [(5.0, "updated")]
+    assert rows(jobs.fact_security_snapshot(spark, data, lake.root), "max_drawdown") == [(-0.5,)]
+
+
+def test_appended_bars_are_applied_without_a_rebuild(spark, tmp_path, lake, monkeypatch):
+    data = write_inputs(tmp_path, raw_daily_prices=closes("A", 1.0), sp100_tickers=listed("A"))
+    for number in (5, 6):
+        deliver(data, "price_payloads", [fetch(number, "A", [quote(f"2026-01-0{number}", number)])])
+        ingest_daily_prices(spark, data, lake.root, mode="append")
+        changes = jobs.incremental_silver_prices(spark, data, lake.root)
+        monkeypatch.setattr(incremental, "_rebuild", None)
+    assert rows(changes, "close", "prev_close") == [(6.0, 5.0)]
+
+
+def test_one_late_bar_shuffles_no_other_ticker(spark, lake):
+    stored = [it for number in range(30) for it in closes(f"T{number}", *range(1, 21))]
+    prices = silver.daily_prices(frame(spark, "raw_daily_prices", stored))
+    table = lake.table("silver", "prices").overwrite(prices, "date")
+    late = silver.current_bars(frame(spark, "raw_daily_prices", [bar("T0", 15, 1, at="2026-01-01")]))
+    changes = incremental.changed_rows(table, late)
+    assert 0 < max(plan_metrics(changes, "shuffleRecordsWritten")) <= 6
+    assert rows(changes, "date") == [(day(15),), (day(16),)]
+
+
 def test_increments_add_up_to_a_full_build(spark, awkward_market, lake):
     for until in (utc("2020-01-01"), utc("2025-01-15"), utc("2025-11-01"), None):
         jobs.incremental_silver_prices(spark, awkward_market, lake.root, until)
