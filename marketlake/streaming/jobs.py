@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.quality.responses import FEED_INPUTS
+from marketlake.operators.frames import union_all
+from marketlake.quality.responses import FEED_INPUTS, fetch_outcome
 from marketlake.sources.inputs import DataPath, Inputs
 from marketlake.sources.lakehouse import Lakehouse
 from marketlake.streaming import landing, monitors, prices, risk
@@ -26,9 +27,13 @@ def stream_land_prices(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Land price responses as typed bars, each exactly once, with failed responses set aside."""
-    fetches = Inputs(spark, data).stream("price_payloads", files_per_batch)
-    lake = Lakehouse(spark, output)
+    """Land price responses as typed bars, each exactly once, with failed responses set aside.
+
+    The bars are also added to ``raw.raw_daily_prices``, so the next build of the models has them.
+    """
+    inputs, lake = Inputs(spark, data), Lakehouse(spark, output)
+    fetches = inputs.stream("price_payloads", files_per_batch)
+    lake.adopt("raw_daily_prices", inputs, "date_")
     return maintain(lake, "fetched_bars", fetches, landing.land_price_responses, interval)
 
 
@@ -109,7 +114,7 @@ def stream_load_monitor(
     """Monitor price loads as they arrive: daily volume, missing closes and late bars per feed."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", _MONITOR_PARTITIONS)
-    deliveries = Inputs(session, data).stream("raw_daily_prices", files_per_batch)
+    deliveries = Inputs(session, data).stream("raw_daily_prices", files_per_batch, landed=False)
     days, update = monitors.load_statistics(deliveries), monitors.update_load_statistics
     return maintain(Lakehouse(spark, output), "load_monitor", days, update, interval, "complete")
 
@@ -120,13 +125,9 @@ def stream_fetch_health(
     output: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    max_delay: str = "45 days",
 ) -> DataFrame:
-    """Count each day's working, empty and failed fetches per feed, to notice provider outages.
-
-    A day is closed once every feed is ``max_delay`` past it; later arrivals no longer count.
-    """
-    inputs = Inputs(spark, data)
+    """Count each day's working, empty and failed fetches per feed, however late they arrive."""
+    inputs, lake = Inputs(spark, data), Lakehouse(spark, output)
     fetches = {feed: inputs.stream(name, files_per_batch) for feed, name in FEED_INPUTS.items()}
-    days, update = monitors.daily_outcomes(fetches, max_delay), monitors.update_daily_outcomes
-    return maintain(Lakehouse(spark, output), "fetch_health", days, update, interval, "update")
+    outcomes = union_all(fetch_outcome(feed, rows) for feed, rows in fetches.items())
+    return maintain(lake, "fetch_health", outcomes, monitors.update_daily_outcomes, interval)

@@ -2,44 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.defaults import FEED_SOURCE
-from marketlake.ingest.prices import fetched_bars, with_entries
+from marketlake.ingest.prices import typed_bars, with_entries
 from marketlake.ingest.profiles import fetched_profiles
 from marketlake.models import silver
-from marketlake.operators.frames import first_rows, latest_rows
+from marketlake.operators.frames import latest_rows
 from marketlake.session import checkpoint, run_together
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.sources.merge import append_missing, fold, not_stored
-from marketlake.sources.schemas import PRICE_COLUMNS, RAW_COMPANY_INFO
+from marketlake.sources.merge import append_and_tidy, broadcast_if_few, fold, not_stored
+from marketlake.sources.schemas import BAR_KEY, PRICE_COLUMNS, RAW_COMPANY_INFO, RAW_DAILY_PRICES
 
 
 def land_price_responses(lake: Lakehouse, fetches: DataFrame) -> None:
     """Append the bars of fetches not landed yet, and set unreadable responses aside.
 
-    Copies of a fetch share its instant, so only that instant's period is searched for them.
+    The bars also go to the raw price table, from which the models are built. Each body is parsed
+    once and stays where it is. Copies are told by a narrow table of fetch ids, which is written
+    last. Until then its version marks the batch, so that a replay skips the tables that have it.
     """
-    fetches = fetches.withColumn("ingested_at", F.col("fetched_at"))
+    parsed = checkpoint(
+        with_entries(fetches).withColumns(
+            {"body": F.expr("IF(entries IS NULL, body, NULL)"), "row": F.monotonically_increasing_id()}
+        )
+    )
+    firsts = parsed.groupBy("fetch_id", "fetched_at").agg(F.min("row").alias("row"))
+    landed = lake.table("state", "price_fetches").create(firsts.drop("row").schema, "fetched_at")
+    unseen = checkpoint(not_stored(landed, firsts, ["fetch_id"]))
+    new = parsed.join(broadcast_if_few(unseen.select("row")), "row", "left_semi")
 
-    def land() -> None:
-        table, new = lake.table("live", "fetched_bars"), _once_each(fetches)
-        if table.exists:
-            new = not_stored(table, new, ["fetch_id"])
-        bars = fetched_bars(new).withColumnRenamed("fetched_at", "ingested_at")
-        columns = "fetch_id", "bar_no", "ticker", "date_", *PRICE_COLUMNS, "volume_", "ingested_at"
-        bars = bars.select(*columns)
-        table.create(bars.schema, "ingested_at").append(bars)
+    columns = "fetch_id", "bar_no", "ticker", "date_", *PRICE_COLUMNS, "volume_", "ingested_at"
+    bars = checkpoint(typed_bars(new).withColumnRenamed("fetched_at", "ingested_at")[[*columns]])
+    delivered = latest_rows(bars, [*BAR_KEY, "ingested_at"], ["fetch_id", "bar_no"])
+    deliveries = delivered.withColumn("source", F.lit(FEED_SOURCE)).select(*RAW_DAILY_PRICES.names)
+    reason = F.when(F.col("body").isNull(), "no_body").otherwise("not_a_json_array").alias("reason")
+    failed = new.where("entries IS NULL").select("fetch_id", "ticker", "fetched_at", "body", reason)
 
-    def quarantine() -> None:
-        reason = F.when(F.col("body").isNull(), "no_body").otherwise("not_a_json_array")
-        failed = with_entries(fetches).where("entries IS NULL")
-        failed = failed.select("fetch_id", "ticker", "fetched_at", "body", reason.alias("reason"))
-        table = lake.table("quarantine", "price_responses").create(failed.schema)
-        append_missing(table, checkpoint(_once_each(failed)), ["fetch_id"])
+    def append_once(layer: str, name: str, rows: DataFrame, partition_by: str | None) -> None:
+        table, notes = lake.table(layer, name), {"after_fetches": landed.version}
+        if table.notes != notes:
+            append_and_tidy(table.create(rows.schema, partition_by), rows, notes)
 
-    run_together(lake.spark, land, quarantine)
+    run_together(
+        lake.spark,
+        partial(append_once, "live", "fetched_bars", bars, "ingested_at"),
+        partial(append_once, "raw", "raw_daily_prices", deliveries, "date_"),
+        partial(append_once, "quarantine", "price_responses", failed, None),
+    )
+    append_and_tidy(landed, unseen.drop("row"))
+    lake.serve("raw", "raw_daily_prices")
 
 
 def update_companies(lake: Lakehouse, fetches: DataFrame) -> None:
@@ -50,19 +65,11 @@ def update_companies(lake: Lakehouse, fetches: DataFrame) -> None:
         .withColumns({"ingested_at": F.col("fetched_at"), "source": F.lit(FEED_SOURCE)})
         .select(*RAW_COMPANY_INFO.names, "fetch_id")
     )
-    table = lake.table("live", "company_info").create(profiles.schema)
-    fold(table, profiles, lambda rows: latest_rows(rows, ["ticker"], ["ingested_at", "fetch_id"]))
+    latest = partial(latest_rows, keys=["ticker"], order_by=["ingested_at", "fetch_id"])
+    fold(lake.table("live", "company_info"), latest(profiles), ["ticker"], latest, "ticker")
 
 
 def update_statements(lake: Lakehouse, figures: DataFrame) -> None:
     """Fold single figures into the wide statements."""
-    wide = silver.spread_figures(figures)
-    table = lake.table("live", "financials")
-    if table.exists:
-        fold(table, wide, silver.combine_periods)
-    else:
-        table.overwrite(silver.combine_periods(wide), "period_end")
-
-
-def _once_each(fetches: DataFrame) -> DataFrame:
-    return first_rows(fetches, ["fetch_id"], ["fetched_at"])
+    table, keys = lake.table("live", "financials"), ["ticker", "period_end"]
+    fold(table, silver.financials(figures), keys, silver.combine_periods, "period_end")

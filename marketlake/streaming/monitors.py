@@ -1,21 +1,19 @@
 """Running counts of what the feeds deliver.
 
-Counts are not idempotent, so they live in Spark's state store, which replays exactly once.
+Counts are not idempotent. Those of deliveries live in Spark's state store, which replays exactly
+once. Fetches have ids, so each one's outcome is stored once and its day is counted again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import utc_date
-from marketlake.operators.frames import union_all
-from marketlake.quality.responses import fetch_outcome, outcome_counts
+from marketlake.quality.responses import outcome_counts
 from marketlake.session import checkpoint
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.sources.merge import upsert
+from marketlake.sources.merge import append_missing, replace_keys, stored_matches
 
 LATE_AFTER_DAYS = 3
 
@@ -41,25 +39,13 @@ def update_load_statistics(lake: Lakehouse, days: DataFrame) -> None:
     lake.table("live", "load_monitor").overwrite(days)
 
 
-def daily_outcomes(fetches: Mapping[str, DataFrame], max_delay: str) -> DataFrame:
-    """Per UTC day and feed, the distinct fetches that worked, came back empty or failed.
-
-    Telling a copy from a new fetch takes state for every fetch. A watermark per feed forgets those
-    that are ``max_delay`` older than the newest, and with that closes their days.
-    """
-    outcomes = union_all(
-        fetch_outcome(feed, rows).withWatermark("fetched_at", max_delay)
-        for feed, rows in fetches.items()
-    )
-    counts = outcome_counts()
-    days = (
-        outcomes.dropDuplicates(["feed", "fetch_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", "1 day"), "feed")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
-    return days.select(utc_date("window.start").alias("fetch_date"), "feed", *counts)
-
-
-def update_daily_outcomes(lake: Lakehouse, changed_days: DataFrame) -> None:
-    table = lake.table("live", "fetch_health").create(changed_days.schema)
-    upsert(table, checkpoint(changed_days), ["fetch_date", "feed"])
+def update_daily_outcomes(lake: Lakehouse, outcomes: DataFrame) -> None:
+    """Per UTC day and feed, the distinct fetches that worked, came back empty or failed."""
+    day, fetch_date = ["fetch_date", "feed"], utc_date("fetched_at").alias("fetch_date")
+    arrived = checkpoint(outcomes.select(fetch_date, "feed", "fetch_id", "ok").distinct())
+    stored = lake.table("state", "fetch_outcomes").create(arrived.schema, "fetch_date")
+    append_missing(stored, arrived, ["feed", "fetch_id"])
+    counts = [count.alias(name) for name, count in outcome_counts().items()]
+    days = stored_matches(stored, arrived, day).groupBy(*day).agg(*counts)
+    table = lake.table("live", "fetch_health").create(days.schema)
+    replace_keys(table, arrived.select(*day).distinct(), day, days)

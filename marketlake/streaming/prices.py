@@ -12,7 +12,7 @@ from marketlake.functions.returns import simple_return
 from marketlake.models.silver import current_bars
 from marketlake.operators.frames import latest_deliveries, top_rows
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.sources.merge import replace_keys, stored_matches
+from marketlake.sources.merge import append_and_tidy, fold, replace_keys, stored_matches
 
 _BAR = ["ticker", "date"]
 
@@ -27,7 +27,7 @@ def log_and_reopen(
     """
     keys = ["ticker", span]
     earlier = lake.table("state", log)
-    arrived = lake.table("state", log).create(bars.schema, span).append(bars)
+    arrived = append_and_tidy(lake.table("state", log).create(bars.schema, span), bars)
     touched = arrived.select(*keys).distinct()
     if not earlier.exists:
         return touched, arrived
@@ -46,17 +46,21 @@ def update_weekly_bars(lake: Lakehouse, deliveries: DataFrame) -> None:
 
 def update_latest_closes(lake: Lakehouse, deliveries: DataFrame) -> None:
     """Keep each ticker's last two bars, which is all that any later delivery can displace."""
-    table = lake.table("live", "latest_close")
-    bar = ["date", "close", "ingested_at"]
     bars = deliveries.select(
         "ticker", F.col("date_").alias("date"), finite("close_").alias("close"), "ingested_at"
     )
-    if table.exists:
-        bars = bars.unionByName(table.read().select("ticker", F.inline("last_bars")))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return _latest_closes(rows.select("ticker", F.inline("last_bars")))
+
+    fold(lake.table("live", "latest_close"), _latest_closes(bars), ["ticker"], combine, "ticker")
+
+
+def _latest_closes(bars: DataFrame) -> DataFrame:
     last_two = top_rows(latest_deliveries(bars, _BAR), ["ticker"], [F.desc("date")], 2, "age")
-    newest_first = F.sort_array(F.collect_list(F.struct(*bar)), asc=False)
+    newest_first = F.sort_array(F.collect_list(F.struct("date", "close", "ingested_at")), asc=False)
     latest, previous = F.get("last_bars", 0), F.get("last_bars", 1)
-    table.overwrite(
+    return (
         last_two.groupBy("ticker")
         .agg(newest_first.alias("last_bars"))
         .select(

@@ -14,7 +14,7 @@ from marketlake.models.gold import history_sums, risk_summary
 from marketlake.models.silver import current_bars
 from marketlake.session import checkpoint
 from marketlake.sources.lakehouse import Lakehouse
-from marketlake.sources.merge import replace_keys, upsert
+from marketlake.sources.merge import replace_keys, stored_matches, upsert
 from marketlake.streaming.prices import log_and_reopen
 
 _YEAR = ["ticker", "year_start"]
@@ -26,10 +26,10 @@ def update_risk(lake: Lakehouse, deliveries: DataFrame) -> None:
     closes = closes.withColumn("year_start", F.trunc("date", "year"))
     _, current = log_and_reopen(lake, "risk_inputs", closes, "year_start")
     reopened = checkpoint(summarise_years(current))
-    years = lake.table("state", "risk_years").create(reopened.schema)
+    years = lake.table("state", "risk_years").create(reopened.schema, "ticker")
     upsert(years, reopened, _YEAR)
-    figures = chain_years(years.read().join(reopened, "ticker", "left_semi"))
-    table = lake.table("live", "risk_metrics").create(figures.schema)
+    figures = chain_years(stored_matches(years, reopened, ["ticker"]))
+    table = lake.table("live", "risk_metrics").create(figures.schema, "ticker")
     replace_keys(table, reopened, ["ticker"], figures)
 
 

@@ -7,7 +7,7 @@ SELECT
     max(high) AS high,
     min(low) AS low,
     arg_max(close, date) AS close,
-    TRY_CAST(sum(volume) AS BIGINT) AS volume,
+    CAST(sum(volume) AS BIGINT) AS volume,
     count(*) AS trading_days
 FROM silver_daily_prices
 WHERE close > 0

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from marketlake.models.jobs import fact_security_snapshot
 from marketlake.streaming import jobs
 from tests.builders import bar, closes, deliver, fetch, quote, write_inputs
 from tests.support import assert_same, defined, rows
@@ -23,6 +24,7 @@ from tests.support import assert_same, defined, rows
         (jobs.stream_weekly_bars, "raw_daily_prices", "weekly_bars"),
         (jobs.stream_risk_metrics, "raw_daily_prices", "risk_metrics"),
         (jobs.stream_load_monitor, "raw_daily_prices", "load_monitor"),
+        (jobs.stream_fetch_health, "price_payloads", "fetch_health"),
     ],
 )
 def test_shuffled_batches_with_a_stop_between_them(
@@ -32,6 +34,8 @@ def test_shuffled_batches_with_a_stop_between_them(
     first, *rest = np.array_split(np.random.default_rng(5).permutation(len(everything)), 3)
     data = str(tmp_path / "arrivals")
 
+    for other in {"info_payloads", "statement_payloads"} - {source}:
+        deliver(data, other, pq.read_table(f"{awkward_market}/{other}.parquet"))
     deliver(data, source, everything.take(first))
     job(spark, data, lake.root)
     for part in rest:
@@ -95,7 +99,7 @@ def test_a_stream_without_any_file_serves_an_empty_table(spark, tmp_path):
     assert rows(jobs.stream_latest_close(spark, str(tmp_path)), "ticker", "close") == []
 
 
-def test_fetch_health_counts_late_fetches_once_until_their_day_closes(spark, tmp_path, lake):
+def test_fetch_health_counts_late_fetches_once_however_late(spark, tmp_path, lake):
     data = write_inputs(
         tmp_path,
         price_payloads=[fetch(1, "A", [{}], "2026-03-01"), fetch(2, "A", [{}], "2026-03-20")],
@@ -106,8 +110,40 @@ def test_fetch_health_counts_late_fetches_once_until_their_day_closes(spark, tmp
     late = [fetch(1, "A", [{}], "2026-03-01"), fetch(3, "A", None, "2026-03-01T23:59")]
     deliver(data, "price_payloads", [*late, fetch(4, "A", [], "2026-01-01")])
     assert rows(jobs.stream_fetch_health(spark, data, lake.root)) == [
+        (date(2026, 1, 1), "prices", 0, 1, 0),
         (date(2026, 3, 1), "prices", 1, 0, 1),
         (date(2026, 3, 20), "info", 0, 1, 0),
         (date(2026, 3, 20), "prices", 1, 0, 0),
         (date(2026, 3, 20), "statements", 0, 0, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.stream_company_info, [("live", "company_info")]),
+        (jobs.stream_latest_close, [("live", "latest_close")]),
+        (jobs.stream_risk_metrics, [("live", "risk_metrics"), ("state", "risk_years")]),
+    ],
+)
+def test_a_batch_of_one_ticker_leaves_the_other_buckets_alone(spark, tmp_path, lake, job, tables):
+    folders = []
+    for number, tickers in enumerate(["ABCDEFGHIJKL", "A"]):
+        deliver(tmp_path, "raw_daily_prices", [it for name in tickers for it in closes(name, 1, 2)])
+        deliver(tmp_path, "info_payloads", [fetch(number, name, {"beta": 1}) for name in tickers])
+        assert job(spark, str(tmp_path), lake.root).count() == 12
+        folders.append([set(lake.table(*name).folders) for name in tables])
+    for before, after in zip(*folders):
+        assert len(before - after) == len(after - before) == 1 < len(after)
+
+
+def test_a_streamed_bar_reaches_the_models_and_the_other_streams(spark, tmp_path, lake):
+    data = write_inputs(
+        tmp_path,
+        raw_daily_prices=closes("A", 1.0, 2.0),
+        price_payloads=[fetch(1, "A", [quote("2026-01-05", 9), quote("2026-01-05", 1)])],
+    )
+    jobs.stream_land_prices(spark, data, lake.root)
+    snapshot = fact_security_snapshot(spark, data, lake.root)
+    assert rows(snapshot, "date_to", "max_drawdown") == [(date(2026, 1, 5), -0.5)]
+    assert rows(jobs.stream_latest_close(spark, lake.root, lake.root), "daily_return") == [(-0.5,)]
