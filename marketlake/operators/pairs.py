@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,11 +81,13 @@ def map_tiles(
     schema: str,
     groups: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
+    against: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``reduce`` yields for every tile of the ``return_series`` in ``series``.
 
     With ``groups``, only tickers that agree in those non-null columns meet. A group is split into
-    as many blocks as its size needs, so a large one is spread over many tasks.
+    as many blocks as its size needs, so a large one is spread over many tasks. With ``against``
+    instead, the left side of every tile is from ``series`` and the right one from that frame.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -97,21 +99,62 @@ def map_tiles(
         ]
         return pa.Table.from_batches(batches, layout)
 
-    block, other = F.col("_block"), F.col("_other")
-    copies = (
-        _with_block_count(checkpoint(series), groups, block_size)
-        .withColumn("_block", F.pmod(F.xxhash64("ticker"), F.col("_blocks")))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns({"_row": F.least(block, other), "_column": F.greatest(block, other)})
-        .drop("_blocks", "_other")
-    )
-    # Tiles are dealt out to the tasks in turn. They are small in bytes but heavy to compute, so
-    # adaptive execution would merge them and hashing would load the tasks unevenly.
-    tasks, column = shuffle_partitions(series.sparkSession), F.col("_column")
-    turn = F.hash(F.lit(0), *groups) + F.shiftright(column * (column + 1), 1) + F.col("_row")
-    dealt = copies.withColumn("_task", F.pmod(turn, tasks).cast("int"))
-    tiles = dealt.repartitionById(tasks, "_task").groupBy("_task", *groups, "_row", "_column")
-    return tiles.applyInArrow(reduce_tile, schema)
+    if against is None:
+        return block_pairs(series, groups, block_size).applyInArrow(reduce_tile, schema)
+    return _facing_blocks(series, against, block_size).applyInArrow(reduce_tile, schema)
+
+
+def block_pairs(rows: DataFrame, groups: Sequence[str], block_size: int) -> GroupedData:
+    """Hash the tickers of each group into blocks, and bring every two blocks together once."""
+    blocks = _with_block_count(checkpoint(rows), groups, block_size)
+    return _dealt(_visits(blocks, F.col("_blocks"), F.col("_blocks")).drop("_blocks"), groups)
+
+
+def split_blocks(members: pa.Table) -> tuple[pa.Table, slice, slice]:
+    """The rows of one of the ``block_pairs`` in order, and where each of its two blocks lies."""
+    members = members.sort_by([("_block", "ascending"), ("ticker", "ascending")])
+    left = slice(0, pc.sum(pc.equal(members["_block"], members["_row"])).as_py())
+    on_diagonal = members["_row"][0] == members["_column"][0]
+    return members, left, left if on_diagonal else slice(left.stop, len(members))
+
+
+def paired_correlations(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The common days and the correlation of each left series with the right one beside it."""
+    values, present, _ = to_panel(pa.table({"series": pa.concat_arrays([left, right])}))
+    both = np.multiply(*np.split(present, 2))
+    x, y = (side * both for side in np.split(values, 2))
+    days, sum_x, sum_y = both.sum(axis=1), x.sum(axis=1), y.sum(axis=1)
+    cross = days * np.vecdot(x, y) - sum_x * sum_y
+    spreads = _spread(days, sum_x, np.vecdot(x, x)) * _spread(days, sum_y, np.vecdot(y, y))
+    return days.astype(int), _correlation(cross, spreads)
+
+
+def _facing_blocks(left: DataFrame, right: DataFrame, block_size: int) -> GroupedData:
+    """Every block of ``left`` with every block of ``right``, which are numbered after them."""
+    left, right = checkpoint(left), checkpoint(right)
+    rows, columns = (F.lit(side.count() // block_size + 1) for side in (left, right))
+    from_left = _visits(left, rows, columns).withColumn("_other", F.col("_other") + rows)
+    from_right = _visits(right, columns, rows).withColumn("_block", F.col("_block") + rows)
+    return _dealt(from_left.unionByName(from_right), ())
+
+
+def _visits(rows: DataFrame, blocks: Column, others: Column) -> DataFrame:
+    """Each row in its own ``_block``, once for every ``_other`` block that it is to meet."""
+    own = rows.withColumn("_block", F.pmod(F.xxhash64("ticker"), blocks))
+    return own.withColumn("_other", F.explode(F.sequence(F.lit(0), others - 1)))
+
+
+def _dealt(visits: DataFrame, groups: Sequence[str]) -> GroupedData:
+    """Deal the tiles out to the tasks in turn.
+
+    They are small in bytes but heavy to compute, so adaptive execution would merge them and hashing
+    would load the tasks unevenly.
+    """
+    row, column = F.least("_block", "_other"), F.greatest("_block", "_other")
+    tasks = shuffle_partitions(visits.sparkSession)
+    turn = F.hash(F.lit(0), *groups) + F.shiftright(column * (column + 1), 1) + row
+    dealt = visits.withColumns({"_row": row, "_column": column, "_task": F.pmod(turn, tasks).cast("int")})
+    return dealt.drop("_other").repartitionById(tasks, "_task").groupBy("_task", *groups, "_row", "_column")
 
 
 def _with_block_count(series: DataFrame, groups: Sequence[str], block_size: int) -> DataFrame:
@@ -122,12 +165,8 @@ def _with_block_count(series: DataFrame, groups: Sequence[str], block_size: int)
 
 
 def _measure(members: pa.Table) -> Tile | None:
-    members = members.sort_by([("_block", "ascending"), ("ticker", "ascending")])
-    on_diagonal = members["_row"][0] == members["_column"][0]
-    split = pc.sum(pc.equal(members["_block"], members["_row"])).as_py()
-    left = slice(0, split)
-    right = left if on_diagonal else slice(split, len(members))
-    if split == 0 or right.start == right.stop:
+    members, left, right = split_blocks(members)
+    if left.stop == 0 or right.start == right.stop:
         return None
 
     # All sums are of whole numbers, hence exact and the same however tickers fall into blocks.
@@ -137,10 +176,13 @@ def _measure(members: pa.Table) -> Tile | None:
     cross = days * (x @ y) - sum_x * sum_y
     spreads = _spread(days, sum_x, (x * x) @ has_y) * _spread(days, sum_y, has_x @ (y * y))
     covariance = cross / np.where(days > 1, days * (days - 1) * MILLIONTHS**2, np.nan)
-    correlation = _rounded(np.clip(cross / np.sqrt(spreads), -1, 1), 6)
     tickers = members.drop_columns("series").combine_chunks().to_batches()[0]
-    statistics = days.astype(int), covariance, correlation
-    return Tile(tickers[left], tickers[right], on_diagonal, *statistics)
+    statistics = days.astype(int), covariance, _correlation(cross, spreads)
+    return Tile(tickers[left], tickers[right], left == right, *statistics)
+
+
+def _correlation(cross: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    return _rounded(np.clip(cross / np.sqrt(spreads), -1, 1), 6)
 
 
 def _spread(days: np.ndarray, total: np.ndarray, squares: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Highly correlated pairs found by locality-sensitive hashing, without the full matrix.
 
 A correlation is the cosine between two centred series, so a random hyperplane separates them with
-a chance of ``arccos(correlation) / pi`` (Charikar, 2002). The sides of several hyperplanes form a
-bucket, and only tickers that share a bucket in one of several bands are compared, exactly.
+a chance of ``arccos(correlation) / pi`` (Charikar, 2002). Each ticker gets a signature of the sides
+that it lies on. A few of its bits form a bucket, and the tickers that share a bucket in one of
+several bands are compared by their whole signatures. Series travel only for the pairs that pass.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from marketlake.operators.pairs import BLOCK_SIZE, Tile, TileRows, map_tiles
-from marketlake.operators.series import to_panel, varying_series
+from marketlake.operators.pairs import BLOCK_SIZE, block_pairs, paired_correlations, split_blocks
+from marketlake.operators.series import series_days, to_panel, varying_series
 from marketlake.session import checkpoint
 
 # Matrix products make comparisons cheap, so buckets are far larger than is usual for hashing.
-BUCKET_SIZE = 256
+BUCKET_SIZE = 128
+SIGNATURE_BITS = 512
+LEAST_BITS = 3
 
 _SEED = 20_020_519
+_STANDARD_ERRORS = 2.5
 
 
 def correlated_pairs(
@@ -36,63 +39,82 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs with a correlation of at least ``threshold`` over at least ``min_days`` shared days.
 
-    Every row is a true pair. One that barely meets both limits is found with the chance
-    ``recall``, and stronger ones more surely.
+    Every row is a true pair. One that barely meets the threshold, with as many days missing as is
+    usual in ``returns``, shares a bucket with the chance ``recall``, and stronger ones more surely.
     """
     series = checkpoint(varying_series(returns, min_days).select("ticker", "series"))
-    tickers, longest = series.agg(F.count("*"), F.max(F.size("series"))).first()
+    length = F.size("series")
+    tickers, coverage = series.agg(F.count("*"), F.avg(length) / F.max(length)).first()
     # Days that only one of two tickers has dilute the cosine of their whole series.
-    cosine = threshold * math.sqrt(min_days / (longest or min_days))
-    bits, bands = hashing_plan(tickers, cosine, recall, bucket_size)
-
-    def verify(tile: Tile) -> TileRows:
-        a, b = tile.once(tile.correlated(min_days) & (tile.correlation >= threshold))
-        left, right = (
-            side["buckets"].flatten().to_numpy().reshape(-1, bands)
-            for side in (tile.left, tile.right)
-        )
-        # A pair is reported only by the first band in which it meets.
-        for earlier in range(tile.left["band"][0].as_py()):
-            apart = left[a, earlier] != right[b, earlier]
-            a, b = a[apart], b[apart]
-        yield {
-            "one": tile.left["ticker"].take(a),
-            "other": tile.right["ticker"].take(b),
-            "correlation": tile.correlation[a, b],
-            "common_trading_days": tile.common_days[a, b],
-        }
-
-    hashed = _with_buckets(series, bits, bands)
-    entries = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    schema = "one string, other string, correlation double, common_trading_days long"
-    return map_tiles(entries, verify, schema, ["band", "bucket"], block_size).select(
-        F.least("one", "other").alias("ticker_a"),
-        F.greatest("one", "other").alias("ticker_b"),
-        "correlation",
-        "common_trading_days",
-    )
+    bits, bands = hashing_plan(tickers, threshold * (coverage or 1), recall, bucket_size)
+    random = np.random.default_rng(_SEED)
+    band_bits = np.array([random.permutation(SIGNATURE_BITS)[:bits] for _ in range(bands)])
+
+    def screen(members: pa.Table) -> pa.Table:
+        members, left, right = split_blocks(members)
+        sides, days = _unpacked(members["signature"]) * 2 - 1, _unpacked(members["days"])
+        counts = days.sum(axis=1)
+        agreement = sides[left] @ sides[right].T
+        a, b = (agreement >= _least_agreement(threshold * min_days / counts.max())).nonzero()
+        x, y = a + left.start, b + right.start
+        shared = (days[left] @ days[right].T)[a, b]
+        cosine = threshold * shared / np.sqrt(counts[x] * counts[y])
+        likely = (x < y) & (shared >= min_days) & (agreement[a, b] >= _least_agreement(cosine))
+        return pa.table([members["ticker"].take(it[likely]) for it in (x, y)], ["one", "other"])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common_days, correlation = paired_correlations(batch["series_a"], batch["series_b"])
+            pairs = batch.select(["ticker_a", "ticker_b"])
+            pairs = pairs.append_column("correlation", pa.array(correlation))
+            pairs = pairs.append_column("common_trading_days", pa.array(common_days))
+            yield pairs.filter(correlation >= threshold)
+
+    signed = _signed(series, band_bits)
+    entries = signed.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+    tiles = block_pairs(entries, ["band", "bucket"], block_size)
+    ends = F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
+    candidates = tiles.applyInArrow(screen, "one string, other string").select(*ends).distinct()
+    for side in "ab":
+        candidates = candidates.join(series.toDF(f"ticker_{side}", f"series_{side}"), f"ticker_{side}")
+    schema = "ticker_a string, ticker_b string, correlation double, common_trading_days long"
+    return candidates.mapInArrow(verify, schema)
 
 
 def hashing_plan(tickers: int, cosine: float, recall: float, bucket_size: int) -> tuple[int, int]:
     """Hyperplanes per band that keep buckets near ``bucket_size``, and bands for the ``recall``."""
-    bits = max(tickers // bucket_size, 1).bit_length() - 1
-    same_bucket = (1 - math.acos(cosine) / math.pi) ** bits
-    if same_bucket >= recall:
-        return bits, 1
+    bits = max((tickers // bucket_size).bit_length() - 1, LEAST_BITS)
+    same_bucket = min((1 - math.acos(cosine) / math.pi) ** bits, recall)
     return bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
 
 
-def _with_buckets(series: DataFrame, bits: int, bands: int) -> DataFrame:
-    def hash_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_agreement(cosine: np.ndarray | float) -> np.ndarray | float:
+    """Equal less unequal bits, which two signatures of this cosine will hardly fall short of."""
+    apart = np.arccos(np.clip(cosine, -1, 1)) / np.pi
+    error = np.sqrt(apart * (1 - apart) / SIGNATURE_BITS)
+    return SIGNATURE_BITS * (1 - 2 * (apart + _STANDARD_ERRORS * error))
+
+
+def _signed(series: DataFrame, band_bits: np.ndarray) -> DataFrame:
+    """Per ticker its ``signature``, a bit for each of its ``days``, and its bucket in each band."""
+    days = series_days(series)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.random.default_rng(_SEED).standard_normal((len(days), SIGNATURE_BITS))
         for batch in batches:
-            panel = to_panel(batch)
-            # Seeded by the day, the hyperplanes are the same in every task and on every retry.
-            seeds = [[_SEED, day + 2**31] for day in panel.days.tolist()]
-            planes = [np.random.default_rng(seed).standard_normal(bands * bits) for seed in seeds]
-            sides = (panel.deviations() @ np.array(planes) > 0).reshape(len(batch), bands, bits)
-            buckets = sides @ (1 << np.arange(bits))
-            offsets = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
-            yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
-
-    schema = StructType([*series.schema, StructField("buckets", ArrayType(LongType()))])
-    return series.mapInArrow(hash_series, schema)
+            panel = to_panel(batch, days)
+            sides = panel.deviations() @ planes > 0
+            buckets = sides[:, band_bits] @ (1 << np.arange(band_bits.shape[1]))
+            columns = [batch["ticker"], _packed(sides), _packed(panel.present > 0), list(buckets)]
+            yield pa.record_batch(columns, ["ticker", "signature", "days", "buckets"])
+
+    return series.mapInArrow(sign, "ticker string, signature binary, days binary, buckets array<long>")
+
+
+def _packed(flags: np.ndarray) -> list[bytes]:
+    return [row.tobytes() for row in np.packbits(flags, axis=1)]
+
+
+def _unpacked(rows: pa.ChunkedArray) -> np.ndarray:
+    flags = np.unpackbits(np.frombuffer(b"".join(rows.to_numpy()), np.uint8))
+    return flags.reshape(len(rows), -1).astype(np.float32)

@@ -12,7 +12,15 @@ from marketlake.portfolio import contributions, jobs, network, optimiser, search
 from marketlake.semantic import matrix
 from tests.builders import company, frame, grouped_returns, returns_frame, small_frame
 from tests.graphs import components, kruskal
-from tests.support import assert_same, defined, local, long_and_varying, recent_returns, rows
+from tests.support import (
+    AS_OF,
+    assert_same,
+    defined,
+    local,
+    long_and_varying,
+    recent_returns,
+    rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +113,7 @@ def test_spanning_forest_job_reduces_the_defined_matrix(spark, request, data):
     cells = defined("correlated_pairs", folder).to_pandas()
     cells = cells[(cells.ticker_a < cells.ticker_b) & (cells.common_trading_days >= 60)]
     forest = kruskal(zip(-cells.correlation, cells.ticker_a, cells.ticker_b))
-    found = jobs.correlation_spanning_forest(spark, folder)
+    found = jobs.correlation_spanning_forest(spark, folder, AS_OF)
     assert rows(found, "ticker_a", "ticker_b") == sorted((a, b) for _, a, b in forest)
 
 
@@ -137,7 +145,7 @@ def test_hashing_into_small_buckets_finds_nearly_all_strong_pairs(spark):
 @pytest.mark.parametrize("data", ["large_market", "awkward_market"])
 def test_pair_search_job_finds_nearly_all_strong_pairs(spark, request, data):
     folder = request.getfixturevalue(data)
-    found = local(jobs.approx_correlated_pairs(spark, folder))
+    found = local(jobs.approx_correlated_pairs(spark, folder, AS_OF))
     assert_nearly_all_pairs(found, recent_returns(folder))
 
 
@@ -146,6 +154,7 @@ def test_hashing_compares_an_ever_smaller_share_of_the_pairs():
     shares = [bands / 2**bits for bits, bands in plans]
     assert shares == sorted(shares, reverse=True)
     assert shares[-1] < 0.01
+    assert search.hashing_plan(10, 0.7, 0.95, 256)[0] >= 3
 
 
 def risk_model(panel: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -186,16 +195,15 @@ def assert_frontier(found: pd.DataFrame, panel: pd.DataFrame) -> None:
         np.testing.assert_allclose(holdings.utility, earned - aversion / 2 * variance)
 
 
-@pytest.mark.parametrize("task_assets", [20, 4096])
-def test_portfolios_are_optimal(panel, returns, companies, task_assets, many_partitions):
-    least_risk = optimiser.least_risk(returns, companies, task_assets)
-    assert_least_risk(local(least_risk), panel, local(companies))
-    assert_frontier(local(optimiser.frontier(returns, companies, task_assets=task_assets)), panel)
+def test_portfolios_are_optimal(panel, returns, companies, many_partitions, monkeypatch):
+    monkeypatch.setattr(optimiser, "PORTFOLIOS_PER_PASS", 8)
+    assert_least_risk(local(optimiser.least_risk(returns, companies)), panel, local(companies))
+    assert_frontier(local(optimiser.frontier(returns, companies)), panel)
 
 
 @pytest.mark.parametrize("data", ["large_market", "awkward_market"])
 def test_portfolio_jobs_are_optimal(spark, request, data):
     folder = request.getfixturevalue(data)
     panel, companies = recent_returns(folder), defined("silver_company_info", folder).to_pandas()
-    assert_least_risk(local(jobs.minimum_variance_portfolio(spark, folder)), panel, companies)
-    assert_frontier(local(jobs.efficient_frontier(spark, folder)), panel)
+    assert_least_risk(local(jobs.minimum_variance_portfolio(spark, folder, AS_OF)), panel, companies)
+    assert_frontier(local(jobs.efficient_frontier(spark, folder, AS_OF)), panel)
