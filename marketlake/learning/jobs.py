@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.defaults import AS_OF, LOOKBACK_DAYS
+from marketlake.defaults import LOOKBACK_DAYS, today
 from marketlake.learning import factors, sectors, styles, valuation, volatility
 from marketlake.models.registry import Models
 from marketlake.sources.inputs import DataPath
@@ -15,7 +15,7 @@ from marketlake.sources.inputs import DataPath
 def return_principal_factors(
     spark: SparkSession,
     data: DataPath,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     count: int = 3,
 ) -> DataFrame:
@@ -34,9 +34,12 @@ def style_clusters(spark: SparkSession, data: DataPath, count: int = 5) -> DataF
     return styles.cluster_styles(Models(spark, data).snapshot(), count)
 
 
-def volatility_forecast(spark: SparkSession, data: DataPath, year: int = AS_OF.year) -> DataFrame:
-    """Forecast each security's volatility a month ahead, through a year held out of the fit."""
-    return volatility.forecast_year(Models(spark, data).returns(), year)
+def volatility_forecast(spark: SparkSession, data: DataPath, year: int | None = None) -> DataFrame:
+    """Forecast each security's volatility a month ahead, through a year held out of the fit.
+
+    That is by default the last full year.
+    """
+    return volatility.forecast_year(Models(spark, data).returns(), year or today().year - 1)
 
 
 def valuation_regression(spark: SparkSession, data: DataPath) -> DataFrame:

@@ -1,23 +1,21 @@
 """A naive Bayes model of a company's sector, given its valuation ratios.
 
-Training is one aggregation per sector, and a missing ratio simply gives no evidence.
+Training is one aggregation per sector, and a missing ratio simply gives no evidence. The model stays
+a DataFrame, so there may be any number of sectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite
+from marketlake.session import checkpoint
 from marketlake.sources.schemas import RATIO_COLUMNS
 
-# The model travels with every task. More labels than this are not a sector taxonomy.
-MAX_SECTORS = 10_000
+# Companies meet the sectors a block at a time. Up to about 20 MB of blocks are broadcast.
+BLOCK_SECTORS = 256
+BROADCAST_BLOCKS = 256
 
 # Ratios are compared on a log-like scale that turns linear below this size.
 _LINEAR_BELOW = 0.1
@@ -26,28 +24,6 @@ _DEGREES_OF_FREEDOM = 4
 # How many companies' worth of weight the pooled spread has in each sector's own.
 _POOLED_WEIGHT = 4
 
-_LABELS = ["ticker", "split", "sector"]
-_SCHEMA = "ticker string, split string, sector string, predicted_sector string, confidence double"
-
-
-class SectorModel(NamedTuple):
-    """Per sector its size, and the centre and variance of each ratio."""
-
-    sectors: list[str]
-    sizes: np.ndarray
-    centres: np.ndarray
-    variances: np.ndarray
-
-    def probabilities(self, ratios: np.ndarray) -> np.ndarray:
-        """For companies by ratios, NaN where missing, the chance of each sector."""
-        scores = np.tile(np.log(self.sizes), (len(ratios), 1))
-        for values, centre, variance in zip(ratios.T, self.centres.T, self.variances.T):
-            distance = (values[:, None] - centre) ** 2 / (variance * (_DEGREES_OF_FREEDOM - 2))
-            surprise = np.log(variance) + (_DEGREES_OF_FREEDOM + 1) * np.log1p(distance)
-            scores -= np.nan_to_num(surprise) / 2
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
 
 def propose_sectors(companies: DataFrame) -> DataFrame:
     """A predicted sector for every company, from a model that a fifth of them is held out of.
@@ -63,43 +39,42 @@ def propose_sectors(companies: DataFrame) -> DataFrame:
     scaled = [finite(F.asinh(F.col(name) / _LINEAR_BELOW)).alias(name) for name in RATIO_COLUMNS]
     rows = companies.select("ticker", split.alias("split"), "sector", *scaled)
     model = fit(rows.where("split = 'train'"))
-    if model is None:
-        return rows.select(
-            *_LABELS,
-            F.lit(None).cast("string").alias("predicted_sector"),
-            F.lit(None).cast("double").alias("confidence"),
-        )
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = [batch[name].to_numpy(zero_copy_only=False) for name in RATIO_COLUMNS]
-            chances = model.probabilities(np.column_stack(ratios))
-            yield (
-                batch.select(_LABELS)
-                .append_column("predicted_sector", pa.array(model.sectors).take(chances.argmax(1)))
-                .append_column("confidence", pa.array(chances.max(axis=1).round(6)))
-            )
-
-    return rows.mapInArrow(predict, _SCHEMA)
-
+    blocks = model.count() // BLOCK_SECTORS + 1
+    model = model.withColumn("block", F.pmod(F.hash("candidate"), F.lit(blocks)))
+    visits = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = visits.join(F.broadcast(model) if blocks <= BROADCAST_BLOCKS else model, "block", "left")
+    scored = met.withColumn("score", F.log("size") - sum(map(_surprise, RATIO_COLUMNS)) / 2)
+    chance = F.exp(F.max("score")) / F.greatest(F.sum(F.exp("score")), F.lit(1e-300))
+    return scored.groupBy("ticker", "split", "sector").agg(
+        F.max_by("candidate", F.struct("score", "candidate")).alias("predicted_sector"),
+        F.round(chance, 6).alias("confidence"),
+    )
 
-def fit(training: DataFrame) -> SectorModel | None:
-    """The model of rows with a sector and scaled ratios, or None if there are no rows."""
-    moments = [F.array(*map(moment, RATIO_COLUMNS)) for moment in (F.count, F.avg, F.var_pop)]
-    summary = training.groupBy("sector").agg(F.count("*"), *moments)
-    rows = summary.orderBy("sector").take(MAX_SECTORS + 1)
-    if len(rows) > MAX_SECTORS:
-        raise ValueError(f"the companies have more than {MAX_SECTORS} different sectors")
-    if not rows:
-        return None
 
-    sectors, *columns = zip(*rows)
-    sizes, counts, means, spreads = (np.nan_to_num(np.array(it, float)) for it in columns)
-    shares = counts / np.maximum(counts.sum(axis=0), 1)
-    overall = (shares * means).sum(axis=0)
-    between = (shares * (means - overall) ** 2).sum(axis=0)
-    pooled = (shares * spreads).sum(axis=0)
-    variances = (counts * spreads + _POOLED_WEIGHT * pooled) / (counts + _POOLED_WEIGHT)
-    # The fewer companies a sector has, the less sure its centre is.
-    variances += between / (1 + counts) ** 2 + 1e-9
-    return SectorModel(list(sectors), sizes, np.where(counts > 0, means, overall), variances)
+def fit(training: DataFrame) -> DataFrame:
+    """Per ``candidate`` sector its ``size``, and the centre and variance of each scaled ratio."""
+    kinds = {"count": F.count, "mean": F.avg, "spread": F.var_pop}
+    moments = [of(name).alias(f"{kind}_{name}") for name in RATIO_COLUMNS for kind, of in kinds.items()]
+    sectors = checkpoint(training.groupBy("sector").agg(F.count("*").alias("size"), *moments))
+
+    def overall(name: str) -> Column:
+        count, mean, spread = (F.col(f"{kind}_{name}") for kind in kinds)
+        averages = (F.try_divide(F.sum(count * it), F.sum(count)) for it in (mean, mean**2, spread))
+        return F.array(*[F.coalesce(average, F.lit(0.0)) for average in averages])
+
+    fitted = [F.col("sector").alias("candidate"), "size"]
+    totals = sectors.agg(*map(overall, RATIO_COLUMNS)).first()
+    for name, (centre, square, pooled) in zip(RATIO_COLUMNS, totals):
+        count, mean, spread = (F.col(f"{kind}_{name}") for kind in kinds)
+        own = count * F.coalesce(spread, F.lit(0.0))
+        variance = (own + _POOLED_WEIGHT * pooled) / (count + _POOLED_WEIGHT)
+        # The fewer companies a sector has, the less sure its centre is.
+        variance += max(square - centre**2, 0) / (1 + count) ** 2 + 1e-9
+        fitted += [F.nvl(mean, F.lit(centre)).alias(f"centre_{name}"), variance.alias(f"var_{name}")]
+    return sectors.select(*fitted)
+
+
+def _surprise(ratio: str) -> Column:
+    variance = F.col(f"var_{ratio}")
+    distance = (F.col(ratio) - F.col(f"centre_{ratio}")) ** 2 / (variance * (_DEGREES_OF_FREEDOM - 2))
+    return F.coalesce(F.log(variance) + (_DEGREES_OF_FREEDOM + 1) * F.log1p(distance), F.lit(0.0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.learning import factors, jobs, sectors, styles, valuation, volatility
 from marketlake.models.registry import Models
 from tests.builders import company, frame, grouped_returns, returns_frame, small_frame
-from tests.support import assert_same, defined, local, long_and_varying, recent_returns, rows
+from tests.support import AS_OF, assert_same, defined, local, long_and_varying, recent_returns, rows
 
 SNAPSHOT = ", ".join(["ticker string", *[f"{name} double" for name in styles.TRAITS]])
 
@@ -36,7 +36,7 @@ def assert_principal(found: pd.DataFrame, panel: pd.DataFrame) -> None:
 @pytest.mark.parametrize("data", ["large_market", "awkward_market"])
 def test_factors_are_the_leading_eigenvectors(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert_principal(local(jobs.return_principal_factors(spark, folder)), recent_returns(folder))
+    assert_principal(local(jobs.return_principal_factors(spark, folder, AS_OF)), recent_returns(folder))
 
 
 @pytest.mark.parametrize("copies", [1, 2, 5])
@@ -83,6 +83,19 @@ def test_nothing_is_proposed_without_labelled_companies(spark):
     assert rows(sectors.propose_sectors(companies)) == [("A", "unlabelled", "  ", None, None)]
 
 
+def test_any_number_of_sectors_can_be_learned(spark, monkeypatch):
+    def one_per_sector(count: int):
+        ratios = {name: F.col("id") / 100 for name in sectors.RATIO_COLUMNS}
+        labels = dict.fromkeys(["ticker", "sector"], F.col("id").cast("string"))
+        return spark.range(count).withColumns({**labels, **ratios})
+
+    assert sectors.fit(one_per_sector(12_000)).count() == 12_000
+    in_one_block = sectors.propose_sectors(one_per_sector(60)).toArrow()
+    monkeypatch.setattr(sectors, "BLOCK_SECTORS", 4)
+    monkeypatch.setattr(sectors, "BROADCAST_BLOCKS", 0)
+    assert_same(sectors.propose_sectors(one_per_sector(60)), in_one_block)
+
+
 def assert_styles(found: pd.DataFrame, snapshot: pd.DataFrame) -> None:
     traits = snapshot.set_index("ticker")[list(styles.TRAITS)]
     traits = traits[np.isfinite(traits).all(axis=1)]
@@ -125,7 +138,7 @@ def test_equal_securities_form_a_single_style(spark, tickers):
 
 
 def test_forecast_beats_repeating_last_month_in_the_held_out_year(spark, large_market):
-    found = local(jobs.volatility_forecast(spark, large_market))
+    found = local(jobs.volatility_forecast(spark, large_market, AS_OF.year))
     model, repeat = (
         np.log(guess / found.realised_volatility).abs().mean()
         for guess in (found.forecast_volatility, found.previous_volatility)
@@ -145,7 +158,7 @@ def test_every_month_that_follows_a_measured_one_is_forecast(spark, request, dat
         for (ticker, month), value in sorted(realised.items())
         if month.year == 2025 and (previous := realised.get((ticker, month - 1)))
     ]
-    found = rows(jobs.volatility_forecast(spark, folder))
+    found = rows(jobs.volatility_forecast(spark, folder, AS_OF.year))
     assert [row[:4] for row in found] == expected
     assert all(0 < row[4] < math.inf for row in found)
 
