@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_number
+from marketlake.functions.numbers import whole_sum
 
 
 def roll_up(bars: DataFrame, period: Column | str) -> DataFrame:
@@ -18,7 +19,7 @@ def roll_up(bars: DataFrame, period: Column | str) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "date").alias("close"),
-            F.try_sum("volume").alias("volume"),
+            whole_sum("volume").alias("volume"),
             F.count("*").alias("trading_days"),
         )
     )

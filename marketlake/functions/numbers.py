@@ -49,6 +49,13 @@ def relative_change(old: Column | str, new: Column | str) -> Column:
     return F.try_divide(as_column(new) - as_column(old), F.abs(old))
 
 
+def whole_sum(column: str) -> Column:
+    """The exact sum of 64-bit integers. One that does not fit 64 bits itself fails the job."""
+    total = F.sum(F.col(column).cast("decimal(28,0)"))
+    overflow = F.raise_error(F.concat(F.lit(f"the sum of {column} exceeds 64 bits: "), total))
+    return F.when(total.isNotNull(), F.coalesce(total.try_cast("long"), overflow))
+
+
 def round_half_away(value: Column, decimals: int) -> Column:
     """Round half away from zero, in plain floating point where that has digits to spare.
 

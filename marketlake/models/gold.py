@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,11 +111,14 @@ def return_covariance(
     return covariance_rows(sector_series(returns, companies), block_size)
 
 
-def covariance_rows(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The matrix of the tickers in ``sector_series``, one row per cell."""
+def covariance_rows(
+    series: DataFrame, block_size: int = BLOCK_SIZE, against: DataFrame | None = None
+) -> DataFrame:
+    """The matrix of the tickers in ``sector_series``, with themselves or ``against`` others."""
+    symmetric = against is None
 
     def cells(tile: Tile) -> TileRows:
-        for side in tile.both_ways():
+        for side in tile.both_ways() if symmetric else [tile]:
             a, b = side.common_days.nonzero()
             yield {
                 "ticker_a": side.left["ticker"].take(a),
@@ -127,4 +131,27 @@ def covariance_rows(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
                 "sector_b": side.right["sector"].take(b),
             }
 
-    return map_tiles(series, cells, _COVARIANCE_SCHEMA, block_size=block_size)
+    return map_tiles(series, cells, _COVARIANCE_SCHEMA, block_size=block_size, against=against)
+
+
+def covariance_cell_kinds(returns: DataFrame, times: str) -> DataFrame:
+    """Per tile of the matrix, one cell with a correlation and one without, if it has such.
+
+    The column ``times`` says how many rows of the matrix each stands for. That is all it takes to
+    count the matrix's nulls, without ever making its rows.
+    """
+
+    def kinds(tile: Tile) -> TileRows:
+        for undefined in (False, True):
+            a, b = ((tile.common_days > 0) & (np.isnan(tile.correlation) == undefined)).nonzero()
+            cells, a, b = len(a) * len(tile.both_ways()), a[:1], b[:1]
+            yield {
+                "ticker_a": tile.left["ticker"].take(a),
+                "ticker_b": tile.right["ticker"].take(b),
+                "correlation": tile.correlation[a, b],
+                "common_trading_days": tile.common_days[a, b],
+                times: np.full(len(a), cells),
+            }
+
+    schema = "ticker_a string, ticker_b string, correlation double, common_trading_days long"
+    return map_tiles(return_series(returns), kinds, f"{schema}, {times} long")

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.defaults import AS_OF, LOOKBACK_DAYS
+from marketlake.defaults import LOOKBACK_DAYS
 from marketlake.models.registry import Models
 from marketlake.semantic import matrix, measures, sectors
 from marketlake.sources.inputs import DataPath
@@ -64,7 +64,10 @@ def sector_valuation_screen(spark: SparkSession, data: DataPath, count: int = 10
 
 
 def cross_sector_correlation(
-    spark: SparkSession, data: DataPath, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data: DataPath,
+    as_of: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Summarise the correlation matrix per pair of sectors, to show what diversifies."""
     models = Models(spark, data, as_of=as_of, lookback_days=lookback_days)
@@ -75,7 +78,7 @@ def cross_sector_filter(
     spark: SparkSession,
     data: DataPath,
     between: Sequence[str] = (),
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Show the part of the correlation matrix between two sectors, or within a single one.
@@ -91,7 +94,10 @@ def cross_sector_filter(
 
 
 def correlation_by_counterparty(
-    spark: SparkSession, data: DataPath, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data: DataPath,
+    as_of: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Give each ticker's average and highest correlation with the members of each index."""
     models = Models(spark, data, as_of=as_of, lookback_days=lookback_days)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.models.gold import covariance_rows, sector_series
 from marketlake.operators.pairs import BLOCK_SIZE, Tile, TileRows, map_tiles
 from marketlake.operators.series import return_series
+from marketlake.session import checkpoint
 
 
 class _Slices(NamedTuple):
@@ -116,9 +117,12 @@ def between_sectors(
     returns: DataFrame, companies: DataFrame, sector_a: str | None, sector_b: str | None
 ) -> DataFrame:
     """The rows of the matrix from one sector to another, computed from their tickers alone."""
-    series = sector_series(returns, companies).where(F.col("sector").isin(sector_a, sector_b))
-    wanted = (F.col("sector_a") == sector_a) & (F.col("sector_b") == sector_b)
-    return covariance_rows(series).where(wanted)
+    sector = F.col("sector")
+    series = sector_series(returns, companies).where(sector.isin(sector_a, sector_b))
+    if sector_a == sector_b:
+        return covariance_rows(series)
+    series = checkpoint(series)
+    return covariance_rows(series.where(sector == sector_a), against=series.where(sector == sector_b))
 
 
 def _slices(labels: pa.Array, owners: np.ndarray | None = None) -> _Slices:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import without_nan
+from marketlake.functions.numbers import whole_sum, without_nan
 from marketlake.operators.ordering import clip_around_medians
 from marketlake.session import checkpoint
 
@@ -26,7 +26,7 @@ class Measure(NamedTuple):
 
 MEASURES = {
     "n_securities": Measure(F.sum, "dimension_rows"),
-    "total_market_cap": Measure(F.try_sum, "market_cap"),
+    "total_market_cap": Measure(whole_sum, "market_cap"),
     "avg_annualised_return": Measure(F.avg, "annualised_return"),
     "avg_volatility": Measure(F.avg, "annualised_volatility"),
     "avg_sharpe_ratio": Measure(F.avg, "sharpe_ratio"),
@@ -59,24 +59,36 @@ def evaluate(
     """
     attributes = list(dict.fromkeys(name for grouping in groupings for name in grouping))
 
-    def group(index: int) -> Column:
+    def group(index: int, listing: Column | None) -> Column:
         unused = F.lit(None).cast("string")
-        values = [(F.col(it) if it in groupings[index] else unused).alias(it) for it in attributes]
-        return F.struct(F.lit(index).alias("grouping"), *values).alias("group")
+        values = [(listing[it] if it in groupings[index] else unused).alias(it) for it in attributes]
+        return F.struct(F.lit(index).alias("grouping"), *values)
 
     chosen = dimension if where is None else dimension.where(where)
-    memberships = F.explode(F.array(*map(group, range(len(groupings))))).alias("group")
-    members = chosen.select("ticker", memberships).groupBy("ticker", "group").count()
+    listings = chosen.groupBy("ticker", *attributes).count()
+    listed = F.collect_list(F.struct(*attributes, "count")).alias("listings")
+    facts = {column for _, column in measures.values()}.intersection(snapshot.columns)
+    securities = listings.groupBy("ticker").agg(listed)
+    securities = checkpoint(securities.join(snapshot.select("ticker", *facts), "ticker", "left"))
+
+    def groups_of(listing: Column) -> Column:
+        return F.array(*[group(index, listing) for index in range(len(groupings))])
+
+    def add_rows(total: Column, listing: Column) -> Column:
+        return total + listing["count"] * F.array_contains(groups_of(listing), F.col("group")).cast("int")
+
+    memberships = F.array_distinct(F.flatten(F.transform("listings", groups_of)))
+    members = securities.withColumn("group", F.explode(memberships))
+    members = members.withColumn("dimension_rows", F.reduce("listings", F.expr("0L"), add_rows))
     for index, grouping in enumerate(groupings):
         if not grouping:
             # The grand total exists even if no security passes the filter.
-            nobody = dimension.sparkSession.range(1, numPartitions=1)
-            total = nobody.select(group(index), F.col("id").alias("count"))
+            nobody = dimension.sparkSession.range(1, numPartitions=1).toDF("dimension_rows")
+            total = nobody.withColumn("group", group(index, None))
             members = members.unionByName(total, allowMissingColumns=True)
 
-    facts = members.withColumnRenamed("count", "dimension_rows").join(snapshot, "ticker", "left")
-    types = dict(facts.dtypes)
-    values = facts.select(
+    types = dict(members.dtypes)
+    values = members.select(
         "group",
         *[
             (without_nan(column) if types[column] == "double" else F.col(column)).alias(name)
@@ -84,7 +96,7 @@ def evaluate(
         ],
     )
     if medians := [name for name, measure in measures.items() if measure.aggregate is F.median]:
-        values = clip_around_medians(checkpoint(values), ["group"], medians)
+        values = clip_around_medians(values, ["group"], medians)
     results = [measure.aggregate(name).alias(name) for name, measure in measures.items()]
     return values.groupBy("group").agg(*results).select("group.*", *measures)
 

@@ -15,7 +15,7 @@ facts AS (
 SELECT
     path,
     sum(dimension_rows)::BIGINT AS n_securities,
-    TRY_CAST(sum(market_cap) AS BIGINT) AS total_market_cap,
+    CAST(sum(market_cap) AS BIGINT) AS total_market_cap,
     avg(annualised_return) AS avg_annualised_return,
     avg(annualised_volatility) AS avg_volatility,
     avg(sharpe_ratio) AS avg_sharpe_ratio,

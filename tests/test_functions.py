@@ -4,6 +4,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlake.functions import dates, json, numbers, returns
@@ -93,3 +94,13 @@ def test_risk_figures_of_one_equal_and_varied_returns(spark):
         ("one", pytest.approx(2.52), None, None),
         ("varied", *map(pytest.approx, (5.04, volatility, 5.04 / volatility))),
     ]
+
+
+def test_whole_sums_are_exact_and_an_overflow_is_an_error(spark):
+    def total(*values: int | None):
+        return small_frame(spark, "n long", *zip(values)).agg(numbers.whole_sum("n")).first()[0]
+
+    assert total(None) is None
+    assert total(2**63 - 1, 2**63 - 1, -(2**63)) == 2**63 - 2
+    with pytest.raises(PySparkException, match="the sum of n exceeds 64 bits"):
+        total(2**63 - 1, 1)
