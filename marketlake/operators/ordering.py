@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from marketlake.operators.frames import join_null_safe, with_group_totals
 from marketlake.session import checkpoint
 
-_SPAN_SECONDS = 10
 _SKETCH_ACCURACY = 10_000
 
 
@@ -71,36 +70,41 @@ def with_lower_counts(
 
     The columns must share one type and hold no nulls; all are ranked in one pass.
     """
+    return _with_ranks(rows, groups, columns, row_key, F.min("position"), "lower")
+
+
+def with_mean_positions(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], row_key: str
+) -> DataFrame:
+    """Likewise add ``<column>_position``, from 0, where equal values share the mean of theirs."""
+    return _with_ranks(rows, groups, columns, row_key, F.avg("position"), "position")
+
+
+def _with_ranks(
+    rows: DataFrame,
+    groups: Sequence[str],
+    columns: Sequence[str],
+    row_key: str,
+    rank_of_tie: Column,
+    suffix: str,
+) -> DataFrame:
     values = rows.select("*", F.posexplode(F.array(*columns)).alias("_column", "_value"))
     placed = with_position(values, [*groups, "_column"], ["_value", row_key])
     tie = [*groups, "_column", "_value"]
-    firsts = placed.groupBy(*tie).agg(F.min("position").alias("_lower"))
-    lower_counts = [
-        F.max(F.when(F.col("_column") == index, F.col("_lower"))).alias(f"{name}_lower")
+    ranks = [
+        F.max(F.when(F.col("_column") == index, F.col("_rank"))).alias(f"{name}_{suffix}")
         for index, name in enumerate(columns)
     ]
-    ranked = join_null_safe(placed, firsts, tie)
-    return ranked.groupBy(*rows.columns, "group_size").agg(*lower_counts)
+    ranked = with_group_totals(placed, tie, rank_of_tie.alias("_rank"))
+    return ranked.groupBy(*rows.columns, "group_size").agg(*ranks)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], instant: str, value: str, name: str
 ) -> DataFrame:
-    """Add, as ``name``, the key's preceding ``value`` in time.
-
-    A key's instants must differ and its values not be null. Rows first look back within their own
-    ten seconds, and only the first and last row of each such span then meet the rest of their key.
-    The clock thus bounds both steps: ten million rows a span, and six million ends a year.
-    """
-    span = F.floor(F.unix_seconds(instant) / _SPAN_SECONDS)
-    in_span = Window.partitionBy(*keys, "_span").orderBy(instant)
-    near = rows.withColumn("_span", span).withColumns(
-        {name: F.lag(value).over(in_span), "_next": F.lead(instant).over(in_span)}
-    )
-    is_inside = F.col(name).isNotNull() & F.col("_next").isNotNull()
-    ends_together = near.withColumn("_span", F.when(is_inside, F.col("_span")))
-    previous = F.coalesce(name, F.lag(value).over(in_span))
-    return ends_together.withColumn(name, previous).drop("_span", "_next")
+    """Add, as ``name``, the key's preceding ``value`` in time. A key's instants must differ."""
+    placed = with_position(rows, keys, [instant])
+    return with_neighbour(placed, keys, -1, value, name).drop("position", "group_size")
 
 
 def clip_around_medians(

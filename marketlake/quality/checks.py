@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from marketlake.operators.frames import union_all, with_group_totals
 from marketlake.session import checkpoint, run_together
 from marketlake.sources.lakehouse import Lakehouse
 
+# A table may be tested in summary, with this column saying how many rows each of its rows stands for.
+TIMES = "_times"
+
 
 class QualityError(RuntimeError):
     """A test of severity ``error`` failed."""
@@ -68,25 +72,29 @@ def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
     if check.test == "unique":
         counted = with_group_totals(rows, [check.column], F.count(value).alias("_rows"))
         return counted.where("_rows > 1").drop("_rows")
-    return rows.where(value.isNull() if check.test == "not_null" else ~value.isin(*check.values))
+    return rows.where(_fails(check))
 
 
 def failures_by_key(suite: Suite, read: Callable[[str], DataFrame], key: str) -> DataFrame:
     """The ``failing_rows`` of every test, counted per value of a column that all tables have.
 
-    Each test is its own scan, whose filter skips the row groups that cannot hold a failure.
+    The tests that judge a row by itself share one scan per table.
     """
-    tables = {name: read(name) for name in suite}
-    failures = union_all(
-        failing_rows(tables[name], check).select(
-            F.lit(name).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.test).alias("test"),
-            key,
-        )
-        for name, checks in suite.items()
-        for check in checks
-    )
+
+    def failures_of(name: str) -> Iterator[DataFrame]:
+        rows, by_row = read(name), [check for check in suite[name] if check.test != "unique"]
+
+        def label(check: Check) -> Column:
+            texts = {"table_name": name, "column_name": check.column, "test": check.test}
+            return F.struct(*[F.lit(text).alias(field) for field, text in texts.items()])
+
+        if by_row:
+            failed = F.array_compact(F.array(*[F.when(_fails(it), label(it)) for it in by_row]))
+            yield rows.where(reduce(or_, map(_fails, by_row))).select(F.inline(failed), key)
+        for check in set(suite[name]).difference(by_row):
+            yield failing_rows(rows, check).select(F.inline(F.array(label(check))), key)
+
+    failures = union_all(frame for name in suite for frame in failures_of(name))
     return failures.groupBy(*failures.columns).agg(F.count("*").alias("failing_rows"))
 
 
@@ -116,8 +124,9 @@ def store_report(lake: Lakehouse, name: str, report: DataFrame, strict: bool = F
 def _check_table(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Count rows and nulls per value of the columns whose values are tested, then judge those."""
     valued = list(dict.fromkeys(check.column for check in checks if check.test != "not_null"))
-    counts = [F.count("*").alias("_rows")] + [
-        F.count(check.column).alias(f"_filled_{check.column}")
+    times = F.col(TIMES) if TIMES in rows.columns else F.lit(1)
+    counts = [F.sum(times).alias("_rows")] + [
+        F.sum(F.nvl2(check.column, times, F.lit(0))).alias(f"_filled_{check.column}")
         for check in checks
         if check.test == "not_null"
     ]
@@ -141,6 +150,11 @@ def _check_table(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFra
     )
 
 
+def _fails(check: Check) -> Column:
+    value = F.col(check.column)
+    return value.isNull() if check.test == "not_null" else ~value.isin(*check.values)
+
+
 def _failures(check: Check) -> Column:
     value, rows = F.col(check.column), F.col("_rows")
     if check.test == "not_null":

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.defaults import AS_OF, LOOKBACK_DAYS
+from marketlake.defaults import LOOKBACK_DAYS, today
+from marketlake.models.gold import covariance_cell_kinds
 from marketlake.models.registry import Models
 from marketlake.quality import bars, integrity, profiles, responses, revisions, statements
-from marketlake.quality.checks import failures_by_key, run_checks, store_report
+from marketlake.quality.checks import TIMES, failures_by_key, run_checks, store_report
 from marketlake.quality.suites import ALL_CHECKS, MODEL_CHECKS, SOURCE_CHECKS
 from marketlake.session import checkpoint, run_together
 from marketlake.sources.inputs import DataPath, Inputs
@@ -33,7 +35,7 @@ def model_quality_report(
     spark: SparkSession,
     data: DataPath,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     strict: bool = False,
 ) -> DataFrame:
@@ -44,14 +46,14 @@ def model_quality_report(
     """
     lake = Lakehouse(spark, output)
     models = Models(spark, lake.root, data, as_of=as_of, lookback_days=lookback_days)
-    return store_report(lake, "models", run_checks(spark, MODEL_CHECKS, models.read), strict)
+    return store_report(lake, "models", run_checks(spark, MODEL_CHECKS, _to_test(models)), strict)
 
 
 def quality_report(
     spark: SparkSession,
     data: DataPath,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     strict: bool = False,
 ) -> DataFrame:
@@ -62,7 +64,7 @@ def quality_report(
     """
     lake = Lakehouse(spark, output)
     models = Models(spark, lake.root, data, as_of=as_of, lookback_days=lookback_days)
-    return store_report(lake, "all", run_checks(spark, ALL_CHECKS, models.read), strict)
+    return store_report(lake, "all", run_checks(spark, ALL_CHECKS, _to_test(models)), strict)
 
 
 def failing_tickers(spark: SparkSession, data: DataPath) -> DataFrame:
@@ -170,11 +172,23 @@ def price_gaps(spark: SparkSession, data: DataPath) -> DataFrame:
     return bars.calendar_gaps(Inputs(spark, data).read("raw_daily_prices"))
 
 
-def stale_securities(spark: SparkSession, data: DataPath, as_of: date = AS_OF) -> DataFrame:
+def stale_securities(spark: SparkSession, data: DataPath, as_of: date | None = None) -> DataFrame:
     """Flag securities with no close for over a week, or the same one for ten bars."""
-    return bars.stale_tickers(Models(spark, data).bars(), as_of)
+    return bars.stale_tickers(Models(spark, data).bars(), as_of or today())
 
 
 def return_outliers(spark: SparkSession, data: DataPath) -> DataFrame:
     """Flag daily returns far outside their ticker's usual range, such as unit errors."""
     return bars.outlying_returns(Models(spark, data).returns())
+
+
+def _to_test(models: Models) -> Callable[[str], DataFrame]:
+    """Reads a table as cheaply as the declared tests allow, if it has not been built."""
+    models.keep_prices("ticker", "date", "close", "log_return")
+
+    def read(name: str) -> DataFrame:
+        if name == "fact_return_covariance" and not models.is_stored(name):
+            return covariance_cell_kinds(models.recent_returns(), TIMES)
+        return models.prices() if name == "silver_daily_prices" else models.read(name)
+
+    return read

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_finite, is_positive, relative_change
 from marketlake.operators.ordering import with_previous
+from marketlake.session import checkpoint
+from marketlake.sources.merge import broadcast_if_few
 from marketlake.sources.schemas import BAR_KEY, FIGURE_KEY
 
 
@@ -54,6 +56,10 @@ def rescaled_histories(
     calendar bounds the ratios behind each median.
     """
     closes = deliveries.where(is_positive("close_")).select(*BAR_KEY, "ingested_at", "close_")
+    # Most bars came once. They drop out here, after collapsing on the map side.
+    came_again = (F.min("ingested_at") < F.max("ingested_at")).alias("again")
+    resent = checkpoint(closes.groupBy(*BAR_KEY).agg(came_again).where("again").drop("again"))
+    closes = closes.join(broadcast_if_few(resent), list(BAR_KEY), "left_semi")
     compared = with_previous(closes.distinct(), BAR_KEY, "ingested_at", "close_", "before")
     run = ["ticker", "ingested_at"]
     # Nearly all runs send a single bar again. Counting first spares them a median each.

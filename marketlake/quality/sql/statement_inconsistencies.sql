@@ -7,7 +7,11 @@ WITH relations AS (
         {relation: 'cash <= current_assets', reported: cash, implied: current_assets},
         {relation: 'current_assets <= total_assets', reported: current_assets, implied: total_assets},
         {relation: 'book_equity <= total_assets', reported: book_equity, implied: total_assets},
-        {relation: 'eps_diluted <= eps_basic', reported: eps_diluted, implied: eps_basic},
+        {
+            relation: 'abs(eps_diluted) <= abs(eps_basic)',
+            reported: abs(eps_diluted),
+            implied: abs(eps_basic)
+        },
         {
             relation: 'free_cash_flow = operating_cash_flow + capex',
             reported: free_cash_flow,

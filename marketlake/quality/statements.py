@@ -18,28 +18,30 @@ UPPER_BOUNDS = {
     "cash": "current_assets",
     "current_assets": "total_assets",
     "book_equity": "total_assets",
-    "eps_diluted": "eps_basic",
 }
 
 
 def broken_relations(statements: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The periods whose ``reported`` figure is off its ``implied`` one by over ``tolerance``."""
 
-    def relation(name: str, reported: str, implied: Column, exact: bool = False) -> Column:
-        excess = F.col(reported) - implied
+    def relation(name: str, reported: Column, implied: Column, exact: bool = False) -> Column:
+        excess = reported - implied
         return F.struct(
             F.lit(name).alias("relation"),
-            F.col(reported).alias("reported"),
+            reported.alias("reported"),
             implied.alias("implied"),
             ((F.abs(excess) if exact else excess) > tolerance * F.abs(implied)).alias("broken"),
         )
 
-    relations = [relation(f"{it} <= {top}", it, F.col(top)) for it, top in UPPER_BOUNDS.items()]
+    bounds = UPPER_BOUNDS.items()
+    relations = [relation(f"{it} <= {top}", F.col(it), F.col(top)) for it, top in bounds]
+    # More shares make a loss per share smaller too, so it is the magnitudes that compare.
+    diluted, basic = "abs(eps_diluted)", "abs(eps_basic)"
+    relations.append(relation(f"{diluted} <= {basic}", F.expr(diluted), F.expr(basic)))
     # Capital expenditure is reported as a negative cash flow.
     left_over = "operating_cash_flow + capex"
-    relations.append(
-        relation(f"free_cash_flow = {left_over}", "free_cash_flow", F.expr(left_over), exact=True)
-    )
+    free = F.col("free_cash_flow")
+    relations.append(relation(f"free_cash_flow = {left_over}", free, F.expr(left_over), exact=True))
     judged = statements.select("ticker", "period_end", F.inline(F.array(*relations)))
     gap = relative_change("implied", "reported")
     return judged.where("broken").drop("broken").withColumn("relative_gap", gap)

@@ -46,7 +46,7 @@ def test_lower_counts_treat_ties_alike(skewed):
     assert rows(found, "id", *lower) == rows(values.withColumns(lower), "id", *lower)
 
 
-def test_previous_values_cross_the_spans(skewed):
+def test_previous_values_cross_the_partitions(skewed):
     previous = F.lag("id").over(Window.partitionBy("team").orderBy("at"))
     found = ordering.with_previous(skewed, ["team"], "at", "id", "previous")
     assert_same(found, skewed.withColumn("previous", previous))

@@ -10,11 +10,13 @@ from marketlake.analytics.jobs import liquidity_profile, rolling_risk
 from marketlake.models import gold, silver
 from marketlake.models.registry import Models
 from marketlake.operators.frames import with_group_totals
-from marketlake.operators.ordering import with_position
+from marketlake.operators.ordering import with_position, with_previous
 from marketlake.operators.pairs import map_tiles
 from marketlake.operators.series import return_series
-from tests.builders import grouped_returns, returns_frame
-from tests.support import local
+from marketlake.quality.jobs import failing_tickers
+from marketlake.semantic.matrix import between_sectors
+from tests.builders import company, frame, grouped_returns, returns_frame
+from tests.support import AS_OF, local, plan_metrics
 
 
 @pytest.fixture
@@ -74,7 +76,8 @@ def test_the_long_statements_are_never_sorted(spark, market, plan_of):
 
 
 def test_a_date_range_reaches_the_scan(spark, market, plan_of):
-    assert "GreaterThanOrEqual(date_,2025-04-23)" in plan_of(liquidity_profile(spark, market))
+    plan = plan_of(liquidity_profile(spark, market, AS_OF))
+    assert "GreaterThanOrEqual(date_,2025-04-23)" in plan
 
 
 def test_the_snapshot_scans_each_table_once_and_forces_no_broadcast(
@@ -88,6 +91,7 @@ def test_the_snapshot_scans_each_table_once_and_forces_no_broadcast(
 def test_totals_and_positions_never_gather_a_hot_group(crowded):
     assert largest_share(with_group_totals(crowded, ["ticker"], F.count("*"))) < 0.1
     assert largest_share(with_position(crowded, ["ticker"], ["exchange"])) < 0.2
+    assert largest_share(with_previous(crowded, ["ticker"], "exchange", "exchange", "before")) < 0.1
 
 
 def test_a_much_repeated_index_entry_is_joined_by_several_tasks(spark, crowded):
@@ -107,3 +111,16 @@ def test_a_large_group_is_split_into_bounded_tiles_and_dealt_out_evenly(spark):
     found = local(tiles.withColumn("task", F.spark_partition_id()))
     assert found.largest_side.max() <= 40
     assert list(found.task.value_counts()) == [15] * 8
+
+
+def test_only_the_cells_that_are_asked_for_become_rows(spark):
+    returns = returns_frame(spark, grouped_returns(30, 10, groups=1))
+    sectors = [company(f"T{number}", sector="AB"[number < 10]) for number in range(30)]
+    cells = between_sectors(returns, frame(spark, "raw_company_info", sectors), "A", "B")
+    assert plan_metrics(cells, "pythonNumRowsReceived") == [20 * 10]
+    kinds = local(gold.covariance_cell_kinds(returns, "times"))
+    assert (kinds.times.sum(), len(kinds)) == (30 * 30, 6)
+
+
+def test_the_tests_of_single_rows_share_one_scan_per_table(spark, market, plan_of):
+    assert plan_of(failing_tickers(spark, market)).count("raw_daily_prices.parquet") == 1
