@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.analytics import (
     bars,
     benchmarks,
+    currencies,
     drawdowns,
+    events,
     fundamentals,
+    membership,
     momentum,
     performance,
+    premia,
     risk,
 )
-from marketlake.defaults import AS_OF, LOOKBACK_DAYS
+from marketlake.defaults import LOOKBACK_DAYS, today
 from marketlake.models.registry import Models
 from marketlake.sources.inputs import DataPath
 
@@ -25,15 +29,19 @@ def monthly_bars(spark: SparkSession, data: DataPath) -> DataFrame:
     return bars.months_with_returns(Models(spark, data).bars())
 
 
-def trailing_returns(spark: SparkSession, data: DataPath, as_of: date = AS_OF) -> DataFrame:
+def trailing_returns(spark: SparkSession, data: DataPath, as_of: date | None = None) -> DataFrame:
     """Give each security's return over the last month to five years, and in the year to date."""
-    return performance.horizon_returns(Models(spark, data).bars(), as_of)
+    return performance.horizon_returns(Models(spark, data).bars(), as_of or today())
 
 
 def liquidity_profile(
-    spark: SparkSession, data: DataPath, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data: DataPath,
+    as_of: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Measure how easily each security has lately traded, from its volumes, highs and lows."""
+    as_of = as_of or today()
     models = Models(spark, data, as_of=as_of, lookback_days=lookback_days)
     return performance.trading_activity(models.bars(), models.lookback_start, as_of)
 
@@ -108,3 +116,36 @@ def point_in_time_valuation(spark: SparkSession, data: DataPath) -> DataFrame:
 def momentum_backtest(spark: SparkSession, data: DataPath) -> DataFrame:
     """Sort securities monthly by their past year's return and report what each fifth earned."""
     return momentum.quintile_returns(Models(spark, data).bars())
+
+
+def survivorship_free_backtest(spark: SparkSession, data: DataPath) -> DataFrame:
+    """Run the momentum backtest on each index's members of the time, gone ones included."""
+    models = Models(spark, data)
+    return momentum.member_quintile_returns(models.bars(), models.read("index_membership"))
+
+
+def factor_premia(spark: SparkSession, data: DataPath) -> DataFrame:
+    """Estimate what momentum, value and volatility each earned per month, the others held fixed."""
+    models = Models(spark, data)
+    exposures = premia.monthly_exposures(models.prices(), models.read("bronze_financials"))
+    return premia.monthly_premia(exposures)
+
+
+def event_study(spark: SparkSession, data: DataPath, days: int = 10) -> DataFrame:
+    """Measure returns against the market around annual reports, index entries and index exits."""
+    models = Models(spark, data)
+    found = events.company_events(models.read("bronze_financials"), models.read("index_membership"))
+    return events.returns_around(found, models.returns(), models.companies(), days)
+
+
+def market_breadth(spark: SparkSession, data: DataPath) -> DataFrame:
+    """Count each index's daily risers, fallers, yearly highs and lows, and members above trend."""
+    models = Models(spark, data)
+    return membership.daily_breadth(models.bars(), models.read("index_membership"))
+
+
+def market_cap_in_one_currency(spark: SparkSession, data: DataPath) -> DataFrame:
+    """Convert market capitalisations and annual figures to US dollars, and total the former."""
+    models = Models(spark, data)
+    statements = models.read("fact_annual_financials")
+    return currencies.in_dollars(models.companies(), statements, models.read("fx_rates"))

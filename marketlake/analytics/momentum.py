@@ -1,32 +1,69 @@
-"""A monthly backtest of sorting securities by their past year's return."""
+"""Monthly backtests of sorting securities by their past year's return."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.analytics.bars import close_months_ago, months_with_returns
+from marketlake.analytics.bars import close_months_ago
+from marketlake.analytics.membership import by_index
 from marketlake.operators.ordering import clip_around_medians, with_position
+from marketlake.session import checkpoint
+
+
+def monthly_signals(bars: DataFrame) -> DataFrame:
+    """For the ``month`` after each of a ticker's monthly closes: its ``signal`` and its return.
+
+    The signal is the growth over the past year without its last month, whose moves tend to
+    reverse. Either is null if a close that it needs is missing.
+    """
+    # One shuffle by ticker serves both the months and the window across them.
+    days = bars.where("close > 0").repartition("ticker")
+    months = days.groupBy("ticker", F.trunc("date", "month").alias("month"))
+    closes = months.agg(F.max_by("close", "date").alias("close")).withColumns(
+        {
+            "signal": close_months_ago(1) / close_months_ago(12),
+            "monthly_return": close_months_ago(-1) / F.col("close") - 1,
+        }
+    )
+    return closes.withColumn("month", F.add_months("month", 1)).drop("close")
 
 
 def quintile_returns(bars: DataFrame) -> DataFrame:
-    """What each fifth of the market earned per month, from the weakest past year (1) upward.
+    """What each fifth of the market earned per month, from the weakest past year (1) upward."""
+    return _by_quintile(monthly_signals(bars).dropna(), ["month"])
+
 
-    The past year leaves out the most recent month, whose moves tend to reverse.
+def member_quintile_returns(bars: DataFrame, recorded_spells: DataFrame) -> DataFrame:
+    """The same among each index's members on the first day of the month.
+
+    A member without a close in the month is ``unpriced`` and counts with a return of 0. Leaving it
+    out would use what nobody knew when the month began.
     """
-    signal = (close_months_ago(2) / close_months_ago(13)).alias("signal")
-    months = months_with_returns(bars).select("month", "ticker", signal, "monthly_return").dropna()
-    sorted_months = with_position(months, ["month"], ["signal", "ticker"]).withColumns(
+    months = checkpoint(monthly_signals(bars))
+    # The calendar bounds these.
+    traded = F.broadcast(months.select(F.add_months("month", -1).alias("month")).distinct())
+    signals = months.dropna(subset="signal").join(traded, "month")
+    members = by_index(signals, recorded_spells, "month")
+    held = members.withColumn("unpriced", F.isnull("monthly_return")).fillna(0, "monthly_return")
+    return _by_quintile(held, ["market_index", "month"], F.count_if("unpriced").alias("unpriced"))
+
+
+def _by_quintile(signals: DataFrame, groups: Sequence[str], *counts: Column) -> DataFrame:
+    placed = with_position(signals, groups, ["signal", "ticker"]).withColumns(
         {
             "quintile": F.expr("CAST(1 + 5 * position DIV group_size AS INT)"),
             "middle": F.col("monthly_return"),
         }
     )
     return (
-        clip_around_medians(sorted_months, ["month", "quintile"], ["middle"])
-        .groupBy("month", "quintile")
+        clip_around_medians(placed, [*groups, "quintile"], ["middle"])
+        .groupBy(*groups, "quintile")
         .agg(
             F.count("*").alias("members"),
+            *counts,
             F.avg("monthly_return").alias("mean_return"),
             F.median("middle").alias("median_return"),
         )

@@ -13,12 +13,16 @@ from marketlake.functions.numbers import ratio
 
 HORIZON_MONTHS = {"1m": 1, "3m": 3, "1y": 12, "3y": 36, "5y": 60}
 
+# The most calendar days by which a close may precede the day that it stands for.
+MAX_CLOSE_AGE = 7
+
 
 def horizon_returns(bars: DataFrame, as_of: date) -> DataFrame:
     """Each ticker's return over every horizon up to ``as_of``, and in the year to date (``ytd``).
 
     Both ends take the last positive close on or before them. A horizon needs a close from before
-    it starts and one inside it.
+    it starts and one inside it. Its return is null if either close is older than ``MAX_CLOSE_AGE``,
+    because it would then be that of some other span.
     """
     starts = {name: F.add_months(F.lit(as_of), -months) for name, months in HORIZON_MONTHS.items()}
     starts["ytd"] = F.lit(date(as_of.year - 1, 12, 31))
@@ -29,6 +33,7 @@ def horizon_returns(bars: DataFrame, as_of: date) -> DataFrame:
             F.lit(horizon).alias("horizon"),
             F.max(earlier).alias("start_date"),
             F.max_by("close", earlier).alias("start_close"),
+            F.datediff(starts[horizon], F.max(earlier)).alias("start_age"),
         )
 
     closes = bars.where((F.col("date") <= as_of) & (F.col("close") > 0))
@@ -37,10 +42,13 @@ def horizon_returns(bars: DataFrame, as_of: date) -> DataFrame:
         F.max("date").alias("end_date"),
         F.max_by("close", "date").alias("end_close"),
     )
+    age = F.greatest("start_age", F.datediff(F.lit(as_of), "end_date"))
+    growth = F.col("end_close") / F.col("start_close") - 1
     return (
         tickers.select("ticker", F.inline("openings"), "end_date", "end_close")
         .where("start_date < end_date")
-        .withColumn("total_return", F.col("end_close") / F.col("start_close") - 1)
+        .withColumn("total_return", F.when(age <= MAX_CLOSE_AGE, growth))
+        .drop("start_age")
     )
 
 

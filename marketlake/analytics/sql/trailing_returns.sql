@@ -9,7 +9,8 @@ horizons (horizon, start) AS (
         ('1y', DATE '2024-12-31'), ('3y', DATE '2022-12-31'), ('5y', DATE '2020-12-31')
 ),
 starts AS (
-    SELECT DISTINCT ON (ticker, horizon) ticker, horizon, date AS start_date, close AS start_close
+    SELECT DISTINCT ON (ticker, horizon)
+        ticker, horizon, start, date AS start_date, close AS start_close
     FROM closes JOIN horizons ON date <= start
     ORDER BY date DESC
 ),
@@ -18,6 +19,9 @@ ends AS (
     FROM closes
     ORDER BY date DESC
 )
-SELECT *, end_close / start_close - 1 AS total_return
+SELECT
+    * EXCLUDE (start),
+    if(start - start_date <= 7 AND end_date >= '2025-12-24', end_close / start_close - 1, NULL)
+        AS total_return
 FROM starts JOIN ends USING (ticker)
 WHERE start_date < end_date

@@ -10,7 +10,7 @@ from random import Random
 
 from marketlake.models.silver import METRICS
 from marketlake.sources.schemas import PROFILE_RATIO_KEYS, PROFILE_TEXT_KEYS, RATIO_COLUMNS
-from tests.builders import bar, company, fetch, figure, quote, statement, write_inputs
+from tests.builders import bar, company, fetch, figure, quote, spell, statement, write_inputs
 
 TICKERS = ["", " A", "a", "A", "B-1", "C.AX", "c.ax", "D.AX", "É", "Ｚ", "𝒵", "FLAT", "BUSY", "ONE"]
 SECTORS = ["Banks", "Banks", "Banks", "Mines", "Mines", "banks", " Mines ", "", None]
@@ -49,6 +49,8 @@ def write_awkward_market(folder: Path, seed: int = 7) -> str:
         price_payloads=with_copies(_price_fetches(random)),
         info_payloads=with_copies(_profile_fetches(random)),
         statement_payloads=with_copies(_statement_fetches(random)),
+        fx_rates=with_copies(_rates(random)),
+        index_membership=with_copies(_spells(random)),
     )
 
 
@@ -56,6 +58,28 @@ def _mostly(random: Random, value: object, others: list, odd_share: float) -> ob
     return random.choice(others) if random.random() < odd_share else value
 
 
+def _rates(random: Random) -> list[dict]:
+    return [
+        {
+            "currency": currency,
+            "rate_date": date(2022, 6, 1) + timedelta(days=number),
+            "usd_per_unit": _mostly(random, random.uniform(0.5, 0.9), _ODD_NUMBERS, 0.2),
+            "ingested_at": poll,
+        }
+        for currency in ("AUD", "aud", "USD")
+        for number in random.sample(range(1400), 150)
+        for poll in range(random.randint(1, 3))
+    ]
+
+
+def _spells(random: Random) -> list[dict]:
+    bounds = [None, "2024-10-01", "2025-01-04", "2025-06-02", "2025-11-01", "2025-12-29"]
+    return [
+        spell(ticker, *random.choices(bounds, k=2), random.choice(["S&P 100", "ASX 200"]))
+        for ticker in [*TICKERS[1:], "UNKNOWN"] * 6
+    ]
+
+
 def _prices(random: Random) -> list[dict]:
     days = [date(2024, 9, 2) + timedelta(days=number) for number in range(490)]
     market = [random.gauss(0, 0.02) for _ in days]
