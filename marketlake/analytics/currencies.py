@@ -43,12 +43,13 @@ def in_dollars(companies: DataFrame, statements: DataFrame, quotes: DataFrame) -
 
 
 def rates_on(days: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each ``currency`` and ``value_date``: the ``spot`` rate, and the ``mean`` of the past year.
+    """Per ``currency`` and ``value_date``: the ``spot`` rate, and the past year's ``mean``.
 
     Polls collapse to each day's settled rate first, so the calendar bounds a currency's window.
     """
-    settled = latest_deliveries(quotes, ["currency", "rate_date"]).where(is_positive("usd_per_unit"))
-    dated = settled.select("currency", F.col("rate_date").alias("value_date"), "usd_per_unit")
+    settled = latest_deliveries(quotes, ["currency", "rate_date"])
+    usable = settled.where(is_positive("usd_per_unit"))
+    dated = usable.select("currency", F.col("rate_date").alias("value_date"), "usd_per_unit")
     by_day = Window.partitionBy("currency").orderBy(F.unix_date("value_date"))
     rates = {
         "spot": F.last("usd_per_unit", ignorenulls=True).over(by_day),

@@ -20,7 +20,8 @@ def company_events(figures: DataFrame, recorded_spells: DataFrame) -> DataFrame:
     published = utc_date(F.min("ingested_at")).alias("event_date")
     reports = figures.groupBy("ticker", "period_end").agg(published)
     kinds = F.expr("stack(2, 'index_entry', joined_on, 'index_exit', left_on)")
-    changes = merged_spells(recorded_spells).select("ticker", kinds.alias("event_kind", "event_date"))
+    spells = merged_spells(recorded_spells)
+    changes = spells.select("ticker", kinds.alias("event_kind", "event_date"))
     both = changes.union(reports.select("ticker", F.lit("annual_report"), "event_date"))
     return both.dropna().distinct()
 
@@ -43,7 +44,8 @@ def returns_around(
     traded = waiting.withColumn("date", F.date_add("event_date", "wait"))
     starts = traded.join(numbered, ["ticker", "date"]).groupBy(*events.columns)
     around = starts.agg(F.min("place").alias("start")).withColumn("event_day", each(-days, days))
-    found = around.withColumn("place", F.expr("start + event_day")).join(numbered, ["ticker", "place"])
+    placed = around.withColumn("place", F.col("start") + F.col("event_day"))
+    found = placed.join(numbered, ["ticker", "place"])
     mean = F.avg(F.col("log_return") - F.col("market")).alias("mean_abnormal_return")
     so_far = Window.partitionBy("event_kind").orderBy("event_day")
     return (

@@ -1,4 +1,4 @@
-"""What momentum, value and volatility each earned, by monthly regressions (Fama and MacBeth, 1973)."""
+"""What momentum, value and volatility earned, by monthly regressions (Fama and MacBeth)."""
 
 from __future__ import annotations
 
@@ -52,7 +52,9 @@ def monthly_premia(exposures: DataFrame) -> DataFrame:
     scores = [(2 * F.col(f"{name}_position") + 1 - size) / (2 * size) for name in EXPOSURES]
     sums = [F.array(*[F.sum(left * score) for score in scores]) for left in (*scores, outcome)]
     months = ranked.groupBy("month").agg(
-        F.count("*").alias("securities"), F.avg(outcome).alias("market"), F.array(*sums).alias("sums")
+        F.count("*").alias("securities"),
+        F.avg(outcome).alias("market"),
+        F.array(*sums).alias("sums"),
     )
 
     *gram, moments = ([F.col("sums")[row][column] for column in range(3)] for row in range(4))

@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def table_name(list_name: str) -> str:
-    """The raw table of a list. A name from the data can neither clash nor lead to another folder."""
+    """The raw table of a list. A name from the data can neither clash nor leave the folder."""
     if list_name in INDEX_LABELS:
         return list_name
     plain = re.sub("[^a-z0-9]", "_", list_name.lower())[:40]

@@ -1,7 +1,7 @@
 """A naive Bayes model of a company's sector, given its valuation ratios.
 
-Training is one aggregation per sector, and a missing ratio simply gives no evidence. The model stays
-a DataFrame, so there may be any number of sectors.
+Training is one aggregation per sector, and a missing ratio simply gives no evidence. The model
+stays a DataFrame, so there may be any number of sectors.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ def propose_sectors(companies: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> DataFrame:
     """Per ``candidate`` sector its ``size``, and the centre and variance of each scaled ratio."""
     kinds = {"count": F.count, "mean": F.avg, "spread": F.var_pop}
-    moments = [of(name).alias(f"{kind}_{name}") for name in RATIO_COLUMNS for kind, of in kinds.items()]
+    moments = [
+        of(name).alias(f"{kind}_{name}") for name in RATIO_COLUMNS for kind, of in kinds.items()
+    ]
     sectors = checkpoint(training.groupBy("sector").agg(F.count("*").alias("size"), *moments))
 
     def overall(name: str) -> Column:
@@ -70,11 +72,14 @@ def fit(training: DataFrame) -> DataFrame:
         variance = (own + _POOLED_WEIGHT * pooled) / (count + _POOLED_WEIGHT)
         # The fewer companies a sector has, the less sure its centre is.
         variance += max(square - centre**2, 0) / (1 + count) ** 2 + 1e-9
-        fitted += [F.nvl(mean, F.lit(centre)).alias(f"centre_{name}"), variance.alias(f"var_{name}")]
+        fitted += [
+            F.nvl(mean, F.lit(centre)).alias(f"centre_{name}"), variance.alias(f"var_{name}")
+        ]
     return sectors.select(*fitted)
 
 
 def _surprise(ratio: str) -> Column:
     variance = F.col(f"var_{ratio}")
-    distance = (F.col(ratio) - F.col(f"centre_{ratio}")) ** 2 / (variance * (_DEGREES_OF_FREEDOM - 2))
+    deviation = F.col(ratio) - F.col(f"centre_{ratio}")
+    distance = deviation * deviation / (variance * (_DEGREES_OF_FREEDOM - 2))
     return F.coalesce(F.log(variance) + (_DEGREES_OF_FREEDOM + 1) * F.log1p(distance), F.lit(0.0))

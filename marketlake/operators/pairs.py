@@ -153,8 +153,9 @@ def _dealt(visits: DataFrame, groups: Sequence[str]) -> GroupedData:
     row, column = F.least("_block", "_other"), F.greatest("_block", "_other")
     tasks = shuffle_partitions(visits.sparkSession)
     turn = F.hash(F.lit(0), *groups) + F.shiftright(column * (column + 1), 1) + row
-    dealt = visits.withColumns({"_row": row, "_column": column, "_task": F.pmod(turn, tasks).cast("int")})
-    return dealt.drop("_other").repartitionById(tasks, "_task").groupBy("_task", *groups, "_row", "_column")
+    task = F.pmod(turn, tasks).cast("int")
+    dealt = visits.withColumns({"_row": row, "_column": column, "_task": task}).drop("_other")
+    return dealt.repartitionById(tasks, "_task").groupBy("_task", *groups, "_row", "_column")
 
 
 def _with_block_count(series: DataFrame, groups: Sequence[str], block_size: int) -> DataFrame:

@@ -76,7 +76,8 @@ def correlated_pairs(
     ends = F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
     candidates = tiles.applyInArrow(screen, "one string, other string").select(*ends).distinct()
     for side in "ab":
-        candidates = candidates.join(series.toDF(f"ticker_{side}", f"series_{side}"), f"ticker_{side}")
+        ticker = f"ticker_{side}"
+        candidates = candidates.join(series.toDF(ticker, f"series_{side}"), ticker)
     schema = "ticker_a string, ticker_b string, correlation double, common_trading_days long"
     return candidates.mapInArrow(verify, schema)
 
@@ -108,7 +109,9 @@ def _signed(series: DataFrame, band_bits: np.ndarray) -> DataFrame:
             columns = [batch["ticker"], _packed(sides), _packed(panel.present > 0), list(buckets)]
             yield pa.record_batch(columns, ["ticker", "signature", "days", "buckets"])
 
-    return series.mapInArrow(sign, "ticker string, signature binary, days binary, buckets array<long>")
+    return series.mapInArrow(
+        sign, "ticker string, signature binary, days binary, buckets array<long>"
+    )
 
 
 def _packed(flags: np.ndarray) -> list[bytes]:

@@ -14,7 +14,7 @@ from marketlake.operators.frames import union_all, with_group_totals
 from marketlake.session import checkpoint, run_together
 from marketlake.sources.lakehouse import Lakehouse
 
-# A table may be tested in summary, with this column saying how many rows each of its rows stands for.
+# A table may be tested in summary, with this column saying how many rows each one stands for.
 TIMES = "_times"
 
 

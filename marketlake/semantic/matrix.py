@@ -122,7 +122,9 @@ def between_sectors(
     if sector_a == sector_b:
         return covariance_rows(series)
     series = checkpoint(series)
-    return covariance_rows(series.where(sector == sector_a), against=series.where(sector == sector_b))
+    return covariance_rows(
+        series.where(sector == sector_a), against=series.where(sector == sector_b)
+    )
 
 
 def _slices(labels: pa.Array, owners: np.ndarray | None = None) -> _Slices:

@@ -61,7 +61,8 @@ def evaluate(
 
     def group(index: int, listing: Column | None) -> Column:
         unused = F.lit(None).cast("string")
-        values = [(listing[it] if it in groupings[index] else unused).alias(it) for it in attributes]
+        used = groupings[index]
+        values = [(listing[it] if it in used else unused).alias(it) for it in attributes]
         return F.struct(F.lit(index).alias("grouping"), *values)
 
     chosen = dimension if where is None else dimension.where(where)
@@ -75,7 +76,8 @@ def evaluate(
         return F.array(*[group(index, listing) for index in range(len(groupings))])
 
     def add_rows(total: Column, listing: Column) -> Column:
-        return total + listing["count"] * F.array_contains(groups_of(listing), F.col("group")).cast("int")
+        in_group = F.array_contains(groups_of(listing), F.col("group"))
+        return F.when(in_group, total + listing["count"]).otherwise(total)
 
     memberships = F.array_distinct(F.flatten(F.transform("listings", groups_of)))
     members = securities.withColumn("group", F.explode(memberships))

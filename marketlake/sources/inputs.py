@@ -32,7 +32,7 @@ _SPLIT_BYTES = 128 * 2**20
 
 
 class Location(NamedTuple):
-    """Files of some format, which may be a lakehouse's ``table``, or else a catalog table's name."""
+    """Files of some format, which may be a lakehouse's ``table``, or a catalog table's name."""
 
     path: str
     file_format: str | None

@@ -22,6 +22,11 @@ _CATALOG_LOCK = threading.Lock()
 _NAMED, _SCRATCH = "marketlake", "marketlake scratch"
 
 _LONGEST_PERIOD_DAYS = 366
+_PARTITION_COLUMNS = {
+    None: "write string",
+    "period": "write string, period date",
+    "bucket": "write string, bucket int",
+}
 
 
 class Lakehouse:
@@ -32,7 +37,9 @@ class Lakehouse:
     used, whose tables never take a name over from a real lakehouse.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, file_format: str | None = None
+    ):
         self.spark, self.file_format = spark, file_format
         root = str(root or new_run_folder(spark))
         self.root = Folders(spark, root).qualified(root)
@@ -75,7 +82,9 @@ class Lakehouse:
             elif file_format:
                 stored_as, catalog = self._files_name("raw", source, path), self.spark.catalog
                 if not catalog.tableExists(stored_as):
-                    catalog.createTable(stored_as, path, file_format, schema.toNullable(), **options)
+                    catalog.createTable(
+                        stored_as, path, file_format, schema.toNullable(), **options
+                    )
                 catalog.refreshTable(stored_as)
             query = f"SELECT {_quoted(schema.names)} FROM {stored_as}"
             self._define(layer, name, query)
@@ -91,23 +100,27 @@ class Lakehouse:
 
     def _current_rows(self, layer: str, name: str, table: Table) -> str:
         """Register a table's files, which the catalog never owns, and give SQL for its rows."""
-        layout = table.layout
+        layout, current = table.layout, [""]
         files = self._files_name(layer, name, f"{table.path} {layout}")
-        partition = {"period": ", period date", "bucket": ", bucket int", None: ""}[layout.partition]
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}) USING {layout.file_format} "
-            f"PARTITIONED BY (write string{partition}) LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}) "
+            f"USING {layout.file_format} PARTITIONED BY ({_PARTITION_COLUMNS[layout.partition]}) "
+            "LOCATION :path",
             {"path": table.path},
         )
-        specs = [[part.split("=") for part in folder.split("/")] for folder in table.folders]
-        if specs:
-            added = (", ".join(f"{key} = '{value}'" for key, value in spec) for spec in specs)
-            partitions = " ".join(f"PARTITION ({it})" for it in added)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-        current = [spec[0][1] + (partition_in(it) or "") for spec, it in zip(specs, table.folders)]
-        folder = f"concat_ws('', write, string({layout.partition or 'NULL'}))"
-        is_current = f"{folder} IN ({', '.join(map(repr, ['', *current]))})"
-        return f"SELECT {_quoted(table.schema.names)} FROM {files} {_calendar(table)} WHERE {is_current}"
+        partitions = []
+        for folder in table.folders:
+            values = dict(part.split("=") for part in folder.split("/"))
+            spec = ", ".join(f"{column} = '{value}'" for column, value in values.items())
+            partitions.append(f"PARTITION ({spec})")
+            current.append(values["write"] + (partition_in(folder) or ""))
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
+        folder_of_row = f"concat_ws('', write, string({layout.partition or 'NULL'}))"
+        return (
+            f"SELECT {_quoted(table.schema.names)} FROM {files} {_calendar(table)} "
+            f"WHERE {folder_of_row} IN ({', '.join(map(repr, current))})"
+        )
 
     def _files_name(self, layer: str, name: str, identity: str) -> str:
         digest = hashlib.sha256(identity.encode()).hexdigest()[:12]
@@ -136,6 +149,7 @@ def _calendar(table: Table) -> str:
         return ""
     first, last = ((date.fromisoformat(it(periods)) - date(1970, 1, 1)).days for it in (min, max))
     days = f"range({first}, {last + _LONGEST_PERIOD_DAYS}, 1, 1)"
-    columns = f"date_from_unix_date(int(id)) AS `{layout.column}`, {layout.partition_of()} AS period"
+    day = f"date_from_unix_date(int(id)) AS `{layout.column}`"
+    columns = f"{day}, {layout.partition_of()} AS period"
     calendar = f"SELECT /*+ BROADCAST(days) */ {columns} FROM {days} AS days"
     return f"JOIN ({calendar}) USING (period, `{layout.column}`)"

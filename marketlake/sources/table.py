@@ -108,7 +108,9 @@ class Table:
     def read_since(self, day: date) -> DataFrame:
         """The rows dated ``day`` or later, without opening the files of earlier periods."""
         first = self.layout.partition_of(f"DATE '{day}'")
-        return self._scan(self.folders, f"period >= {first}").where(F.col(self.layout.column) >= day)
+        return self._scan(self.folders, f"period >= {first}").where(
+            F.col(self.layout.column) >= day
+        )
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` belong in. The calendar or the buckets bound them."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Corrections can come years late, so no watermark could ever evict a bar or a figure. Those are
-therefore kept in tables partitioned by date or by a hash of the ticker, of which a micro-batch reads
-and rewrites only the partitions it touches. Every update is idempotent: a batch that is replayed
-after a stop changes nothing. Only the load monitor's counts live in Spark's state store.
+therefore kept in tables partitioned by date or by a hash of the ticker, of which a micro-batch
+reads and rewrites only the partitions it touches. Every update is idempotent: a batch that is
+replayed after a stop changes nothing. Only the load monitor's counts live in Spark's state store.
 """

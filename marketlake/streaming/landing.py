@@ -25,11 +25,8 @@ def land_price_responses(lake: Lakehouse, fetches: DataFrame) -> None:
     once and stays where it is. Copies are told by a narrow table of fetch ids, which is written
     last. Until then its version marks the batch, so that a replay skips the tables that have it.
     """
-    parsed = checkpoint(
-        with_entries(fetches).withColumns(
-            {"body": F.expr("IF(entries IS NULL, body, NULL)"), "row": F.monotonically_increasing_id()}
-        )
-    )
+    failed_body, row = F.when(F.isnull("entries"), F.col("body")), F.monotonically_increasing_id()
+    parsed = checkpoint(with_entries(fetches).withColumns({"body": failed_body, "row": row}))
     firsts = parsed.groupBy("fetch_id", "fetched_at").agg(F.min("row").alias("row"))
     landed = lake.table("state", "price_fetches").create(firsts.drop("row").schema, "fetched_at")
     unseen = checkpoint(not_stored(landed, firsts, ["fetch_id"]))

@@ -36,7 +36,9 @@ def assert_principal(found: pd.DataFrame, panel: pd.DataFrame) -> None:
 @pytest.mark.parametrize("data", ["large_market", "awkward_market"])
 def test_factors_are_the_leading_eigenvectors(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert_principal(local(jobs.return_principal_factors(spark, folder, AS_OF)), recent_returns(folder))
+    assert_principal(
+        local(jobs.return_principal_factors(spark, folder, AS_OF)), recent_returns(folder)
+    )
 
 
 @pytest.mark.parametrize("copies", [1, 2, 5])

@@ -144,7 +144,9 @@ def test_a_back_dated_delivery_is_not_missed(spark, tmp_path, lake):
 def test_a_reload_with_as_many_rows_and_the_same_instant_is_noticed(spark, tmp_path, lake):
     for close in (11, 5):
         fetches = [fetch(1, "A", [quote("2026-01-05", 10), quote("2026-01-06", close)])]
-        data = write_inputs(tmp_path / str(close), price_payloads=fetches, sp100_tickers=listed("A"))
+        data = write_inputs(
+            tmp_path / str(close), price_payloads=fetches, sp100_tickers=listed("A")
+        )
         ingest_daily_prices(spark, data, lake.root, utc("2026-04-01"))
         changes = jobs.incremental_silver_prices(spark, data, lake.root)
     assert rows(changes, "close", "change") == [(5.0, "updated")]
@@ -165,7 +167,9 @@ def test_one_late_bar_shuffles_no_other_ticker(spark, lake):
     stored = [it for number in range(30) for it in closes(f"T{number}", *range(1, 21))]
     prices = silver.daily_prices(frame(spark, "raw_daily_prices", stored))
     table = lake.table("silver", "prices").overwrite(prices, "date")
-    late = silver.current_bars(frame(spark, "raw_daily_prices", [bar("T0", 15, 1, at="2026-01-01")]))
+    late = silver.current_bars(
+        frame(spark, "raw_daily_prices", [bar("T0", 15, 1, at="2026-01-01")])
+    )
     changes = incremental.changed_rows(table, late)
     assert 0 < max(plan_metrics(changes, "shuffleRecordsWritten")) <= 6
     assert rows(changes, "date") == [(day(15),), (day(16),)]

@@ -205,5 +205,7 @@ def test_portfolios_are_optimal(panel, returns, companies, many_partitions, monk
 def test_portfolio_jobs_are_optimal(spark, request, data):
     folder = request.getfixturevalue(data)
     panel, companies = recent_returns(folder), defined("silver_company_info", folder).to_pandas()
-    assert_least_risk(local(jobs.minimum_variance_portfolio(spark, folder, AS_OF)), panel, companies)
+    assert_least_risk(
+        local(jobs.minimum_variance_portfolio(spark, folder, AS_OF)), panel, companies
+    )
     assert_frontier(local(jobs.efficient_frontier(spark, folder, AS_OF)), panel)

@@ -89,7 +89,9 @@ def test_reading_since_a_day_opens_no_earlier_period(lake, prices, settings):
 
 
 @pytest.mark.parametrize(("file_format", "period"), [("parquet", "year"), ("orc", "day")])
-def test_a_date_filter_in_sql_skips_other_periods(spark, tmp_path, prices, settings, file_format, period):
+def test_a_date_filter_in_sql_skips_other_periods(
+    spark, tmp_path, prices, settings, file_format, period
+):
     settings({PERIOD_SETTING: period})
     lake = Lakehouse(spark, str(tmp_path), file_format)
     stored = lake.publish("silver", "prices", prices(("A", OLD, 1), ("A", NEW, 2)), "day")
@@ -110,7 +112,8 @@ def test_a_scratch_run_takes_no_name_from_a_lakehouse(spark, lake, prices):
     Lakehouse(spark).publish("gold", "contested", prices(("A", OLD, 1)))
     assert rows(spark.table("gold.contested"), "close") == [(1,)]
     lake.publish("gold", "contested", prices(("A", OLD, 2)))
-    assert rows(Lakehouse(spark).publish("gold", "contested", prices(("A", OLD, 3))), "close") == [(3,)]
+    scratch = Lakehouse(spark).publish("gold", "contested", prices(("A", OLD, 3)))
+    assert rows(scratch, "close") == [(3,)]
     assert rows(spark.table("gold.contested"), "close") == [(2,)]
 
 
@@ -124,7 +127,8 @@ def test_appending_may_add_a_column_but_not_change_a_type(reopen, prices):
 def test_many_appends_to_a_period_are_compacted(reopen, prices, monkeypatch):
     monkeypatch.setattr(merge, "FOLDERS_PER_PARTITION", 2)
     for close in (3, 4):
-        assert rows(merge.append_and_tidy(reopen(), prices(("B", NEW, close))), "close") == [(close,)]
+        added = merge.append_and_tidy(reopen(), prices(("B", NEW, close)))
+        assert rows(added, "close") == [(close,)]
     assert rows(reopen().read(), "close") == [(1,), (2,), (3,), (4,)]
     assert len({path.rpartition("/")[0] for path in reopen().read().inputFiles()}) == 2
 
