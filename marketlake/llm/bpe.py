@@ -30,7 +30,7 @@ _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a ``.tiktoken`` file: lines of a token in Base64 and its rank, which is its id."""
+    """The tokens of a ``.tiktoken`` file, whose lines hold a token in Base64 and its id."""
     with open(path, "rb") as lines:
         entries = [line.split() for line in lines if line.strip()]
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
@@ -125,7 +125,8 @@ def with_decoded_bytes(rows: DataFrame, ranks: Ranks) -> DataFrame:
             for chunk in slices(_list_lengths(lists)):
                 yield decoder.value.decode(lists[chunk])
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(F.col("ids").cast("array<int>")))
+    decoded = F.arrow_udf(decode, "binary")(F.col("ids").cast("array<int>"))
+    return rows.withColumn("decoded", decoded)
 
 
 def _list_lengths(lists: pa.Array) -> np.ndarray:

@@ -64,7 +64,8 @@ class EditEmbedding:
             rows = first[count > block * _BLOCK] + block
             steps = np.empty((_BLOCK + 1, WALKS, len(rows)), np.int32)
             steps[0] = state[:, : len(rows)]
-            for before, symbol, state in zip(steps, blocks[rows].T.astype(np.int32, "C"), steps[1:]):
+            by_place = blocks[rows].T.astype(np.int32, "C")
+            for before, symbol, state in zip(steps, by_place, steps[1:]):
                 look_up(before + symbol, None, state, "clip")
             taken = (np.diff(steps, axis=0) >> 8).astype(np.uint8)
             written[:, rows] = taken.transpose(1, 2, 0)
@@ -130,7 +131,8 @@ def edit_classes(
     rows = docs.select("doc_id", text_of().alias("text")).withColumn("node", F.sha2("text", 256))
     with scratch_tables(docs.sparkSession) as store:
         nodes = store(with_fingerprints(rows.drop("doc_id").distinct(), seed=seed))
-        buckets = nodes.select("node", F.explode(band_keys("fingerprint", band_digits)).alias("band"))
+        bands = band_keys("fingerprint", band_digits)
+        buckets = nodes.select("node", F.explode(bands).alias("band"))
 
         def verified(pairs: DataFrame) -> DataFrame:
             pairs = store(pairs.where("a != b").distinct())

@@ -105,7 +105,8 @@ def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
 
     verdict = F.col(name)
     verdicts = broadcast_if_small(exceptions, 64).select(F.struct("*").alias(name))
-    same_row = [_digest(text_of()) == verdict["node"], F.col("doc_id").eqNullSafe(verdict["doc_id"])]
+    same_id = F.col("doc_id").eqNullSafe(verdict["doc_id"])
+    same_row = same_id & (_digest(text_of()) == verdict["node"])
     kept = docs.join(verdicts, same_row, "left_anti")
     if exceptions.where("stays").isEmpty():
         return kept
@@ -187,7 +188,7 @@ class _Join:
         return connected_components(links.select("a", "b").union(earlier))
 
     def _with_possible_partners(self, texts: DataFrame) -> DataFrame:
-        """The distinct texts that share enough of a lengthened prefix with sets of a fitting size."""
+        """The distinct texts that share enough of a longer prefix with sets of a fitting size."""
         shared, (top, bottom) = self._shared, self._threshold.as_integer_ratio()
 
         def prefix_postings(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -214,7 +215,8 @@ class _Join:
         hits = postings.withColumn("useful", useful).where("useful").groupBy("key", "size").count()
         least_extra = f"(size * {top}L DIV {bottom}) * {bottom - top} DIV {5 * bottom}"
         keys = self._store(hits.where(f"count > {least_extra}").select("key"))
-        return keyed.join(broadcast_if_small(keys, 16), "key", "left_semi").select("text").distinct()
+        remaining = keyed.join(broadcast_if_small(keys, 16), "key", "left_semi")
+        return remaining.select("text").distinct()
 
     def _described(self, texts: DataFrame) -> DataFrame:
         """Add ``node``, its ``min_hashes``, and its ``oddity``: less if its shingles are common."""
@@ -310,7 +312,7 @@ class _Join:
         return counted.where(F.col("orders") == self._orders)
 
     def _compared(self, tiles: DataFrame, all_candidates: bool) -> DataFrame:
-        """Rows ``a``, ``b``, ``linked``: for all candidates, or else a forest of each tile's links."""
+        """Rows ``a``, ``b``, ``linked``: all candidates, or else a forest of each tile's links."""
         shared = self._shared
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (
     bpe,
+    fingerprints,
     jaccard,
     language,
     packing,
@@ -29,11 +30,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SEPARATOR_ID = 1
 
 URL_RULES = (
-    urls.Rule(urls.ALLOW, "com", "/"),
-    urls.Rule(urls.BLOCK, "example.com", "/en/"),
-    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
-    urls.Rule(urls.BLOCK, "net", "/es/"),
-    urls.Rule(urls.BLOCK, "net", "/fr/"),
+    "allow com/",
+    "block example.com/en/",
+    "allow www.example.com/en/",
+    "block net/es/",
+    "block net/fr/",
 )
 
 
@@ -71,6 +72,13 @@ def encode_and_decode(spark: SparkSession, data: str, tokenizers: str | None = N
     )
 
 
+def edit_distance_classes(
+    spark: SparkSession, data: str, max_edits: int = fingerprints.MAX_EDITS
+) -> DataFrame:
+    """Each document's class of texts that are a few edits apart, found by their fingerprints."""
+    return fingerprints.edit_classes(read_documents(spark, data), max_edits)
+
+
 def pack_sequences(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     vocabulary = Vocabulary(tokenizer_file(VOCABULARY_FILE, tokenizers))
@@ -101,11 +109,12 @@ def shard_documents(spark: SparkSession, data: str, output: str | None = None) -
     return listed.withColumn("byte_limit", F.lit(sharding.SHARD_BYTES).cast("long"))
 
 
-def judge_urls(spark: SparkSession, data: str, rules: Sequence[urls.Rule] = URL_RULES) -> DataFrame:
+def judge_urls(spark: SparkSession, data: str, rules: Sequence[str] = URL_RULES) -> DataFrame:
     """Allow or block each page by the rules, or else by path templates learned from weak labels."""
     pages = spark.read.parquet(f"{data}/pages.parquet")
     templates = urls.learn_templates(pages, urls.looks_unwanted(F.col("url"), F.col("html")))
-    return urls.with_url_verdicts(pages.select("page_id", "url"), rules, templates).drop("url")
+    parsed = list(map(urls.Rule.parse, rules))
+    return urls.with_url_verdicts(pages.select("page_id", "url"), parsed, templates).drop("url")
 
 
 def quality_ledger(spark: SparkSession, data: str) -> DataFrame:

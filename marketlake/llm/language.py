@@ -110,8 +110,8 @@ class LanguageModel:
             best = np.where(rejected, best, probabilities.argmax(axis=1))
             score = np.where(rejected, score, probabilities.max(axis=1))
             rejected |= (score < min_score) | (familiarity < self.min_familiarity)
-        columns = [names.take(best), score, familiarity, rejected]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiarity", "rejected"])
+        fields = ["lang_pred", "score", "familiarity", "rejected"]
+        return pa.StructArray.from_arrays([names.take(best), score, familiarity, rejected], fields)
 
 
 def fit_language_model(
@@ -135,7 +135,7 @@ def fit_language_model(
 def with_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``familiarity`` and ``rejected``, from the whole ``text`` alone.
+    """Add ``lang_pred``, ``score``, ``familiarity`` and ``rejected``, from the whole ``text``.
 
     ``score`` is the calibrated probability of ``lang_pred``; a tie goes to the first language in
     alphabetical order. ``familiarity`` is the share of the text's subwords seen in training. A text
@@ -196,7 +196,9 @@ def _descend(
     embeddings = np.zeros((_NO_SUBWORD + 1, dimension), np.float32)
     weights = np.linalg.qr(random.normal(size=(max(len(languages), 1), dimension)))[0].T
     familiar = np.zeros(_NO_SUBWORD + 1, bool)
-    bags = [bag for at in range(0, len(texts), 512) for bag in _bags(texts[at : at + 512], subwords)]
+    bags = [
+        bag for at in range(0, len(texts), 512) for bag in _bags(texts[at : at + 512], subwords)
+    ]
     updates = max(_EPOCHS * len(bags), _LEAST_UPDATES) if bags else 0
     for done, example in enumerate(random.permutation(np.resize(np.arange(len(bags)), updates))):
         buckets, shares = bags[example]

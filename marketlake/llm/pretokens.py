@@ -33,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Pretokens:
-    """The ``distinct`` pre-tokens of some texts, and each text as a row of ``indexes`` into them."""
+    """The ``distinct`` pre-tokens of some texts, and each text as ``indexes`` into them."""
 
     distinct: pa.Array
     indexes: Ragged

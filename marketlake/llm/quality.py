@@ -68,8 +68,8 @@ class Policy:
     tolerated: int = 0
 
     def keeps(self, failed_rules: Column) -> Column:
-        minor_faults = F.bit_count(failed_rules.bitwiseAND(mask_of(self.minor)))
-        return (failed_rules.bitwiseAND(mask_of(self.fatal)) == 0) & (minor_faults <= self.tolerated)
+        fatal, minor = (failed_rules.bitwiseAND(mask_of(it)) for it in (self.fatal, self.minor))
+        return (fatal == 0) & (F.bit_count(minor) <= self.tolerated)
 
 
 BASE_POLICY = Policy(1, fatal=("too_short", "repeated_phrases"))
@@ -97,7 +97,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
     kinds = OnWorkers(docs.sparkSession, _character_kinds())
     fields = ", ".join(f"{name} long" for name in MEASUREMENTS)
     measure = text_function(lambda texts: _measure(texts, kinds.value), fields)
-    bits = (F.when(F.expr(failure), mask_of([rule])).otherwise(0) for rule, failure in RULES.items())
+    bits = (F.when(F.expr(fails), mask_of([rule])).otherwise(0) for rule, fails in RULES.items())
     return with_fields(docs, measure("text")).withColumn("failed_rules", sum(bits).cast("long"))
 
 

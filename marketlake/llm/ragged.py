@@ -1,4 +1,4 @@
-"""Rows of different lengths in flat NumPy arrays: the bytes of texts, their words, their shingles."""
+"""Rows of different lengths in flat NumPy arrays, such as the bytes or words of texts."""
 
 from __future__ import annotations
 
@@ -84,5 +84,6 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """Each row's raw bytes."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        byte_offsets = self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)

@@ -54,8 +54,8 @@ def with_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         entries = broadcast_if_small(page, 24).toDF(prefix, shard)
         rows = rows.join(entries, _bucket_at(name, depth) == F.col(prefix), "left").drop(prefix)
         found.append(shard)
-    bits = F.substring(F.bin(F.coalesce(*found)), 2, HASH_BITS)
-    return rows.withColumns({"shard_id": F.coalesce(*found), "shard_prefix": bits}).drop(name, *found)
+    rows = rows.withColumn("shard_id", F.coalesce(*found)).drop(name, *found)
+    return rows.withColumn("shard_prefix", F.substring(F.bin("shard_id"), 2, HASH_BITS))
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -125,7 +125,9 @@ def _page(cells: DataFrame, above: int, depth: int, max_bytes: int) -> DataFrame
     ancestors = F.array(*[F.shiftright("bucket", up) for up in range(depth - above)])
     buckets = _summed(cells.withColumn("bucket", F.explode(ancestors)))
     halves = Window.partitionBy(F.shiftright("bucket", 1))
-    buckets = buckets.withColumns({f"both_{it}": F.sum(it).over(halves) for it in ("bytes", "rows")})
+    buckets = buckets.withColumns(
+        {f"both_{it}": F.sum(it).over(halves) for it in ("bytes", "rows")}
+    )
     was_split_off = (F.col("bucket") == 1) | ~_fits(max_bytes, "both_bytes", "both_rows")
     out_of_bits = F.col("bucket") >= 1 << HASH_BITS
     shards = buckets.where(was_split_off & (_fits(max_bytes) | out_of_bits))

@@ -68,17 +68,17 @@ class PrefixFilter:
 
     def prefixes(self, sets: Ragged, order: int, extra: np.ndarray | int = 0) -> Ragged:
         """The first tokens of each set. With ``extra`` more, partners share that many more."""
-        level = self.levels[counter_of(sets.values)].astype(np.uint64) << np.uint64(64 - _LEVEL_BITS)
-        tokens = Ragged(level | mix(sets.values, order) >> np.uint64(_LEVEL_BITS), sets.offsets)
-        sizes = sets.lengths
-        return tokens.sorted().heads(np.minimum(sizes - self.least_overlap(sizes) + 1 + extra, sizes))
+        level, sizes = self.levels[counter_of(sets.values)].astype(np.uint64), sets.lengths
+        tokens = level << (64 - _LEVEL_BITS) | mix(sets.values, order) >> _LEVEL_BITS
+        lengths = np.minimum(sizes - self.least_overlap(sizes) + 1 + extra, sizes)
+        return Ragged(tokens, sets.offsets).sorted().heads(lengths)
 
     def profile(self, texts: pa.Array) -> Profiles:
         sets = self.sets(texts)
         return Profiles(sets, [self.prefixes(sets, order) for order in range(self.orders)])
 
     def compare(self, left: Profiles, right: Profiles) -> tuple[np.ndarray, np.ndarray]:
-        """Two matrices: the pairs that pass the filter of every order, and those of them that link."""
+        """Two matrices: the pairs that pass the filter of every order, and those that link."""
         candidate = np.ones((len(left.sets), len(right.sets)), bool)
         for prefixes in zip(left.prefixes, right.prefixes):
             candidate &= overlaps(*prefixes) > 0

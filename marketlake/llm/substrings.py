@@ -111,7 +111,9 @@ def _repeats(texts: DataFrame, anchors: Anchors) -> DataFrame:
     Copies are counted apart, because matching them window by window would be wasted work.
     """
     keyed = texts.withColumns(_text_key(F.col("text")))
-    posted = numbered_postings(keyed.drop("check"), anchors.of, "key long, token long, position int")
+    posted = numbered_postings(
+        keyed.drop("check"), anchors.of, "key long, token long, position int"
+    )
     around = checkpoint(_repeated_spans(posted, ["key"], 1 - anchors.period, 1))
     windows = numbered_postings(
         keyed.join(_joinable(around), "key"),
@@ -181,7 +183,8 @@ def _cut(chunk: pa.RecordBatch, window: int) -> pa.StructArray:
     first = word_starts[words.offsets[rows] + starts]
     after = np.minimum(word_starts[words.offsets[rows] + stops], words.texts.offsets[rows + 1])
     kept_bytes = words.texts.lengths - Ragged(after - first, by_row).sums()
-    kept = Ragged(np.delete(words.texts.values, ranges(first, after - first)), offsets_of(kept_bytes))
+    remaining = np.delete(words.texts.values, ranges(first, after - first))
+    kept = Ragged(remaining, offsets_of(kept_bytes))
 
     spans = pa.StructArray.from_arrays(np.int32([starts, stops]), ["start", "stop"])
     columns = {

@@ -38,6 +38,13 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, line: str) -> Rule:
+        """From text such as ``block example.com/ads/``."""
+        verdict, pattern = line.split()
+        host, slash, path = pattern.partition("/")
+        return cls(verdict, host, slash + path)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -113,7 +120,7 @@ def with_url_verdicts(
     max_bad_share: float = 0.6,
     depth: int = TreeSettings.depth,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``bad_share`` for each ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``bad_share`` by ``url``.
 
     The longest rule that fits decides; between equally long ones, a block wins. Without a rule, a
     URL is blocked if its template's ``bad_share`` is over ``max_bad_share``, and so allowed if its
@@ -128,7 +135,8 @@ def with_url_verdicts(
     row_bytes = 64 + F.octet_length(F.concat("host", "shape", "template"))
     known = broadcast_if_small(known, row_bytes).select(F.struct("*").alias(name))
     learned, rule = F.col(name), _longest_rule(F.col("host"), F.col("path"), rules)
-    same_shape = [learned["host"] == F.col("host"), learned["shape"] == _shape(F.col("path"), depth)]
+    shape = _shape(F.col("path"), depth)
+    same_shape = [learned["host"] == F.col("host"), learned["shape"] == shape]
     by_template = F.when(learned["bad_share"] > max_bad_share, BLOCK).otherwise(ALLOW)
     verdicts = {
         "rule": rule["rule"],
@@ -144,7 +152,7 @@ def _url_part(url: Column, group: int) -> Column:
 
 
 def _shape(path: Column, depth: int) -> Column:
-    """The path with placeholders, without empty segments, and with ``**`` for all past ``depth``."""
+    """The path with placeholders, without empty segments, and with ``**`` past ``depth``."""
     general = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
     tidy = F.regexp_replace(general, r"/(?=/|\z)", "")
     return F.regexp_replace(tidy, f"(?s)^((?:/[^/]+){{{depth}}})/.*", "$1/**")
@@ -174,7 +182,8 @@ def _with_next_segment(leaves: DataFrame, level: int, settings: TreeSettings) ->
     branches = with_group_totals(branches, parent, *_sums("all_"))
     frequent = F.col("n_urls") >= settings.min_urls
     literal = branches.where(frequent & ~_like_its_siblings(settings))
-    marked = join_null_safe(leaves, literal.select(*branch, F.lit(True).alias("literal")), branch, "left")
+    marks = literal.select(*branch, F.lit(True).alias("literal"))
+    marked = join_null_safe(leaves, marks, branch, "left")
     segment = F.when(F.col("literal"), F.col("segment")).when(F.col("segment").isNotNull(), "*")
     longer = marked.withColumn("template", F.concat_ws("/", "template", segment))
     return longer.drop("segment", "literal")

@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 
 from marketlake.llm import staging
 from marketlake.llm.batches import slices
-from marketlake.llm.hashing import PerfectHashTable, occurrence_numbers, string_hashes, window_hashes
+from marketlake.llm.hashing import (
+    PerfectHashTable,
+    occurrence_numbers,
+    string_hashes,
+    window_hashes,
+)
 from marketlake.llm.words import Words
 from tests.llm.corpus import plan_of, words_of
 

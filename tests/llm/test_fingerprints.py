@@ -76,7 +76,9 @@ def test_classes_join_near_copies_and_only_those(spark):
     bases = [text(150, seed) for seed in range(20)]
     near = [with_typos(it, 1 + seed % 4, seed) for seed, it in enumerate(bases * 5)]
     too_far = [it + " and nine more" for it in bases]
-    docs = with_clashes(documents(spark, [*bases, *near, *too_far, None, "", bases[3]]), "node", "a")
+    docs = with_clashes(
+        documents(spark, [*bases, *near, *too_far, None, "", bases[3]]), "node", "a"
+    )
     expected = [*range(20)] * 6 + [*range(120, 140), 140, 140, 3]
     assert by_id(fingerprints.edit_classes(docs), "class_id") == expected
 

@@ -67,7 +67,9 @@ def test_odd_and_long_texts_make_the_round_trip(spark, vocabulary, library_ids):
     assert (sequences["length"] < sequences["tier"]).sum() <= 3
 
 
-def test_rows_with_null_or_repeated_ids_are_all_packed_and_assembled(spark, vocabulary, library_ids):
+def test_rows_with_null_or_repeated_ids_are_all_packed_and_assembled(
+    spark, vocabulary, library_ids
+):
     docs = documents(spark, ["hello"] * 3, ids=[None, 4, 4], partitions=1)
     pieces = packing.pack_documents(docs, vocabulary, 7, (8,), 8)
     assert Counter(row.doc_id for row in pieces.collect()) == {None: 1, 4: 2}
@@ -86,7 +88,8 @@ def test_the_report_has_almost_no_padding_and_no_shuffle(spark, corpus, library_
     report = jobs.pack_sequences(spark, corpus)
     assert "Exchange" not in plan_of(report)
     pieces, table = local(report), pq.read_table(f"{corpus}/documents.parquet").to_pydict()
-    ids = {key: np.array(library_ids(it) + [1], "<u4") for key, it in zip(table["doc_id"], table["text"])}
+    texts = dict(zip(table["doc_id"], table["text"]))
+    ids = {key: np.array(library_ids(it) + [1], "<u4") for key, it in texts.items()}
     assert pieces["length"].sum() == sum(map(len, ids.values()))
     for piece in pieces.itertuples():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])

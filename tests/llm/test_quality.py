@@ -65,7 +65,9 @@ def test_each_fault_sets_its_own_bit(spark):
 def test_ablations_and_policy_changes_need_only_the_bits(spark):
     faults = [[], ["shouting"], ["shouting"], ["shouting", "too_short"], ["short_lines"]]
     faults.append(["short_lines", "many_digits"])
-    ledger = spark.createDataFrame([(mask_of(it), 10) for it in faults], "failed_rules long, n_words long")
+    ledger = spark.createDataFrame(
+        [(mask_of(it), 10) for it in faults], "failed_rules long, n_words long"
+    )
     found = quality.rule_ablations(ledger).drop("mask")
     assert found.count() == len(quality.RULES)
     assert rows(found.where("docs_failing > 0")) == [

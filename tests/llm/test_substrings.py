@@ -34,7 +34,8 @@ def kept_words(texts: list[str | None], width: int) -> list[list[str]]:
 def assert_matches_brute_force(docs, texts: list[str | None], width: int) -> None:
     found = by_id(with_repeats_removed(docs, width), "text", "n_words", "n_removed")
     assert [(words_of(left), total, total - cut) for left, total, cut in found] == [
-        (kept, len(words_of(whole)), len(kept)) for whole, kept in zip(texts, kept_words(texts, width))
+        (kept, len(words_of(whole)), len(kept))
+        for whole, kept in zip(texts, kept_words(texts, width))
     ]
 
 

@@ -8,6 +8,8 @@ from marketlake.llm.urls import Rule
 from tests.llm.corpus import by_id, plan_of, prose, with_clashes
 from tests.support import rows
 
+RULES = list(map(Rule.parse, jobs.URL_RULES))
+
 
 def pages(spark, *labelled: tuple[str | None, bool | None]):
     numbered = [(number, *page) for number, page in enumerate(labelled)]
@@ -34,7 +36,7 @@ def test_urls_are_split_and_the_longest_rule_decides(spark):
         "x://h.org" + "/ab" * 100_000: ("h.org", "/ab" * 100_000, None, "allow"),
     }
     frame = pages(spark, *[(url, None) for url in [*expected] * 2])
-    result = judged(with_clashes(frame, "host", "shape", "template", "rule"), jobs.URL_RULES)
+    result = judged(with_clashes(frame, "host", "shape", "template", "rule"), RULES)
     found = by_id(result, "host", "path", "rule", "verdict", key="page_id")
     assert found == [*expected.values()] * 2
 
@@ -66,14 +68,17 @@ def test_variable_and_similar_branches_merge_and_bad_templates_are_blocked(spark
 def test_purity_is_smoothed_and_a_rule_overrides_it(spark):
     training = pages(spark, *[("x://a.com/x", True)] * 6, *[("x://b.org/y", False)] * 6)
     new = pages(spark, ("x://a.com/x", None), ("x://a.com/unseen", None))
-    found = by_id(judged(new, jobs.URL_RULES, training), "verdict", "bad_share", key="page_id")
+    found = by_id(judged(new, RULES, training), "verdict", "bad_share", key="page_id")
     host_prior = (6 + 4 * 0.5) / (6 + 4)
     assert found == [("allow", pytest.approx((6 + 4 * host_prior) / (6 + 4))), ("allow", None)]
 
 
 def test_weak_labels(spark):
-    cases = [("x://casino-win.org/", None), ("x://roads.org/", "plain"), (None, "a### b$$$"), (None, None)]
-    frame = spark.createDataFrame([(n, *it) for n, it in enumerate(cases)], "n int, u string, h string")
+    cases = [("x://casino-win.org/", None), ("x://roads.org/", "plain")]
+    cases += [(None, "a### b$$$"), (None, None)]
+    frame = spark.createDataFrame(
+        [(n, *it) for n, it in enumerate(cases)], "n int, u string, h string"
+    )
     labels = frame.withColumn("bad", urls.looks_unwanted(F.col("u"), F.col("h")))
     assert by_id(labels, "bad", key="n") == [True, False, True, None]
 
