@@ -115,6 +115,14 @@ def band_keys(fingerprint: Column | str, digits: int = BAND_DIGITS) -> Column:
     return F.array(*[F.xxhash64(F.lit(it), F.substring(fingerprint, it, digits)) for it in starts])
 
 
+def is_near_copy(
+    one: tuple[str, str], other: tuple[str, str], max_edits: int = MAX_EDITS
+) -> Column:
+    """For two (text, fingerprint) columns of a row: whether they share a band and then verify."""
+    share_band = F.arrays_overlap(band_keys(one[1]), band_keys(other[1]))
+    return share_band & (F.levenshtein(text_of(one[0]), text_of(other[0]), max_edits) >= 0)
+
+
 def edit_classes(
     docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int = BAND_DIGITS, seed: int = 0
 ) -> DataFrame:

@@ -31,6 +31,7 @@ from marketlake.llm.postings import numbered_postings, same_token
 from marketlake.llm.ragged import Ragged, offsets_of, ranges
 from marketlake.llm.shingles import (
     COUNTER_BITS,
+    Candidates,
     PrefixFilter,
     counter_of,
     frequency_levels,
@@ -68,15 +69,9 @@ def similarity_classes(
     its copies. Other repeated rows link with each other. A null id is never the least unless the
     class has no other. No rows give no rows. Shingles are compared by their 64-bit hashes.
     """
-    if not (0 < threshold <= 1 and shingle_words > 0 and 0 < orders < 31):
-        raise ValueError("need 0 < threshold <= 1, a positive shingle length, and 1 to 30 orders")
-    texts = docs.select("doc_id", text_of().alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        rows, counts = _survey(texts, shingle_words, store)
-        exact = Fraction(threshold).limit_denominator(10**6)
-        prefix_filter = PrefixFilter(shingle_words, exact, orders, frequency_levels(counts))
-        join = _Join(OnWorkers(docs.sparkSession, prefix_filter), exact, orders, store)
-        classed = _with_component(rows, join.components(texts.drop("doc_id"), block_bytes))
+        join = _Join(docs, shingle_words, threshold, orders, block_bytes, store)
+        classed = _with_component(join.rows, join.components())
         totals = [F.min("doc_id").alias("least"), F.count("*").alias("members")]
         linkable = F.col("n_shingles") > 0
         classes = with_group_totals(store(classed), ["component"], *totals).select(
@@ -90,6 +85,27 @@ def similarity_classes(
         return checkpoint(classes)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    orders: int = ORDERS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every link of ``similarity_classes`` between different texts: ``a``, ``b``, ``similarity``.
+
+    Copies of a text are represented by their least ``doc_id``, and ``a`` is the lesser of the two.
+    This result itself grows with the square of a group of near copies, which the classes avoid.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        join = _Join(docs, shingle_words, threshold, orders, block_bytes, store)
+        links, ids = join.links(), join.rows.groupBy("node").agg(F.min("doc_id"))
+        for end in "ab":
+            links = join_null_safe(links, ids.toDF(end, f"id_{end}"), [end])
+        ends = F.array_sort(F.array("id_a", "id_b"))
+        return checkpoint(links.select(ends[0].alias("a"), ends[1].alias("b"), "similarity"))
+
+
 def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
     """Keep one row of each class of ``similarity_classes``, with all its columns.
 
@@ -169,25 +185,46 @@ def _side_by_side(*batches: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class _Join:
-    """Steps 2 to 4, which lead from texts to the components of their nodes."""
+    """The steps of the join. ``rows`` has each document's ``node`` and ``n_shingles``."""
 
     def __init__(
-        self, shared: OnWorkers[PrefixFilter], threshold: Fraction, orders: int, store: Store
+        self,
+        docs: DataFrame,
+        width: int,
+        threshold: float,
+        orders: int,
+        block_bytes: int,
+        store: Store,
     ):
-        self._shared, self._threshold, self._orders, self._store = shared, threshold, orders, store
-
-    def components(self, texts: DataFrame, block_bytes: int) -> DataFrame:
-        nodes = self._store(self._described(self._with_possible_partners(texts)))
-        tried = self._store(self._compared(self._leader_tiles(nodes), all_candidates=True))
+        if not (0 < threshold <= 1 and width > 0 and 0 < orders < 31):
+            raise ValueError("need 0 < threshold <= 1, shingles of a word or more, 1 to 30 orders")
+        self._texts = docs.select("doc_id", text_of().alias("text"))
+        self._threshold = Fraction(threshold).limit_denominator(10**6)
+        self._orders, self._block_bytes, self._store = orders, block_bytes, store
+        self.rows, counts = _survey(self._texts, width, store)
+        prefix_filter = PrefixFilter(width, self._threshold, orders, frequency_levels(counts))
+        self._shared = OnWorkers(docs.sparkSession, prefix_filter)
+
+    def links(self) -> DataFrame:
+        """All links between nodes. No block is known to be connected, so all count as loose."""
+        nodes = self._store(self._described(self._with_possible_partners()))
+        families = nodes.withColumns({"loose": F.lit(True), "family": F.col("min_hashes")[0]})
+        found = self._compared(self._block_tiles(self._in_blocks(nodes, families)), thinned=False)
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        return found.where("linked AND a != b").select(*ends, "similarity").distinct()
+
+    def components(self) -> DataFrame:
+        nodes = self._store(self._described(self._with_possible_partners()))
+        tried = self._compared(self._leader_tiles(nodes), thinned=False)
         known = connected_components(tried.where("linked"))
-        members = self._store(self._in_blocks(nodes, tried, known, block_bytes))
-        links = self._store(self._compared(self._block_tiles(members), all_candidates=False))
+        members = self._in_blocks(nodes, self._families(nodes, tried, known))
+        links = self._compared(self._block_tiles(members), thinned=True)
         if links.isEmpty():
             return known
         earlier = known.select(F.col("component").alias("a"), F.col("node").alias("b"))
         return connected_components(links.select("a", "b").union(earlier))
 
-    def _with_possible_partners(self, texts: DataFrame) -> DataFrame:
+    def _with_possible_partners(self) -> DataFrame:
         """The distinct texts that share enough of a longer prefix with sets of a fitting size."""
         shared, (top, bottom) = self._shared, self._threshold.as_integer_ratio()
 
@@ -199,7 +236,7 @@ class _Join:
             sizes = sets.lengths.astype(np.int32)[rows]
             return pa.record_batch({"key": chunk["key"].take(rows), "size": sizes, "token": tokens})
 
-        keyed = texts.withColumn("key", F.xxhash64("text"))
+        keyed = self._texts.select("text", F.xxhash64("text").alias("key"))
         postings = numbered_postings(keyed, prefix_postings, "key long, size int, token long")
         size, by_size = F.col("size").cast("long"), same_token().orderBy("size", "key")
 
@@ -244,14 +281,11 @@ class _Join:
         alone = F.array(F.struct("node", "text")).alias("members")
         return _tiles(pairs, nodes.select(F.col("node").alias("id"), alone))
 
-    def _in_blocks(
-        self, nodes: DataFrame, tried: DataFrame, known: DataFrame, block_bytes: int
-    ) -> DataFrame:
-        """Give each node a ``block`` and a ``label``. Only different labels need to be joined.
+    def _families(self, nodes: DataFrame, tried: DataFrame, known: DataFrame) -> DataFrame:
+        """Give each node the ``family`` that it is to share blocks with: its known component.
 
-        The blocks of a known component share one label. Nodes that passed the filters with their
-        leader but do not link to it are ``loose``. They would pass with each other too, so they
-        are blocked by leader, and each such block has its own label and is compared with itself.
+        Nodes that passed the filters with their leader but do not link to it are ``loose``. They
+        would pass with each other too, so those of one leader form a family.
         """
         leaders = tried.join(nodes.select(F.col("node").alias("a"), "oddity"), "a")
         best = F.min(F.struct("oddity", "a", "linked")).alias("leader")
@@ -260,12 +294,19 @@ class _Join:
         loose = F.col("leader.linked").eqNullSafe(False)
         family = F.xxhash64(loose, F.when(loose, F.col("leader.a")).otherwise(F.col("component")))
         placed = placed.select("node", "bytes", loose.alias("loose"), family.alias("family"))
-        parts = F.ceil(F.sum("bytes") / block_bytes).alias("parts")
+        return self._store(placed)
+
+    def _in_blocks(self, nodes: DataFrame, families: DataFrame) -> DataFrame:
+        """Give each node a ``block`` and a ``label``. Only different labels need to be joined.
+
+        The blocks of a component share one label. A loose block has its own, and also meets itself.
+        """
+        parts = F.ceil(F.sum("bytes") / self._block_bytes).alias("parts")
         block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
         label = F.when(F.col("loose"), block).otherwise(F.col("family"))
-        layout = with_group_totals(self._store(placed), ["family"], parts)
+        layout = with_group_totals(families, ["family"], parts)
         layout = layout.select("node", "loose", block.alias("block"), label.alias("label"))
-        return nodes.select("node", "text").join(layout, "node").repartition("block")
+        return self._store(nodes.select("node", "text").join(layout, "node").repartition("block"))
 
     def _block_tiles(self, members: DataFrame) -> DataFrame:
         blocks = members.select("label", "block", "loose").distinct()
@@ -311,16 +352,17 @@ class _Join:
         counted = pairs.agg(F.bit_count(F.bit_or("order")).alias("orders"))
         return counted.where(F.col("orders") == self._orders)
 
-    def _compared(self, tiles: DataFrame, all_candidates: bool) -> DataFrame:
-        """Rows ``a``, ``b``, ``linked``: all candidates, or else a forest of each tile's links."""
+    def _compared(self, tiles: DataFrame, thinned: bool) -> DataFrame:
+        """The ``Candidates`` of all tiles or, if ``thinned``, a forest of each one's links."""
         shared = self._shared
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in slices(_text_bytes(batch["left"]) + _text_bytes(batch["right"])):
-                    yield _compare_tiles(batch[some], shared.value, all_candidates)
+                    yield _compare_tiles(batch[some], shared.value, thinned)
 
-        return tiles.mapInArrow(compare, "a binary, b binary, linked boolean")
+        schema = "a binary, b binary, similarity double, linked boolean"
+        return self._store(tiles.mapInArrow(compare, schema))
 
 
 def _tiles(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -336,21 +378,24 @@ def _text_bytes(lists: pa.Array) -> np.ndarray:
 
 
 def _compare_tiles(
-    tiles: pa.RecordBatch, prefix_filter: PrefixFilter, all_candidates: bool
+    tiles: pa.RecordBatch, prefix_filter: PrefixFilter, thinned: bool
 ) -> pa.RecordBatch:
     sides = pa.concat_arrays([tiles["left"], tiles["right"]])
     members, offsets = sides.flatten(), offsets_of(sides.value_lengths().to_numpy()).tolist()
     profiles, found = prefix_filter.profile(members.field("text")), []
     for left, right in enumerate(range(len(tiles), len(sides))):
         blocks = (profiles.rows(offsets[it], offsets[it + 1]) for it in (left, right))
-        candidate, linked = prefix_filter.compare(*blocks)
-        rows, columns = np.nonzero(candidate if all_candidates else linked)
-        a, b, verdicts = rows + offsets[left], columns + offsets[right], linked[rows, columns]
-        if not all_candidates:
-            least = least_connected(a, b, len(members))
-            b = np.flatnonzero(least != np.arange(len(members)))
-            a, verdicts = least[b], np.ones(len(b), bool)
-        found.append((a, b, verdicts))
-    a, b, verdicts = map(np.concatenate, zip(*found))
+        pairs = prefix_filter.compare(*blocks)
+        pairs = pairs._replace(a=pairs.a + offsets[left], b=pairs.b + offsets[right])
+        found.append(_as_stars(pairs, len(members)) if thinned else pairs)
+    a, b, *outcomes = map(np.concatenate, zip(*found))
     nodes = members.field("node")
-    return pa.record_batch({"a": nodes.take(a), "b": nodes.take(b), "linked": verdicts})
+    return pa.record_batch([nodes.take(a), nodes.take(b), *outcomes], Candidates._fields)
+
+
+def _as_stars(pairs: Candidates, members: int) -> Candidates:
+    """Connect each member to the least that its links lead to, which has no ``similarity``."""
+    least = least_connected(pairs.a[pairs.linked], pairs.b[pairs.linked], members)
+    others = np.flatnonzero(least != np.arange(members))
+    unknown, linked = np.full(len(others), np.nan), np.ones(len(others), bool)
+    return Candidates(least[others], others, unknown, linked)

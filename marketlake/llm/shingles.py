@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,15 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(1 + np.maximum(counts - usual, 0) / np.sqrt(usual + 1))).astype(np.uint8)
 
 
+class Candidates(NamedTuple):
+    """Pairs of a left row ``a`` and a right row ``b``, with the outcome of their verification."""
+
+    a: np.ndarray
+    b: np.ndarray
+    similarity: np.ndarray
+    linked: np.ndarray
+
+
 @dataclass(frozen=True)
 class PrefixFilter:
     """Two sets as similar as ``threshold`` share one of their first tokens under any global order.
@@ -77,19 +87,20 @@ class PrefixFilter:
         sets = self.sets(texts)
         return Profiles(sets, [self.prefixes(sets, order) for order in range(self.orders)])
 
-    def compare(self, left: Profiles, right: Profiles) -> tuple[np.ndarray, np.ndarray]:
-        """Two matrices: the pairs that pass the filter of every order, and those that link."""
+    def compare(self, left: Profiles, right: Profiles) -> Candidates:
+        """Verify the pairs that pass the filter of every order."""
         candidate = np.ones((len(left.sets), len(right.sets)), bool)
         for prefixes in zip(left.prefixes, right.prefixes):
             candidate &= overlaps(*prefixes) > 0
             if not candidate.any():
-                return candidate, candidate
+                return Candidates(*np.nonzero(candidate), np.zeros(0), np.zeros(0, bool))
         rows, columns = np.flatnonzero(candidate.any(axis=1)), np.flatnonzero(candidate.any(axis=0))
         shared = np.zeros(candidate.shape, np.int64)
         shared[np.ix_(rows, columns)] = overlaps(_take(left.sets, rows), _take(right.sets, columns))
-        union = left.sets.lengths[:, None] + right.sets.lengths - shared
+        (a, b), shared = np.nonzero(candidate), shared[candidate]
+        union = left.sets.lengths[a] + right.sets.lengths[b] - shared
         top, bottom = self.threshold.as_integer_ratio()
-        return candidate, candidate & (shared * bottom >= union * top)
+        return Candidates(a, b, shared / union, shared * bottom >= union * top)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from marketlake.llm import fingerprints
 from marketlake.llm.fingerprints import DIGITS, WALKS, EditEmbedding
@@ -72,6 +73,15 @@ def test_likeness_counts_equal_digits_beyond_chance(spark):
     assert rows(pairs.select(fingerprints.likeness("a", "b"))) == [(0.0,), (0.5,), (1.0,)]
 
 
+def test_a_pair_must_share_a_band_and_be_close(spark):
+    base = text(150, 1)
+    others = [with_typos(base, 2, 1), base + " and nine more", text(150, 2), None]
+    pairs = documents(spark, others).withColumn("base", F.lit(base))
+    printed = fingerprints.with_fingerprints(pairs, {"f": "text", "g": "base"})
+    near = fingerprints.is_near_copy(("text", "f"), ("base", "g"))
+    assert by_id(printed.withColumn("near", near), "near") == [True, False, False, False]
+
+
 def test_classes_join_near_copies_and_only_those(spark):
     bases = [text(150, seed) for seed in range(20)]
     near = [with_typos(it, 1 + seed % 4, seed) for seed, it in enumerate(bases * 5)]

@@ -67,9 +67,9 @@ def test_groups_chains_near_misses_and_long_texts_match_brute_force(spark):
 def test_a_large_group_costs_few_comparisons_per_member(spark, monkeypatch):
     compared, cells = jaccard._Join._compared, []
 
-    def counted(join, tiles, all_candidates):
+    def counted(join, tiles, thinned):
         cells.append(tiles.selectExpr("sum(size(left) * size(right))").first()[0] or 0)
-        return compared(join, tiles, all_candidates)
+        return compared(join, tiles, thinned)
 
     monkeypatch.setattr(jaccard._Join, "_compared", counted)
     base = prose(200, 1)
@@ -84,12 +84,25 @@ def test_each_further_order_prunes_candidates_but_no_link():
     for orders in (1, 2, 3):
         prefix_filter = PrefixFilter(1, Fraction(3, 5), orders, np.zeros(2**COUNTER_BITS, np.uint8))
         profiles = prefix_filter.profile(texts)
-        found.append([matrix.sum() for matrix in prefix_filter.compare(profiles, profiles)])
+        pairs = prefix_filter.compare(profiles, profiles)
+        found.append((len(pairs.linked), pairs.linked.sum()))
     candidates, links = zip(*found)
     assert candidates[0] > candidates[1] > candidates[2]
     assert links[0] == links[1] == links[2] > len(texts)
 
 
+def test_all_links_between_different_texts_match_brute_force(spark):
+    texts = [edited(prose(60, seed % 3), 1 + seed % 4, seed) for seed in range(90)]
+    expected = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(shingles(it, 2) for it in texts), 2)
+        if 5 * len(x & y) >= 4 * len(x | y)
+    ]
+    found = jaccard.similar_pairs(documents(spark, [*texts, *texts, None]), 2, block_bytes=9000)
+    assert len(expected) > 100
+    assert rows(found) == expected
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     near = [edited(prose(200, 1), 1, seed) for seed in range(3)]
     texts = [*near, "same row", "same row", "no id", "no id", "alone", "same id", "", "", None]
