@@ -35,7 +35,7 @@ def apply_deliveries(
     """
     instant, before = F.col("ingested_at"), table.notes
     due = deliveries.where(instant < until) if until else deliveries
-    intact, files = _survey_files(deliveries, before)
+    intact, files = _check_files(deliveries, before)
     left_from = until and round(until.timestamp() * 10**6)
     notes = {**(notes or {}), **files, LEFT_FROM: left_from}
     applied = before.get(APPLIED_UNTIL)
@@ -80,7 +80,7 @@ def changed_rows(table: Table, bars: DataFrame) -> DataFrame:
     return _differing(linked.where("in_tail"), table)
 
 
-def _survey_files(deliveries: DataFrame, notes: Mapping) -> tuple[bool, dict]:
+def _check_files(deliveries: DataFrame, notes: Mapping) -> tuple[bool, dict]:
     """Whether the files that ``notes`` describe are as they were, and the notes for all files."""
     try:
         files = deliveries.select("_metadata.file_path", "_metadata.file_size", _WRITTEN_AT)
