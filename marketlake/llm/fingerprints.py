@@ -21,7 +21,7 @@ from marketlake.llm.batches import OnWorkers, text_chunks, text_of
 from marketlake.llm.hashing import combine, mix
 from marketlake.llm.ragged import Ragged, offsets_of
 from marketlake.llm.staging import scratch_tables
-from marketlake.operators.frames import with_group_totals
+from marketlake.operators.frames import join_null_safe, with_group_totals
 from marketlake.operators.graph import connected_components
 from marketlake.session import checkpoint
 
@@ -34,6 +34,7 @@ MAX_EDITS = 8
 _COIN_STEPS = 1024
 _BLOCK = 64
 _PADDING = 255
+_BLOCK_TEXTS = 256
 _CHUNK_BYTES = 4 * 2**20
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -130,44 +131,59 @@ def edit_classes(
 
     Texts link if they share a band and are at most ``max_edits`` edits apart. So no link is false,
     while a true one is missed if the edits are many for the length of the text. Every text is
-    first verified against the least of each of its buckets. Only the texts which that leaves
-    unconnected are paired with the rest of the bucket, so groups of near copies stay linear.
+    first verified against the least of each of its buckets, which connects a group of near copies
+    in linear time. Whatever that leaves unconnected meets the rest of its bucket block by block.
 
     Null texts are empty ones, and equal texts always link. A null id is never the least unless
     the class has no other. No rows give no rows.
     """
     rows = docs.select("doc_id", text_of().alias("text")).withColumn("node", F.sha2("text", 256))
+    is_close = F.levenshtein("x.text", "y.text", max_edits) >= 0
     with scratch_tables(docs.sparkSession) as store:
-        nodes = store(with_fingerprints(rows.drop("doc_id").distinct(), seed=seed))
-        bands = band_keys("fingerprint", band_digits)
-        buckets = nodes.select("node", F.explode(bands).alias("band"))
-
-        def verified(pairs: DataFrame) -> DataFrame:
-            pairs = store(pairs.where("a != b").distinct())
-            for end in "ab":
-                pairs = pairs.join(nodes.select("node", "text").toDF(end, f"text_{end}"), end)
-            return store(pairs.where(F.levenshtein("text_a", "text_b", max_edits) >= 0)[["a", "b"]])
 
         def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-            found = members.join(connected_components(links), "node", "left")
+            found = members.join(connected_components(links.toDF("a", "b")), "node", "left")
             return store(found.withColumn("component", F.coalesce("component", "node")))
 
-        led = with_group_totals(buckets, ["band"], F.min("node").alias("a"))
-        links = verified(led.select("a", F.col("node").alias("b")))
-        links = links.union(verified(_pairs_across_components(labelled(buckets, links))))
-        classed = labelled(rows.drop("text"), links)
+        printed = with_fingerprints(rows.drop("doc_id").distinct(), seed=seed)
+        bands = band_keys("fingerprint", band_digits).alias("bands")
+        nodes = store(printed.select("node", "text", bands))
+        buckets = nodes.select("node", F.explode("bands").alias("band"))
+        links = store(_links_to_leaders(buckets, nodes, is_close))
+        further = store(_links_across_components(labelled(buckets, links), nodes, is_close))
+        classed = labelled(rows.drop("text"), links.union(further))
         classes = with_group_totals(classed, ["component"], F.min("doc_id").alias("class_id"))
         return checkpoint(classes.select("doc_id", "class_id"))
 
 
-def _pairs_across_components(buckets: DataFrame) -> DataFrame:
-    """The members outside a bucket's largest component, each with the members of the others."""
-    sizes = buckets.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("largest"))
-    main = largest.select("band", "largest.component")
-    outsiders = buckets.join(main, ["band", "component"], "left_anti")
-    met = outsiders.alias("x").join(buckets.alias("y"), "band").where("x.component != y.component")
-    return met.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
+def _links_to_leaders(buckets: DataFrame, nodes: DataFrame, is_close: Column) -> DataFrame:
+    led = with_group_totals(buckets, ["band"], F.min("node").alias("leader"))
+    followers = led.where("leader != node").drop("band").distinct().join(nodes, "node").alias("x")
+    met = followers.join(nodes.alias("y"), F.expr("x.leader = y.node") & is_close)
+    return met.select("x.leader", "x.node")
+
+
+def _links_across_components(buckets: DataFrame, nodes: DataFrame, is_close: Column) -> DataFrame:
+    """Verify the members outside a bucket's ``main`` component against all its other members.
+
+    A pair is verified only in the first band that it shares, and becomes a row only if it links.
+    """
+    components = buckets.groupBy("band", "component").count().groupBy("band")
+    mixed = components.agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.ceil(F.sum("count") / _BLOCK_TEXTS).alias("blocks"),
+        F.count("*").alias("components"),
+    ).where("components > 1")
+    members = join_null_safe(buckets, mixed, ["band"]).join(nodes, "node")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    x = members.where("component != main").withColumn("block", every_block).alias("x")
+    y = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).alias("y")
+    is_due = (
+        "x.component != y.component AND (y.component = y.main OR x.node < y.node) "
+        "AND get(array_intersect(x.bands, y.bands), 0) = band"
+    )
+    met = x.join(y, ["band", "block"]).where(F.when(F.expr(is_due), is_close))
+    return met.select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).distinct()
 
 
 def _next_steps(seed: int) -> np.ndarray:

@@ -93,5 +93,12 @@ def test_classes_join_near_copies_and_only_those(spark):
     assert by_id(fingerprints.edit_classes(docs), "class_id") == expected
 
 
+def test_links_that_bypass_the_leader_of_a_bucket_are_found(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_BLOCK_TEXTS", 8)
+    texts = [f"{text(600, 1)} {letter * 12}{mark}" for mark in ".!" for letter in "abcdefghijkl"]
+    classes = fingerprints.edit_classes(documents(spark, texts))
+    assert by_id(classes, "class_id") == [*range(12)] * 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert fingerprints.edit_classes(documents(spark, [])).collect() == []
