@@ -100,7 +100,6 @@ def merge(
     batch: DataFrame,
     keys: Sequence[str],
     supersedes: Callable[[Column, Column], Column],
-    notes: Mapping | None = None,
 ) -> None:
     """Insert the batch's new keys, and update stored ones where ``supersedes(new, old)`` holds.
 
@@ -125,7 +124,7 @@ def merge(
         F.when(change.isNull(), old).otherwise(new).alias("winner"),
         F.coalesce(change, "last_change").alias("last_change"),
     ).select(*keys, "winner.*", "last_change")
-    table.replace(partitions, merged.unionByName(untouched), notes)
+    table.replace(partitions, merged.unionByName(untouched))
 
 
 def _keys_to_look_up(table: Table, keys: DataFrame) -> DataFrame:
