@@ -36,6 +36,7 @@ _SHORT_EXAMPLES = (2, 10)
 _LEARNING_RATE = 1.0
 _EPOCHS = 3
 _LEAST_UPDATES = 5_000
+_LEAST_EXAMPLES_PER_LANGUAGE = 10
 _FAMILIARITY_MARGIN = 0.25
 
 
@@ -223,8 +224,11 @@ def _bags(texts: list[str], subwords: Subwords) -> Iterator[tuple[np.ndarray, np
 
 
 def _calibrated(model: LanguageModel, texts: list[str], labels: np.ndarray) -> LanguageModel:
-    """Temperature scaling by text length, and a floor under the familiarity, on unseen examples."""
-    if not texts:
+    """Temperature scaling by text length, and a floor under the familiarity, on unseen examples.
+
+    A handful of examples cannot vouch for a high score, so with so few the model stays as it is.
+    """
+    if len(texts) <= _LEAST_EXAMPLES_PER_LANGUAGE * len(model.languages):
         return model
     parts = [model.read(texts[at : at + 512]) for at in range(0, len(texts), 512)]
     logits, counts, familiarity = map(np.concatenate, zip(*parts))

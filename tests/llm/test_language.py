@@ -62,6 +62,12 @@ def test_a_model_without_labels_names_nothing_and_rejects_little(spark):
     assert [(it["lang_pred"], it["rejected"]) for it in answers] == [("und", False), ("und", True)]
 
 
+def test_a_model_of_a_few_documents_does_not_reject_them(spark, corpus):
+    docs = jobs.read_documents(spark, corpus).where("doc_id < 20 AND n_chars > 300")
+    judged = language.with_languages(docs, language.fit_language_model(docs))
+    assert not any(by_id(judged, "rejected"))
+
+
 def test_held_out_documents_are_identified(spark, corpus):
     truth = jobs.read_documents(spark, corpus).select("doc_id", "lang")
     held_out = local(jobs.identify_languages(spark, corpus).where("held_out").join(truth, "doc_id"))
