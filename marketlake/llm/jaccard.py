@@ -48,7 +48,12 @@ ORDERS = 3
 BLOCK_BYTES = 2**19
 
 _MIN_HASHES = 4
+
+# What a node adds to its block besides its text, which keeps blocks of short texts small too.
 _NODE_BYTES = 1024
+
+# The prefixes of step 2 are longer by one part in so many, and partners share as many more tokens.
+_EXTRA_PART = 5
 _COUNTER_SLICES = 32
 
 
@@ -230,7 +235,7 @@ class _Join:
 
         def prefix_postings(chunk: pa.RecordBatch) -> pa.RecordBatch:
             sets = shared.value.sets(chunk["text"])
-            extra = sets.lengths * (bottom - top) // (5 * bottom)
+            extra = sets.lengths * (bottom - top) // (_EXTRA_PART * bottom)
             prefixes = shared.value.prefixes(sets, 0, extra)
             rows, tokens = prefixes.row_of_values(), prefixes.values.view(np.int64)
             sizes = sets.lengths.astype(np.int32)[rows]
@@ -250,7 +255,7 @@ class _Join:
         unseen = F.max("repeat").over(anywhere) > 0
         useful = unseen | may_lead_to_partner(F.lag) | may_lead_to_partner(F.lead)
         hits = postings.withColumn("useful", useful).where("useful").groupBy("key", "size").count()
-        least_extra = f"(size * {top}L DIV {bottom}) * {bottom - top} DIV {5 * bottom}"
+        least_extra = f"(size * {top}L DIV {bottom}) * {bottom - top} DIV {_EXTRA_PART * bottom}"
         keys = self._store(hits.where(f"count > {least_extra}").select("key"))
         remaining = keyed.join(broadcast_if_small(keys, 16), "key", "left_semi")
         return remaining.select("text").distinct()
@@ -274,10 +279,12 @@ class _Join:
         return sized.mapInArrow(describe, schema)
 
     def _leader_tiles(self, nodes: DataFrame) -> DataFrame:
-        buckets = nodes.select("node", "oddity", F.explode("min_hashes").alias("bucket"))
-        leader = F.min(F.struct("oddity", "node"))["node"].alias("left_id")
-        led = with_group_totals(buckets, ["bucket"], leader).where("left_id != node")
-        pairs = self._store(led.select("left_id", F.col("node").alias("right_id")).distinct())
+        """Each node with its leaders. Far longer ones are left to the blocks, which cost less."""
+        buckets = nodes.select("node", "oddity", "bytes", F.explode("min_hashes").alias("bucket"))
+        leader = F.min(F.struct("oddity", "node", "bytes")).alias("leader")
+        led = with_group_totals(buckets, ["bucket"], leader)
+        led = led.where("leader.node != node AND leader.bytes <= 2 * bytes")
+        pairs = self._store(led.selectExpr("leader.node AS left_id", "node AS right_id").distinct())
         alone = F.array(F.struct("node", "text")).alias("members")
         return _tiles(pairs, nodes.select(F.col("node").alias("id"), alone))
 
