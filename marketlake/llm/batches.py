@@ -21,6 +21,17 @@ T = TypeVar("T")
 # The arrays made from this much text still fit a processor's cache.
 CHUNK_BYTES = 2**20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Let Spark send Python 8 MB at a time, unless the session has chosen a size itself.
+
+    Both sides hold several copies of a batch, which at Spark's 64 MB adds up for long texts.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "8m")
+
 
 def text_of(column: str | Column = "text") -> Column:
     """A text column as the operators read it: never null, and always valid UTF-8."""

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import OnWorkers, slices, text_function
+from marketlake.llm.batches import OnWorkers, keep_batches_small, slices, text_function
 from marketlake.llm.hashing import PerfectHashTable
 from marketlake.llm.pretokens import CHUNK_BYTES, PretokenCache, Splitter
 from marketlake.llm.ragged import Ragged, offsets_of
@@ -107,6 +107,7 @@ def with_token_ids(docs: DataFrame, ranks: Ranks) -> DataFrame:
     A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay repeated
     and no rows give no rows. Only the vocabulary is broadcast, and nothing is shuffled.
     """
+    keep_batches_small(docs.sparkSession)
     encoder = OnWorkers(docs.sparkSession, Encoder(ranks))
     encode = text_function(lambda texts: encoder.value.encode(texts), "array<int>", CHUNK_BYTES)
     return docs.withColumn("ids", encode("text"))

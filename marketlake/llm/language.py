@@ -16,7 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import OnWorkers, text_function, text_of, with_fields
+from marketlake.llm.batches import (
+    OnWorkers,
+    keep_batches_small,
+    text_function,
+    text_of,
+    with_fields,
+)
 from marketlake.llm.ragged import Ragged
 from marketlake.operators.frames import top_rows
 
@@ -147,6 +153,7 @@ def with_languages(
     model fitted on no rows calls every text ``und`` and rejects only those. Repeated rows get the
     same answer, and no rows give no rows.
     """
+    keep_batches_small(docs.sparkSession)
     shared = OnWorkers(docs.sparkSession, model)
     fields = "lang_pred string, score double, familiarity double, rejected boolean"
     predict = text_function(lambda it: shared.value.predict(it, min_score), fields, _CHUNK_BYTES)

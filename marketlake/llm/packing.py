@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import OnWorkers, text_chunks, text_of
+from marketlake.llm.batches import OnWorkers, keep_batches_small, text_chunks, text_of
 from marketlake.llm.pretokens import CHUNK_BYTES, PretokenCache
 from marketlake.llm.vocabulary import Vocabulary
 
@@ -153,6 +153,7 @@ def pack_documents(
     sizes = sorted(set(tiers))
     if not sizes or sizes[0] < 1 or step_tokens < 1 or any(step_tokens % size for size in sizes):
         raise ValueError("every tier must be positive and divide step_tokens")
+    keep_batches_small(docs.sparkSession)
     shared = OnWorkers(docs.sparkSession, (vocabulary.splitter, PretokenCache(vocabulary.encode)))
     separator = separator_id.to_bytes(_ID_BYTES, "little")
 

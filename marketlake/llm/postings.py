@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import text_chunks
+from marketlake.llm.batches import keep_batches_small, text_chunks
 from marketlake.llm.hashing import occurrence_numbers
 
 POOL_POSTINGS = 500_000
@@ -43,6 +43,7 @@ def numbered_postings(
         if pool:
             yield from _numbered(pool)
 
+    keep_batches_small(texts.sparkSession)
     # The sort also makes a task that is run again form the same pools as the first time.
     return texts.sortWithinPartitions("key").mapInArrow(post, f"{schema}, repeat int")
 

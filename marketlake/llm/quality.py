@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import OnWorkers, text_function, with_fields
+from marketlake.llm.batches import OnWorkers, keep_batches_small, text_function, with_fields
 from marketlake.llm.hashing import combine, occurrence_numbers, span_hashes, window_hashes
 from marketlake.llm.ragged import Ragged, ranges
 from marketlake.llm.words import Words, is_space
@@ -94,6 +94,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
     limit passes. Rows are judged alone, so repeated rows get the same bits, and nothing is
     shuffled. Lines and windows are compared by their 64-bit hashes.
     """
+    keep_batches_small(docs.sparkSession)
     kinds = OnWorkers(docs.sparkSession, _character_kinds())
     fields = ", ".join(f"{name} long" for name in MEASUREMENTS)
     measure = text_function(lambda texts: _measure(texts, kinds.value), fields)
