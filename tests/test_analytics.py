@@ -84,7 +84,8 @@ def test_trailing_returns_ignore_what_follows_the_as_of_date(bars_of):
     history = {(2024, 12, 30): 4.0, (2025, 5, 9): 5.0, (2025, 6, 9): 10.0, (2025, 6, 11): 99.0}
     deliveries = [bar("A", date(*on), close) for on, close in history.items()]
     found = performance.horizon_returns(bars_of(deliveries), date(2025, 6, 10))
-    assert rows(found, "horizon", "total_return") == [("1m", 1.0), ("3m", 1.5), ("ytd", 1.5)]
+    # The last close before 10 March is 70 days old, so it cannot start a return of three months.
+    assert rows(found, "horizon", "total_return") == [("1m", 1.0), ("3m", None), ("ytd", 1.5)]
 
 
 def test_earnings_count_from_the_day_after_their_delivery(spark, bars_of):
