@@ -39,6 +39,7 @@ URL_RULES = (
 
 
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
+    """The documents as they are stored."""
     return spark.read.parquet(f"{data}/documents.parquet")
 
 
