@@ -114,12 +114,14 @@ class PretokenCache(dict):
 def _character_classes() -> np.ndarray:
     """The class of every code point, in the version of Unicode that the tokenizers use."""
     points = np.r_[:0xD800, 0xE000:0x110000].astype("<u4")
-    characters = points.tobytes().decode("utf-32-le")
-    assigned = normalizers.Replace(Regex(r"[\p{Cn}\p{Co}]+"), "").normalize_str(characters)
+    # In parts, because the library needs about a hundred bytes for each character that it is given.
+    parts = (part.tobytes().decode("utf-32-le") for part in np.array_split(points, 64))
+    drop_unassigned = normalizers.Replace(Regex(r"[\p{Cn}\p{Co}]+"), "").normalize_str
+    assigned = list(map(drop_unassigned, parts))
     classes = np.full(0x110000, _OTHER, np.uint8)
     for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = normalizers.Replace(Regex(others), "").normalize_str(assigned)
-        classes[Ragged.of_code_points([members]).values] = kind
+        members = map(normalizers.Replace(Regex(others), "").normalize_str, assigned)
+        classes[Ragged.of_code_points(list(members)).values] = kind
     return classes
 
 
