@@ -29,14 +29,8 @@ from marketlake.llm.batches import OnWorkers, private_name, slices, text_chunks,
 from marketlake.llm.hashing import mix
 from marketlake.llm.postings import numbered_postings, same_token
 from marketlake.llm.ragged import Ragged, offsets_of, ranges
-from marketlake.llm.shingles import (
-    COUNTER_BITS,
-    Candidates,
-    PrefixFilter,
-    counter_of,
-    frequency_levels,
-    shingle_sets,
-)
+from marketlake.llm.shingle_counts import count_shingles
+from marketlake.llm.shingles import Candidates, PrefixFilter, counter_of, frequency_levels
 from marketlake.llm.staging import Store, broadcast_if_small, scratch_tables
 from marketlake.operators.frames import join_null_safe, with_group_totals
 from marketlake.operators.graph import connected_components, least_connected
@@ -54,7 +48,6 @@ _NODE_BYTES = 1024
 
 # The prefixes of step 2 are longer by one part in so many, and partners share as many more tokens.
 _EXTRA_PART = 5
-_COUNTER_SLICES = 32
 
 
 def similarity_classes(
@@ -144,51 +137,6 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "node"))
 
 
-def _survey(texts: DataFrame, width: int, store: Store) -> tuple[DataFrame, np.ndarray]:
-    """From one pass: each row's ``node`` and ``n_shingles``, and the shingle counters."""
-
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, rows = np.zeros(2**COUNTER_BITS, np.uint32), None
-        for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk["text"], width)
-            np.add.at(counts, counter_of(sets.values), np.uint32(1))
-            rows = chunk.drop_columns("text").append_column("n_shingles", pa.array(sets.lengths))
-            yield _side_by_side(rows, _counter_slices({}))
-        if rows is not None:
-            by_slice = dict(enumerate(np.split(counts, _COUNTER_SLICES)))
-            yield _side_by_side(rows[:0], _counter_slices(by_slice))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for number, raw in zip(batch["slice"].to_pylist(), batch["counts"]):
-                counts = np.frombuffer(raw.as_buffer(), np.uint32)
-                totals[number] = totals.get(number, np.int64(0)) + counts
-        yield _counter_slices(totals)
-
-    id_type, counters = texts.schema[0].dataType.simpleString(), "slice int, counts binary"
-    schema = f"doc_id {id_type}, node binary, n_shingles long, {counters}"
-    both = store(texts.withColumn("node", _digest(F.col("text"))).mapInArrow(survey, schema))
-    partial = both.select("slice", "counts").dropna().repartition("slice")
-    totals = partial.mapInArrow(add_up, counters).toArrow().sort_by("slice")["counts"]
-    counts = np.frombuffer(b"".join(totals.to_pylist()), np.int64)
-    rows = both.where("slice IS NULL").select("doc_id", "node", "n_shingles")
-    return rows, counts if len(counts) else np.zeros(2**COUNTER_BITS)
-
-
-def _counter_slices(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    raw = pa.array([it.tobytes() for it in counts.values()], pa.binary())
-    return pa.record_batch({"slice": pa.array(counts, pa.int32()), "counts": raw})
-
-
-def _side_by_side(*batches: pa.RecordBatch) -> pa.RecordBatch:
-    """The columns of all the batches, of which those without rows give nulls."""
-    size = max(map(len, batches))
-    columns = {name: batch[name] for batch in batches for name in batch.column_names}
-    filled = {name: it if len(it) else pa.nulls(size, it.type) for name, it in columns.items()}
-    return pa.record_batch(filled)
-
-
 class _Join:
     """The steps of the join. ``rows`` has each document's ``node`` and ``n_shingles``."""
 
@@ -206,7 +154,8 @@ class _Join:
         self._texts = docs.select("doc_id", text_of().alias("text"))
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._orders, self._block_bytes, self._store = orders, block_bytes, store
-        self.rows, counts = _survey(self._texts, width, store)
+        named = self._texts.withColumn("node", _digest(F.col("text")))
+        self.rows, counts = count_shingles(named, width, store)
         prefix_filter = PrefixFilter(width, self._threshold, orders, frequency_levels(counts))
         self._shared = OnWorkers(docs.sparkSession, prefix_filter)
 
