@@ -23,13 +23,19 @@ CHUNK_EDGES = 500_000
 _EDGE = ["cost", "a", "b"]
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, chunk_edges: int = CHUNK_EDGES, edge_count: int | None = None
+) -> DataFrame:
     """Map each ``node`` of the text edges ``(a, b)`` to the least node of its ``component``.
 
-    A node that is itself the least of its component gets no row.
+    A node that is itself the least of its component gets no row. Given the ``edge_count``, tasks
+    start with full chunks however many shuffle partitions there are, which can save many passes.
     """
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = _thinned(ordered.where("a != b").distinct(), _as_stars, chunk_edges)
+    distinct = ordered.where("a != b").distinct()
+    if edge_count is not None:
+        distinct = distinct.coalesce(edge_count // chunk_edges + 1)
+    links = _thinned(distinct, _as_stars, chunk_edges)
     if _are_separate_stars(links):
         return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
