@@ -170,13 +170,15 @@ class _Join:
     def components(self) -> DataFrame:
         nodes = self._store(self._described(self._with_possible_partners()))
         tried = self._compared(self._leader_tiles(nodes), thinned=False)
-        known = connected_components(tried.where("linked"))
+        verified = tried.where("linked")
+        known = connected_components(verified, edge_count=verified.count())
         members = self._in_blocks(nodes, self._families(nodes, tried, known))
         links = self._compared(self._block_tiles(members), thinned=True)
         if links.isEmpty():
             return known
         earlier = known.select(F.col("component").alias("a"), F.col("node").alias("b"))
-        return connected_components(links.select("a", "b").union(earlier))
+        edges = links.select("a", "b").union(earlier)
+        return connected_components(edges, edge_count=edges.count())
 
     def _with_possible_partners(self) -> DataFrame:
         """The distinct texts that share enough of a longer prefix with sets of a fitting size."""
