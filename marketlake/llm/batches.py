@@ -25,12 +25,12 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_batches_small(spark: SparkSession) -> None:
-    """Let Spark send Python 8 MB at a time, unless the session has chosen a size itself.
+    """Let Spark send Python 4 MB at a time, unless the session has chosen a size itself.
 
     Both sides hold several copies of a batch, which at Spark's 64 MB adds up for long texts.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, "8m")
+        spark.conf.set(BATCH_SETTING, "4m")
 
 
 def text_of(column: str | Column = "text") -> Column:
@@ -65,6 +65,13 @@ def text_chunks(
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Arrow and NumPy have separate allocators, which would each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(
@@ -95,4 +102,5 @@ class OnWorkers(Generic[T]):
         slot = self._slot.value
         if "value" not in slot:
             slot["value"] = cloudpickle.loads(slot["pickled"])
+            del slot["pickled"]
         return slot["value"]

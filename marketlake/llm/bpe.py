@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.batches import OnWorkers, keep_batches_small, slices, text_function
 from marketlake.llm.hashing import PerfectHashTable
-from marketlake.llm.pretokens import CHUNK_BYTES, PretokenCache, Splitter
+from marketlake.llm.pretokens import PretokenCache, Splitter
 from marketlake.llm.ragged import Ragged, offsets_of
 
 Ranks = Mapping[bytes, int]
@@ -79,7 +79,7 @@ class Encoder:
         pieces = self._splitter.split(texts)
         whole = self._whole.get(pieces.distinct).astype(np.int32)
         missed = pa.array(whole < 0)
-        merged = pa.array(self._merged.of_each(pieces.distinct.filter(missed)), pa.large_binary())
+        merged = self._merged.of_each(pieces.distinct.filter(missed))
         single = Ragged(whole, np.arange(len(whole) + 1)).to_binary()
         ids = pieces.token_ids(pc.replace_with_mask(single, missed, merged))
         return pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.values)
@@ -109,7 +109,7 @@ def with_token_ids(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """
     keep_batches_small(docs.sparkSession)
     encoder = OnWorkers(docs.sparkSession, Encoder(ranks))
-    encode = text_function(lambda texts: encoder.value.encode(texts), "array<int>", CHUNK_BYTES)
+    encode = text_function(lambda texts: encoder.value.encode(texts), "array<int>")
     return docs.withColumn("ids", encode("text"))
 
 

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import OnWorkers, keep_batches_small, text_chunks, text_of
-from marketlake.llm.pretokens import CHUNK_BYTES, PretokenCache
+from marketlake.llm.batches import CHUNK_BYTES, OnWorkers, keep_batches_small, text_chunks, text_of
+from marketlake.llm.pretokens import PretokenCache
 from marketlake.llm.vocabulary import Vocabulary
 
 TIERS = (512, 1024, 2048)
@@ -164,9 +164,9 @@ def pack_documents(
         splitter, cache = shared.value
 
         def documents(some: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-            for chunk in text_chunks(some, CHUNK_BYTES):
+            for chunk in text_chunks(some):
                 pieces = splitter.split(chunk["text"])
-                ids = pieces.token_ids(pa.array(cache.of_each(pieces.distinct), pa.large_binary()))
+                ids = pieces.token_ids(cache.of_each(pieces.distinct))
                 for doc_id, packed in zip(chunk["doc_id"].to_pylist(), ids.to_binary().to_pylist()):
                     yield Piece(doc_id, len(packed) // _ID_BYTES + 1, 0, packed + separator)
 

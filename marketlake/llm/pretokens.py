@@ -10,20 +10,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
+from marketlake.llm.hashing import string_hashes
 from marketlake.llm.ragged import Ragged, ranges
 
 # The split pattern of the GPT-2 family of tokenizers, and the contractions that it names.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-# Longer chunks repeat more of their pre-tokens, each of which is looked up only once.
-CHUNK_BYTES = 2 * 2**20
-CACHE_BYTES = 80 * 2**20
+# Enough for about 400,000 pre-tokens.
+CACHE_BYTES = 20 * 2**20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CACHE_ENTRY_BYTES = 128
+_CACHE_BYTES_PER_SLOT = 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -91,24 +92,49 @@ class Splitter:
         return np.array(spans, np.int64).reshape(-1, 2).T
 
 
-class PretokenCache(dict):
-    """Remembers what ``encode`` gave for each pre-token, and starts afresh when it is full."""
+class PretokenCache:
+    """Remembers what ``encode`` gave for each pre-token, and starts afresh when it is full.
 
-    def __init__(self, encode: Callable[[bytes], object], max_bytes: int = CACHE_BYTES):
-        self._encode, self._max_bytes, self._bytes = encode, max_bytes, 0
-
-    def __missing__(self, piece: bytes):
-        # At worst, every byte of the piece becomes a token of four bytes.
-        cost = _CACHE_ENTRY_BYTES + 5 * len(piece)
-        self._bytes += cost
-        if self._bytes > self._max_bytes:
-            self.clear()
-            self._bytes = cost
-        self[piece] = result = self._encode(piece)
-        return result
+    The entries lie in two Arrow arrays, in a quarter of the memory that a dictionary would take.
+    A table of slots leads from a hash to the entry that used it last, whose key is then compared.
+    """
 
-    def of_each(self, pieces: pa.Array) -> list:
-        return list(map(self.__getitem__, pieces.to_numpy(zero_copy_only=False)))
+    def __init__(
+        self,
+        encode: Callable[[bytes], object],
+        result_type: pa.DataType = pa.large_binary(),
+        max_bytes: int = CACHE_BYTES,
+    ):
+        self._encode, self._result_type, self._max_bytes = encode, result_type, max_bytes
+        self._slots = self._keys = self._results = None
+
+    def __len__(self) -> int:
+        return 0 if self._keys is None else len(self._keys) - 1
+
+    def of_each(self, pieces: pa.Array) -> pa.Array:
+        """The result for each of ``pieces``, which are binaries without nulls."""
+        if self._keys is None:
+            self._start_afresh()
+        pieces = pieces.cast(pa.large_binary())
+        slots = (string_hashes(pieces) % np.uint64(len(self._slots))).view(np.int64)
+        entries = self._slots[slots]
+        differs = pc.not_equal(self._keys.take(entries), pieces).fill_null(True)
+        missed = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        new = pieces.take(missed)
+        encoded = pa.array(map(self._encode, new.to_numpy(zero_copy_only=False)), self._result_type)
+        entries[missed] = len(self._keys) + np.arange(len(missed))
+        self._keys = pa.concat_arrays([self._keys, new])
+        self._results = pa.concat_arrays([self._results, encoded])
+        self._slots[slots] = entries
+        results = self._results.take(entries)
+        if self._keys.nbytes + self._results.nbytes + self._slots.nbytes > self._max_bytes:
+            self._start_afresh()
+        return results
+
+    def _start_afresh(self) -> None:
+        """Every slot leads to entry 0, whose null key equals no pre-token."""
+        self._slots = np.zeros(self._max_bytes // _CACHE_BYTES_PER_SLOT + 1, np.int32)
+        self._keys, self._results = pa.nulls(1, pa.large_binary()), pa.nulls(1, self._result_type)
 
 
 def _character_classes() -> np.ndarray:
