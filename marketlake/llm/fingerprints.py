@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from marketlake.llm.batches import OnWorkers, text_chunks, text_of
+from marketlake.llm.batches import OnWorkers, keep_batches_small, text_chunks, text_of, with_fields
 from marketlake.llm.hashing import combine, mix
 from marketlake.llm.ragged import Ragged, offsets_of
 from marketlake.llm.staging import scratch_tables
@@ -35,7 +36,7 @@ _COIN_STEPS = 1024
 _BLOCK = 64
 _PADDING = 255
 _BLOCK_TEXTS = 256
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 6 * 2**20
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -82,16 +83,20 @@ def with_fingerprints(
     equal fingerprints for one ``seed``. A null text has that of the empty text, and no rows give no
     rows. Nothing is shuffled.
     """
+    keep_batches_small(docs.sparkSession)
     shared = OnWorkers(docs.sparkSession, EditEmbedding(seed))
+    columns = columns or {"fingerprint": "text"}
+    names = list(columns)
 
-    # Unlike functions over iterators, several calls of this one share a Python worker.
-    @F.arrow_udf("string")
+    # The longest text of a chunk sets the number of steps, so all columns take them together.
+    @F.arrow_udf(StructType([StructField(name, StringType()) for name in names]))
     def fingerprint(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-        return pa.concat_arrays([shared.value.fingerprints(chunk["text"]) for chunk in chunks])
+        chunks = text_chunks([pa.record_batch({"text": texts.flatten()})], _CHUNK_BYTES)
+        found = pa.concat_arrays([shared.value.fingerprints(chunk["text"]) for chunk in chunks])
+        by_column = np.arange(len(found)).reshape(-1, len(names)).T
+        return pa.StructArray.from_arrays([found.take(places) for places in by_column], names)
 
-    columns = columns or {"fingerprint": "text"}
-    return docs.withColumns({name: fingerprint(text_of(text)) for name, text in columns.items()})
+    return with_fields(docs, fingerprint(F.array(*map(text_of, columns.values()))))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -102,3 +102,10 @@ def test_links_that_bypass_the_leader_of_a_bucket_are_found(spark, monkeypatch):
 
 def test_no_rows_give_no_rows(spark):
     assert fingerprints.edit_classes(documents(spark, [])).collect() == []
+
+
+def test_columns_that_walk_together_get_the_fingerprints_they_get_alone(spark):
+    docs = documents(spark, ODD_TEXTS, langs=ODD_TEXTS[::-1])
+    alone = by_id(fingerprints.with_fingerprints(docs), "fingerprint")
+    together = fingerprints.with_fingerprints(docs, {"first": "text", "second": "lang"})
+    assert by_id(together, "first", "second") == list(zip(alone, alone[::-1]))
