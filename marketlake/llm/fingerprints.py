@@ -29,8 +29,10 @@ from marketlake.session import checkpoint
 WALKS = 4
 SAMPLES_PER_WALK = 64
 DIGITS = WALKS * SAMPLES_PER_WALK
-BAND_DIGITS = 12
-MAX_EDITS = 8
+# Near copies may agree on under half of their samples, so that wide bands would miss them.
+BAND_DIGITS = 5
+EDIT_SHARE = 0.1
+SHORT_TEXT_EDITS = 8
 
 _COIN_STEPS = 1024
 _BLOCK = 64
@@ -121,21 +123,33 @@ def band_keys(fingerprint: Column | str, digits: int = BAND_DIGITS) -> Column:
     return F.array(*[F.xxhash64(F.lit(it), F.substring(fingerprint, it, digits)) for it in starts])
 
 
+def within_edits(one: Column, other: Column, max_edits: int | None = None) -> Column:
+    """Whether two texts are at most ``max_edits`` edits apart.
+
+    By default that is ``EDIT_SHARE`` of the longer text. A short text may have up to
+    ``SHORT_TEXT_EDITS``, if that is no more than a quarter of it, or any two words would be close.
+    """
+    longer = F.greatest(F.length(one), F.length(other))
+    by_length = F.greatest(longer * EDIT_SHARE, F.least(longer / 4, F.lit(SHORT_TEXT_EDITS)))
+    bound = by_length if max_edits is None else F.lit(max_edits)
+    return F.call_function("levenshtein", one, other, bound.cast("int")) >= 0
+
+
 def is_near_copy(
-    one: tuple[str, str], other: tuple[str, str], max_edits: int = MAX_EDITS
+    one: tuple[str, str], other: tuple[str, str], max_edits: int | None = None
 ) -> Column:
     """For two (text, fingerprint) columns of a row: whether they share a band and then verify."""
     share_band = F.arrays_overlap(band_keys(one[1]), band_keys(other[1]))
-    return share_band & (F.levenshtein(text_of(one[0]), text_of(other[0]), max_edits) >= 0)
+    return share_band & within_edits(text_of(one[0]), text_of(other[0]), max_edits)
 
 
 def edit_classes(
-    docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int = BAND_DIGITS, seed: int = 0
+    docs: DataFrame, max_edits: int | None = None, band_digits: int = BAND_DIGITS, seed: int = 0
 ) -> DataFrame:
     """Per row, ``doc_id`` and ``class_id``: the least id that links lead to.
 
-    Texts link if they share a band and are at most ``max_edits`` edits apart. So no link is false,
-    while a true one is missed if the edits are many for the length of the text. Every text is
+    Texts link if they share a band and are ``within_edits`` of each other. So no link is false,
+    while a true one can be missed if many separate edits are spread over the text. Every text is
     first verified against the least of each of its buckets, which connects a group of near copies
     in linear time. Whatever that leaves unconnected meets the rest of its bucket block by block.
 
@@ -143,7 +157,7 @@ def edit_classes(
     the class has no other. No rows give no rows.
     """
     rows = docs.select("doc_id", text_of().alias("text")).withColumn("node", F.sha2("text", 256))
-    is_close = F.levenshtein("x.text", "y.text", max_edits) >= 0
+    is_close = within_edits(F.col("x.text"), F.col("y.text"), max_edits)
     with scratch_tables(docs.sparkSession) as store:
 
         def labelled(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -74,9 +74,9 @@ def encode_and_decode(spark: SparkSession, data: str, tokenizers: str | None = N
 
 
 def edit_distance_classes(
-    spark: SparkSession, data: str, max_edits: int = fingerprints.MAX_EDITS
+    spark: SparkSession, data: str, max_edits: int | None = None
 ) -> DataFrame:
-    """Each document's class of texts that are a few edits apart, found by their fingerprints."""
+    """Each document's class of texts that differ by up to a tenth, or else by ``max_edits``."""
     return fingerprints.edit_classes(read_documents(spark, data), max_edits)
 
 

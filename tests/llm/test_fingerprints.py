@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import fingerprints
 from marketlake.llm.fingerprints import DIGITS, WALKS, EditEmbedding
 from marketlake.llm.hashing import mix
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, text, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, text, with_clashes
 from tests.support import rows
 
 EMBEDDING = EditEmbedding()
@@ -28,6 +29,10 @@ def with_typos(whole: str, count: int, seed: int) -> str:
     return whole
 
 
+def just_too_far(whole: str, max_edits: int | None) -> str:
+    return whole + (" and nine more" if max_edits else "Z" * (len(whole) // 9 + 1))
+
+
 def test_the_walks_are_those_of_a_plain_loop():
     steps = fingerprints._COIN_STEPS
     moves_on = (mix(np.arange(steps * 256), 0) & np.uint64(1)).reshape(steps, 256)
@@ -73,30 +78,53 @@ def test_likeness_counts_equal_digits_beyond_chance(spark):
     assert rows(pairs.select(fingerprints.likeness("a", "b"))) == [(0.0,), (0.5,), (1.0,)]
 
 
-def test_a_pair_must_share_a_band_and_be_close(spark):
+@pytest.mark.parametrize("max_edits", [None, 8])
+def test_a_pair_must_share_a_band_and_be_close(spark, max_edits):
     base = text(150, 1)
-    others = [with_typos(base, 2, 1), base + " and nine more", text(150, 2), None]
+    others = [with_typos(base, 2, 1), just_too_far(base, max_edits), text(150, 2), None]
     pairs = documents(spark, others).withColumn("base", F.lit(base))
     printed = fingerprints.with_fingerprints(pairs, {"f": "text", "g": "base"})
-    near = fingerprints.is_near_copy(("text", "f"), ("base", "g"))
+    near = fingerprints.is_near_copy(("text", "f"), ("base", "g"), max_edits)
     assert by_id(printed.withColumn("near", near), "near") == [True, False, False, False]
 
 
-def test_classes_join_near_copies_and_only_those(spark):
+def test_the_edit_bound_grows_with_the_longer_text(spark):
+    bounds = {3: 0, 20: 5, 32: 8, 89: 8, 90: 9, 1_000: 100, 5_009: 500}
+    cases = [(size, bound + extra) for size, bound in bounds.items() for extra in (0, 1)]
+    shorter = ["é" * (size - edits) for size, edits in cases]
+    pairs = documents(spark, shorter, langs=["é" * size for size, _ in cases])
+    close = fingerprints.within_edits(F.col("text"), F.col("lang"))
+    assert by_id(pairs.withColumn("close", close), "close") == [True, False] * len(bounds)
+
+
+def test_texts_of_any_length_link_with_a_word_in_fifty_changed(spark):
+    bases = [prose(count, count) for count in (100, 200, 400, 800, 1_600)]
+    texts, near = list(map(" ".join, bases)), [edited(it, len(it) // 50, 1) for it in bases]
+    pairs = documents(spark, texts, langs=near)
+    printed = fingerprints.with_fingerprints(pairs, {"f": "text", "g": "lang"})
+    is_near = fingerprints.is_near_copy(("text", "f"), ("lang", "g"))
+    assert by_id(printed.withColumn("near", is_near), "near") == [True] * 5
+    classes = fingerprints.edit_classes(documents(spark, texts + near))
+    assert by_id(classes, "class_id") == [*range(5)] * 2
+
+
+@pytest.mark.parametrize("max_edits", [None, 8])
+def test_classes_join_near_copies_and_only_those(spark, max_edits):
     bases = [text(150, seed) for seed in range(20)]
     near = [with_typos(it, 1 + seed % 4, seed) for seed, it in enumerate(bases * 5)]
-    too_far = [it + " and nine more" for it in bases]
+    too_far = [just_too_far(it, max_edits) for it in bases]
     docs = with_clashes(
         documents(spark, [*bases, *near, *too_far, None, "", bases[3]]), "node", "a"
     )
     expected = [*range(20)] * 6 + [*range(120, 140), 140, 140, 3]
-    assert by_id(fingerprints.edit_classes(docs), "class_id") == expected
+    assert by_id(fingerprints.edit_classes(docs, max_edits), "class_id") == expected
 
 
-def test_links_that_bypass_the_leader_of_a_bucket_are_found(spark, monkeypatch):
+@pytest.mark.parametrize(("max_edits", "tail"), [(None, 700), (8, 12)])
+def test_links_that_bypass_the_leader_of_a_bucket_are_found(spark, monkeypatch, max_edits, tail):
     monkeypatch.setattr(fingerprints, "_BLOCK_TEXTS", 8)
-    texts = [f"{text(600, 1)} {letter * 12}{mark}" for mark in ".!" for letter in "abcdefghijkl"]
-    classes = fingerprints.edit_classes(documents(spark, texts))
+    texts = [f"{text(600, 1)} {letter * tail}{mark}" for mark in ".!" for letter in "abcdefghijkl"]
+    classes = fingerprints.edit_classes(documents(spark, texts), max_edits)
     assert by_id(classes, "class_id") == [*range(12)] * 2
 
 
