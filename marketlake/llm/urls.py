@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import private_name
-from marketlake.llm.staging import broadcast_if_small
-from marketlake.operators.frames import join_null_safe, with_group_totals
+from marketlake.llm.staging import broadcast_if_small, scratch_tables
+from marketlake.operators.frames import join_null_safe, union_all, with_group_totals
 from marketlake.session import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -50,12 +50,11 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How the templates are learned.
 
-    Segments past ``depth`` count as one. A branch with fewer than ``min_urls`` is variable. One
-    with ``min_labels`` or more is merged if its share of bad pages is within ``max_z`` standard
-    errors of its siblings'. A prior weighs as much as ``smoothing`` labelled pages.
+    A branch with fewer than ``min_urls`` is variable, at any depth. One with ``min_labels`` or
+    more is merged if its share of bad pages is within ``max_z`` standard errors of its siblings'.
+    A prior weighs as much as ``smoothing`` labelled pages.
     """
 
-    depth: int = 4
     min_urls: int = 5
     min_labels: int = 5
     max_z: float = 2.5
@@ -93,24 +92,29 @@ def learn_templates(
     collapse to their shapes before the first shuffle, so a hot host or URL costs nothing extra.
     """
     url = F.col("url")
-    keys = [host_of(url).alias("host"), _shape(path_of(url), settings.depth).alias("shape")]
+    keys = [host_of(url).alias("host"), _shape(path_of(url)).alias("shape")]
     counts = [F.count("*"), F.count(bad), F.count_if(bad)]
     shapes = pages.groupBy(*keys).agg(*counts).toDF("host", "shape", *_COUNTS)
-    leaves = checkpoint(shapes.withColumn("template", F.lit("")))
-    totals = [F.max(F.size(F.split("shape", "/"))), F.sum("n_labelled"), F.sum("n_bad")]
-    levels, n_labelled, n_bad = (it or 0 for it in leaves.agg(*totals).first())
-    for level in range(1, levels):
-        leaves = checkpoint(_with_next_segment(leaves, level, settings))
 
     def smoothed(prior: Column | float) -> Column:
         weight = settings.smoothing
         return (F.sum("n_bad") + weight * prior) / (F.sum("n_labelled") + weight)
 
-    overall = n_bad / max(n_labelled, 1)
-    with_prior = with_group_totals(leaves, ["host"], smoothed(overall).alias("prior"))
-    figures = [*_sums(), smoothed(F.max("prior")).alias("bad_share")]
-    templates = with_prior.groupBy("host", "template").agg(*figures)
-    return checkpoint(join_null_safe(leaves.drop(*_COUNTS), templates, ["host", "template"]))
+    start = {"leaf": _key("shape"), "template": F.lit("")}
+    unfinished = F.size(_segments_left()) > 0
+    with scratch_tables(pages.sparkSession) as store:
+        passes = [store(shapes.withColumns(start))]
+        while not (growing := passes[-1].where(unfinished)).isEmpty():
+            passes.append(store(_past_next_fork(growing, settings)))
+        leaves = union_all(passes).where(~unfinished).drop("leaf")
+
+        totals = passes[0].agg(F.sum("n_labelled"), F.sum("n_bad")).first()
+        n_labelled, n_bad = (it or 0 for it in totals)
+        overall = n_bad / max(n_labelled, 1)
+        with_prior = with_group_totals(leaves, ["host"], smoothed(overall).alias("prior"))
+        figures = [*_sums(), smoothed(F.max("prior")).alias("bad_share")]
+        templates = with_prior.groupBy("host", "template").agg(*figures)
+        return checkpoint(join_null_safe(leaves.drop(*_COUNTS), templates, ["host", "template"]))
 
 
 def with_url_verdicts(
@@ -118,13 +122,12 @@ def with_url_verdicts(
     rules: Sequence[Rule],
     templates: DataFrame,
     max_bad_share: float = 0.6,
-    depth: int = TreeSettings.depth,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``bad_share`` by ``url``.
 
     The longest rule that fits decides; between equally long ones, a block wins. Without a rule, a
     URL is blocked if its template's ``bad_share`` is over ``max_bad_share``, and so allowed if its
-    shape was never seen. ``depth`` must be the one that ``templates`` were learned with.
+    shape was never seen.
 
     A URL that is null, empty or without ``://`` has an empty host and path, which form a template
     like any other. Repeated rows get the same verdict, and no rows give no rows.
@@ -135,7 +138,7 @@ def with_url_verdicts(
     row_bytes = 64 + F.octet_length(F.concat("host", "shape", "template"))
     known = broadcast_if_small(known, row_bytes).select(F.struct("*").alias(name))
     learned, rule = F.col(name), _longest_rule(F.col("host"), F.col("path"), rules)
-    shape = _shape(F.col("path"), depth)
+    shape = _shape(F.col("path"))
     same_shape = [learned["host"] == F.col("host"), learned["shape"] == shape]
     by_template = F.when(learned["bad_share"] > max_bad_share, BLOCK).otherwise(ALLOW)
     verdicts = {
@@ -151,11 +154,10 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)", group)
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """The path with placeholders, without empty segments, and with ``**`` past ``depth``."""
+def _shape(path: Column) -> Column:
+    """The whole path with placeholders and without empty segments."""
     general = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    tidy = F.regexp_replace(general, r"/(?=/|\z)", "")
-    return F.regexp_replace(tidy, f"(?s)^((?:/[^/]+){{{depth}}})/.*", "$1/**")
+    return F.regexp_replace(general, r"/(?=/|\z)", "")
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -174,19 +176,38 @@ def _sums(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in _COUNTS]
 
 
-def _with_next_segment(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Append to each ``template`` its shape's segment at ``level``, or the wildcard."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    leaves = leaves.withColumn("segment", F.get(F.split("shape", "/"), level))
-    branches = leaves.where("segment IS NOT NULL").groupBy(*branch).agg(*_sums())
-    branches = with_group_totals(branches, parent, *_sums("all_"))
+def _key(path: str) -> Column:
+    """Stands for ``host`` and a path, which may be too long to repeat beside each segment."""
+    return F.unhex(F.sha2(F.concat("host", path), 256))
+
+
+def _segments_left() -> Column:
+    """The segments of ``shape`` that ``template`` has not reached yet."""
+    segments = F.split("shape", "/")
+    return F.slice(segments, F.size(F.split("template", "/")) + 1, F.size(segments))
+
+
+def _past_next_fork(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Append to each ``template`` its shape's segments or wildcards, until the template forks.
+
+    Up to there its shapes stay siblings, so all those levels can be judged at once. The number of
+    passes therefore follows the forks on a path, and not its length.
+    """
+    parent, siblings, branch = ["parent"], ["parent", "level"], ["parent", "level", "segment"]
+    each_segment = F.posexplode(_segments_left()).alias("level", "segment")
+    keyed = leaves.withColumn("parent", _key("template"))
+    segments = keyed.select("leaf", "parent", *_COUNTS, each_segment)
+    branches = with_group_totals(segments.groupBy(*branch).agg(*_sums()), siblings, *_sums("all_"))
     frequent = F.col("n_urls") >= settings.min_urls
     literal = branches.where(frequent & ~_like_its_siblings(settings))
+    forks = literal.where("n_urls < all_n_urls").groupBy(*parent).agg(F.min("level").alias("fork"))
+    reached = join_null_safe(segments, forks, parent, "left").where("fork IS NULL OR level <= fork")
     marks = literal.select(*branch, F.lit(True).alias("literal"))
-    marked = join_null_safe(leaves, marks, branch, "left")
-    segment = F.when(F.col("literal"), F.col("segment")).when(F.col("segment").isNotNull(), "*")
-    longer = marked.withColumn("template", F.concat_ws("/", "template", segment))
-    return longer.drop("segment", "literal")
+    marked = join_null_safe(reached, marks, branch, "left")
+    name = F.when(F.col("literal"), F.col("segment")).otherwise("*").alias("name")
+    names = F.sort_array(F.collect_list(F.struct("level", name)))["name"].alias("names")
+    longer = leaves.join(marked.groupBy("leaf").agg(names), "leaf")
+    return longer.withColumn("template", F.concat_ws("/", "template", "names")).drop("names")
 
 
 def _like_its_siblings(settings: TreeSettings) -> Column:

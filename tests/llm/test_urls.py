@@ -65,6 +65,21 @@ def test_variable_and_similar_branches_merge_and_bad_templates_are_blocked(spark
     ]
 
 
+@pytest.mark.parametrize("depth", [4, 2_000])
+def test_a_bad_branch_is_told_from_its_sibling_at_any_depth(spark, depth):
+    stem, general = "x://a.org/en" + "/12" * (depth - 1), "/en" + "/{n}" * (depth - 1)
+    labelled = [(f"{stem}/news/{slug}", False) for slug in "abcdefghij" * 3]
+    labelled += [(f"{stem}/promo/{slug}", True) for slug in "abcdefghij"]
+    labelled += [(f"{stem}/news/{slug}/win", True) for slug in "klmnopqr"]
+    labelled += [(f"{stem}/news/{slug}/print", False) for slug in "klmnopqr"]
+    assert rows(judged(pages(spark, *labelled)).groupBy("template", "verdict").count()) == [
+        (f"{general}/news/*", "allow", 30),
+        (f"{general}/news/*/print", "allow", 8),
+        (f"{general}/news/*/win", "block", 8),
+        (f"{general}/promo/*", "block", 10),
+    ]
+
+
 def test_purity_is_smoothed_and_a_rule_overrides_it(spark):
     training = pages(spark, *[("x://a.com/x", True)] * 6, *[("x://b.org/y", False)] * 6)
     new = pages(spark, ("x://a.com/x", None), ("x://a.com/unseen", None))
