@@ -25,6 +25,7 @@ from marketlake.llm.batches import (
 )
 from marketlake.llm.ragged import Ragged
 from marketlake.operators.frames import top_rows
+from marketlake.session import checkpoint
 
 UNDETERMINED = "und"
 
@@ -163,7 +164,10 @@ def with_languages(
 def _sample(docs: DataFrame, rows: int, chars: int) -> list:
     """Rows of ``lang``, ``excerpt`` and the ``place`` within the language, from 1."""
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text"))
-    sizes = labelled.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang").limit(rows)
+    # Copies are drawn all together or not at all, so only distinct texts may set the rate.
+    distinct_texts = F.approx_count_distinct(F.xxhash64("text")).alias("count")
+    counted = labelled.dropna(subset="lang").groupBy("lang").agg(distinct_texts)
+    sizes = checkpoint(counted.orderBy(F.desc("count"), "lang").limit(rows))
     quota = rows // max(sizes.count(), 1)
     # Lets about twice the quota through to the shuffle, and all of a language that is rare.
     drawn = F.pmod(F.xxhash64("text"), F.col("count")) < 2 * quota

@@ -55,6 +55,16 @@ def test_the_sample_is_bounded_and_keeps_a_rare_language(spark):
     assert {len(row.excerpt) for row in sample} == {100}
 
 
+def test_many_copies_of_a_text_do_not_starve_its_language(spark):
+    texts = [text(20, seed) for seed in range(200)]
+    plain, with_copies = (
+        language._sample(documents(spark, it, langs=["en"] * len(it)), 50, 100)
+        for it in (texts, texts + texts[:1] * 10_000)
+    )
+    assert len(with_copies) == 50
+    assert with_copies == plain
+
+
 def test_a_model_without_labels_names_nothing_and_rejects_little(spark):
     blank = language.fit_language_model(documents(spark, []))
     assert language.with_languages(documents(spark, []), blank).collect() == []
