@@ -124,3 +124,12 @@ def test_only_the_cells_that_are_asked_for_become_rows(spark):
 
 def test_the_tests_of_single_rows_share_one_scan_per_table(spark, market, plan_of):
     assert plan_of(failing_tickers(spark, market)).count("raw_daily_prices.parquet") == 1
+
+
+def test_a_written_matrix_pays_once_for_the_figures_of_a_pair(spark, tmp_path):
+    returns = returns_frame(spark, grouped_returns(600, 20, groups=600))
+    cells = gold.return_covariance(returns, frame(spark, "raw_company_info", []))
+    cells.write.parquet(str(tmp_path / "matrix"))
+    size = sum(file.stat().st_size for file in tmp_path.glob("matrix/*.parquet"))
+    assert spark.read.parquet(str(tmp_path / "matrix")).count() == 600 * 600
+    assert size < 17 * 600 * 600
