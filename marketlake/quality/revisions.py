@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,10 @@ from marketlake.session import checkpoint
 from marketlake.sources.merge import broadcast_if_few
 from marketlake.sources.schemas import BAR_KEY, FIGURE_KEY
 
+DELIVERIES_PER_TASK = 400_000
+
+_SHARES_PER_KEY = 64
+
 
 def revised_closes(deliveries: DataFrame) -> DataFrame:
     """The bars whose last delivered close differs from their first."""
@@ -79,8 +84,17 @@ def rescaled_histories(
 
 
 def _versions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    distinct = rows.where(is_finite(value)).select(*keys, "ingested_at", value).distinct()
-    summary = distinct.groupBy(*keys).agg(
+    """Sum up the distinct deliveries of each key, in tasks whose size does not grow with the table.
+
+    Most keys come once, so aggregating before a shuffle would only hold the input in memory. The
+    deliveries of a much polled key are summed up in several shares instead, which then meet.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / DELIVERIES_PER_TASK))
+    share = F.pmod(F.xxhash64("ingested_at"), F.lit(_SHARES_PER_KEY)).alias("_share")
+    deliveries = rows.where(is_finite(value)).select(*keys, share, "ingested_at", value)
+    distinct = deliveries.repartition(tasks, *keys, "_share").distinct()
+    shares = distinct.groupBy(*keys, "_share").agg(
         F.count("*").alias("versions"),
         F.min_by(value, "ingested_at").alias("first_value"),
         F.max_by(value, "ingested_at").alias("last_value"),
@@ -89,4 +103,14 @@ def _versions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.min(value).alias("least_value"),
         F.max(value).alias("greatest_value"),
     )
+    by_key = shares.repartition(tasks, *keys).groupBy(*keys)
+    summary = by_key.agg(
+        F.sum("versions").alias("versions"),
+        F.min_by("first_value", "first_ingested_at").alias("first_value"),
+        F.max_by("last_value", "last_ingested_at").alias("last_value"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        F.min("least_value").alias("least_value"),
+        F.max("greatest_value").alias("greatest_value"),
+    )
     return summary.withColumn("relative_change", relative_change("first_value", "last_value"))

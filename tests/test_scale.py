@@ -13,6 +13,7 @@ from marketlake.operators.frames import with_group_totals
 from marketlake.operators.ordering import with_position, with_previous
 from marketlake.operators.pairs import map_tiles
 from marketlake.operators.series import return_series
+from marketlake.quality import revisions
 from marketlake.quality.jobs import failing_tickers
 from marketlake.semantic.matrix import between_sectors
 from tests.builders import company, frame, grouped_returns, returns_frame
@@ -133,3 +134,18 @@ def test_a_written_matrix_pays_once_for_the_figures_of_a_pair(spark, tmp_path):
     size = sum(file.stat().st_size for file in tmp_path.glob("matrix/*.parquet"))
     assert spark.read.parquet(str(tmp_path / "matrix")).count() == 600 * 600
     assert size < 17 * 600 * 600
+
+
+def test_revisions_of_a_larger_table_take_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "DELIVERIES_PER_TASK", 300)
+    deliveries = spark.range(12_000).selectExpr(
+        "STRING(IF(id < 6000, id % 3000, -1)) AS ticker",
+        "date_add(DATE '2025-06-02', INT(id DIV 6000)) AS date_",
+        "timestamp_seconds(least(id, 9999)) AS ingested_at",
+        "DOUBLE(least(id, 9999)) AS close_",
+    )
+    found = local(revisions.revised_closes(deliveries).withColumn("task", F.spark_partition_id()))
+    assert len(found) == 3001
+    assert found.task.value_counts().max() <= 150
+    polled = found.loc[found.ticker == "-1", ["versions", "first_close", "last_close"]]
+    assert polled.values.tolist() == [[4000, 6000, 9999]]
