@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.analytics.jobs import liquidity_profile, rolling_risk
 from marketlake.models import gold, silver
 from marketlake.models.registry import Models
+from marketlake.operators import pairs
 from marketlake.operators.frames import with_group_totals
 from marketlake.operators.ordering import with_position, with_previous
 from marketlake.operators.pairs import map_tiles
@@ -17,7 +18,7 @@ from marketlake.quality import revisions
 from marketlake.quality.jobs import failing_tickers
 from marketlake.semantic.matrix import between_sectors
 from tests.builders import company, frame, grouped_returns, returns_frame
-from tests.support import AS_OF, local, plan_metrics
+from tests.support import AS_OF, assert_same, local, plan_metrics
 
 
 @pytest.fixture
@@ -149,3 +150,31 @@ def test_revisions_of_a_larger_table_take_more_tasks_and_not_larger_ones(spark,
     assert found.task.value_counts().max() <= 150
     polled = found.loc[found.ticker == "-1", ["versions", "first_close", "last_close"]]
     assert polled.values.tolist() == [[4000, 6000, 9999]]
+
+
+def series_shuffled(spark, tickers: int) -> int:
+    def describe(tile):
+        yield {"cells": [tile.common_days.size * len(tile.both_ways())]}
+
+    series = return_series(returns_frame(spark, grouped_returns(tickers, 10, groups=1)))
+    tiles = map_tiles(series, describe, "cells long", block_size=10)
+    assert local(tiles).cells.sum() == tickers**2
+    return sum(plan_metrics(tiles, "shuffleRecordsWritten"))
+
+
+def test_twice_the_tickers_shuffle_about_twice_the_series(spark):
+    assert series_shuffled(spark, 640) <= 2.2 * series_shuffled(spark, 320)
+
+
+def test_stripes_widen_only_as_far_as_a_task_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "STRIPE_RETURNS", 100)
+    assert series_shuffled(spark, 320) == 320 * 32
+
+
+def test_wide_stripes_give_the_same_cells_as_single_blocks(spark):
+    returns = returns_frame(spark, grouped_returns(90, 10, groups=3))
+    sectors = [company(f"T{number}", sector="AB"[number < 37]) for number in range(90)]
+    series = gold.sector_series(returns, frame(spark, "raw_company_info", sectors))
+    left = series.where("sector = 'A'")
+    for right in (None, series.where("sector = 'B'")):
+        assert_same(gold.covariance_rows(left, 2, right), gold.covariance_rows(left, against=right))
