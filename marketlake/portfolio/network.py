@@ -47,12 +47,18 @@ def closest_peers(
                 "peer_sector": side.right["sector"].take(b),
             }
 
+    def best_of_tiles(found: pa.Table) -> pa.Table:
+        order = [("ticker", "ascending"), ("correlation", "descending"), ("peer", "ascending")]
+        found = found.combine_chunks().sort_by(order)
+        owners = found["ticker"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        return found.filter(np.arange(len(found)) - np.searchsorted(owners, owners) < count)
+
     schema = (
         "ticker string, peer string, correlation double, "
         "common_trading_days long, peer_sector string"
     )
     series = sector_series(returns, companies).where(F.col("observations") >= min_days)
-    candidates = map_tiles(series, best_in_tile, schema, block_size=block_size)
+    candidates = map_tiles(series, best_in_tile, schema, (), block_size, combine=best_of_tiles)
     best = top_rows(candidates, ["ticker"], [F.desc("correlation"), "peer"], count, "peer_rank")
     return best.select("ticker", "peer_rank", *candidates.columns[1:])
 

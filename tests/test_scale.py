@@ -14,6 +14,7 @@ from marketlake.operators.frames import with_group_totals
 from marketlake.operators.ordering import with_position, with_previous
 from marketlake.operators.pairs import map_tiles
 from marketlake.operators.series import return_series
+from marketlake.portfolio.network import closest_peers
 from marketlake.quality import revisions
 from marketlake.quality.jobs import failing_tickers
 from marketlake.semantic.matrix import between_sectors
@@ -178,3 +179,13 @@ def test_wide_stripes_give_the_same_cells_as_single_blocks(spark):
     left = series.where("sector = 'A'")
     for right in (None, series.where("sector = 'B'")):
         assert_same(gold.covariance_rows(left, 2, right), gold.covariance_rows(left, against=right))
+
+
+def test_twice_the_tickers_give_about_twice_the_candidate_peers(spark):
+    companies, candidates = frame(spark, "raw_company_info", []), []
+    for tickers in (320, 640):
+        returns = returns_frame(spark, grouped_returns(tickers, 10, groups=4))
+        peers = closest_peers(returns, companies, count=2, min_days=3, block_size=10)
+        candidates += plan_metrics(peers, "pythonNumRowsReceived")
+    assert candidates[1] <= 2.2 * candidates[0]
+    assert_same(peers, closest_peers(returns, companies, count=2, min_days=3))
