@@ -138,6 +138,19 @@ def test_a_written_matrix_pays_once_for_the_figures_of_a_pair(spark, tmp_path):
     assert size < 17 * 600 * 600
 
 
+def test_a_few_flat_series_do_not_make_the_written_matrix_larger(spark, tmp_path):
+    def written(name: str, series) -> int:
+        returns, companies = returns_frame(spark, series), frame(spark, "raw_company_info", [])
+        cells = gold.return_covariance(returns, companies).coalesce(1)
+        cells.write.options(**gold.COVARIANCE_STORAGE).parquet(str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).count() == 600 * 600
+        return sum(file.stat().st_size for file in tmp_path.glob(f"{name}/*.parquet"))
+
+    moving = grouped_returns(600, 20, groups=600)
+    some_flat = moving.assign(**{f"T{number}": 0.0 for number in range(0, 600, 75)})
+    assert written("some_flat", some_flat) <= written("moving", moving)
+
+
 def test_revisions_of_a_larger_table_take_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(revisions, "DELIVERIES_PER_TASK", 300)
     deliveries = spark.range(12_000).selectExpr(
